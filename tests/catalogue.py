@@ -1,0 +1,19 @@
+"""Every ready-made query, found by looking through the package."""
+
+import importlib
+import inspect
+import pkgutil
+
+import tablewright.queries
+
+QUERIES = {}
+SQL = {}
+
+for _found in pkgutil.walk_packages(tablewright.queries.__path__, "tablewright.queries."):
+    _module = importlib.import_module(_found.name)
+    for _name, _function in inspect.getmembers(_module, inspect.isfunction):
+        _parameters = list(inspect.signature(_function).parameters)
+        if _parameters == ["spark", "data_dir"] and not _name.startswith("_"):
+            QUERIES[_name] = _function
+            if _statement := getattr(_module, f"{_name.upper()}_SQL", None):
+                SQL[_name] = _statement
