@@ -1,4 +1,7 @@
-"""Date parsing and calendar parts. Nothing here depends on the session's time zone."""
+"""Date parsing and calendar parts. Nothing here depends on the session's time zone.
+
+The parsers give null for unreadable text. Wrap one in ``values.strictly`` to fail instead.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

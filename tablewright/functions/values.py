@@ -21,6 +21,12 @@ def sentinel_to_null(value: Column, *sentinels: object) -> Column:
     return F.when(~value.isin(*sentinels), value)
 
 
+def strictly(parsed: Column, source: Column, problem: str) -> Column:
+    """``parsed``, but failing the job wherever a ``source`` that is not null was parsed to null."""
+    message = F.concat(F.lit(f"{problem}: "), source.cast("string"))
+    return F.coalesce(parsed, F.when(source.isNotNull(), F.raise_error(message)))
+
+
 def finite(number: Column) -> Column:
     """The number as a double; null if it is NaN or infinite."""
     number = number.cast("double")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, null_of
+from tablewright.functions.values import strictly
 from tablewright.operators.joins import join_summary
 from tablewright.operators.shaping import numeric_columns
 
@@ -34,9 +35,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns. A value that does not fit fails the job, whether or not ANSI mode is on."""
 
     def strict(name: str, kind: str) -> Column:
-        value = column(name)
-        problem = F.concat(F.lit(f"Column {name} holds no {kind}: "), value.cast("string"))
-        return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), F.raise_error(problem)))
+        return strictly(column(name).try_cast(kind), column(name), f"{name} is no {kind}")
 
     current = dict(df.dtypes)
     return df.withColumns({n: strict(n, kind) for n, kind in types.items() if current[n] != kind})

@@ -36,20 +36,26 @@ DOCUMENT_SCHEMA = """
 METRICS = ["population", "area"]
 
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """One row per valid response. Whatever is absent or of the wrong kind is null."""
-    country = F.col("country")
+def parse(documents: DataFrame) -> DataFrame:
+    """The nested fields of valid responses. Whatever is absent or of the wrong kind is null."""
     parsed = computed_once(parse_json_as(F.col("body"), DOCUMENT_SCHEMA))
-    language, currency = (map_first_value(country[name]) for name in ("languages", "currencies"))
-    return documents.withColumn("country", parsed).select(
+    return documents.withColumn("country", parsed).select("record_id", "country.*")
+
+
+def flatten(documents: DataFrame) -> DataFrame:
+    """One flat row per valid response, with its first capital, language and currency."""
+    language = map_first_value(F.col("languages"))
+    return parse(documents).select(
         "record_id",
-        country["name"]["common"].alias("country_name"),
-        country["name"]["official"].alias("official_name"),
-        array_first(country["capital"]).alias("capital"),
-        *[country[name].alias(name) for name in ("region", "subregion", *METRICS)],
+        F.col("name.common").alias("country_name"),
+        F.col("name.official").alias("official_name"),
+        array_first(F.col("capital")).alias("capital"),
+        "region",
+        "subregion",
+        *METRICS,
         F.coalesce(_name_in(language), language).alias("main_language"),
-        _name_in(currency).alias("main_currency"),
-        country["cca3"].alias("country_code"),
+        _name_in(map_first_value(F.col("currencies"))).alias("main_currency"),
+        F.col("cca3").alias("country_code"),
     )
 
 

@@ -7,8 +7,9 @@ from tablewright.functions.columns import column
 from tablewright.functions.csv_records import MISSING_TOKENS, is_plain_decimal, is_plain_integer
 from tablewright.functions.dates import parse_iso_date
 from tablewright.functions.text import UNSIGNED_DECIMAL, matches_whole
-from tablewright.sources.files import conform, read_file
-from tablewright.sources.schemas import TableSchema
+from tablewright.functions.values import sentinel_to_null
+from tablewright.operators.cleaning import cast_columns
+from tablewright.sources.files import read_file
 
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
@@ -44,10 +45,11 @@ def column_type(kinds: dict[str, int]) -> str:
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV of unknown layout. This costs one pass more than reading with a schema."""
+    """Read a CSV of unknown layout, at the cost of one extra pass. Missing tokens become null."""
     text = read_file(spark, path)
     types = {name: column_type(kinds) for name, kinds in count_kinds(text).items()}
-    return conform(text, TableSchema(str(path), types))
+    present = {name: sentinel_to_null(column(name), *MISSING_TOKENS) for name in text.columns}
+    return cast_columns(text.withColumns(present), types)
 
 
 def register_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
