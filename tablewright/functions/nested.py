@@ -13,13 +13,24 @@ def parse_json_as(text: Column, schema: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON object. Never null."""
-    return _is_one_json_value(text, opening=r"\{")
+    """Whether the text is exactly one valid JSON object. Never null.
 
+    Spark stops reading after the first value and ignores whatever follows. So the text is parsed
+    as the first of two list elements; the second, a hash of the text, is in its place only if the
+    object ends where the text does.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    second = F.get(parse_json_as(sealed, "array<struct<seal: string>>"), 1)
+    return F.when(text.rlike(r"\A\s*\{"), second["seal"].eqNullSafe(seal)).otherwise(False)
 
-def is_json_array(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON array. Never null."""
-    return _is_one_json_value(text, opening=r"\[")
+
+def json_array_elements(text: Column) -> Column:
+    """The elements, as JSON text, of a text that is exactly one valid JSON array; else null."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',["'), seal, F.lit('"]]'))
+    parsed = parse_json_as(sealed, "array<array<string>>")
+    return F.when(F.get(parsed, 1) == F.array(seal), array_first(parsed))
 
 
 def array_first(values: Column) -> Column:
@@ -30,14 +41,3 @@ def array_first(values: Column) -> Column:
 def map_first_value(entries: Column) -> Column:
     """The first value of a map. Maps parsed from JSON keep the order of the document."""
     return array_first(F.map_values(entries))
-
-
-def _is_one_json_value(text: Column, opening: str) -> Column:
-    # Spark stops reading after the first value and ignores whatever follows. So the text is put
-    # into an envelope, whose last field is reached only if the value ends where the text does.
-    seal = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
-    )
-    is_sealed = parse_json_as(envelope, "seal bigint")["seal"].eqNullSafe(seal)
-    return F.when(text.rlike(rf"\A\s*{opening}"), is_sealed).otherwise(False)

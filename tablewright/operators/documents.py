@@ -59,33 +59,34 @@ def flatten_documents(df: DataFrame, document: str, max_columns: int = MAX_COLUM
     """Replace the documents by one typed column per leaf found in any of them.
 
     A column is named by the keys joined with dots. A leaf with values of several kinds becomes
-    text. Spark cannot store names that differ only in case, so a later one gets a suffix ``#2``.
+    text. Spark cannot store names that differ only in case, so the rarer gets a suffix ``#2``.
     More than ``max_columns`` leaves are an error: such keys are data, not field names.
     """
     found = (
         explode_leaves(df.select(document), document)
         .groupBy("keys")
-        .agg(F.schema_of_variant_agg("value").alias("kind"))
+        .agg(F.schema_of_variant_agg("value").alias("kind"), F.count("*").alias("documents"))
+        .orderBy(F.desc("documents"), "keys")
         .take(max_columns + 1)
     )
     if len(found) > max_columns:
         raise ValueError(f"The documents have more than {max_columns} different leaves")
 
     by_name = defaultdict(list)
-    for keys, kind in sorted(found):
+    for keys, kind, _ in found:
         by_name[".".join(keys)].append((keys, _stored_type(kind)))
 
     carried = [name for name in df.columns if name != document]
     uses = Counter(name.lower() for name in carried)
-    leaves = []
+    leaves = {}
     for name, spellings in by_name.items():
         types = {stored for _, stored in spellings}
         stored = types.pop() if len(types) == 1 else "STRING"
         value = F.coalesce(*[_leaf(F.col("_document"), keys, stored) for keys, _ in spellings])
         uses[name.lower()] += 1
-        repeat = uses[name.lower()]
-        leaves.append(value.alias(name if repeat == 1 else f"{name}#{repeat}"))
-    return _parse(df, document, "_document").select(*carried, *leaves)
+        leaves[name if uses[name.lower()] == 1 else f"{name}#{uses[name.lower()]}"] = value
+    columns = [leaves[name].alias(name) for name in sorted(leaves)]
+    return _parse(df, document, "_document").select(*carried, *columns)
 
 
 def _parse(df: DataFrame, document: str, name: str) -> DataFrame:

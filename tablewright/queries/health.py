@@ -16,8 +16,8 @@ from tablewright.sources.schemas import (
 from tablewright.streaming.health import match_intakes
 from tablewright.streaming.replay import as_stream
 
-AGE_GROUP = """
-    CASE WHEN age IS NULL OR isnan(age) THEN 'Unknown'
+AGE_GROUP = f"""
+    CASE WHEN {without_nan("age")} IS NULL THEN 'Unknown'
          WHEN age > 65 THEN 'Over 65' WHEN age > 55 THEN '56-65' WHEN age > 45 THEN '46-55'
          WHEN age > 35 THEN '36-45' WHEN age > 25 THEN '26-35' WHEN age > 17 THEN '18-25'
          ELSE 'Under 18' END

@@ -183,7 +183,7 @@ DESCRIBE_NUMERIC_SQL = sql.union_all(
                count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
                quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
                quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-        FROM (SELECT {name}::DOUBLE AS x FROM {table.name})
+        FROM (SELECT ({sql.without_nan(name)})::DOUBLE AS x FROM {table.name})
         WHERE isfinite(x)"""
     for table in RETAIL_TABLES
     for name, kind in table.columns.items()

@@ -54,7 +54,7 @@ def retail_holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.holiday_uplift(*_tables(spark, data_dir))
 
 
-RETAIL_HOLIDAY_UPLIFT_SQL = """
+RETAIL_HOLIDAY_UPLIFT_SQL = f"""
     SELECT store_id, dept,
            count(*) FILTER (is_holiday = 1) AS holiday_weeks,
            count(*) FILTER (is_holiday <> 1) AS other_weeks,
@@ -63,7 +63,7 @@ RETAIL_HOLIDAY_UPLIFT_SQL = """
            holiday_avg_sales / nullif(other_avg_sales, 0) AS uplift_ratio
     FROM grocery_sales
     JOIN (SELECT DISTINCT row_index, dept, is_holiday FROM store_extras) USING (row_index)
-    WHERE NOT isnan(weekly_sales)
+    WHERE {without_nan("weekly_sales")} IS NOT NULL
     GROUP BY store_id, dept
 """
 

@@ -27,8 +27,11 @@ def iso_date(text: str) -> str:
 
 
 def without_nan(number: str) -> str:
-    """The number with NaN as null."""
-    return f"CASE WHEN NOT isnan({number}) THEN {number} END"
+    """The number with NaN as null.
+
+    DuckDB may answer ``isnan`` from a Parquet file's minimum and maximum, which leave NaN out.
+    """
+    return f"CASE WHEN {number}::VARCHAR NOT LIKE '%nan' THEN {number} END"
 
 
 def rounded_ratio(numerator: str, denominator: str) -> str:

@@ -7,6 +7,7 @@ from tablewright.functions.values import differs_from
 from tablewright.operators import ordering, shaping
 from tablewright.operators.cleaning import nan_to_null
 from tablewright.plans import audiobooks, bank, orders, retail
+from tablewright.queries.sql_fragments import without_nan
 from tablewright.sources.data_folder import load_table
 from tablewright.sources.schemas import (
     AUDIOBOOKS,
@@ -84,9 +85,7 @@ def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.where(F.col("weekly_sales") > retail.MIN_WEEKLY_SALES)
 
 
-FILTER_COMPARE_SQL = """
-    SELECT * FROM grocery_sales WHERE weekly_sales > 10000 AND NOT isnan(weekly_sales)
-"""
+FILTER_COMPARE_SQL = f"SELECT * FROM grocery_sales WHERE {without_nan('weekly_sales')} > 10000"
 
 
 def filter_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +127,9 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, SHOP_ORDERS).dropna(subset=["customer_id", "unit_price"])
 
 
-DROP_NULL_ROWS_SQL = """
-    SELECT * FROM shop_orders WHERE customer_id IS NOT NULL AND NOT isnan(unit_price)
+DROP_NULL_ROWS_SQL = f"""
+    SELECT * FROM shop_orders
+    WHERE customer_id IS NOT NULL AND {without_nan("unit_price")} IS NOT NULL
 """
 
 
@@ -156,8 +156,8 @@ def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.top_k(sales, [ordering.desc("weekly_sales"), "row_index"], 10)
 
 
-TOP_K_SQL = """
-    SELECT * REPLACE (if(isnan(weekly_sales), NULL, weekly_sales) AS weekly_sales)
+TOP_K_SQL = f"""
+    SELECT * REPLACE ({without_nan("weekly_sales")} AS weekly_sales)
     FROM grocery_sales ORDER BY 4 DESC NULLS LAST, row_index LIMIT 10
 """
 

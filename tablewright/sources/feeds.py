@@ -15,7 +15,7 @@ from tablewright.functions.csv_records import (
     split_csv_record,
     unquote,
 )
-from tablewright.functions.nested import is_json_array, is_json_object, parse_json_as
+from tablewright.functions.nested import is_json_object, json_array_elements
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import Screened, screen
 from tablewright.sources.data_folder import load_table
@@ -89,8 +89,7 @@ def read_json_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     files = load(spark.read.format("text").option("wholetext", suffix == "json"), path)
     body = F.col("value")
     if suffix == "json":
-        elements = F.when(is_json_array(body), parse_json_as(body, "array<string>"))
-        body = F.explode(F.coalesce(elements, F.array(body)))
+        body = F.explode(F.coalesce(json_array_elements(body), F.array(body)))
     return with_file_position(files.select(body.alias("body")), "record_id")
 
 

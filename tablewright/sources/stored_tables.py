@@ -62,6 +62,10 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The current rows, or no rows of this schema if nothing has been loaded yet."""
+        return self.read() if self.exists() else empty_table(self.spark, schema)
+
     def merge(
         self,
         changes: DataFrame,

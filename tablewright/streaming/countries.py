@@ -27,20 +27,24 @@ def refresh_countries(
     has_no_code = parse_json_as(body, "cca3 string")["cca3"].isNull()
     reason = F.coalesce(json_rejection(body), F.when(has_no_code, "no_country_code"))
 
+    def fetches(responses: DataFrame) -> DataFrame:
+        once = F.lit(1).cast("bigint").alias("n_fetches")
+        return countries.flatten(responses).select(*KEPT_COLUMNS, once)
+
     def store(batch: DataFrame, load: str) -> None:
         table = VersionedTable(batch.sparkSession, path)
         accepted, rejected = screen(batch, reason)
-        fetches = countries.flatten(accepted).select(*KEPT_COLUMNS, F.lit(1).alias("n_fetches"))
+        by_code = hash_buckets("country_code", buckets)
         quarantine = join_path(output_dir, "rejected", f"load={load}")
         run_together(
             batch.sparkSession,
-            lambda: table.merge(fetches, _newest, hash_buckets("country_code", buckets), load),
+            lambda: table.merge(fetches(accepted), _newest, by_code, load),
             lambda: rejected.write.parquet(quarantine, mode="overwrite"),
         )
 
     responses = records.where(F.col("feed") == countries.FEED)
     load_batches(responses, store, join_path(output_dir, "progress"), interval)
-    return VersionedTable(records.sparkSession, path).read()
+    return VersionedTable(records.sparkSession, path).read_or_empty(fetches(responses).schema)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

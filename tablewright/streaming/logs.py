@@ -63,7 +63,7 @@ def monitor_endpoints(logs: DataFrame, output_dir: str, interval: str | None = N
         VersionedTable(batch.sparkSession, path).merge(batch, add_up, _day("window_start"), load)
 
     load_batches(requests, store, join_path(output_dir, "progress"), interval)
-    hours = VersionedTable(logs.sparkSession, path).read()
+    hours = VersionedTable(logs.sparkSession, path).read_or_empty(add_up(requests).schema)
     return hours.drop("timed_requests", "total_response_time_ms")
 
 
@@ -87,7 +87,7 @@ def track_sessions(logs: DataFrame, output_dir: str, interval: str | None = None
 
     requests = known.select("user_id", "request_ts", "status_code", "response_time_ms")
     load_batches(requests, store, join_path(output_dir, "progress"), interval)
-    return VersionedTable(logs.sparkSession, path).read()
+    return VersionedTable(logs.sparkSession, path).read_or_empty(_bursts(requests).schema)
 
 
 def _bursts(requests: DataFrame) -> DataFrame:

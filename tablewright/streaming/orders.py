@@ -1,6 +1,6 @@
 """Running totals per customer as shop orders arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
@@ -28,8 +28,7 @@ def track_customer_totals(
     again, every distinct order is kept in the table ``seen_orders``, split by month.
     """
     totals_path = join_path(output_dir, "customer_totals")
-    day = sentinel_to_null(parse_iso_date(F.col("order_date")), UNKNOWN_DATE)
-    month = F.trunc(F.coalesce(day, F.lit(UNKNOWN_DATE)), "month")
+    month = F.trunc(F.coalesce(_real_date(), F.lit(UNKNOWN_DATE)), "month")
     arrivals = nan_to_null(orders).dropna(subset=["customer_id"]).withColumn("order_month", month)
 
     def store(batch: DataFrame, load: str) -> None:
@@ -37,13 +36,7 @@ def track_customer_totals(
         seen = AppendTable(spark, join_path(output_dir, "seen_orders"), "order_month")
         totals = VersionedTable(spark, totals_path)
         new = seen.unseen_rows(batch, load)
-        additions = new.select(
-            "customer_id",
-            F.lit(1).alias("n_orders"),
-            F.col("sales_amount").alias("total_sales"),
-            day.alias("first_order_date"),
-            day.alias("last_order_date"),
-        )
+        additions = _contributions(new)
         run_together(
             spark,
             lambda: seen.append(new, load),
@@ -51,7 +44,23 @@ def track_customer_totals(
         )
 
     load_batches(arrivals, store, join_path(output_dir, "progress"), interval)
-    return VersionedTable(orders.sparkSession, totals_path).read()
+    schema = _contributions(arrivals).schema
+    return VersionedTable(orders.sparkSession, totals_path).read_or_empty(schema)
+
+
+def _real_date() -> Column:
+    return sentinel_to_null(parse_iso_date(F.col("order_date")), UNKNOWN_DATE)
+
+
+def _contributions(orders: DataFrame) -> DataFrame:
+    """Each order in the shape of a customer's totals."""
+    return orders.select(
+        "customer_id",
+        F.lit(1).cast("bigint").alias("n_orders"),
+        F.col("sales_amount").alias("total_sales"),
+        _real_date().alias("first_order_date"),
+        _real_date().alias("last_order_date"),
+    )
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -43,6 +45,13 @@ def rows(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after a ``collect``, as it finally ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Check that two bags of rows are equal, up to the rounding error of summed doubles."""
     actual, expected = (rows(r) if isinstance(r, DataFrame) else r for r in (actual, expected))
