@@ -22,16 +22,18 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 SLICE = "_slice"
+PLACE = "_place"
 
 
 class SlicedGroups(NamedTuple):
-    """Rows with a ``SLICE`` column that, within each group, never falls as the order rises."""
+    """Rows with a ``SLICE`` column that, within each group, never falls as the order rises.
+
+    In the groups that were cut, the natural order of the column ``PLACE`` is the order of the rows.
+    In all other groups it is null, and the whole group is slice 0.
+    """
 
     rows: DataFrame
-    is_split: Column
-    """True for the rows of groups that have cut points. All other groups are one slice."""
-    place: Column
-    """A value whose natural order is the order of the rows."""
+    slice_count: int
 
 
 def min_slice_rows(df: DataFrame) -> int:
@@ -53,11 +55,9 @@ def slice_groups(df: DataFrame, keys: Sequence[str], order: Order) -> SlicedGrou
         numbered = materialize(df.withColumn("_copy", F.monotonically_increasing_id()))
         return slice_groups(numbered, keys, [*order, "_copy"])
 
-    place_type = df.select(place).schema[0].dataType
-    points = F.from_json(F.lit(f"[{','.join(c.point for c in cuts)}]"), T.ArrayType(place_type))
-    is_split = group.isin(sorted({cut.group for cut in cuts}))
-    slice_number = F.when(is_split, _count_up_to(points, len(cuts), place)).otherwise(0)
-    return SlicedGroups(df.withColumn(SLICE, slice_number), is_split, place)
+    is_cut = group.isin(sorted({cut.group for cut in cuts}))
+    placed = df.withColumn(PLACE, F.when(is_cut, place))
+    return SlicedGroups(_with_slice(placed, [cut.point for cut in cuts]), len(cuts) + 1)
 
 
 def _sample_cut_points(places: DataFrame) -> list[Row]:
@@ -80,15 +80,20 @@ def _sample_cut_points(places: DataFrame) -> list[Row]:
     )
 
 
-def _count_up_to(points: Column, size: int, place: Column) -> Column:
-    """How many of the ``size`` rising points are at or before ``place``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(size.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        point = F.try_element_at(points, passed + stride)
-        return F.when(point <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_slice(placed: DataFrame, points: Sequence[str]) -> DataFrame:
+    """Add how many of the rising points are at or before each row's place.
+
+    This is a binary search that finds one bit of that number per projection, which keeps it inside
+    generated code. Each projection holds only the points that it can be asked about.
+    """
+    point_list = T.ArrayType(placed.schema[PLACE].dataType)
+    rows = placed.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(len(points).bit_length())):
+        stride = 1 << bit
+        pivots = F.from_json(F.lit(f"[{','.join(points[stride - 1 :: 2 * stride])}]"), point_list)
+        is_passed = F.get(pivots, SLICE) <= F.col(PLACE)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(is_passed, 1).otherwise(0))
+    return rows
 
 
 def _comparable(schema: T.StructType, order: Order) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.operators.joins import join_on, join_summary
 from tablewright.operators.ordering import Order, sort_columns, sort_keys
-from tablewright.operators.slicing import SLICE, min_slice_rows, slice_groups
+from tablewright.operators.slicing import PLACE, SLICE, min_slice_rows, slice_groups
 from tablewright.scratch import materialize
 
 
@@ -120,8 +120,8 @@ def with_window_columns(
 ) -> DataFrame:
     """Add one column per function, evaluated over each group of ``keys`` in the given order.
 
-    Without keys the whole table is one group. Ties are broken by the columns that the functions
-    read, and rows that still tie take successive places.
+    Ties are broken by the columns that the functions read, and rows that still tie take successive
+    places. Without keys the whole table is one group, and the result is sorted in its order.
     """
     ordered_by = {key.name for key in sort_keys(order)}
     order = [*order, *sorted({f.source for f in functions.values() if f.source} - ordered_by)]
@@ -135,15 +135,17 @@ def with_window_columns(
     carried = {f"_carried_{name}": f for name, f in functions.items()}
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     carries = (
-        sliced.rows.where(sliced.is_split)
+        sliced.rows.where(F.col(PLACE).isNotNull())
         .groupBy(*slice_keys)
-        .agg(*[f.summarize(sliced.place).alias(name) for name, f in carried.items()])
+        .agg(*[f.summarize(F.col(PLACE)).alias(name) for name, f in carried.items()])
         .withColumns({name: f.carry(F.col(name), slices) for name, f in carried.items()})
     )
+    if keys:
+        rows = sliced.rows.repartition(*slice_keys)
+    else:
+        rows = sliced.rows.repartitionById(sliced.slice_count, SLICE)
     # There are at most two carry rows per cut point, however large the table is.
-    rows = join_on(
-        sliced.rows.repartition(*slice_keys), F.broadcast(carries), slice_keys, "left", True
-    )
+    rows = join_on(rows, F.broadcast(carries), slice_keys, "left", null_safe=True)
     one_slice = Window.partitionBy(*slice_keys).orderBy(*sort_columns(order))
     results = [
         f.resume(one_slice, F.col(f"_carried_{name}")).alias(name) for name, f in functions.items()

@@ -54,6 +54,12 @@ def test_sliced_functions_equal_plain_windows(spark, keys, copies):
     assert_same_rows(sliced, plain)
 
 
+def test_a_window_over_the_whole_table_returns_it_sorted(spark):
+    numbered = with_window_columns(events(spark, 500), [], [desc("time")], n=RowNumber())
+    assert [row.n for row in numbered.collect()] == list(range(1, 1_501))
+    assert numbered.rdd.getNumPartitions() > 8
+
+
 def test_running_sum_stays_null_across_slices_without_values(spark):
     df = spark.range(300).withColumn("amount", F.when(F.col("id") == 200, 5))
     summed = with_window_columns(df, [], ["id"], so_far=RunningSum("amount")).drop("amount")
