@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work on any store Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+
+    def qualified(spelling: str) -> str:
+        store, location = _locate(spark, spelling)
+        return store.makeQualified(location).toString() + "/"
+
+    return qualified(path).startswith(qualified(folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     store, location = _locate(spark, folder)
@@ -47,7 +59,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has already created {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_run_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
     folder = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
     store, location = _locate(spark, folder)
@@ -56,6 +68,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed when the block ends."""
+    folder = join_path(parent, uuid.uuid4().hex)
+    store, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

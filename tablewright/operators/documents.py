@@ -15,10 +15,9 @@ from tablewright.functions.columns import computed_once, null_of
 from tablewright.operators.shaping import union_all
 from tablewright.scratch import materialize
 
-LEVELS_PER_PASS = 8
+LEVELS_PER_PASS = 4
 MAX_COLUMNS = 10_000
 
-_ALL_BUT_BRACES = r'(?:"(?:[^"\\]++|\\.)*+"|[^"{}]++)++'
 _KEY_WITH_DOT = r'(?:\.|\\u002[eE])(?:[^"\\.]++|\\.)*+"\s*+:'
 
 # Variant type names that have no column type of the same name, and what they are stored as.
@@ -32,22 +31,38 @@ _STORED_TYPES = {
 _FIELD_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(OBJECT<>?|DECIMAL|VOID|VARIANT)(?:\(\d+,\d+\))?")
 
 
-def explode_leaves(df: DataFrame, document: str) -> DataFrame:
-    """One row per leaf: the other columns, the ``keys`` down to it and its variant ``value``."""
-    levels_left = _nesting_depth(df, document)
+def aggregate_leaves(
+    df: DataFrame, document: str, by: Sequence[str] = (), /, **aggregates: Column
+) -> DataFrame:
+    """Aggregate the leaves of all documents per ``by`` and per list of ``keys`` down to the leaf.
+
+    The aggregates can read the leaf's variant ``value`` and the other columns of ``df``. This takes
+    one pass, unless that pass finds objects nested more than ``LEVELS_PER_PASS`` deep.
+    """
     carried = [name for name in df.columns if name != document]
-    nodes = _parse(df, document, "value").withColumn("keys", F.array().cast("array<string>"))
-    finished = []
-    while True:
-        for _ in range(min(levels_left, LEVELS_PER_PASS)):
+    is_object = _members(F.col("value")).isNotNull()
+
+    def descend(nodes: DataFrame) -> DataFrame:
+        for _ in range(LEVELS_PER_PASS):
             nodes = _open_objects(nodes, carried)
-        levels_left -= LEVELS_PER_PASS
-        if levels_left <= 0:
-            return union_all([*finished, nodes])
+        return nodes
+
+    def aggregate(nodes: DataFrame) -> DataFrame:
+        named = [value.alias(name) for name, value in aggregates.items()]
+        unopened = F.bool_or(is_object).alias("_unopened")
+        return materialize(nodes.groupBy(*by, "keys").agg(*named, unopened))
+
+    roots = _parse(df, document, "value").withColumn("keys", F.array().cast("array<string>"))
+    nodes = descend(roots)
+    summary = aggregate(nodes)
+    if not summary.where("_unopened").isEmpty():
         # A few very deep documents must not lengthen the plan that all the others go through.
-        is_object = _members(F.col("value")).isNotNull()
-        finished.append(nodes.where(~is_object))
-        nodes = materialize(nodes.where(is_object))
+        leaves = [nodes.where(~is_object)]
+        while not (deeper := materialize(nodes.where(is_object))).isEmpty():
+            nodes = descend(deeper)
+            leaves.append(nodes.where(~is_object))
+        summary = aggregate(union_all(leaves))
+    return summary.drop("_unopened")
 
 
 def has_dotted_key(document: Column) -> Column:
@@ -62,13 +77,10 @@ def flatten_documents(df: DataFrame, document: str, max_columns: int = MAX_COLUM
     text. Spark cannot store names that differ only in case, so the rarer gets a suffix ``#2``.
     More than ``max_columns`` leaves are an error: such keys are data, not field names.
     """
-    found = (
-        explode_leaves(df.select(document), document)
-        .groupBy("keys")
-        .agg(F.schema_of_variant_agg("value").alias("kind"), F.count("*").alias("documents"))
-        .orderBy(F.desc("documents"), "keys")
-        .take(max_columns + 1)
+    kinds = aggregate_leaves(
+        df.select(document), document, kind=F.schema_of_variant_agg("value"), documents=F.count("*")
     )
+    found = kinds.orderBy(F.desc("documents"), "keys").take(max_columns + 1)
     if len(found) > max_columns:
         raise ValueError(f"The documents have more than {max_columns} different leaves")
 
@@ -97,18 +109,6 @@ def _parse(df: DataFrame, document: str, name: str) -> DataFrame:
     return df.select(*others, computed_once(F.parse_json(document)).alias(name))
 
 
-def _nesting_depth(df: DataFrame, document: str) -> int:
-    """The deepest nesting of objects, read from the few distinct patterns of braces."""
-    patterns = df.select(F.regexp_replace(document, _ALL_BUT_BRACES, "").alias("braces")).distinct()
-
-    def step(state: Column, brace: Column) -> Column:
-        depth = state[0] + F.when(brace == "{", 1).otherwise(-1)
-        return F.array(depth, F.greatest(state[1], depth))
-
-    deepest = F.aggregate(F.split("braces", ""), F.lit([0, 0]), step)[1]
-    return patterns.agg(F.max(deepest)).first()[0] or 1
-
-
 def _members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 

@@ -67,8 +67,12 @@ def assert_not_null(df: DataFrame, required: Sequence[str]) -> None:
 def count_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row: the rows beyond the first per ``keys`` (by default all columns) and their groups."""
     compared = nan_to_null(df).groupBy(*map(column, keys or df.columns))
-    copies = F.col("_copies")
-    return compared.agg(F.count("*").alias("_copies")).agg(
+    return summarize_copies(compared.agg(F.count("*").alias("_copies")), F.col("_copies"))
+
+
+def summarize_copies(groups: DataFrame, copies: Column) -> DataFrame:
+    """The row of ``count_duplicates``, from groups whose numbers of copies are already known."""
+    return groups.agg(
         total(copies).alias("row_count"),
         total(copies - 1).alias("duplicate_rows"),
         F.count_if(copies > 1).alias("duplicate_groups"),

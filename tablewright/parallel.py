@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,10 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions concurrently and return their results in order.
 
-    They inherit the caller's job group and scheduler pool. If one fails, the others are allowed to
-    finish before its error is raised.
+    They inherit the caller's job group, scheduler pool and scratch scope. If one fails, the others
+    are allowed to finish before its error is raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -9,12 +9,17 @@ from tablewright.functions.dates import parse_short_date
 from tablewright.functions.values import differs_from
 from tablewright.operators.cleaning import keep_last, screen
 from tablewright.operators.ordering import sample_n, sort_rows
-from tablewright.operators.profiling import count_duplicates, list_duplicates, profile_columns
+from tablewright.operators.profiling import (
+    count_duplicates,
+    list_duplicates,
+    profile_columns,
+    summarize_copies,
+)
 from tablewright.operators.shaping import stack
 from tablewright.operators.statistics import histogram
 from tablewright.scratch import materialize
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_table
+from tablewright.sources.files import read_input
 from tablewright.sources.schemas import AUDIOBOOKS
 
 # Labels that the scraper copies from the shop's pages.
@@ -103,17 +108,20 @@ def histograms(listings: DataFrame, bins: int = 100) -> DataFrame:
 
 def run_clean(spark: SparkSession, listings_path: str, output_dir: str) -> DataFrame:
     """Type the catalogue, keep each book's last listing and set unreadable listings aside."""
-    listings = read_table(spark, listings_path, AUDIOBOOKS, position="row_id")
+    listings = read_input(spark, listings_path, AUDIOBOOKS, position="row_id")
     accepted, rejected = screen(listings, rejection())
-    typed = typed_listings(accepted)
-    books = materialize(keep_last(typed, BOOK_KEY, ["row_id"]))
+    kept = keep_last(typed_listings(accepted), BOOK_KEY, ["row_id"], n_listings=F.count("*"))
+    kept = materialize(kept)
+    books = kept.drop("n_listings")
+    duplicates = {
+        "before": summarize_copies(kept, F.col("n_listings")),
+        "after": count_duplicates(books, BOOK_KEY),
+    }
     outputs = {
         "audiobooks_clean.csv": books,
         "rejected/audiobooks.parquet": rejected,
         "quality/columns.csv": profile_columns(books),
-        "quality/duplicates.csv": stack(
-            {"before": typed, "after": books}, "stage", lambda df: count_duplicates(df, BOOK_KEY)
-        ),
+        "quality/duplicates.csv": stack(duplicates, "stage"),
     }
     write_outputs(spark, output_dir, outputs)
     return books

@@ -14,7 +14,7 @@ from tablewright.operators.profiling import DataQualityError, profile_columns, v
 from tablewright.operators.shaping import split_table, stack
 from tablewright.parallel import run_together
 from tablewright.sources.exports import check_output, write_outputs
-from tablewright.sources.files import read_exactly, read_table, save_parquet
+from tablewright.sources.files import read_exactly, read_input, save_parquet
 from tablewright.sources.schemas import BANK_MARKETING
 from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
 
@@ -90,7 +90,7 @@ def run_split(
     spark: SparkSession, campaign_path: str, output_dir: str, year: int = CAMPAIGN_YEAR
 ) -> DataFrame:
     """Profile a campaign file, split it into three typed CSV tables and verify them."""
-    raw = read_table(spark, campaign_path, BANK_MARKETING, position="row_id")
+    raw = read_input(spark, campaign_path, BANK_MARKETING, position="row_id")
     results = clean_results(raw, year)
     profiles = {
         "quality/columns.csv": profile_columns(raw),

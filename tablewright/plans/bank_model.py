@@ -2,17 +2,19 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.columns import rows_of
+from tablewright.functions.numbers import round_half_even
 from tablewright.functions.values import finite, flag_equals
 from tablewright.operators.shaping import constant_table
 from tablewright.parallel import run_together
 from tablewright.plans.bank import FLAGS
-from tablewright.sources.files import read_table, save_parquet, write_table
+from tablewright.sources.files import read_input, read_table, save_parquet, write_table
 from tablewright.sources.schemas import BANK_MARKETING
 
 CATEGORIES = [
@@ -34,15 +36,22 @@ NUMBER_RANGES = {
     "euribor_three_months": (-1, 7),
 }
 
+# Scaled numbers keep this many decimals, so that similar clients share one row in training.
+NUMBER_DECIMALS = 1
+
 # Labels are hashed, so an unseen one needs no special case and their number needs no limit.
 HASHED_FEATURES = 512
 
 # The L2 penalty on the whole data set, so it fades as the data grows.
 PENALTY = 4.0
 
+# Newton steps settle the likelihood in about six passes.
+MAX_PASSES = 10
+
 # Clients, not rows, are held out, so that nobody is on both sides.
 HOLD_OUT_EVERY = 5
 
+# Probabilities are counted at this many levels for the ROC curve, instead of being sorted.
 SCORE_LEVELS = 10_000
 
 
@@ -54,25 +63,27 @@ def with_labels(results: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit the model to rows with an ``accepted`` label, in about six passes over them."""
+    """Fit the model to rows with an ``accepted`` label.
+
+    The rows are read once. Those that look alike to the model become one weighted row, so the
+    passes of the fit cost less and less per row as the data grows.
+    """
     inputs = _model_inputs()
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="_x", numFeatures=HASHED_FEATURES)
-    seen = examples.withColumns(inputs).select(
-        *inputs, F.col("accepted").cast("double").alias("label"), F.lit(1.0).alias("weight")
-    )
-    # A faint example of each outcome keeps the fit finite when the data show only one, or none.
-    prior = rows_of({"label": label, "weight": 0.01} for label in (0.0, 1.0))
-    rows = seen.unionByName(constant_table(seen.sparkSession, prior), allowMissingColumns=True)
+    outcome = F.avg(F.col("accepted").cast("double")).alias("label"), F.count("*").alias("weight")
+    profiles = examples.withColumns(inputs).groupBy(*inputs).agg(*outcome)
+    seen = hasher.transform(profiles).select("_x", "label", "weight")
 
-    features = hasher.transform(rows).select("_x", "label", "weight").persist()
+    features = seen.unionByName(_faint_examples(examples.sparkSession)).persist()
     try:
         regression = GeneralizedLinearRegression(
             family="binomial",
             featuresCol="_x",
             weightCol="weight",
             predictionCol="probability",
-            regParam=PENALTY / features.count(),
-            tol=1e-4,
+            regParam=PENALTY / features.agg(F.sum("weight")).first()[0],
+            maxIter=MAX_PASSES,
+            tol=1e-3,
         )
         return PipelineModel([hasher, regression.fit(features)])
     finally:
@@ -105,7 +116,7 @@ def model_quality(scored: DataFrame) -> DataFrame:
 
 def run_training(spark: SparkSession, campaign_path: str, output_dir: str) -> DataFrame:
     """Train and save the loan model, score every row and report quality on held-out clients."""
-    results = with_labels(read_table(spark, campaign_path, BANK_MARKETING, position="row_id"))
+    results = with_labels(read_input(spark, campaign_path, BANK_MARKETING, position="row_id"))
     model = train(results.where(~F.col("held_out")))
 
     def write_scores() -> DataFrame:
@@ -135,8 +146,21 @@ def _model_inputs() -> dict[str, Column]:
     for name, (low, high) in NUMBER_RANGES.items():
         value = finite(F.col(name))
         clipped = F.when(value < low, low).when(value > high, high).otherwise(value)
-        inputs[name] = 4 * (clipped - low) / (high - low) - 2
+        inputs[name] = round_half_even(4 * (clipped - low) / (high - low) - 2, NUMBER_DECIMALS)
         inputs[f"{name}_missing"] = value.isNull().cast("double")
     # The young and the old accept more often than those in between.
     inputs["age_squared"] = inputs["age"] ** 2
     return {f"_{name}": value for name, value in inputs.items()}
+
+
+def _faint_examples(spark: SparkSession) -> DataFrame:
+    """Nearly weightless rows in which the outcome and every feature vary.
+
+    They keep the fit finite when the data show one outcome or none. And Spark does not penalise a
+    feature that is constant, as unused hash slots are, which would make its equations singular.
+    """
+    examples = rows_of(
+        {"value": value, "label": label} for value in (0.0, 1.0) for label in (0.0, 1.0)
+    )
+    features = array_to_vector(F.array_repeat("value", HASHED_FEATURES)).alias("_x")
+    return constant_table(spark, examples).select(features, "label", F.lit(0.01).alias("weight"))

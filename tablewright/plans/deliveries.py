@@ -1,22 +1,22 @@
 """First contact with landed records: validate them, and find out what their feeds contain."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.columns import rows_of
 from tablewright.functions.csv_records import is_csv_record
 from tablewright.functions.nested import is_json_object
-from tablewright.operators.cleaning import screen
-from tablewright.operators.documents import explode_leaves, has_dotted_key
+from tablewright.operators.documents import aggregate_leaves, has_dotted_key
 from tablewright.operators.profiling import DataQualityError
 from tablewright.operators.shaping import constant_table, union_all
 from tablewright.parallel import run_together
 from tablewright.plans import countries, electricity
 from tablewright.sources.feeds import csv_rejection, json_rejection, split_fields
-from tablewright.sources.files import read_table, save_parquet
+from tablewright.sources.files import read_input, save_parquet
 from tablewright.sources.inference import column_type, count_kinds
 from tablewright.sources.schemas import ELECTRICITY_SALES, LANDED_RECORDS, SMARTPHONES, TableSchema
 
@@ -36,19 +36,23 @@ def rejection() -> Column:
 
 
 def run_quarantine(spark: SparkSession, records_path: str, output_dir: str) -> DataFrame:
-    """Sort landed records into one folder per feed and a quarantine, and return the latter."""
-    records = read_table(spark, records_path, LANDED_RECORDS)
-    good, bad = screen(records, rejection())
-    accepted, rejected, delivered = run_together(
-        spark,
-        lambda: save_parquet(good, join_path(output_dir, "accepted.parquet"), ["feed"]),
-        lambda: save_parquet(bad, join_path(output_dir, "rejected.parquet")),
-        records.count,
-    )
-    stored = sum(run_together(spark, accepted.count, rejected.count))
-    if stored != delivered:
-        raise DataQualityError(f"{delivered} records were delivered, but {stored} were stored")
-    return rejected
+    """Sort landed records into one folder per feed and a quarantine, and return the latter.
+
+    One write fills both ``outcome=accepted/kind=<feed>`` and ``outcome=rejected/kind=<reason>``
+    in ``records.parquet``, so each record is read and validated once.
+    """
+    records = read_input(spark, records_path, LANDED_RECORDS)
+    is_rejected = F.col("reason").isNotNull()
+    folders = {
+        "outcome": F.when(is_rejected, "rejected").otherwise("accepted"),
+        "kind": F.coalesce("reason", "feed"),
+    }
+    checked = records.withColumn("reason", rejection()).withColumns(folders)
+    stored = save_parquet(checked, join_path(output_dir, "records.parquet"), list(folders))
+    delivered, kept = run_together(spark, records.count, stored.count)
+    if kept != delivered:
+        raise DataQualityError(f"{delivered} records were delivered, but {kept} were stored")
+    return stored.where(F.col("outcome") == "rejected").drop(*folders)
 
 
 def register_csv_feeds(records: DataFrame) -> DataFrame:
@@ -64,29 +68,27 @@ def leaf_profile(records: DataFrame) -> DataFrame:
     # their id; the leaves of all others collapse to one row per path before the shuffle.
     ambiguous = F.when(has_dotted_key(body), F.col("record_id")).alias("ambiguous")
     documents = records.where(F.col("feed").isin(JSON_FEEDS) & is_json_object(body))
-    leaves = explode_leaves(documents.select("feed", "landed_at", ambiguous, body), "body")
-
-    def count_records(name: str) -> Column:
-        once = F.least(name, F.lit(1))
-        return F.sum(F.when(F.col("ambiguous").isNull(), F.col(name)).otherwise(once))
-
-    return (
-        leaves.groupBy("feed", F.array_join("keys", ".").alias("leaf_path"), "ambiguous")
-        .agg(
-            F.count("*").alias("leaves"),
-            F.count_if(F.is_variant_null("value")).alias("nulls"),
-            F.min("landed_at").alias("first"),
-            F.max("landed_at").alias("last"),
-        )
-        .groupBy("feed", "leaf_path")
-        .agg(
-            count_records("leaves").alias("n_records"),
-            count_records("nulls").alias("n_null"),
-            F.min("first").alias("first_landed_at"),
-            F.max("last").alias("last_landed_at"),
-        )
+    leaves = aggregate_leaves(
+        documents.select("feed", "landed_at", ambiguous, body),
+        "body",
+        ["feed", "ambiguous"],
+        n_records=F.count("*"),
+        n_null=F.count_if(F.is_variant_null("value")),
+        first_landed_at=F.min("landed_at"),
+        last_landed_at=F.max("landed_at"),
     )
 
+    def combine(groups: GroupedData, counts: Callable[[str], Column]) -> DataFrame:
+        return groups.agg(
+            *[counts(name).alias(name) for name in ("n_records", "n_null")],
+            F.min("first_landed_at").alias("first_landed_at"),
+            F.max("last_landed_at").alias("last_landed_at"),
+        )
+
+    path = F.array_join("keys", ".").alias("leaf_path")
+    once_per_record = combine(leaves.groupBy("feed", path, "ambiguous"), F.max)
+    return combine(once_per_record.groupBy("feed", "leaf_path"), F.sum)
+
 
 def _register_csv_feed(records: DataFrame, feed: TableSchema) -> DataFrame:
     is_usable = (F.col("feed") == feed.name) & is_csv_record(F.col("body"), len(feed.columns))

@@ -11,7 +11,7 @@ from tablewright.operators.documents import flatten_documents
 from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection, parse_csv_feed, read_csv_feed, read_json_feed
-from tablewright.sources.files import file_format, read_table, save_parquet, write_table
+from tablewright.sources.files import file_format, read_input, save_parquet, write_table
 from tablewright.sources.schemas import ELECTRICITY_SALES, LANDED_RECORDS
 from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
 
@@ -98,7 +98,7 @@ def load_prices(
     spark: SparkSession, delivery_path: str, table_path: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Load one delivery of landed records into the stored price table, applying revisions."""
-    records = read_table(spark, delivery_path, LANDED_RECORDS)
+    records = read_input(spark, delivery_path, LANDED_RECORDS)
     table = VersionedTable(spark, table_path)
     merge_prices(table, records.where(F.col("feed") == ELECTRICITY_SALES.name), buckets)
     return table.read()

@@ -16,7 +16,7 @@ from tablewright.operators.joins import join_on, left_join_details
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.shaping import stack
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_table, save_parquet
+from tablewright.sources.files import read_input, save_parquet
 from tablewright.sources.schemas import EXPERIMENTS, SUPPLEMENT_USAGE, USER_HEALTH, USER_PROFILES
 
 # Age groups by their inclusive upper age.
@@ -35,6 +35,8 @@ NO_INTAKE = "No intake"
 # The spellings of the one dosage unit that is converted to grams.
 MILLIGRAM_UNITS = ["mg", "milligram", "milligrams"]
 
+# What the specification of the daily view demands.
+REQUIRED_COLUMNS = ["user_id", "date", "email"]
 ACTIVITY_RANGE = (0, 100)
 
 USER_DAY = ["user_id", "date"]
@@ -76,18 +78,6 @@ def age_group() -> Column:
     return bucketize(F.col("age"), AGE_GROUPS, UNKNOWN_AGE).alias("user_age_group")
 
 
-def daily_entries(health: DataFrame, usage: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each reading with the user's profile, once per intake of that day or once without any.
-
-    Intakes on days without a reading are left out; ``daily_coverage`` counts those days.
-    """
-    readings = dated(health).withColumn("sleep_hours", first_number(F.col("sleep_hours")))
-    intakes = dated(usage).withColumn("dosage_grams", dosage_grams())
-    entries = left_join_details(readings, intakes, USER_DAY, null_safe=True)
-    described = join_on(entries, profiles, ["user_id"], "left", null_safe=True)
-    return fill_constant(described.select("*", age_group()), {"supplement_name": NO_INTAKE})
-
-
 def with_experiment(usage: DataFrame, experiments: DataFrame) -> DataFrame:
     """All intakes, with the name of their experiment where it is known."""
     return join_on(usage, experiments, ["experiment_id"], "left", null_safe=True)
@@ -96,30 +86,50 @@ def with_experiment(usage: DataFrame, experiments: DataFrame) -> DataFrame:
 def daily_view(
     health: DataFrame, usage: DataFrame, experiments: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    """The merged view of all four tables."""
-    return daily_entries(health, with_experiment(usage, experiments), profiles).select(VIEW_COLUMNS)
+    """Each reading with the user's profile, once per intake of that day or once without any.
 
+    Intakes on days without a reading are left out; ``daily_coverage`` counts those days.
+    """
+    readings = dated(health).withColumn("sleep_hours", first_number(F.col("sleep_hours")))
+    intakes = dated(with_experiment(usage, experiments)).withColumn("dosage_grams", dosage_grams())
+    entries = left_join_details(readings, intakes, USER_DAY, null_safe=True)
+    described = join_on(entries, profiles, ["user_id"], "left", null_safe=True)
+    view = described.select("*", age_group()).select(VIEW_COLUMNS)
+    return fill_constant(view, {"supplement_name": NO_INTAKE})
 
-def check_entries(entries: DataFrame) -> DataFrame:
-    """Check the view's required fields, its score range and that no daily entry is repeated."""
-    groups = entries.groupBy(*USER_DAY, "supplement_name").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("email").isNull()).alias("without_email"),
-        F.count_if(~F.col("activity_level").between(*ACTIVITY_RANGE)).alias("out_of_range"),
+
+def check_view(health: DataFrame, usage: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Check the view's required fields, its score range and that no daily entry is repeated.
+
+    A day has as many view rows as its readings times its intakes. They are counted and never
+    produced, so a flood of repeats can be caught before it multiplies in the view itself.
+    """
+    out_of_range = ~F.col("activity_level").between(*ACTIVITY_RANGE)
+    readings = dated(health).select(*USER_DAY, out_of_range.alias("out_of_range"))
+    named = fill_constant(dated(usage), {"supplement_name": NO_INTAKE})
+    supplements = named.groupBy(*USER_DAY, "supplement_name").agg(F.count("*").alias("intakes"))
+    days = (
+        readings.unionByName(supplements, allowMissingColumns=True)
+        .groupBy(*USER_DAY)
+        .agg(
+            F.count_if(F.col("intakes").isNull()).alias("readings"),
+            F.count_if("out_of_range").alias("out_of_range"),
+            F.greatest(F.sum("intakes"), F.lit(1)).alias("rows_per_reading"),
+            F.greatest(F.count("intakes"), F.lit(1)).alias("entries"),
+        )
     )
-    rows = F.col("rows")
+    rows = F.col("readings") * F.col("rows_per_reading")
     violations = {
-        "user_id": F.when(F.col("user_id").isNull(), rows),
-        "date": F.when(F.col("date").isNull(), rows),
-        "email": F.col("without_email"),
-        "activity_level": F.col("out_of_range"),
-        "daily_entry": rows - 1,
+        **{name: F.when(F.col(name).isNull(), rows) for name in REQUIRED_COLUMNS},
+        "activity_level": F.col("out_of_range") * F.col("rows_per_reading"),
+        "daily_entry": rows - F.col("entries"),
     }
     checks = rows_of(
         {"check_name": name, "rows_checked": total(rows), "violations": total(count)}
         for name, count in violations.items()
     )
-    return groups.agg(checks).withColumn("passed", F.col("violations") == 0)
+    described = join_on(days.where(rows > 0), profiles, ["user_id"], "left", null_safe=True)
+    return described.agg(checks).withColumn("passed", F.col("violations") == 0)
 
 
 def daily_coverage(health: DataFrame, usage: DataFrame) -> DataFrame:
@@ -172,10 +182,10 @@ def run_merge(
 ) -> DataFrame:
     """Merge the four trial tables into a daily view, setting rows with unreadable dates aside."""
     # Experiments are keyed by numbers in some sources and by UUIDs in others.
-    health = read_table(spark, health_path, USER_HEALTH)
-    usage = read_table(spark, usage_path, SUPPLEMENT_USAGE.with_columns(experiment_id="string"))
-    trials = read_table(spark, experiments_path, EXPERIMENTS.with_columns(experiment_id="string"))
-    profiles = read_table(spark, profiles_path, USER_PROFILES)
+    health = read_input(spark, health_path, USER_HEALTH)
+    usage = read_input(spark, usage_path, SUPPLEMENT_USAGE.with_columns(experiment_id="string"))
+    trials = read_input(spark, experiments_path, EXPERIMENTS.with_columns(experiment_id="string"))
+    profiles = read_input(spark, profiles_path, USER_PROFILES)
 
     view = daily_view(health, usage, trials, profiles)
     view = save_parquet(view, join_path(output_dir, "daily_health.parquet"))

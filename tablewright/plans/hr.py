@@ -15,7 +15,7 @@ from tablewright.operators.cleaning import keep_last
 from tablewright.operators.hierarchy import sum_descendants, trace_chains
 from tablewright.operators.joins import left_join_details
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_table
+from tablewright.sources.files import read_input
 from tablewright.sources.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
 
 STAFF_COLUMNS = ["employee_id", "employee_name", "department_id", "department_name"]
@@ -150,7 +150,7 @@ def run_reports(
     """Register employees, departments and salaries as tables and export eight reports as CSV."""
     inputs = (employees_path, EMPLOYEES), (departments_path, DEPARTMENTS), (salaries_path, SALARIES)
     for path, schema in inputs:
-        read_table(spark, path, schema).createOrReplaceTempView(schema.name)
+        read_input(spark, path, schema).createOrReplaceTempView(schema.name)
     employees, departments, salaries = (spark.table(schema.name) for _, schema in inputs)
 
     reports = {

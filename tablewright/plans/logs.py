@@ -12,7 +12,7 @@ from tablewright.operators.ordering import desc, sort_rows
 from tablewright.operators.windows import Lag, with_rank, with_window_columns
 from tablewright.scratch import materialize
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_table
+from tablewright.sources.files import read_input
 from tablewright.sources.schemas import SERVER_LOGS
 
 FIRST_ERROR_STATUS = 400
@@ -129,8 +129,7 @@ def endpoint_latency_gap(endpoints: DataFrame) -> DataFrame:
     ranked = _ranked(endpoints.select("endpoint", "total_requests", MEAN_LATENCY))
     order = ["performance_rank", "endpoint"]
     compared = with_window_columns(ranked, [], order, **{previous: Lag(MEAN_LATENCY)})
-    gap = F.col(MEAN_LATENCY) - F.col(previous)
-    return sort_rows(compared.withColumn("difference_vs_previous", gap), order)
+    return compared.withColumn("difference_vs_previous", F.col(MEAN_LATENCY) - F.col(previous))
 
 
 def endpoint_priority(endpoints: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def endpoint_priority(endpoints: DataFrame) -> DataFrame:
 
 def run_reports(spark: SparkSession, logs_path: str, output_dir: str) -> DataFrame:
     """Register server logs as the table ``logs`` and export six reports on them as CSV."""
-    read_table(spark, logs_path, SERVER_LOGS).createOrReplaceTempView("logs")
+    read_input(spark, logs_path, SERVER_LOGS).createOrReplaceTempView("logs")
     logs = spark.table("logs")
     endpoints = materialize(endpoint_statistics(logs))
 

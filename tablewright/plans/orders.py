@@ -15,7 +15,7 @@ from tablewright.operators.ordering import desc, sort_rows
 from tablewright.operators.profiling import count_duplicates, profile_columns
 from tablewright.operators.shaping import stack
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_table, save_parquet
+from tablewright.sources.files import read_input, save_parquet
 from tablewright.sources.schemas import SHOP_ORDERS
 
 INPUT = SHOP_ORDERS.only(
@@ -95,7 +95,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def run_etl(spark: SparkSession, orders_path: str, output_dir: str) -> DataFrame:
     """Clean shop orders, and write them with three sales reports and a quality report."""
-    raw = read_table(spark, orders_path, INPUT)
+    raw = read_input(spark, orders_path, INPUT)
     orders = save_parquet(clean_orders(raw), join_path(output_dir, "clean_orders.parquet"))
     stages = {"before": raw, "after": orders}
     outputs = {

@@ -13,7 +13,7 @@ from tablewright.operators.profiling import DataQualityError, profile_columns
 from tablewright.scratch import materialize
 from tablewright.sources.database import read_database_table
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import conform, is_written, read_table
+from tablewright.sources.files import conform, is_written, read_input
 from tablewright.sources.schemas import GROCERY_SALES, STORE_EXTRAS
 
 EXTRAS_INPUT = STORE_EXTRAS.only("row_index", "dept", "is_holiday", "cpi", "unemployment")
@@ -74,7 +74,7 @@ def run_clean(
 ) -> DataFrame:
     """Clean weekly sales from a database table, and write them with their monthly averages."""
     sales = conform(read_database_table(spark, database, sales_table, split_column), GROCERY_SALES)
-    merged = merge_extras(sales, read_table(spark, extras_path, EXTRAS_INPUT))
+    merged = merge_extras(sales, read_input(spark, extras_path, EXTRAS_INPUT))
     clean = clean_sales(materialize(merged.drop("row_index")))
     outputs = {
         "clean_sales.csv": clean,

@@ -14,7 +14,7 @@ from tablewright.operators.joins import join_summary
 from tablewright.operators.ordering import desc, top_k
 from tablewright.plans.retail import merge_extras
 from tablewright.scratch import materialize
-from tablewright.sources.files import read_table, save_parquet, write_table
+from tablewright.sources.files import read_input, save_parquet, write_table
 from tablewright.sources.schemas import GROCERY_SALES, STORE_EXTRAS
 
 SERIES = ["store_id", "dept"]
@@ -92,8 +92,8 @@ def run_backtest(
     weeks: int = HELD_OUT_WEEKS,
 ) -> DataFrame:
     """Forecast the latest weeks of sales from the earlier ones and report the errors."""
-    sales = read_table(spark, sales_path, GROCERY_SALES)
-    extras = read_table(spark, extras_path, STORE_EXTRAS.only("row_index", "dept"))
+    sales = read_input(spark, sales_path, GROCERY_SALES)
+    extras = read_input(spark, extras_path, STORE_EXTRAS.only("row_index", "dept"))
     forecasts = backtest(observations(sales, extras), weeks)
     forecasts = save_parquet(forecasts, join_path(output_dir, "forecast.parquet"))
     write_table(forecast_errors(forecasts), join_path(output_dir, "quality", "errors.csv"))

@@ -22,7 +22,7 @@ from tablewright.parallel import run_together
 from tablewright.plans.orders import UNKNOWN_DATE
 from tablewright.scratch import materialize
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_table, write_table
+from tablewright.sources.files import read_input, write_table
 from tablewright.sources.schemas import SHOP_ORDERS
 
 INPUT = SHOP_ORDERS.only(
@@ -151,16 +151,16 @@ def export_sorted(spark: SparkSession, orders_path: str, output_path: str) -> Da
     Returns the rows with their position in that order.
     """
     schema = SHOP_ORDERS.only("category", "sales_amount", "order_id", "product")
-    orders = read_table(spark, orders_path, schema).withColumnRenamed("sales_amount", "sales")
+    orders = read_input(spark, orders_path, schema).withColumnRenamed("sales_amount", "sales")
     numbered = with_window_columns(orders, [], EXPORT_ORDER, position=RowNumber())
-    ordered = materialize(numbered).select("position", *orders.columns).orderBy("position")
+    ordered = numbered.select("position", *orders.columns)
     write_table(ordered, output_path)
     return ordered
 
 
 def run_reports(spark: SparkSession, orders_path: str, output_dir: str) -> DataFrame:
     """Register shop orders as the table ``sales_orders`` and export eight reports as CSV."""
-    typed_orders(read_table(spark, orders_path, INPUT)).createOrReplaceTempView("sales_orders")
+    typed_orders(read_input(spark, orders_path, INPUT)).createOrReplaceTempView("sales_orders")
     orders = spark.table("sales_orders")
 
     def sorted_sequences() -> DataFrame:

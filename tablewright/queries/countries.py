@@ -8,7 +8,7 @@ from tablewright.operators.shaping import stack
 from tablewright.plans import countries
 from tablewright.queries.sql_fragments import json_feed, union_all
 from tablewright.scratch import materialize, scratch_path
-from tablewright.sources.data_folder import load_table, table_path
+from tablewright.sources.data_folder import table_path
 from tablewright.sources.feeds import load_feed
 from tablewright.sources.schemas import LANDED_RECORDS
 from tablewright.streaming.countries import refresh_countries
@@ -104,7 +104,7 @@ COUNTRIES_TOP_TEN_SQL = union_all(
 
 def stream_countries_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landed records as a stream into a table of each country's newest figures."""
-    stream = as_stream(load_table(spark, data_dir, LANDED_RECORDS), LANDED_RECORDS)
+    stream = as_stream(spark, data_dir, LANDED_RECORDS)
     return refresh_countries(stream, scratch_path(spark, "countries"))
 
 

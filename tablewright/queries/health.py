@@ -63,7 +63,7 @@ HEALTH_MERGE_JOB_SQL = f"""
 def health_required_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the daily view for required fields, the score range and repeated entries."""
     profiles = load_table(spark, data_dir, USER_PROFILES)
-    return health.check_entries(health.daily_entries(*_logs(spark, data_dir), profiles))
+    return health.check_view(*_logs(spark, data_dir), profiles)
 
 
 HEALTH_REQUIRED_CHECK_SQL = f"""
@@ -126,10 +126,9 @@ SUPPLEMENT_PLACEBO_EFFECT_SQL = f"""
 
 def stream_health_intake_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay readings and intakes as two streams, and match those of the same user and day."""
-    readings, intakes = _logs(spark, data_dir)
     return match_intakes(
-        as_stream(readings, USER_HEALTH),
-        as_stream(intakes, SUPPLEMENT_USAGE),
+        as_stream(spark, data_dir, USER_HEALTH),
+        as_stream(spark, data_dir, SUPPLEMENT_USAGE),
         scratch_path(spark, "intake_pairs"),
     )
 

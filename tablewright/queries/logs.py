@@ -22,7 +22,7 @@ def _stored_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_stream(_logs(spark, data_dir), SERVER_LOGS)
+    return as_stream(spark, data_dir, SERVER_LOGS)
 
 
 def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ ORDERS_CLEANING_AUDIT_SQL = union_all(
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the orders as a stream into totals per customer, ignoring orders sent twice."""
-    stream = as_stream(load_table(spark, data_dir, SHOP_ORDERS), SHOP_ORDERS)
+    stream = as_stream(spark, data_dir, SHOP_ORDERS)
     return track_customer_totals(stream, scratch_path(spark, "customer_totals"))
 
 

@@ -2,24 +2,41 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.filesystem import join_path, make_temporary_folder
+from tablewright.filesystem import join_path, make_run_folder, temporary_folder
 
 _run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path ending in ``name`` that every executor can reach.
 
-    It lies in a folder that this run creates under ``spark.checkpoint.dir`` and that is removed
-    when the application ends.
+    It lies in a folder that this run creates under ``spark.checkpoint.dir``, and it is removed at
+    the end of the enclosing ``scratch_scope`` or else of the application.
     """
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = make_temporary_folder(spark, shared, "tablewright")
-    return join_path(_run_folders[shared], f"{uuid.uuid4().hex[:12]}-{name}")
+    folder = _scope_folder.get() or _run_folder(spark)
+    return join_path(folder, f"{uuid.uuid4().hex[:12]}-{name}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    A stream or a service would otherwise pile them up for as long as it runs. DataFrames built
+    inside the block must not be used after it.
+    """
+    with temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -33,6 +50,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = make_run_folder(spark, shared, "tablewright")
+    return _run_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -19,7 +19,14 @@ from tablewright.functions.nested import is_json_object, json_array_elements
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import Screened, screen
 from tablewright.sources.data_folder import load_table
-from tablewright.sources.files import conform, load, read_file, with_file_position
+from tablewright.sources.files import (
+    conform,
+    file_format,
+    load,
+    read_csv_leniently,
+    read_file,
+    with_file_position,
+)
 from tablewright.sources.schemas import LANDED_RECORDS, TableSchema
 
 
@@ -63,17 +70,28 @@ def load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def read_csv_feed(spark: SparkSession, path: str, feed: TableSchema) -> DataFrame:
-    """The records of a CSV feed, from landed records or from a table with the feed's columns."""
+    """The records of a CSV feed, from landed records or from a table with the feed's columns.
+
+    A CSV line that does not fit its header becomes a record of one field, which holds that line.
+    """
     stored = read_file(spark, path)
     if "body" in stored.columns:
         return conform(stored, LANDED_RECORDS).where(F.col("feed") == feed.name)
 
-    # Spark prints large and small doubles with an exponent, which the feed's format forbids.
-    floats = [name for name, kind in stored.dtypes if kind in ("float", "double")]
-    plain = stored.withColumns({n: column(n).try_cast("decimal(38,20)") for n in floats})
-    as_text = feed.with_columns(**dict.fromkeys(feed.columns, "string"), record_id="bigint")
-    rows = conform(with_file_position(plain, "record_id"), as_text)
-    return rows.select("record_id", join_csv_record(list(map(column, feed.columns))).alias("body"))
+    if file_format(path) == "csv":
+        stored = read_csv_leniently(spark, path, malformed="_line")
+    else:
+        # Spark prints large and small doubles with an exponent, which the feed's format forbids.
+        floats = [name for name, kind in stored.dtypes if kind in ("float", "double")]
+        plain = {name: column(name).try_cast("decimal(38,20)") for name in floats}
+        stored = stored.withColumns({**plain, "_line": null_of("string")})
+
+    as_text = dict.fromkeys([*feed.columns, "_line"], "string")
+    layout = feed.with_columns(**as_text, record_id="bigint")
+    rows = conform(with_file_position(stored, "record_id"), layout)
+    line, fields = F.col("_line"), list(map(column, feed.columns))
+    body = F.when(line.isNull(), join_csv_record(fields)).otherwise(join_csv_record([line]))
+    return rows.select("record_id", body.alias("body"))
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import exists, join_path
+from tablewright.filesystem import exists, join_path, lies_within
 from tablewright.functions.columns import column
 from tablewright.functions.csv_records import MISSING_TOKENS
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import cast_columns
-from tablewright.operators.windows import RowNumber, with_window_columns
+from tablewright.operators.joins import join_summary
+from tablewright.operators.windows import RunningSum, with_window_columns
 from tablewright.scratch import materialize
 from tablewright.sources.schemas import TableSchema
 
@@ -50,38 +51,49 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
 
 
 def read_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read Parquet as stored, or CSV with every column as text."""
-    reader = spark.read.format(file_format(path))
-    if file_format(path) == "csv":
-        reader.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    return load(reader, path)
+    """Read Parquet as stored, or CSV with every column as text. A malformed line is an error."""
+    if file_format(path) == "parquet":
+        return load(spark.read.format("parquet"), path)
+    return load(_csv_reader(spark, multiline).option("mode", "FAILFAST"), path)
 
 
-def read_table(
+def read_csv_leniently(spark: SparkSession, path: str, malformed: str) -> DataFrame:
+    """Read CSV as text, keeping a line with too few or too many fields in column ``malformed``."""
+    layout = read_file(spark, path).schema.add(malformed, "string")
+    reader = _csv_reader(spark, multiline=True).schema(layout)
+    return load(reader.option("columnNameOfCorruptRecord", malformed), path)
+
+
+def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    """A lazy scan of the declared columns of a CSV or Parquet input, as ``conform`` describes."""
+    return conform(read_file(spark, path, schema.multiline), schema)
+
+
+def read_input(
     spark: SparkSession, path: str, schema: TableSchema, position: str | None = None
 ) -> DataFrame:
-    """Read the declared columns of a CSV or Parquet input, as ``conform`` describes.
+    """Like ``read_table``, for a job that goes over its input several times.
 
-    If the input lacks the column ``position``, it is filled with each row's place in the files.
+    CSV is parsed once into scratch Parquet, so a bad value stops the job before it replaces any
+    output. If the input lacks the column ``position``, each row gets its place in the files.
     """
     stored = read_file(spark, path, schema.multiline)
-    if position and position not in stored.columns:
-        stored = with_file_position(stored, position)
-    return conform(stored, schema)
+    if position and position not in match_headers(stored.columns, schema):
+        rest = schema.only(*[name for name in schema.columns if name != position])
+        return with_file_position(conform(stored, rest), position).select(*schema.columns)
+    table = conform(stored, schema)
+    return materialize(table) if file_format(path) == "csv" else table
 
 
 def read_exactly(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read an input only if it has the declared columns, no others, and the declared types."""
     stored = read_file(spark, path, schema.multiline)
+    # CSV has no types to compare; instead, every value has to cast as it is read.
     is_csv = file_format(path) == "csv"
     declared = dict.fromkeys(schema.columns, "string") if is_csv else schema.columns
     if differing := {name for name, _ in set(stored.dtypes) ^ set(declared.items())}:
         raise SchemaError(f"{path} differs from {schema.name} in {', '.join(sorted(differing))}")
-    table = conform(stored, schema)
-    if is_csv:
-        # CSV has no types to compare, so every value is cast once before anything relies on them.
-        table.write.format("noop").mode("overwrite").save()
-    return table
+    return read_input(spark, path, schema)
 
 
 def conform(
@@ -114,14 +126,17 @@ def match_headers(headers: Sequence[str], schema: TableSchema) -> dict[str, str]
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, in the order of file names and of rows within them."""
-    origin = {
-        "_file": F.input_file_name(),
-        "_block": F.input_file_block_start(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    located = materialize(scan.withColumns(origin))
-    return with_window_columns(located, [], list(origin), **{name: RowNumber()}).drop(*origin)
+    """Number the rows of a file scan from 1, in the order of file names and of rows within them.
+
+    The rows are stored once and are not shuffled: each block of a file only learns its offset.
+    """
+    block = {"_file": F.input_file_name(), "_block": F.input_file_block_start()}
+    located = materialize(scan.withColumns({**block, name: F.monotonically_increasing_id()}))
+    blocks = located.groupBy(*block).agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
+    counted = with_window_columns(materialize(blocks), [], list(block), through=RunningSum("rows"))
+    offsets = counted.select(*block, (F.col("through") - F.col("last_id")).alias("_offset"))
+    numbered = join_summary(located, offsets, list(block))
+    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(*block, "_offset")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -153,5 +168,11 @@ def convert(
 ) -> None:
     """Convert a table between CSV and Parquet. Without a schema, CSV columns stay text."""
     file_format(output_path)
+    if lies_within(spark, input_path, output_path):
+        raise ValueError(f"Replacing {output_path} would destroy the input {input_path}")
     table = read_table(spark, input_path, schema) if schema else read_file(spark, input_path)
     write_table(table, output_path)
+
+
+def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.format("csv").options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)

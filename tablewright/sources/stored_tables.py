@@ -5,7 +5,7 @@ Each table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.filesystem import join_path, list_names, publish_text, read_text
 from tablewright.functions.columns import quoted
-from tablewright.operators.joins import join_on
-from tablewright.operators.shaping import empty_table
+from tablewright.operators.shaping import empty_table, stack
+from tablewright.scratch import materialize
 
 DEFAULT_BUCKETS = 8
 
@@ -133,30 +133,45 @@ class AppendTable:
         self.path = str(path)
         self.date_column = date_column
 
+    def dates(self) -> list[str]:
+        """The ``yyyy-MM-dd`` partitions that hold rows."""
+        prefix = f"{self.date_column}="
+        names = list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def read(self, schema: StructType, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given ``yyyy-MM-dd`` partitions, by default of all, with their load."""
+        """The rows of the given stored partitions, by default of all, with their load."""
         schema = StructType(list(schema)).add("load", "string")
-        prefix = f"{self.date_column}="
-        folders = [
-            join_path(self.path, name)
-            for name in list_names(self.spark, self.path)
-            if name.startswith(prefix) and (dates is None or name.removeprefix(prefix) in dates)
-        ]
-        if not folders:
+        dates = self.dates() if dates is None else dates
+        if not dates:
             return empty_table(self.spark, schema)
+        folders = [join_path(self.path, f"{self.date_column}={date}") for date in dates]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def earlier_rows(self, arrivals: DataFrame, load: str) -> DataFrame:
-        """What other loads have stored in the partitions that ``arrivals`` belong to."""
-        dates = arrivals.select(self.date_column).distinct()
-        labels = {row[0] for row in dates.select(dates[0].cast("string")).collect()}
-        return self.read(arrivals.schema, labels).where(F.col("load") != load).drop("load")
+    def possible_matches(self, arrivals: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
+        """The rows of other loads that have the date and the hashed ``keys`` of an arrival.
+
+        Only the partitions that arrivals belong to are read. While the hashes fit a broadcast,
+        those are filtered as they are scanned, so the history is not shuffled for every load.
+        """
+        stored_dates = self.dates()
+        if not stored_dates:
+            return arrivals.limit(0)
+        date = F.col(self.date_column)
+        digest = F.xxhash64(self.date_column, *keys).alias("_digest")
+        overlapping = arrivals.where(date.isin(stored_dates))
+        wanted = materialize(overlapping.select(date, digest).distinct())
+        dates = [str(row[0]) for row in wanted.select(date).distinct().collect()]
+        stored = self.read(arrivals.schema, dates).where(F.col("load") != load)
+        return stored.select("*", digest).join(wanted, "_digest", "semi").select(*arrivals.columns)
 
     def unseen_rows(self, arrivals: DataFrame, load: str) -> DataFrame:
         """The distinct ``arrivals`` that no other load has stored. Nulls are equal."""
-        stored = self.earlier_rows(arrivals, load)
-        return join_on(arrivals.distinct(), stored, arrivals.columns, "left_anti", null_safe=True)
+        stored = self.possible_matches(arrivals, arrivals.columns, load)
+        copies = stack({"arrival": arrivals, "stored": stored}, "_origin")
+        is_new = F.bool_and(F.col("_origin") == "arrival").alias("_is_new")
+        return copies.groupBy(*arrivals.columns).agg(is_new).where("_is_new").drop("_is_new")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store the rows of one load."""

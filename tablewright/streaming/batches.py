@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.scratch import scratch_scope
 from tablewright.sources.schemas import TableSchema
 
 
@@ -32,7 +33,8 @@ def load_batches(
 
     def load(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_batch(batch, f"{stream_id}-{number}")
+        with scratch_scope(batch.sparkSession):
+            load_batch(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(load).trigger(**trigger)

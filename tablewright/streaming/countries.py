@@ -8,6 +8,7 @@ from tablewright.functions.nested import parse_json_as
 from tablewright.operators.cleaning import keep_last, screen
 from tablewright.parallel import run_together
 from tablewright.plans import countries
+from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection
 from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
 from tablewright.streaming.batches import load_batches
@@ -38,7 +39,7 @@ def refresh_countries(
         quarantine = join_path(output_dir, "rejected", f"load={load}")
         run_together(
             batch.sparkSession,
-            lambda: table.merge(fetches(accepted), _newest, by_code, load),
+            lambda: table.merge(materialize(fetches(accepted)), _newest, by_code, load),
             lambda: rejected.write.parquet(quarantine, mode="overwrite"),
         )
 

@@ -31,7 +31,7 @@ def match_intakes(
     def store(new: DataFrame, load: str) -> None:
         spark = new.sparkSession
         arrivals = AppendTable(spark, join_path(output_dir, "arrivals"), "month")
-        old = arrivals.earlier_rows(new, load)
+        old = arrivals.possible_matches(new, USER_DAY, load)
         pairs = _pair(new, old.unionByName(new)).unionByName(_pair(old, new))
         run_together(
             spark,

@@ -10,6 +10,7 @@ from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import nan_to_null
 from tablewright.parallel import run_together
 from tablewright.plans.orders import UNKNOWN_DATE
+from tablewright.scratch import materialize
 from tablewright.sources.stored_tables import (
     DEFAULT_BUCKETS,
     AppendTable,
@@ -35,7 +36,7 @@ def track_customer_totals(
         spark = batch.sparkSession
         seen = AppendTable(spark, join_path(output_dir, "seen_orders"), "order_month")
         totals = VersionedTable(spark, totals_path)
-        new = seen.unseen_rows(batch, load)
+        new = materialize(seen.unseen_rows(batch, load))
         additions = _contributions(new)
         run_together(
             spark,

@@ -2,25 +2,32 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import list_names
 from tablewright.scratch import scratch_path
+from tablewright.sources.data_folder import load_table, table_path
 from tablewright.sources.schemas import TableSchema
 from tablewright.streaming.batches import read_stream
 
 DEFAULT_PIECES = 3
 
 
-def as_stream(table: DataFrame, schema: TableSchema, batches: int = DEFAULT_PIECES) -> DataFrame:
-    """A stream that delivers all rows of the table in about this many batches."""
-    spark = table.sparkSession
-    landing_dir = scratch_path(spark, schema.name)
-    rows_per_file = math.ceil(table.count() / batches)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_dir)
-    files = sum(name.endswith(".parquet") for name in list_names(spark, landing_dir))
-    return read_stream(spark, landing_dir, schema, math.ceil(files / batches))
+def as_stream(
+    spark: SparkSession, data_dir: str, schema: TableSchema, batches: int = DEFAULT_PIECES
+) -> DataFrame:
+    """A stream that delivers all rows of a data folder's table in about this many batches.
+
+    A batch is made of whole files, so a table with too few of them is first copied into more.
+    """
+    table = load_table(spark, data_dir, schema)
+    if len(table.inputFiles()) < batches:
+        data_dir = scratch_path(spark, "landing")
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+        writer.parquet(table_path(data_dir, schema))
+        table = load_table(spark, data_dir, schema)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return read_stream(spark, table_path(data_dir, schema), schema, files_per_batch)
 
 
 def as_deliveries(table: DataFrame, by: str, count: int = DEFAULT_PIECES) -> list[DataFrame]:

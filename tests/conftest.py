@@ -11,11 +11,17 @@ from tests.tables import write_parquet
 
 
 @pytest.fixture(scope="session")
-def spark():
+def checkpoint_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("checkpoints")
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoint_dir):
     session = build_session(
         "tablewright-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.sql.shuffle.partitions": "8",
             # A zone that skips a midnight hour exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from tablewright import cli
+from tablewright.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tablewright.sources import schemas
 from tablewright.sources.data_folder import table_path
 from tests.compare import assert_same_rows, rows
@@ -116,6 +117,7 @@ def test_hr_reports(spark, run, delivered, tmp_path):
 
 def test_sorted_outputs_read_in_order_across_files(run, configure, small_dir, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({MIN_SLICE_ROWS_SETTING: 50})
     orders = table_path(small_dir, schemas.SHOP_ORDERS)
     run("orders-export", orders, tmp_path / "sorted.csv")
     positions = [int(line.split("|")[0]) for line in lines_of(tmp_path / "sorted.csv")[1:]]
@@ -233,10 +235,13 @@ def test_smartphones_from_a_wider_file(spark, run, delivered, tmp_path):
         "has_5g," + ",".join(schemas.SMARTPHONES.columns),
         "1,acme,One,19900,,2.2,4000,6,6.1,droid",
         "1,acme,Two,9900,7.5,2.2,,6,6.1,droid",
+        "acme,Short,9900,7.5,2.2,3000,6,6.1,droid",
     )
     run("smartphones-prepare", phones, tmp_path)
     prepared = rows(spark.read.parquet(str(tmp_path / "smartphones.parquet")))
     assert prepared == [(1, "acme", "droid", 199.0, None, 2.2, 4000.0, 6.1)]
+    rejected = rows(spark.read.parquet(str(tmp_path / "rejected" / "smartphones.parquet")))
+    assert rejected == [(3, '"acme,Short,9900,7.5,2.2,3000,6,6.1,droid"', "bad_fields")]
 
 
 def test_countries_from_a_json_array(run, delivered, tmp_path):
@@ -256,10 +261,18 @@ def test_countries_from_a_json_array(run, delivered, tmp_path):
 
 
 def test_quarantine_drops_the_feed_folders_of_an_earlier_run(run, odd_dir, empty_dir, tmp_path):
+    accepted = tmp_path / "records.parquet" / "outcome=accepted"
     run("deliveries-quarantine", table_path(odd_dir, schemas.LANDED_RECORDS), tmp_path)
-    assert len(list((tmp_path / "accepted.parquet").glob("feed=*"))) == 4
+    assert len(list(accepted.glob("kind=*"))) == 4
     run("deliveries-quarantine", table_path(empty_dir, schemas.LANDED_RECORDS), tmp_path)
-    assert not list((tmp_path / "accepted.parquet").glob("feed=*"))
+    assert not list(accepted.glob("kind=*"))
+
+
+def test_quarantine_keeps_every_record_unchanged(spark, run, odd_dir, tmp_path):
+    landed = table_path(odd_dir, schemas.LANDED_RECORDS)
+    run("deliveries-quarantine", landed, tmp_path)
+    stored = spark.read.parquet(str(tmp_path / "records.parquet"))
+    assert_same_rows(stored.select(*schemas.LANDED_RECORDS.columns), spark.read.parquet(landed))
 
 
 def test_any_query_can_be_exported(run, odd_dir, tmp_path):

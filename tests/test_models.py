@@ -53,6 +53,12 @@ def test_loan_model_ranks_unseen_clients(spark, request, tmp_path, folder, least
     assert float(reported.area_under_roc) == pytest.approx(area_under_roc(held_out), abs=1e-3)
 
 
+def test_loan_model_converges_before_its_last_pass(spark, large_dir):
+    examples = bank_model.with_labels(load_table(spark, large_dir, schemas.BANK_MARKETING))
+    regression = bank_model.train(examples).stages[-1]
+    assert regression.summary.numIterations < bank_model.MAX_PASSES
+
+
 def test_a_saved_loan_model_scores_a_later_campaign(spark, small_dir, tmp_path):
     campaign = table_path(small_dir, schemas.BANK_MARKETING)
     trained = bank_model.run_training(spark, campaign, tmp_path).select("client_id", "probability")

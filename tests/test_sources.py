@@ -67,10 +67,26 @@ def test_file_position_runs_through_files_and_their_splits(spark, tmp_path, conf
     for name, notes in {"b": range(50, 400), "a": range(1, 50)}.items():
         write_text(tmp_path / "in.csv" / f"{name}.csv", "\n".join(["note", *map(str, notes)]))
     schema = TableSchema("notes", NOTES.columns, multiline=False)
-    numbered = files.read_table(spark, tmp_path / "in.csv", schema, position="id")
+    numbered = files.read_input(spark, tmp_path / "in.csv", schema, position="id")
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 400)])
 
 
+def test_a_csv_input_is_parsed_once_and_a_bad_value_stops_the_job_at_once(spark, tmp_path):
+    notes = files.read_input(spark, write_text(tmp_path / "good.csv", "id,note\n1,a\n"), NOTES)
+    assert rows(notes) == [(1, "a")]
+    assert all(name.endswith(".parquet") for name in notes.inputFiles())
+    with pytest.raises(Exception, match="id is no bigint: one"):
+        files.read_input(spark, write_text(tmp_path / "bad.csv", "id,note\none,a\n"), NOTES)
+
+
+@pytest.mark.parametrize("source", ["notes.csv", "other/../notes.csv/", "notes.csv/1.csv"])
+def test_a_conversion_never_replaces_its_own_input(spark, tmp_path, source):
+    write_text(tmp_path / "notes.csv" / "1.csv", "id,note\n1,a\n")
+    with pytest.raises(ValueError, match="would destroy"):
+        files.convert(spark, f"{tmp_path}/{source}", f"file://{tmp_path}/notes.csv")
+    assert (tmp_path / "notes.csv" / "1.csv").exists()
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     text = (
         "n,x,flag,day,moment,word,nothing\n"

@@ -10,7 +10,7 @@ from tablewright.sources import stored_tables
 from tablewright.sources.files import SchemaError
 from tablewright.sources.schemas import BANK_MARKETING, LANDED_RECORDS
 from tablewright.sources.stored_tables import AppendTable, VersionedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.tables import table, write_parquet
 
 
@@ -70,6 +70,20 @@ def test_a_repeated_append_replaces_only_itself(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), [(1, day, "a"), (2, day, "b")])
 
 
+def test_a_load_is_compared_with_its_own_days_without_shuffling_them(spark, tmp_path):
+    target, days = AppendTable(spark, tmp_path, "day"), [date(2024, 1, n) for n in (1, 2, 3)]
+    history = [(1, days[0]), (1, days[1]), (2, days[1]), (None, days[1])]
+    target.append(table(spark, "amount int, day date", history), "a")
+    arrived = [(1, days[1]), (None, days[1]), (3, days[1]), (1, days[2]), (1, days[2])]
+    arrivals = table(spark, "amount int, day date", arrived)
+
+    matches = target.possible_matches(arrivals, ["amount"], "b")
+    assert_same_rows(matches, [(1, days[1]), (None, days[1])])
+    assert all("day=2024-01-02" in name for name in matches.inputFiles() if "day=" in name)
+    assert "hashpartitioning" not in plan_of(matches)
+    assert_same_rows(target.unseen_rows(arrivals, "b"), [(3, days[1]), (1, days[2])])
+
+
 def test_clients_end_up_the_same_when_an_old_delivery_comes_late_and_twice(spark, tmp_path):
     old = [{"row_id": 1, "client_id": 7, "job": "a.b"}, {"row_id": 2, "client_id": 8, "job": "c.d"}]
     old = write_parquet(tmp_path / "old.parquet", BANK_MARKETING, old)
