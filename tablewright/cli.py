@@ -3,8 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from tablewright.plans import (
+    audiobook_matching,
     audiobooks,
     bank,
     bank_model,
@@ -13,6 +15,8 @@ from tablewright.plans import (
     electricity,
     health,
     hr,
+    inspection,
+    log_anomalies,
     logs,
     orders,
     retail,
@@ -22,11 +26,12 @@ from tablewright.plans import (
 )
 from tablewright.queries.catalogue import export_query
 from tablewright.session import build_session
-from tablewright.sources import database, files
+from tablewright.sources import database, files, stored_tables
 from tablewright.streaming import jobs as streams
 
 JOBS = {
     "audiobooks-clean": audiobooks.run_clean,
+    "audiobooks-match": audiobook_matching.run_matching,
     "bank-split": bank.run_split,
     "bank-load-clients": bank.load_clients,
     "bank-train": bank_model.run_training,
@@ -38,10 +43,13 @@ JOBS = {
     "electricity-capability": electricity.run_capability,
     "health-merge": health.run_merge,
     "hr-reports": hr.run_reports,
+    "hr-organisation": hr.run_organisation,
     "log-reports": logs.run_reports,
+    "log-anomalies": log_anomalies.run_detection,
     "orders-etl": orders.run_etl,
     "orders-export": sales.export_sorted,
     "retail-clean": retail.run_clean,
+    "retail-forecast": retail_forecast.run_forecast,
     "retail-backtest": retail_forecast.run_backtest,
     "sales-reports": sales.run_reports,
     "smartphones-prepare": smartphones.run_prepare,
@@ -51,19 +59,25 @@ JOBS = {
     "stream-customers": streams.track_customer_totals,
     "stream-countries": streams.refresh_countries,
     "stream-intakes": streams.match_intakes,
+    "profile": inspection.run_profile,
     "convert": files.convert,
     "extract": database.extract_table,
+    "export-table": stored_tables.export_table,
     "query": export_query,
 }
 
+# How an argument is read, by the type of the job's parameter. Any other stays text.
+ARGUMENT_TYPES = {int: int, int | None: int, float: float, date: date.fromisoformat}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("tablewright", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in JOBS.items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        _add_arguments(commands.add_parser(name, help=summary, description=summary), job)
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0]
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
@@ -80,7 +94,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "spark" or parameter.kind is parameter.KEYWORD_ONLY:
             continue
-        kind = int if parameter.annotation in (int, int | None) else str
+        kind = ARGUMENT_TYPES.get(parameter.annotation, str)
         if parameter.default is parameter.empty:
             command.add_argument(name, type=kind)
         else:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, rows_of
+from tablewright.functions.columns import column
 from tablewright.functions.numbers import total
 from tablewright.operators.cleaning import nan_to_null
 from tablewright.operators.joins import join_summary
-from tablewright.operators.shaping import constant_table, select_by_type
+from tablewright.operators.shaping import cells, constant_table, select_by_type
 
 
 class DataQualityError(Exception):
@@ -111,13 +111,12 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 def with_every_column(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete a profile with a row of nulls for each ``column_name`` that had no values."""
-    names = constant_table(profile.sparkSession, F.explode(F.lit(list(columns))))
-    return names.toDF("column_name").join(profile, "column_name", "left")
+    names = F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name")
+    return constant_table(profile.sparkSession, names).join(profile, "column_name", "left")
 
 
 def _frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = rows_of({"column_name": n, "value": column(n).cast("string")} for n in columns)
-    values = nan_to_null(df).select(cells).where(F.col("value").isNotNull())
+    values = cells(nan_to_null(df), columns, "string")
     return values.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
 
 

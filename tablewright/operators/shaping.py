@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tablewright.functions.columns import column, null_of
+from tablewright.functions.columns import column, null_of, rows_of
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -41,6 +41,14 @@ def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
     return df.select(*[c for f in df.schema for c in leaves(column(f.name), f.dataType, f.name)])
 
 
+def cells(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """One row ``column_name, value`` per non-null value of the columns, cast to one type."""
+    if not columns:
+        return empty_table(df.sparkSession, StructType.fromDDL(f"column_name string, value {kind}"))
+    pairs = rows_of({"column_name": name, "value": column(name).cast(kind)} for name in columns)
+    return df.select(pairs).where(F.col("value").isNotNull())
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
     return reduce(DataFrame.unionByName, tables)

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, rows_of
 from tablewright.functions.values import finite
 from tablewright.operators.profiling import with_every_column
-from tablewright.operators.shaping import numeric_columns
+from tablewright.operators.shaping import cells, numeric_columns
 from tablewright.operators.windows import RunningSum, with_window_columns
 from tablewright.scratch import materialize
 
@@ -84,8 +83,7 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 1
 
 
 def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = rows_of({"column_name": n, "value": column(n).cast("double")} for n in columns)
-    return df.select(cells).where(finite(F.col("value")).isNotNull())
+    return cells(df, columns, "double").where(finite(F.col("value")).isNotNull())
 
 
 def _exact_quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:

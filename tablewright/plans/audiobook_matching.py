@@ -8,7 +8,7 @@ Titles meet on shared keys and are never compared pair by pair, so a studio that
 of the catalogue costs no more than any other author.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import parse_minutes
@@ -16,6 +16,8 @@ from tablewright.operators.hierarchy import connected_components
 from tablewright.operators.joins import join_summary
 from tablewright.operators.profiling import list_duplicates
 from tablewright.scratch import materialize
+from tablewright.sources.files import read_input, write_table
+from tablewright.sources.schemas import AUDIOBOOKS
 
 EDITION_NOTE = r"[(\[]\s*(?:unabridged|abridged|audiobook)(?: edition| version)?\s*[)\]]"
 
@@ -30,7 +32,7 @@ MIN_LENGTH_FOR_TYPOS = 10
 def title_key(title: Column) -> Column:
     """The whole title reduced to what retyping leaves alone; null if nothing remains."""
     folded = F.translate(F.lower(F.upper(title)), ACCENTED, UNACCENTED)
-    noise = rf"{EDITION_NOTE}|[\p{{P}}\p{{Z}}\p{{Cc}}\p{{Cf}}̀-ͯ]"
+    noise = rf"{EDITION_NOTE}|[\p{{P}}\p{{Z}}\p{{Cc}}\p{{Cf}}\u0300-\u036f]"
     return F.nullif(F.regexp_replace(folded, noise, ""), F.lit(""))
 
 
@@ -66,6 +68,12 @@ def retyped_groups(listings: DataFrame) -> DataFrame:
     return join_summary(shown, groups.where(F.col("n_spellings") > 1), ["group_id"], "inner")
 
 
+def run_matching(spark: SparkSession, listings_path: str, output_path: str) -> None:
+    """Write the groups of listings that are one audiobook under retyped titles."""
+    listings = read_input(spark, listings_path, AUDIOBOOKS, position="row_id")
+    write_table(retyped_groups(listings), output_path)
+
+
 def _title_groups(candidates: DataFrame) -> DataFrame:
     """The ``group_id`` of each title key of each recording."""
     titles = candidates.groupBy("recording", "key").agg(F.min("row_id").alias("id"))

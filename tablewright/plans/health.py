@@ -16,7 +16,7 @@ from tablewright.operators.joins import join_on, left_join_details
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.shaping import stack
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_input, save_parquet
+from tablewright.sources.files import read_inputs, save_parquet
 from tablewright.sources.schemas import EXPERIMENTS, SUPPLEMENT_USAGE, USER_HEALTH, USER_PROFILES
 
 # Age groups by their inclusive upper age.
@@ -181,13 +181,15 @@ def run_merge(
     output_dir: str,
 ) -> DataFrame:
     """Merge the four trial tables into a daily view, setting rows with unreadable dates aside."""
-    # Experiments are keyed by numbers in some sources and by UUIDs in others.
-    health = read_input(spark, health_path, USER_HEALTH)
-    usage = read_input(spark, usage_path, SUPPLEMENT_USAGE.with_columns(experiment_id="string"))
-    trials = read_input(spark, experiments_path, EXPERIMENTS.with_columns(experiment_id="string"))
-    profiles = read_input(spark, profiles_path, USER_PROFILES)
-
-    view = daily_view(health, usage, trials, profiles)
+    health, usage, experiments, profiles = read_inputs(
+        spark,
+        (health_path, USER_HEALTH),
+        # Experiments are keyed by numbers in some sources and by UUIDs in others.
+        (usage_path, SUPPLEMENT_USAGE.with_columns(experiment_id="string")),
+        (experiments_path, EXPERIMENTS.with_columns(experiment_id="string")),
+        (profiles_path, USER_PROFILES),
+    )
+    view = daily_view(health, usage, experiments, profiles)
     view = save_parquet(view, join_path(output_dir, "daily_health.parquet"))
     outputs = {
         "rejected/user_health.parquet": undated(health),

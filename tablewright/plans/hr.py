@@ -15,7 +15,7 @@ from tablewright.operators.cleaning import keep_last
 from tablewright.operators.hierarchy import sum_descendants, trace_chains
 from tablewright.operators.joins import left_join_details
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_input
+from tablewright.sources.files import read_inputs
 from tablewright.sources.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
 
 STAFF_COLUMNS = ["employee_id", "employee_name", "department_id", "department_name"]
@@ -148,10 +148,15 @@ def run_reports(
     output_dir: str,
 ) -> DataFrame:
     """Register employees, departments and salaries as tables and export eight reports as CSV."""
-    inputs = (employees_path, EMPLOYEES), (departments_path, DEPARTMENTS), (salaries_path, SALARIES)
-    for path, schema in inputs:
-        read_input(spark, path, schema).createOrReplaceTempView(schema.name)
-    employees, departments, salaries = (spark.table(schema.name) for _, schema in inputs)
+    employees, departments, salaries = read_inputs(
+        spark,
+        (employees_path, EMPLOYEES),
+        (departments_path, DEPARTMENTS),
+        (salaries_path, SALARIES),
+    )
+    employees.createOrReplaceTempView("employees")
+    departments.createOrReplaceTempView("departments")
+    salaries.createOrReplaceTempView("salaries")
 
     reports = {
         "employees_with_valid_department": with_valid_department(employees, departments),
@@ -164,3 +169,26 @@ def run_reports(
         "avg_salary_by_department": average_salary(employees, departments, salaries),
     }
     return export_reports(spark, output_dir, reports).select("report", "row_count")
+
+
+def run_organisation(
+    spark: SparkSession,
+    employees_path: str,
+    departments_path: str,
+    salaries_path: str,
+    as_of: date,
+    output_dir: str,
+) -> DataFrame:
+    """Export reporting lines, and head count and payroll per manager and department on a day."""
+    employees, departments, salaries = read_inputs(
+        spark,
+        (employees_path, EMPLOYEES),
+        (departments_path, DEPARTMENTS),
+        (salaries_path, SALARIES),
+    )
+    reports = {
+        "employee_reporting_chain": reporting_chains(employees),
+        "manager_org_rollup": organisation_rollup(employees, salaries, as_of),
+        "department_current_payroll": current_payroll(employees, departments, salaries, as_of),
+    }
+    return export_reports(spark, output_dir, reports).select("report", "row_count")

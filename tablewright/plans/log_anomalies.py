@@ -4,10 +4,12 @@ The logs are first reduced to one row per route and clock hour. The windows that
 hold at most 24 rows per day for a route, whatever its traffic.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import start_of_hour
+from tablewright.sources.files import read_table, write_table
+from tablewright.sources.schemas import SERVER_LOGS
 
 FIRST_SERVER_ERROR_STATUS = 500
 
@@ -48,6 +50,13 @@ def find_anomalies(logs: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataF
     return _periods(hours.where(F.col("score") >= threshold), threshold)
 
 
+def run_detection(
+    spark: SparkSession, logs_path: str, output_path: str, threshold: float = SCORE_THRESHOLD
+) -> None:
+    """Write the periods in which a route of the server logs failed or slowed unusually."""
+    write_table(find_anomalies(read_table(spark, logs_path, SERVER_LOGS), threshold), output_path)
+
+
 def _route_hours(logs: DataFrame) -> DataFrame:
     log_latency = F.log1p("response_time_ms")
     return (
@@ -72,7 +81,7 @@ def _learn_usual(hours: DataFrame, is_normal: Column) -> DataFrame:
     route = Window.partitionBy("endpoint")
     time_of_day = Window.partitionBy("endpoint", F.hour("hour"))
 
-    def normal(name: str, window) -> Column:
+    def normal(name: str, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(F.when(is_normal, F.col(name))).over(window))
 
     def blended(amount: str, size: str, overall: Column, prior: int) -> Column:

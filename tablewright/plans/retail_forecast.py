@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from tablewright.filesystem import join_path
 from tablewright.functions.dates import parse_iso_date
 from tablewright.functions.values import finite
-from tablewright.operators.joins import join_summary
+from tablewright.operators.joins import join_on
 from tablewright.operators.ordering import desc, top_k
 from tablewright.plans.retail import merge_extras
 from tablewright.scratch import materialize
-from tablewright.sources.files import read_input, save_parquet, write_table
+from tablewright.sources.files import read_inputs, save_parquet, write_table
 from tablewright.sources.schemas import GROCERY_SALES, STORE_EXTRAS
 
 SERIES = ["store_id", "dept"]
 
-HELD_OUT_WEEKS = 8
+HORIZON_WEEKS = 8
 
 # A week this long ago counts half as much for the level as the latest one.
 LEVEL_HALF_LIFE_WEEKS = 13
@@ -43,35 +43,48 @@ def observations(sales: DataFrame, extras: DataFrame) -> DataFrame:
     return merged.groupBy(*SERIES, "week_date").agg(F.avg("weekly_sales").alias("actual_sales"))
 
 
-def backtest(observed: DataFrame, weeks: int = HELD_OUT_WEEKS) -> DataFrame:
-    """Forecast the latest dates from the earlier ones, beside the truth and the plain mean."""
+def forecast(history: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``forecast_sales``, and the plain mean ``baseline_sales``, to the ``targets``.
+
+    A target is a store department and a ``week_date``. Those without any history are left out.
+    """
+    sales, recency, series = F.col("actual_sales"), F.col("recency"), Window.partitionBy(*SERIES)
+    weeks_ago = F.datediff(F.max("week_date").over(series), "week_date") / 7
+    weights = {
+        "baseline_sales": F.avg(sales).over(series),
+        "recency": F.pow(0.5, weeks_ago / LEVEL_HALF_LIFE_WEEKS),
+    }
+    history = materialize(history.withColumns(weights))
+    seasons = materialize(_seasonal_index(history))
+
+    def with_index(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("week", F.weekofyear("week_date"))
+        return join_on(dated, seasons, ["dept", "week"], "left").fillna(1.0, ["index"])
+
+    level = F.try_divide(F.sum(recency * sales), F.sum(recency * F.col("index")))
+    levels = with_index(history).groupBy(*SERIES, "baseline_sales").agg(level.alias("level"))
+    expected = F.coalesce(finite(F.col("level") * F.col("index")), "baseline_sales")
+    return join_on(with_index(targets), levels, SERIES, null_safe=True).select(
+        *targets.columns, "baseline_sales", expected.alias("forecast_sales")
+    )
+
+
+def backtest(observed: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
+    """Forecast the latest dates from the earlier ones, beside what was really sold."""
     observed = materialize(observed)
     latest = top_k(observed.select("week_date").distinct(), [desc("week_date")], weeks)
-    first_held_out = latest.agg(F.min(F.unix_date("week_date"))).first()[0]
-    weeks_ago = (F.lit(first_held_out).cast("int") - F.unix_date("week_date")) / 7
-
-    # Everything below learns from ``known``, which is null in the held-out weeks.
-    known, series = F.col("known"), Window.partitionBy(*SERIES)
-    rows = materialize(
-        observed.withColumn("known", F.when(weeks_ago > 0, F.col("actual_sales")))
-        .withColumn("baseline_sales", F.avg(known).over(series))
-        .withColumn("week", F.weekofyear("week_date"))
-    )
-    rows = join_summary(rows, _seasonal_index(rows), ["dept", "week"]).fillna(1.0, ["index"])
+    is_held_out = F.col("week_date") >= latest.agg(F.min("week_date")).scalar()
+    return forecast(observed.where(~is_held_out), observed.where(is_held_out))
 
-    recency = F.when(known.isNotNull(), F.pow(0.5, weeks_ago / LEVEL_HALF_LIFE_WEEKS))
-    level = F.try_divide(
-        F.sum(recency * known).over(series), F.sum(recency * F.col("index")).over(series)
-    )
-    return (
-        rows.withColumn("forecast_sales", level * F.col("index"))
-        .where(known.isNull() & F.col("baseline_sales").isNotNull())
-        .select(
-            *observed.columns,
-            "baseline_sales",
-            F.coalesce(finite(F.col("forecast_sales")), "baseline_sales").alias("forecast_sales"),
-        )
-    )
+
+def outlook(observed: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
+    """Forecast every store department for the weeks that follow the latest date on record."""
+    observed = materialize(observed)
+    latest = observed.agg(F.max("week_date")).scalar()
+    ahead = F.explode(F.lit(list(range(1, weeks + 1)))).alias("weeks_ahead")
+    targets = observed.select(*SERIES).distinct().select(*SERIES, ahead)
+    dated = targets.withColumn("week_date", F.date_add(latest, 7 * F.col("weeks_ahead")))
+    return forecast(observed, dated)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -84,29 +97,43 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     ).withColumn("error_ratio", F.try_divide("forecast_error", "baseline_error"))
 
 
+def run_forecast(
+    spark: SparkSession,
+    sales_path: str,
+    extras_path: str,
+    output_path: str,
+    weeks: int = HORIZON_WEEKS,
+) -> None:
+    """Forecast each store department's sales for the coming weeks."""
+    write_table(outlook(_read_observations(spark, sales_path, extras_path), weeks), output_path)
+
+
 def run_backtest(
     spark: SparkSession,
     sales_path: str,
     extras_path: str,
     output_dir: str,
-    weeks: int = HELD_OUT_WEEKS,
+    weeks: int = HORIZON_WEEKS,
 ) -> DataFrame:
     """Forecast the latest weeks of sales from the earlier ones and report the errors."""
-    sales = read_input(spark, sales_path, GROCERY_SALES)
-    extras = read_input(spark, extras_path, STORE_EXTRAS.only("row_index", "dept"))
-    forecasts = backtest(observations(sales, extras), weeks)
+    forecasts = backtest(_read_observations(spark, sales_path, extras_path), weeks)
     forecasts = save_parquet(forecasts, join_path(output_dir, "forecast.parquet"))
     write_table(forecast_errors(forecasts), join_path(output_dir, "quality", "errors.csv"))
     return forecasts
 
 
-def _seasonal_index(rows: DataFrame) -> DataFrame:
+def _read_observations(spark: SparkSession, sales_path: str, extras_path: str) -> DataFrame:
+    extras = STORE_EXTRAS.only("row_index", "dept")
+    return observations(*read_inputs(spark, (sales_path, GROCERY_SALES), (extras_path, extras)))
+
+
+def _seasonal_index(history: DataFrame) -> DataFrame:
     """How each department sells in each week of the year, relative to its series' means."""
-    ratio = F.col("known") / F.col("baseline_sales")
+    ratio = F.col("actual_sales") / F.col("baseline_sales")
     bounded = F.least(F.greatest(ratio, F.lit(RATIO_RANGE[0])), F.lit(RATIO_RANGE[1]))
     departments = (
-        rows.where(F.col("known").isNotNull() & (F.col("baseline_sales") > 0))
-        .groupBy("dept", "week")
+        history.where(F.col("baseline_sales") > 0)
+        .groupBy("dept", F.weekofyear("week_date").alias("week"))
         .agg(F.sum(bounded).alias("ratios"), F.count("*").alias("size"))
     )
     chain = departments.groupBy("week").agg((F.sum("ratios") / F.sum("size")).alias("chain_index"))

@@ -88,17 +88,15 @@ def category_average_delta(orders: DataFrame) -> DataFrame:
     categories = orders.groupBy("category").agg(
         F.sum("sales").alias("total"), F.count("sales").alias("size")
     )
+    sold = orders.select("order_id", "category", "product", "sales")
+    ordered = sort_rows(join_summary(sold, categories, ["category"]), ["category", desc("sales")])
     total, size = F.col("total"), F.col("size")
     excess = F.col("sales").cast(WIDE_INTEGER) * size - total
-    compared = join_summary(orders, categories, ["category"]).select(
-        "order_id",
-        "category",
-        "product",
-        "sales",
+    return ordered.select(
+        *sold.columns,
         rounded_ratio(total, size).alias("avg_sales_category"),
         rounded_ratio(excess, size).alias("difference_vs_category_avg"),
     )
-    return sort_rows(compared, ["category", desc("sales")])
 
 
 def month_over_month(orders: DataFrame) -> DataFrame:

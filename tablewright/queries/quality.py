@@ -9,9 +9,12 @@ from tablewright.operators import profiling, statistics
 from tablewright.operators.joins import count_orphans
 from tablewright.operators.shaping import stack, union_all
 from tablewright.parallel import run_together
+from tablewright.plans import inspection
 from tablewright.plans.audiobooks import RAW_BOOK_KEY
 from tablewright.queries import sql_fragments as sql
-from tablewright.sources.data_folder import load_table
+from tablewright.scratch import scratch_path
+from tablewright.sources.data_folder import load_table, table_path
+from tablewright.sources.files import read_file
 from tablewright.sources.schemas import (
     AUDIOBOOKS,
     BANK_MARKETING,
@@ -61,7 +64,9 @@ REQUIRED_LOG_COLUMNS = ["request_ts", "endpoint", "status_code", "ip_address"]
 
 
 def _tables(spark: SparkSession, data_dir: str, schemas: list[TableSchema]) -> dict[str, DataFrame]:
-    return {schema.name: load_table(spark, data_dir, schema) for schema in schemas}
+    """The tables with the columns and types that their files have, whatever was declared."""
+    reads = [partial(read_file, spark, table_path(data_dir, schema)) for schema in schemas]
+    return {schema.name: table for schema, table in zip(schemas, run_together(spark, *reads))}
 
 
 def _describe_retail(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
@@ -211,3 +216,20 @@ DESCRIBE_CATEGORICAL_SQL = sql.union_all(
         WHERE x IS NOT NULL"""
     for name in _LISTING_TEXTS
 )
+
+
+def profile_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five profiles of the store circumstances and count the rows written."""
+    extras_path = table_path(data_dir, STORE_EXTRAS)
+    return inspection.run_profile(spark, extras_path, scratch_path(spark, "profile"))
+
+
+PROFILE_REPORTS_JOB_SQL = """
+    SELECT * FROM (
+        VALUES ('columns', 13::BIGINT), ('duplicates', 1), ('numbers', 12), ('categories', 1)
+    ) fixed(report, row_count)
+    UNION ALL
+    SELECT 'histograms', 100 * count(DISTINCT name)
+    FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE (store_type))::DOUBLE FROM store_extras) ON COLUMNS(*))
+    WHERE isfinite(value)
+"""

@@ -72,3 +72,8 @@ def retail_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store department's last eight weeks, forecast from the weeks before."""
     inputs = table_path(data_dir, GROCERY_SALES), table_path(data_dir, STORE_EXTRAS)
     return retail_forecast.run_backtest(spark, *inputs, scratch_path(spark, "forecast"))
+
+
+def retail_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store department's forecast for the eight weeks after the latest one on record."""
+    return retail_forecast.outlook(retail_forecast.observations(*_tables(spark, data_dir)))

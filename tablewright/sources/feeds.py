@@ -7,6 +7,7 @@ of landed records or the delivered files themselves.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.filesystem import suffix_of
 from tablewright.functions.columns import column, computed_once, null_of
 from tablewright.functions.csv_records import (
     MISSING_TOKENS,
@@ -86,8 +87,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: TableSchema) -> DataFram
         plain = {name: column(name).try_cast("decimal(38,20)") for name in floats}
         stored = stored.withColumns({**plain, "_line": null_of("string")})
 
-    as_text = dict.fromkeys([*feed.columns, "_line"], "string")
-    layout = feed.with_columns(**as_text, record_id="bigint")
+    layout = feed.as_text().with_columns(_line="string", record_id="bigint")
     rows = conform(with_file_position(stored, "record_id"), layout)
     line, fields = F.col("_line"), list(map(column, feed.columns))
     body = F.when(line.isNull(), join_csv_record(fields)).otherwise(join_csv_record([line]))
@@ -100,7 +100,7 @@ def read_json_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     A ``.json`` file holds an array of records, or one record, and is read by one task. A ``.jsonl``
     file holds a record per line and can be of any size.
     """
-    suffix = str(path).rstrip("/").rpartition(".")[2]
+    suffix = suffix_of(path)
     if suffix not in ("json", "jsonl"):
         return conform(read_file(spark, path), LANDED_RECORDS).where(F.col("feed") == feed)
 

@@ -5,18 +5,20 @@ doubled and nulls as empty fields. Every write replaces what was at its path.
 """
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import exists, join_path, lies_within
+from tablewright.filesystem import exists, join_path, lies_within, suffix_of
 from tablewright.functions.columns import column
 from tablewright.functions.csv_records import MISSING_TOKENS
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import cast_columns
 from tablewright.operators.joins import join_summary
 from tablewright.operators.windows import RunningSum, with_window_columns
+from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 from tablewright.sources.schemas import TableSchema
 
@@ -34,10 +36,9 @@ class SchemaError(ValueError):
 
 def file_format(path: str) -> str:
     """``csv`` or ``parquet``, by the case-sensitive suffix. Any other suffix is an error."""
-    for name in ("csv", "parquet"):
-        if str(path).rstrip("/").endswith(f".{name}"):
-            return name
-    raise ValueError(f"Expected a path ending in .csv or .parquet, got {path}")
+    if suffix_of(path) not in ("csv", "parquet"):
+        raise ValueError(f"Expected a path ending in .csv or .parquet, got {path}")
+    return suffix_of(path)
 
 
 def load(reader: DataFrameReader, path: str) -> DataFrame:
@@ -85,13 +86,17 @@ def read_input(
     return materialize(table) if file_format(path) == "csv" else table
 
 
+def read_inputs(spark: SparkSession, *inputs: tuple[str, TableSchema]) -> list[DataFrame]:
+    """``read_input`` for several pairs of path and schema, side by side."""
+    return run_together(spark, *[partial(read_input, spark, *pair) for pair in inputs])
+
+
 def read_exactly(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read an input only if it has the declared columns, no others, and the declared types."""
     stored = read_file(spark, path, schema.multiline)
     # CSV has no types to compare; instead, every value has to cast as it is read.
-    is_csv = file_format(path) == "csv"
-    declared = dict.fromkeys(schema.columns, "string") if is_csv else schema.columns
-    if differing := {name for name, _ in set(stored.dtypes) ^ set(declared.items())}:
+    declared = schema.as_text() if file_format(path) == "csv" else schema
+    if differing := {name for name, _ in set(stored.dtypes) ^ set(declared.columns.items())}:
         raise SchemaError(f"{path} differs from {schema.name} in {', '.join(sorted(differing))}")
     return read_input(spark, path, schema)
 

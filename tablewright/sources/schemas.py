@@ -30,6 +30,10 @@ class TableSchema:
         """The same input with columns added or retyped."""
         return replace(self, columns={**self.columns, **columns})
 
+    def as_text(self) -> "TableSchema":
+        """The same input before its values are cast."""
+        return self.with_columns(**dict.fromkeys(self.columns, "string"))
+
 
 SERVER_LOGS = TableSchema(
     "server_logs",

@@ -15,6 +15,7 @@ from tablewright.filesystem import join_path, list_names, publish_text, read_tex
 from tablewright.functions.columns import quoted
 from tablewright.operators.shaping import empty_table, stack
 from tablewright.scratch import materialize
+from tablewright.sources.files import write_table
 
 DEFAULT_BUCKETS = 8
 
@@ -122,6 +123,11 @@ class VersionedTable:
         self._state = state
 
 
+def export_table(spark: SparkSession, table_path: str, output_path: str) -> None:
+    """Write the current rows of a table that loads or streams keep, as plain CSV or Parquet."""
+    write_table(VersionedTable(spark, table_path).read(), output_path)
+
+
 class AppendTable:
     """A plain Parquet table that only grows, split by a date column and within that by ``load``.
 

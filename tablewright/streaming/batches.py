@@ -4,19 +4,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.filesystem import suffix_of
 from tablewright.scratch import scratch_scope
+from tablewright.sources.files import CSV_DIALECT, conform
 from tablewright.sources.schemas import TableSchema
 
 
 def read_stream(
     spark: SparkSession, landing_dir: str, schema: TableSchema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first."""
-    reader = spark.readStream.schema(schema.ddl)
+    """The Parquet files that arrive in a folder, oldest first.
+
+    A folder whose name ends in ``.csv`` holds headed CSV files with the declared columns in order.
+    """
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(str(landing_dir))
+    if suffix_of(landing_dir) != "csv":
+        return reader.schema(schema.ddl).parquet(str(landing_dir))
+    reader = reader.options(**CSV_DIALECT, multiLine=schema.multiline, mode="FAILFAST")
+    return conform(reader.schema(schema.as_text().ddl).csv(str(landing_dir)), schema)
 
 
 def load_batches(

@@ -1,4 +1,4 @@
-"""The streaming jobs over landing folders of Parquet files.
+"""The streaming jobs over landing folders of Parquet or CSV files.
 
 Without an ``interval`` each job loads what has arrived and stops, which suits a scheduler. Run it
 again with the same output folder and it goes on from where it was.

@@ -45,13 +45,17 @@ def test_every_job_has_a_help_text():
     "job",
     [
         "audiobooks-clean",
+        "audiobooks-match",
         "bank-split",
         "countries-load",
         "deliveries-quarantine",
         "electricity-capability",
         "electricity-sales",
+        "export-table",
+        "log-anomalies",
         "log-reports",
         "orders-etl",
+        "profile",
         "sales-reports",
         "smartphones-prepare",
     ],
@@ -115,6 +119,59 @@ def test_hr_reports(spark, run, delivered, tmp_path):
     assert "2|Yan|1|Zoë" in lines_of(tmp_path / "employees_with_manager.csv")
 
 
+def test_hr_organisation_uses_the_salaries_in_force_on_the_given_day(run, delivered, tmp_path):
+    header = "employee_id,employee_name,department_id,manager_id,hire_date"
+    employees = delivered("employees.csv", header, "1,A,5,,", "2,B,5,1,", "3,C,5,2,")
+    departments = delivered("departments.csv", "department_id,department_name", "5,Ops")
+    salaries = delivered(
+        "salaries.csv", "employee_id,salary,effective_date", "3,70,2023-01-01", "3,90,2023-07-01"
+    )
+    run("hr-organisation", employees, departments, salaries, "2023-06-30", tmp_path)
+    assert "3|complete|1|2" in lines_of(tmp_path / "employee_reporting_chain.csv")
+    assert sorted(lines_of(tmp_path / "manager_org_rollup.csv")[1:]) == ["1|1|2|70", "2|1|1|70"]
+    assert lines_of(tmp_path / "department_current_payroll.csv")[1:] == ["Ops|3|1|70|70.0"]
+
+
+def test_profile_of_a_file_with_unknown_columns(run, delivered, tmp_path):
+    readings = delivered("x.csv", "temp.c,site name", "1,a", "2.5,b", "2.5,b", "NA,b", "5,")
+    run("profile", readings, tmp_path, "--bins", 2)
+    columns = lines_of(tmp_path / "columns.csv")[1:]
+    assert columns == ["temp.c|1|double|5|2|4|1", "site name|2|string|5|2|4|1"]
+    assert lines_of(tmp_path / "duplicates.csv")[1:] == ["5|1|1"]
+    assert lines_of(tmp_path / "numbers.csv")[1].endswith("|1.0|2.125|2.5|3.125|5.0")
+    histogram = lines_of(tmp_path / "histograms.csv")[1:]
+    assert histogram == ["temp.c|0|1.0|3.0|3", "temp.c|1|3.0|5.0|1"]
+    assert lines_of(tmp_path / "categories.csv")[1:] == ["site name|4|2|b|3"]
+
+
+@pytest.mark.parametrize("value, empty_report", [("7", "categories"), ("seven", "numbers")])
+def test_profile_of_a_file_with_one_kind_of_column(run, delivered, tmp_path, value, empty_report):
+    run("profile", delivered("x.csv", "x", value), tmp_path)
+    assert len(lines_of(tmp_path / f"{empty_report}.csv")) == 1
+
+
+def test_retail_forecast_continues_each_series(spark, run, delivered, tmp_path):
+    header = "index,Store_ID,Date,Weekly_Sales"
+    sales = delivered("s.csv", header, "1,4,2024-05-03,50", "2,4,2024-05-10,50", "3,6,2024-05-03,8")
+    extras = delivered("e.csv", "index,Dept", "1,9", "2,9", "3,9")
+    run("retail-forecast", sales, extras, tmp_path / "ahead.csv", "--weeks", 2)
+    assert sorted(lines_of(tmp_path / "ahead.csv")[1:]) == [
+        "4|9|1|2024-05-17|50.0|50.0",
+        "4|9|2|2024-05-24|50.0|50.0",
+        "6|9|1|2024-05-17|8.0|8.0",
+        "6|9|2|2024-05-24|8.0|8.0",
+    ]
+
+
+def test_a_stream_of_csv_files_fills_a_table_that_can_be_exported(run, delivered, tmp_path):
+    header = "timestamp,endpoint,method,status_code,response_time_ms,user_id,ip_address"
+    for name, outcome in {"1": "500,NA", "2": "200,10"}.items():
+        delivered(f"logs.csv/{name}.csv", header, f"2024-09-08 00:30:00,/a,GET,{outcome},,::1")
+        run("stream-endpoints", tmp_path / "in" / "logs.csv", tmp_path)
+    run("export-table", tmp_path / "endpoint_hours", tmp_path / "hours.csv")
+    assert lines_of(tmp_path / "hours.csv")[1:] == ["2024-09-08 00:00:00|/a|2|1|0.5|10.0|10|1|10"]
+
+
 def test_sorted_outputs_read_in_order_across_files(run, configure, small_dir, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     configure({MIN_SLICE_ROWS_SETTING: 50})

@@ -105,6 +105,17 @@ def test_forecast_ignores_held_out_sales(spark, small_dir):
     assert_same_rows(again.drop("actual_sales"), forecasts)
 
 
+def test_the_outlook_from_an_earlier_day_is_what_the_backtest_scores(spark, small_dir):
+    inputs = schemas.GROCERY_SALES, schemas.STORE_EXTRAS
+    observed = retail_forecast.observations(*[load_table(spark, small_dir, s) for s in inputs])
+    key = ["store_id", "dept", "week_date"]
+    scored = retail_forecast.backtest(observed).select(*key, "forecast_sales")
+    earlier = observed.where(F.col("week_date") < scored.agg(F.min("week_date")).first()[0])
+    ahead = retail_forecast.outlook(earlier)
+    assert ahead.count() == 8 * earlier.select("store_id", "dept").distinct().count()
+    assert_same_rows(ahead.join(scored, key, "semi").select(scored.columns), scored)
+
+
 @pytest.mark.parametrize("screen", ["free", "constant", "twice the speed"])
 def test_price_model_equals_least_squares_on_the_full_design(spark, screen):
     rng = np.random.default_rng(7)

@@ -7,7 +7,7 @@ import pytest
 from tablewright.operators.ordering import desc, sort_keys
 from tablewright.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tablewright.queries.catalogue import find_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = find_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -56,10 +56,18 @@ SLICED = [
     "sales_window_reports_job",
 ]
 
+# Operators that run row by row in Python or compare every row with every other.
+SLOW_OPERATORS = ["EvalPython", "CartesianProduct", "NestedLoopJoin"]
+
+
+def assert_no_slow_operator(result) -> None:
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+
 
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name].run(spark, data_dir)
     rows = assert_matches_sql(result, QUERIES[name].sql, data_dir)
+    assert_no_slow_operator(result)
     keys = [(result.columns.index(k.name), k.descending) for k in sort_keys(ORDERS.get(name, []))]
 
     def compare(first: tuple, second: tuple) -> int:
@@ -88,4 +96,20 @@ def test_query_matches_its_sql_when_sliced(spark, request, configure, name, fold
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(WITH_SQL)))
 def test_query_without_sql_survives_odd_input(spark, request, name, folder):
-    QUERIES[name].run(spark, request.getfixturevalue(folder)).collect()
+    result = QUERIES[name].run(spark, request.getfixturevalue(folder))
+    result.collect()
+    assert_no_slow_operator(result)
+
+
+@pytest.mark.parametrize(
+    "name, scan",
+    [
+        ("errors_by_endpoint", "GreaterThanOrEqual(status_code,400)"),
+        ("errors_by_endpoint", "ReadSchema: struct<endpoint:string,status_code:bigint>"),
+        ("countries_by_region", "EqualTo(feed,countries)"),
+        ("department_current_payroll", "LessThanOrEqual(effective_date,2024-12-31)"),
+        ("month_over_month", "ReadSchema: struct<order_date:string,sales_amount:bigint>"),
+    ],
+)
+def test_filters_and_columns_reach_the_scan(spark, small_dir, name, scan):
+    assert scan in plan_of(QUERIES[name].run(spark, small_dir))
