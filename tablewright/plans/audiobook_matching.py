@@ -8,7 +8,7 @@ Titles meet on shared keys and are never compared pair by pair, so a studio that
 of the catalogue costs no more than any other author.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import parse_minutes
@@ -87,12 +87,33 @@ def _typo_links(titles: DataFrame) -> DataFrame:
     That covers a letter added, dropped, mistyped or swapped with its neighbour. Every title is
     linked only to the lowest id that shares a variant with it.
     """
-    key = F.col("key")
-    rivals = list_duplicates(titles.where(F.length(key) >= MIN_LENGTH_FOR_TYPOS), ["recording"])
-    variants = rivals.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(key) + 1))).select(
-        F.col("id").alias("a"),
-        F.md5(F.concat("recording", F.overlay(key, F.lit(""), "gap", 1))).alias("variant"),
+    long_enough = titles.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
+    variants = _shortened_variants(list_duplicates(long_enough, ["recording"]))
+    shared = (
+        variants.groupBy("recording", "variant")
+        .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+        .where(F.col("lowest") < F.col("highest"))
     )
-    shared = variants.groupBy("variant").agg(F.min("a").alias("b"), F.max("a").alias("highest"))
-    shared = shared.where(F.col("b") < F.col("highest"))
-    return join_summary(variants, shared, ["variant"], "inner").select("a", "b")
+    linked = join_summary(variants, shared, ["recording", "variant"], "inner")
+    return linked.select(F.col("id").alias("a"), F.col("lowest").alias("b"))
+
+
+def _shortened_variants(titles: DataFrame) -> DataFrame:
+    """A hash of each title key without each of its letters in turn, and one of the whole key.
+
+    A text's hash is the XOR of those of its letters and their places. Dropping a letter moves the
+    later ones up by one, so a running XOR gives all variants in time linear in the title's length.
+    """
+    # Dropping the null at the end leaves the key whole.
+    letters = F.posexplode(F.array_append(F.split("key", ""), None)).alias("place", "letter")
+
+    def letter_at(place: Column) -> Column:
+        return F.when(F.col("letter").isNull(), 0).otherwise(F.xxhash64("letter", place))
+
+    stays, moves = letter_at(F.col("place")), letter_at(F.col("place") - 1)
+    so_far = Window.partitionBy("id").orderBy("place")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(stays).over(so_far).bitwiseXOR(stays)
+    after = F.bit_xor(moves).over(whole).bitwiseXOR(F.bit_xor(moves).over(so_far))
+    spelled = titles.repartition("id").select("id", "recording", letters)
+    return spelled.select("id", "recording", before.bitwiseXOR(after).alias("variant"))

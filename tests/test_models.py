@@ -161,7 +161,7 @@ def test_anomalies_are_the_planted_incidents_and_not_the_nightly_routine(spark):
 
 def test_retyped_titles_are_grouped_and_other_books_are_not(spark):
     # The misspellings are made up for the test.
-    long_title = "A very long road " * 150
+    long_title = "A very long road " * 10_000
     books = [
         ["The Salt Road", "THE SALT ROAD ", "The Salt Road.", "The Sält Road (Unabridged)"],
         ["Winter Harbour", "Winter Harbor", "Wintre Harbor"],
