@@ -13,7 +13,7 @@ from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection, parse_csv_feed, read_csv_feed, read_json_feed
 from tablewright.sources.files import file_format, read_input, save_parquet, write_table
 from tablewright.sources.schemas import ELECTRICITY_SALES, LANDED_RECORDS
-from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
+from tablewright.sources.stored_tables import VersionedTable
 
 CAPABILITY_FEED = "electricity_capability"
 
@@ -21,6 +21,7 @@ CAPABILITY_FEED = "electricity_capability"
 SECTORS = ["residential", "transportation"]
 
 PRICE_KEY = ["period", "stateid", "sector_name"]
+PRICE_PARTITION = "unix_date(trunc(try_cast(period AS DATE), 'month'))"
 
 # The capability fields that analysts rely on, whether or not a delivery happens to have them.
 CAPABILITY_FIELDS = {
@@ -68,10 +69,10 @@ def run_sales(spark: SparkSession, input_path: str, output_path: str) -> DataFra
     return prices
 
 
-def merge_prices(table: VersionedTable, records: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_prices(table: VersionedTable, records: DataFrame) -> None:
     """Merge landed records into the price table; of two prices, the higher record id wins.
 
-    The table is split by period, so a delivery rewrites little more than the months it mentions.
+    The table is split by period, so a delivery rewrites only the months that it mentions.
     Rejected records gather in a second versioned table, ``rejected``, inside the same folder.
     """
     spark = records.sparkSession
@@ -89,18 +90,16 @@ def merge_prices(table: VersionedTable, records: DataFrame, buckets: int = DEFAU
 
     run_together(
         spark,
-        lambda: table.merge(materialize(prices), newest, hash_buckets("period", buckets)),
+        lambda: table.merge(materialize(prices), newest, PRICE_PARTITION),
         lambda: quarantine.merge(rejected, lambda rows: rows.distinct(), "year(landed_at)"),
     )
 
 
-def load_prices(
-    spark: SparkSession, delivery_path: str, table_path: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def load_prices(spark: SparkSession, delivery_path: str, table_path: str) -> DataFrame:
     """Load one delivery of landed records into the stored price table, applying revisions."""
     records = read_input(spark, delivery_path, LANDED_RECORDS)
     table = VersionedTable(spark, table_path)
-    merge_prices(table, records.where(F.col("feed") == ELECTRICITY_SALES.name), buckets)
+    merge_prices(table, records.where(F.col("feed") == ELECTRICITY_SALES.name))
     return table.read()
 
 

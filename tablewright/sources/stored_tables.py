@@ -19,6 +19,10 @@ from tablewright.sources.files import write_table
 
 DEFAULT_BUCKETS = 8
 
+# Where rows go that have no partition number or no date. The second is Spark's own folder name.
+NULL_PARTITION = -1
+NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def hash_buckets(key: str, buckets: int) -> str:
     """A partitioning for ``VersionedTable.merge`` that spreads the values of a column evenly."""
@@ -84,7 +88,7 @@ class VersionedTable:
         if load is not None and load == self._state["load"]:
             return
         partition_by = self._state.get("partition_by", partition_by)
-        part = F.expr(partition_by).cast("bigint")
+        part = F.coalesce(F.expr(partition_by), F.lit(NULL_PARTITION)).cast("bigint")
 
         rows = changes
         if self.partitions():
@@ -164,11 +168,11 @@ class AppendTable:
         stored_dates = self.dates()
         if not stored_dates:
             return arrivals.limit(0)
-        date = F.col(self.date_column)
+        date = F.coalesce(F.col(self.date_column).cast("string"), F.lit(NULL_DATE))
         digest = F.xxhash64(self.date_column, *keys).alias("_digest")
         overlapping = arrivals.where(date.isin(stored_dates))
-        wanted = materialize(overlapping.select(date, digest).distinct())
-        dates = [str(row[0]) for row in wanted.select(date).distinct().collect()]
+        wanted = materialize(overlapping.select(date.alias("_date"), digest).distinct())
+        dates = [row[0] for row in wanted.select("_date").distinct().collect()]
         stored = self.read(arrivals.schema, dates).where(F.col("load") != load)
         return stored.select("*", digest).join(wanted, "_digest", "semi").select(*arrivals.columns)
 

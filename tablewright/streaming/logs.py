@@ -71,18 +71,14 @@ def track_sessions(logs: DataFrame, output_dir: str, interval: str | None = None
     """Keep the visits of known users in the table ``sessions``; a longer pause ends a visit.
 
     A late row may extend a stored session or join two. The table is split by the day a session
-    ends, and days too early to reach the oldest request of a batch are left alone.
+    ends, and the days whose sessions are out of a batch's reach are left alone.
     """
     path = join_path(output_dir, "sessions")
-    known = logs.where(F.col("user_id").isNotNull())
+    known = logs.dropna(subset=["user_id", "request_ts"])
 
     def store(batch: DataFrame, load: str) -> None:
         table = VersionedTable(batch.sparkSession, path)
-        affected = table.partitions()
-        if affected:
-            reach = _day(f"min(request_ts) - INTERVAL {SESSION_GAP_MINUTES} MINUTES")
-            first_day = batch.selectExpr(reach).first()[0]
-            affected = {day for day in affected if first_day is not None and day >= first_day}
+        affected = _days_within_reach(table, batch)
         table.merge(_bursts(batch), _join_sessions, _day("session_end"), load, affected)
 
     requests = known.select("user_id", "request_ts", "status_code", "response_time_ms")
@@ -90,6 +86,17 @@ def track_sessions(logs: DataFrame, output_dir: str, interval: str | None = None
     return VersionedTable(logs.sparkSession, path).read_or_empty(_bursts(requests).schema)
 
 
+def _days_within_reach(sessions: VersionedTable, requests: DataFrame) -> set[int]:
+    """The days that requests are within a gap of, and the last days of sessions that span them."""
+    if not sessions.partitions():
+        return set()
+    edges = [_day(f"request_ts {sign} INTERVAL {SESSION_GAP_MINUTES} MINUTES") for sign in "-+"]
+    days = {day for pair in requests.selectExpr(*edges).distinct().collect() for day in pair}
+    later = {day for day in sessions.partitions() - days if day > min(days, default=day)}
+    spans = sessions.read(later).selectExpr(_day("session_start"), _day("session_end")).distinct()
+    return days | {last for first, last in spans.collect() if days.intersection(range(first, last))}
+
+
 def _bursts(requests: DataFrame) -> DataFrame:
     """Reduce requests to one partial session per user and stretch of the clock.
 

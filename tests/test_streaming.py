@@ -1,7 +1,7 @@
 """Each stream, fed out of order and stopped midway, must end with its batch result."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +12,9 @@ from tablewright.sources import schemas
 from tablewright.sources.data_folder import table_path
 from tablewright.sources.stored_tables import AppendTable, VersionedTable
 from tablewright.streaming import countries, health, jobs, logs, orders
-from tablewright.streaming.batches import read_stream
-from tests.compare import assert_matches_sql, assert_same_rows
+from tablewright.streaming.batches import load_batches, read_stream
+from tablewright.streaming.replay import as_stream
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.tables import write_parquet
 
 STREAMS = {
@@ -71,19 +72,61 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(
     assert_matches_sql(run(), find_queries()[name].sql, small_dir)
 
 
-def test_a_late_request_joins_two_stored_sessions_across_midnight(spark, tmp_path):
-    def arrive(name, *moments):
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """A function that delivers one user's requests as a file and returns the stored sessions."""
+
+    def deliver(name, *moments):
         requests = [{"request_ts": moment, "user_id": "u"} for moment in moments]
         write_parquet(tmp_path / "in" / f"{name}.parquet", schemas.SERVER_LOGS, requests)
         jobs.track_sessions(spark, tmp_path / "in", tmp_path / "out")
         sessions = VersionedTable(spark, tmp_path / "out" / "sessions").read()
         return sessions.select("session_start", "session_end", "total_requests")
 
+    return deliver
+
+
+def test_a_late_request_joins_two_stored_sessions_across_midnight(arrive):
     evening, night = datetime(2024, 1, 1, 23, 40), datetime(2024, 1, 2, 0, 40)
     assert_same_rows(arrive("first", evening, night), [(evening, evening, 1), (night, night, 1)])
     assert_same_rows(arrive("late", datetime(2024, 1, 2, 0, 10)), [(evening, night, 3)])
 
 
+def test_a_very_late_request_finds_a_session_of_days_and_spares_the_later_ones(arrive):
+    crawl = [datetime(2024, 1, 1) + timedelta(minutes=30 * n) for n in range(48 * 4)]
+    summer = datetime(2024, 7, 1, 12)
+    before = arrive("first", *crawl, summer)
+    after = arrive("late", datetime(2024, 1, 2, 12, 5))
+    assert_same_rows(after, [(crawl[0], crawl[-1], len(crawl) + 1), (summer, summer, 1)])
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+
+
+@pytest.mark.parametrize(
+    "job, measure, expected",
+    [
+        (logs.ingest, "count(*)", 2),
+        (logs.monitor_endpoints, "sum(total_requests)", 4),
+        (logs.track_sessions, "sum(total_requests)", 2),
+    ],
+)
+def test_a_line_without_a_time_does_not_stop_a_stream(spark, tmp_path, job, measure, expected):
+    lines = [{"request_ts": moment, "user_id": "u"} for moment in (None, datetime(2024, 1, 1))]
+    for name in ("first", "again"):
+        write_parquet(tmp_path / "in" / f"{name}.parquet", schemas.SERVER_LOGS, lines)
+    stored = job(read_stream(spark, tmp_path / "in", schemas.SERVER_LOGS, 1), tmp_path / "out")
+    assert stored.selectExpr(measure).first()[0] == expected
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_dir, tmp_path):
+    landed = tmp_path / "server_logs.parquet"
+    land_shuffled(table_path(small_dir, schemas.SERVER_LOGS), landed, files=6)
+    batches = []
+    stream = as_stream(spark, tmp_path, schemas.SERVER_LOGS).select("_metadata.file_name")
+    load_batches(stream, lambda batch, _: batches.append(set(rows(batch))), tmp_path / "progress")
+    assert [len(files) for files in batches] == [2, 2, 2]
+    assert set.union(*batches) == {(file.name,) for file in landed.iterdir()}
+
+
 def test_unusable_country_responses_are_quarantined(spark, tmp_path):
     # The error page is made up for the test.
     bodies = ['{"cca3": "AAA"}', '{"cca3": null}', "<html>Bad Gateway</html>", None]
