@@ -7,15 +7,17 @@ or the sum before it, or the value just across its edge. The table itself is shu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
-from tablewright.operators.joins import join_on, join_summary
+from tablewright.operators.joins import join_on
 from tablewright.operators.ordering import Order, sort_columns, sort_keys
 from tablewright.operators.slicing import PLACE, SLICE, min_slice_rows, slice_groups
+from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 
 
@@ -153,20 +155,31 @@ def with_window_columns(
     return rows.select(*map(column, df.columns), *results)
 
 
-def with_rank(
-    df: DataFrame, keys: Sequence[str], order: Order, name: str, dense: bool = False
+def with_ranks(
+    df: DataFrame, keys: Sequence[str], /, dense: bool = False, **orders: Order
 ) -> DataFrame:
-    """Add each row's rank in its group. Ties share a rank and, unless ``dense``, leave a gap.
+    """Add one column per order, with each row's rank in its group of ``keys``.
 
-    A large table is not sorted for this. Its distinct values are ranked and joined back, so a
-    value that a third of the rows share costs no more than any other. ``df`` is scanned more than
-    once: materialize it first if it is costly to compute.
+    Ties share a rank and, unless ``dense``, leave a gap. A large table is not sorted for this. Its
+    distinct values are ranked and joined back, so a value that a third of the rows share costs no
+    more than any other. ``df`` is scanned more than once: materialize it first if it is costly.
     """
     if df.count() <= min_slice_rows(df):
-        group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
-        rank = F.dense_rank() if dense else F.rank()
-        return df.withColumn(name, rank.over(group).cast("bigint"))
+        rank, group = F.dense_rank() if dense else F.rank(), Window.partitionBy(*keys)
+        for name, order in orders.items():
+            df = df.withColumn(name, rank.over(group.orderBy(*sort_columns(order))).cast("bigint"))
+        return df
+
+    rankings = [partial(_rank_values, df, keys, o, name, dense) for name, o in orders.items()]
+    for ranks in run_together(df.sparkSession, *rankings):
+        df = join_on(df, ranks, ranks.columns[:-1], "left", null_safe=True)
+    return df
 
+
+def _rank_values(
+    df: DataFrame, keys: Sequence[str], order: Order, name: str, dense: bool
+) -> DataFrame:
+    """A stored table of the distinct keys and order values, followed by their rank."""
     value = [*keys, *(key.name for key in sort_keys(order))]
     values = materialize(df.groupBy(*value).agg(F.count("*").alias("_ties")))
     if dense:
@@ -174,4 +187,4 @@ def with_rank(
     else:
         counted = with_window_columns(values, keys, order, _through=RunningSum("_ties"))
         ranks = counted.withColumn(name, F.col("_through") - F.col("_ties") + 1)
-    return join_summary(df, ranks.select(*value, name), value)
+    return materialize(ranks.select(*value, name))

@@ -20,28 +20,43 @@ from tablewright.sources.files import save_parquet
 
 FEED = "countries"
 
-# Languages and currencies are maps, because a struct or a variant would sort their keys.
-DOCUMENT_SCHEMA = """
+KEY_FIELDS = """
+    cca3 string,
     name struct<common: string, official: string>,
-    capital array<string>,
     region string,
-    subregion string,
     population bigint,
-    area double,
+    area double
+"""
+
+# Languages and currencies are maps, because a struct or a variant would sort their keys.
+ALL_FIELDS = f"""
+    {KEY_FIELDS},
+    subregion string,
+    capital array<string>,
     languages map<string, string>,
-    currencies map<string, string>,
-    cca3 string
+    currencies map<string, string>
 """
 
 METRICS = ["population", "area"]
 
 
-def parse(documents: DataFrame) -> DataFrame:
+def parse(documents: DataFrame, fields: str = ALL_FIELDS) -> DataFrame:
     """The nested fields of valid responses. Whatever is absent or of the wrong kind is null."""
-    parsed = computed_once(parse_json_as(F.col("body"), DOCUMENT_SCHEMA))
+    parsed = computed_once(parse_json_as(F.col("body"), fields))
     return documents.withColumn("country", parsed).select("record_id", "country.*")
 
 
+def key_figures(documents: DataFrame) -> DataFrame:
+    """The columns of ``flatten`` that the reports use; the other fields are skipped unparsed."""
+    return parse(documents, KEY_FIELDS).select(
+        F.col("cca3").alias("country_code"),
+        "record_id",
+        F.col("name.common").alias("country_name"),
+        "region",
+        *METRICS,
+    )
+
+
 def flatten(documents: DataFrame) -> DataFrame:
     """One flat row per valid response, with its first capital, language and currency."""
     language = map_first_value(F.col("languages"))

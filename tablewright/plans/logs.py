@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import rounded_ratio, total
 from tablewright.operators.aggregates import count_by
 from tablewright.operators.ordering import desc, sort_rows
-from tablewright.operators.windows import Lag, with_rank, with_window_columns
+from tablewright.operators.windows import Lag, with_ranks, with_window_columns
 from tablewright.scratch import materialize
 from tablewright.sources.exports import export_reports
 from tablewright.sources.files import read_input
@@ -139,16 +139,14 @@ def endpoint_priority(endpoints: DataFrame) -> DataFrame:
     endpoint that leads all three. A step near the top of a ranking weighs far more than one in
     its long tail, where a single slow request moves a page by thousands of places.
     """
-    measures = {
-        "traffic_rank": "total_requests",
-        "error_rank": "total_errors",
-        "latency_rank": MEAN_LATENCY,
-    }
-    ranked = endpoints.where(F.col("endpoint").isNotNull()).select("endpoint", *measures.values())
-    product = F.lit(1.0)
-    for rank, measure in measures.items():
-        ranked = with_rank(ranked, [], [desc(measure)], rank)
-        product *= F.col(rank)
+    ranked = with_ranks(
+        endpoints.dropna(subset=["endpoint"]).drop("max_response_time_ms"),
+        [],
+        traffic_rank=[desc("total_requests")],
+        error_rank=[desc("total_errors")],
+        latency_rank=[desc(MEAN_LATENCY)],
+    )
+    product = F.col("traffic_rank").cast("double") * F.col("error_rank") * F.col("latency_rank")
     return ranked.withColumn("priority_score", 1 / F.cbrt(product))
 
 
@@ -178,4 +176,4 @@ def _mean_latency() -> Column:
 
 
 def _ranked(endpoints: DataFrame) -> DataFrame:
-    return with_rank(endpoints, [], [desc(MEAN_LATENCY)], "performance_rank")
+    return with_ranks(endpoints, [], performance_rank=[desc(MEAN_LATENCY)])

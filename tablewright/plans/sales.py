@@ -15,7 +15,7 @@ from tablewright.operators.windows import (
     Lead,
     RowNumber,
     RunningSum,
-    with_rank,
+    with_ranks,
     with_window_columns,
 )
 from tablewright.parallel import run_together
@@ -71,16 +71,15 @@ def purchase_sequences(orders: DataFrame, *reports: str) -> DataFrame:
 def customer_rank(orders: DataFrame) -> DataFrame:
     """All customers ranked by total sales. A customer spelled in two ways has two rows."""
     totals = orders.groupBy("customer_id", "customer_name").agg(F.sum("sales").alias("total_sales"))
-    ranked = with_rank(materialize(totals), [], [desc("total_sales")], "sales_rank")
+    ranked = with_ranks(materialize(totals), [], sales_rank=[desc("total_sales")])
     return sort_rows(ranked, ["sales_rank"])
 
 
 def rank_in_category(orders: DataFrame) -> DataFrame:
     """Each sale ranked by its amount within its category, without gaps after ties."""
-    rank = "product_rank_in_category"
     sold = orders.select("category", "product", "sales")
-    ranked = with_rank(sold, ["category"], [desc("sales")], rank, dense=True)
-    return sort_rows(ranked, ["category", rank])
+    ranked = with_ranks(sold, ["category"], dense=True, product_rank_in_category=[desc("sales")])
+    return sort_rows(ranked, ["category", "product_rank_in_category"])
 
 
 def category_average_delta(orders: DataFrame) -> DataFrame:

@@ -15,9 +15,8 @@ from tablewright.streaming.countries import refresh_countries
 from tablewright.streaming.replay import as_stream
 
 
-def _countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = load_feed(spark, data_dir, countries.FEED)
-    return countries.flatten(responses.where(is_json_object(F.col("body"))))
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_feed(spark, data_dir, countries.FEED).where(is_json_object(F.col("body")))
 
 
 def countries_api_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ COUNTRIES_API_JOB_SQL = f"""
 
 def countries_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls, repeated codes and rows per region of the flat table."""
-    return countries.validation(materialize(_countries(spark, data_dir)))
+    return countries.validation(materialize(countries.flatten(_documents(spark, data_dir))))
 
 
 COUNTRIES_VALIDATION_SQL = f"""
@@ -65,7 +64,7 @@ COUNTRIES_VALIDATION_SQL = f"""
 
 def countries_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries, population and area per region."""
-    return countries.by_region(_countries(spark, data_dir))
+    return countries.by_region(countries.key_figures(_documents(spark, data_dir)))
 
 
 COUNTRIES_BY_REGION_SQL = f"""
@@ -82,7 +81,7 @@ COUNTRIES_BY_REGION_SQL = f"""
 
 def countries_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest countries by population and by area."""
-    flat = _countries(spark, data_dir)
+    flat = materialize(countries.key_figures(_documents(spark, data_dir)))
     leaders = {
         metric: countries.largest(flat, metric)
         .withColumn("metric_value", F.col(metric).cast("double"))

@@ -4,6 +4,7 @@ A path may be one file, a folder of part files or a glob. CSV is headed UTF-8 wi
 doubled and nulls as empty fields. Every write replaces what was at its path.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
@@ -22,6 +23,8 @@ from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 from tablewright.sources.schemas import TableSchema
 
+logger = logging.getLogger(__name__)
+
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -153,6 +156,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         moments = [name for name, stored in df.dtypes if stored == "timestamp_ntz"]
         df = df.withColumns({name: column(name).cast("string") for name in moments})
     df.write.save(str(path), kind, "overwrite", list(partition_by) or None, **options)
+    logger.info("Wrote %s", path)
 
 
 def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

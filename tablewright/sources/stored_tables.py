@@ -4,6 +4,7 @@ Each table takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -17,6 +18,8 @@ from tablewright.operators.shaping import empty_table, stack
 from tablewright.scratch import materialize
 from tablewright.sources.files import write_table
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_BUCKETS = 8
 
 # Where rows go that have no partition number or no date. The second is Spark's own folder name.
@@ -86,6 +89,7 @@ class VersionedTable:
         the same ``load`` id as the last one is skipped, which makes even sums safe to retry.
         """
         if load is not None and load == self._state["load"]:
+            logger.info("Skipped load %s, which %s already holds", load, self.path)
             return
         partition_by = self._state.get("partition_by", partition_by)
         part = F.coalesce(F.expr(partition_by), F.lit(NULL_PARTITION)).cast("bigint")
@@ -113,6 +117,7 @@ class VersionedTable:
             schema=merged.drop("part").schema.jsonValue(),
             partitions=kept | written,
         )
+        logger.info("Wrote %d partitions of %s and kept %d", len(written), self.path, len(kept))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to expire."""
@@ -191,3 +196,4 @@ class AppendTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=[self.date_column, "load"])
         )
+        logger.info("Appended load %s to %s", load, self.path)

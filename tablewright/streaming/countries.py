@@ -13,8 +13,6 @@ from tablewright.sources.feeds import json_rejection
 from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
 from tablewright.streaming.batches import load_batches
 
-KEPT_COLUMNS = ["country_code", "record_id", "country_name", "region", "population", "area"]
-
 
 def refresh_countries(
     records: DataFrame, output_dir: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
@@ -29,8 +27,7 @@ def refresh_countries(
     reason = F.coalesce(json_rejection(body), F.when(has_no_code, "no_country_code"))
 
     def fetches(responses: DataFrame) -> DataFrame:
-        once = F.lit(1).cast("bigint").alias("n_fetches")
-        return countries.flatten(responses).select(*KEPT_COLUMNS, once)
+        return countries.key_figures(responses).withColumn("n_fetches", F.lit(1).cast("bigint"))
 
     def store(batch: DataFrame, load: str) -> None:
         table = VersionedTable(batch.sparkSession, path)

@@ -15,7 +15,7 @@ from tablewright.operators.windows import (
     Lead,
     RowNumber,
     RunningSum,
-    with_rank,
+    with_ranks,
     with_window_columns,
 )
 from tests.compare import assert_same_rows, rows
@@ -70,9 +70,10 @@ def test_running_sum_stays_null_across_slices_without_values(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranks_equal_plain_windows(spark, keys, dense):
     df = events(spark, copies=500)
-    whole = Window.partitionBy(*keys).orderBy(F.desc("time"))
-    plain = df.withColumn("place", (F.dense_rank() if dense else F.rank()).over(whole))
-    assert_same_rows(with_rank(df, keys, [desc("time")], "place", dense), plain)
+    rank, whole = F.dense_rank() if dense else F.rank(), Window.partitionBy(*keys)
+    orders = F.desc("time"), F.asc_nulls_last("amount")
+    plain = df.select("*", *[rank.over(whole.orderBy(order)) for order in orders])
+    assert_same_rows(with_ranks(df, keys, dense, latest=[desc("time")], least=["amount"]), plain)
 
 
 @pytest.mark.parametrize(
