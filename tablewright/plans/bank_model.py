@@ -14,6 +14,7 @@ from tablewright.functions.values import finite, flag_equals
 from tablewright.operators.shaping import constant_table
 from tablewright.parallel import run_together
 from tablewright.plans.bank import FLAGS
+from tablewright.scratch import materialize
 from tablewright.sources.files import read_input, read_table, save_parquet, write_table
 from tablewright.sources.schemas import BANK_MARKETING
 
@@ -71,7 +72,7 @@ def train(examples: DataFrame) -> PipelineModel:
     inputs = _model_inputs()
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="_x", numFeatures=HASHED_FEATURES)
     outcome = F.avg(F.col("accepted").cast("double")).alias("label"), F.count("*").alias("weight")
-    profiles = examples.withColumns(inputs).groupBy(*inputs).agg(*outcome)
+    profiles = materialize(examples.withColumns(inputs).groupBy(*inputs).agg(*outcome))
     seen = hasher.transform(profiles).select("_x", "label", "weight")
 
     features = seen.unionByName(_faint_examples(examples.sparkSession)).persist()

@@ -14,6 +14,7 @@ from tablewright.operators.cleaning import fill_constant, fill_group_mean, nan_t
 from tablewright.operators.ordering import desc, sort_rows
 from tablewright.operators.profiling import count_duplicates, profile_columns
 from tablewright.operators.shaping import stack
+from tablewright.scratch import materialize
 from tablewright.sources.exports import write_outputs
 from tablewright.sources.files import read_input, save_parquet
 from tablewright.sources.schemas import SHOP_ORDERS
@@ -52,7 +53,10 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 def sales_by_customer(orders: DataFrame) -> DataFrame:
     """What each customer spent, most first."""
-    return sort_rows(total_by(orders, "customer_id", "total_sales"), [desc("total_sales")])
+    # A retried task may add doubles in another order. Unless the sums are stored first, it could
+    # then send a customer to another range of the sort than its lost predecessor did.
+    totals = materialize(total_by(orders, "customer_id", "total_sales"))
+    return sort_rows(totals, [desc("total_sales")])
 
 
 def quantity_by_product(orders: DataFrame) -> DataFrame:
