@@ -25,7 +25,7 @@ from tablewright.plans import (
     sales,
     smartphones,
 )
-from tablewright.queries.catalogue import export_query
+from tablewright.queries.catalogue import export_query, find_queries
 from tablewright.session import build_session
 from tablewright.sources import database, files, stored_tables
 from tablewright.streaming import jobs as streams
@@ -76,9 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablewright", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0]
-        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job).replace("``", ""),
+            epilog=_query_list() if job is export_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_arguments(command, job)
     return parser
 
 
@@ -102,4 +107,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(name, type=kind)
         else:
             option = "--" + name.replace("_", "-")
-            command.add_argument(option, type=kind, default=parameter.default)
+            hint = None if parameter.default is None else "default: %(default)s"
+            command.add_argument(option, type=kind, default=parameter.default, help=hint)
+
+
+def _query_list() -> str:
+    lines = [f"  {name}: {_summary(query.run)}" for name, query in find_queries().items()]
+    return "\n".join(["queries:", *lines])
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -41,6 +41,12 @@ def test_every_job_has_a_help_text():
     assert all(name in help_text for name in cli.JOBS)
 
 
+def test_the_query_command_lists_the_queries(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "hourly_trend: Traffic and mean response time" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "job",
     [
