@@ -16,7 +16,7 @@ from tablewright.parallel import run_together
 from tablewright.sources.exports import check_output, write_outputs
 from tablewright.sources.files import read_exactly, read_input, save_parquet
 from tablewright.sources.schemas import BANK_MARKETING
-from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
+from tablewright.sources.stored_tables import VersionedTable
 
 # The files give only month and day; the campaign ran in this year.
 CAMPAIGN_YEAR = 2022
@@ -108,9 +108,7 @@ def run_split(
     return results
 
 
-def merge_clients(
-    table: VersionedTable, delivery: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def merge_clients(table: VersionedTable, delivery: DataFrame) -> None:
     """Merge campaign rows into the client table; a client's row with the highest id wins.
 
     The outcome does not depend on how deliveries are split, ordered or repeated.
@@ -121,13 +119,11 @@ def merge_clients(
 
     row_ids = [F.col("row_id").alias(name) for name in ("first_row_id", "last_row_id")]
     clients = clean_results(delivery).select("client_id", *TABLES["client"], *row_ids)
-    table.merge(clients, newest, hash_buckets("client_id", buckets))
+    table.upsert(clients, newest, "client_id")
 
 
-def load_clients(
-    spark: SparkSession, delivery_path: str, table_path: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def load_clients(spark: SparkSession, delivery_path: str, table_path: str) -> DataFrame:
     """Load one campaign delivery into the stored client table, refusing any other layout."""
     table = VersionedTable(spark, table_path)
-    merge_clients(table, read_exactly(spark, delivery_path, BANK_MARKETING), buckets)
+    merge_clients(table, read_exactly(spark, delivery_path, BANK_MARKETING))
     return table.read()

@@ -5,6 +5,7 @@ Each table takes one writer at a time.
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.filesystem import join_path, list_names, publish_text, read_text
+from tablewright.filesystem import join_path, list_names, publish_text, read_text, size_in_bytes
 from tablewright.functions.columns import quoted
 from tablewright.operators.shaping import empty_table, stack
 from tablewright.scratch import materialize
@@ -20,18 +21,15 @@ from tablewright.sources.files import write_table
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_BUCKETS = 8
+INITIAL_BUCKETS = 8
+MAX_BUCKET_BYTES_SETTING = "spark.tablewright.maxBucketBytes"
+DEFAULT_MAX_BUCKET_BYTES = 2**30
 
 # Where rows go that have no partition number or no date. The second is Spark's own folder name.
 NULL_PARTITION = -1
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def hash_buckets(key: str, buckets: int) -> str:
-    """A partitioning for ``VersionedTable.merge`` that spreads the values of a column evenly."""
-    return f"pmod(xxhash64({quoted(key)}), {buckets:d})"
-
-
 class VersionedTable:
     """A table whose rows change. A load rewrites only the partitions that it touches.
 
@@ -74,6 +72,26 @@ class VersionedTable:
         """The current rows, or no rows of this schema if nothing has been loaded yet."""
         return self.read() if self.exists() else empty_table(self.spark, schema)
 
+    def upsert(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        key: str,
+        load: str | None = None,
+    ) -> None:
+        """``merge`` into hash buckets of a key, whose number grows with the table.
+
+        Once the buckets are too large, the next load cuts them to at most half the limit. A few
+        changed keys therefore never cost more than a few buckets, whatever the table's size.
+        """
+        limit = int(self.spark.conf.get(MAX_BUCKET_BYTES_SETTING, str(DEFAULT_MAX_BUCKET_BYTES)))
+        fullness = self._state.get("mean_partition_bytes", 0) / limit
+        partition_by = self._state.get("partition_by")
+        if partition_by is None or fullness > 1:
+            buckets = max(INITIAL_BUCKETS, math.ceil(2 * fullness * len(self.partitions())))
+            partition_by = f"pmod(xxhash64({quoted(key)}), {buckets})"
+        self.merge(changes, combine, partition_by, load)
+
     def merge(
         self,
         changes: DataFrame,
@@ -84,19 +102,21 @@ class VersionedTable:
     ) -> None:
         """Replace the affected partitions by ``combine`` of their rows and the ``changes``.
 
-        ``partition_by`` is an SQL expression that gives each row a partition number; the first
-        load fixes it for good. By default the partitions of the changes are affected. A merge with
-        the same ``load`` id as the last one is skipped, which makes even sums safe to retry.
+        ``partition_by`` is an SQL expression that gives each row a partition number. By default
+        the partitions of the changes are affected, and all are if the expression has changed. A
+        merge with the same ``load`` id as the last one is skipped, which makes even sums safe to
+        retry.
         """
         if load is not None and load == self._state["load"]:
             logger.info("Skipped load %s, which %s already holds", load, self.path)
             return
-        partition_by = self._state.get("partition_by", partition_by)
         part = F.coalesce(F.expr(partition_by), F.lit(NULL_PARTITION)).cast("bigint")
 
         rows = changes
         if self.partitions():
-            if affected is None:
+            if partition_by != self._state["partition_by"]:
+                affected = self.partitions()
+            elif affected is None:
                 affected = {row[0] for row in changes.select(part).distinct().collect()}
             rows = rows.unionByName(self.read(affected).select(*changes.columns))
 
@@ -116,6 +136,7 @@ class VersionedTable:
             partition_by=partition_by,
             schema=merged.drop("part").schema.jsonValue(),
             partitions=kept | written,
+            mean_partition_bytes=size_in_bytes(self.spark, target) // max(len(written), 1),
         )
         logger.info("Wrote %d partitions of %s and kept %d", len(written), self.path, len(kept))
 

@@ -10,12 +10,12 @@ from tablewright.parallel import run_together
 from tablewright.plans import countries
 from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection
-from tablewright.sources.stored_tables import DEFAULT_BUCKETS, VersionedTable, hash_buckets
+from tablewright.sources.stored_tables import VersionedTable
 from tablewright.streaming.batches import load_batches
 
 
 def refresh_countries(
-    records: DataFrame, output_dir: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+    records: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep each country's newest response, and its number of fetches, in the table ``countries``.
 
@@ -32,11 +32,10 @@ def refresh_countries(
     def store(batch: DataFrame, load: str) -> None:
         table = VersionedTable(batch.sparkSession, path)
         accepted, rejected = screen(batch, reason)
-        by_code = hash_buckets("country_code", buckets)
         quarantine = join_path(output_dir, "rejected", f"load={load}")
         run_together(
             batch.sparkSession,
-            lambda: table.merge(materialize(fetches(accepted)), _newest, by_code, load),
+            lambda: table.upsert(materialize(fetches(accepted)), _newest, "country_code", load),
             lambda: rejected.write.parquet(quarantine, mode="overwrite"),
         )
 

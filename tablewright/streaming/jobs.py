@@ -13,7 +13,6 @@ from tablewright.sources.schemas import (
     SUPPLEMENT_USAGE,
     USER_HEALTH,
 )
-from tablewright.sources.stored_tables import DEFAULT_BUCKETS
 from tablewright.streaming import countries, health, logs, orders
 from tablewright.streaming.batches import read_stream
 
@@ -59,11 +58,10 @@ def track_customer_totals(
     output_dir: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Keep each customer's totals current as shop orders arrive."""
     stream = read_stream(spark, landing_dir, SHOP_ORDERS, files_per_batch)
-    orders.track_customer_totals(stream, output_dir, interval, buckets)
+    orders.track_customer_totals(stream, output_dir, interval)
 
 
 def refresh_countries(
@@ -72,11 +70,10 @@ def refresh_countries(
     output_dir: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Keep the country table current as API responses land."""
     stream = read_stream(spark, landing_dir, LANDED_RECORDS, files_per_batch)
-    countries.refresh_countries(stream, output_dir, interval, buckets)
+    countries.refresh_countries(stream, output_dir, interval)
 
 
 def match_intakes(

@@ -11,17 +11,12 @@ from tablewright.operators.cleaning import nan_to_null
 from tablewright.parallel import run_together
 from tablewright.plans.orders import UNKNOWN_DATE
 from tablewright.scratch import materialize
-from tablewright.sources.stored_tables import (
-    DEFAULT_BUCKETS,
-    AppendTable,
-    VersionedTable,
-    hash_buckets,
-)
+from tablewright.sources.stored_tables import AppendTable, VersionedTable
 from tablewright.streaming.batches import load_batches
 
 
 def track_customer_totals(
-    orders: DataFrame, output_dir: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+    orders: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep each customer's order count, sales and date range in the table ``customer_totals``.
 
@@ -37,11 +32,10 @@ def track_customer_totals(
         seen = AppendTable(spark, join_path(output_dir, "seen_orders"), "order_month")
         totals = VersionedTable(spark, totals_path)
         new = materialize(seen.unseen_rows(batch, load))
-        additions = _contributions(new)
         run_together(
             spark,
             lambda: seen.append(new, load),
-            lambda: totals.merge(additions, _add_up, hash_buckets("customer_id", buckets), load),
+            lambda: totals.upsert(_contributions(new), _add_up, "customer_id", load),
         )
 
     load_batches(arrivals, store, join_path(output_dir, "progress"), interval)

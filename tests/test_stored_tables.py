@@ -26,7 +26,7 @@ def add_up(amounts):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     add(VersionedTable(spark, tmp_path), [(1, 10), (2, 20)])
     before = VersionedTable(spark, tmp_path)
-    add(VersionedTable(spark, tmp_path), [(2, 1), (3, 30)], partition_by="key + 100")
+    add(VersionedTable(spark, tmp_path), [(2, 1), (3, 30)])
     after = VersionedTable(spark, tmp_path)
 
     assert_same_rows(after.read(), [(1, 10), (2, 21), (3, 30)])
@@ -37,6 +37,27 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert len(after.unused_folders()) == 1
 
 
+def test_a_new_partitioning_moves_all_rows(spark, tmp_path):
+    target = VersionedTable(spark, tmp_path)
+    add(target, [(1, 10), (2, 20)])
+    add(target, [(2, 1), (None, 30)], partition_by="key + 100")
+    assert target.partitions() == {101, 102, stored_tables.NULL_PARTITION}
+    assert_same_rows(target.read(), [(1, 10), (2, 21), (None, 30)])
+
+
+def test_buckets_multiply_as_the_table_grows_and_one_key_rewrites_one(spark, tmp_path, configure):
+    def upsert(keys: int) -> VersionedTable:
+        target = VersionedTable(spark, tmp_path)
+        target.upsert(spark.range(keys).selectExpr("id AS key", "1L AS amount"), add_up, "key")
+        return target
+
+    configure({stored_tables.MAX_BUCKET_BYTES_SETTING: 20_000})
+    first, second, third = upsert(50_000), upsert(2), upsert(1)
+    assert len(second.partitions()) > 2 * len(first.partitions())
+    assert len(set(third.read().inputFiles()) - set(second.read().inputFiles())) == 1
+    assert_same_rows(third.read().groupBy("amount").count(), [(1, 49_998), (2, 1), (3, 1)])
+
+
 def test_a_retried_load_is_counted_once(spark, tmp_path):
     for load in ("a", "a", "b", "b"):
         add(VersionedTable(spark, tmp_path), [(1, 10)], load)
