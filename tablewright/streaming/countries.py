@@ -21,7 +21,7 @@ def refresh_countries(
 
     Responses that are no JSON object or have no country code go to the Parquet table ``rejected``.
     """
-    path = join_path(output_dir, "countries")
+    table = VersionedTable(records.sparkSession, join_path(output_dir, "countries"))
     body = F.col("body")
     has_no_code = parse_json_as(body, "cca3 string")["cca3"].isNull()
     reason = F.coalesce(json_rejection(body), F.when(has_no_code, "no_country_code"))
@@ -30,7 +30,6 @@ def refresh_countries(
         return countries.key_figures(responses).withColumn("n_fetches", F.lit(1).cast("bigint"))
 
     def store(batch: DataFrame, load: str) -> None:
-        table = VersionedTable(batch.sparkSession, path)
         accepted, rejected = screen(batch, reason)
         quarantine = join_path(output_dir, "rejected", f"load={load}")
         run_together(
@@ -41,7 +40,7 @@ def refresh_countries(
 
     responses = records.where(F.col("feed") == countries.FEED)
     load_batches(responses, store, join_path(output_dir, "progress"), interval)
-    return VersionedTable(records.sparkSession, path).read_or_empty(fetches(responses).schema)
+    return table.read_or_empty(fetches(responses).schema)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

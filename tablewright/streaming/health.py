@@ -18,7 +18,9 @@ def match_intakes(
     A row may wait any length of time for a partner, so all rows are kept in the table ``arrivals``,
     split by month. A batch adds exactly the pairs in which at least one side is new.
     """
-    pairs_path = join_path(output_dir, "pairs")
+    spark = health.sparkSession
+    arrivals = AppendTable(spark, join_path(output_dir, "arrivals"), "month")
+    pairs = AppendTable(spark, join_path(output_dir, "pairs"), "month")
     reading = F.struct("average_heart_rate", "average_glucose", "activity_level").alias("reading")
     intake = F.struct("supplement_name", dosage_grams(), "is_placebo").alias("intake")
     both = (
@@ -29,19 +31,12 @@ def match_intakes(
     )
 
     def store(new: DataFrame, load: str) -> None:
-        spark = new.sparkSession
-        arrivals = AppendTable(spark, join_path(output_dir, "arrivals"), "month")
         old = arrivals.possible_matches(new, USER_DAY, load)
-        pairs = _pair(new, old.unionByName(new)).unionByName(_pair(old, new))
-        run_together(
-            spark,
-            lambda: arrivals.append(new, load),
-            lambda: AppendTable(spark, pairs_path, "month").append(pairs, load),
-        )
+        found = _pair(new, old.unionByName(new)).unionByName(_pair(old, new))
+        run_together(spark, lambda: arrivals.append(new, load), lambda: pairs.append(found, load))
 
     load_batches(both, store, join_path(output_dir, "progress"), interval)
-    stored = AppendTable(health.sparkSession, pairs_path, "month").read(_pair(both, both).schema)
-    return stored.drop("month", "load")
+    return pairs.read(_pair(both, both).schema).drop("month", "load")
 
 
 def _pair(readings_from: DataFrame, intakes_from: DataFrame) -> DataFrame:

@@ -18,15 +18,14 @@ def ingest(logs: DataFrame, output_dir: str, interval: str | None = None) -> Dat
 
     A repeat has the day of its original, so a batch is compared only with the days it touches.
     """
-    path = join_path(output_dir, "logs")
+    table = AppendTable(logs.sparkSession, join_path(output_dir, "logs"), "request_date")
     lines = logs.select(F.col("request_ts").cast("date").alias("request_date"), "*")
 
     def store(batch: DataFrame, load: str) -> None:
-        table = AppendTable(batch.sparkSession, path, "request_date")
         table.append(table.unseen_rows(batch, load), load)
 
     load_batches(lines, store, join_path(output_dir, "progress"), interval)
-    return AppendTable(logs.sparkSession, path, "request_date").read(lines.schema).drop("load")
+    return table.read(lines.schema).drop("load")
 
 
 def monitor_endpoints(logs: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def monitor_endpoints(logs: DataFrame, output_dir: str, interval: str | None = N
 
     The table also holds the sums behind its rates, so a late row corrects its own hour exactly.
     """
-    path = join_path(output_dir, "endpoint_hours")
+    table = VersionedTable(logs.sparkSession, join_path(output_dir, "endpoint_hours"))
     latency = F.col("response_time_ms")
     requests = logs.select(
         start_of_hour(F.col("request_ts")).alias("window_start"),
@@ -60,10 +59,10 @@ def monitor_endpoints(logs: DataFrame, output_dir: str, interval: str | None = N
         )
 
     def store(batch: DataFrame, load: str) -> None:
-        VersionedTable(batch.sparkSession, path).merge(batch, add_up, _day("window_start"), load)
+        table.merge(batch, add_up, _day("window_start"), load)
 
     load_batches(requests, store, join_path(output_dir, "progress"), interval)
-    hours = VersionedTable(logs.sparkSession, path).read_or_empty(add_up(requests).schema)
+    hours = table.read_or_empty(add_up(requests).schema)
     return hours.drop("timed_requests", "total_response_time_ms")
 
 
@@ -73,17 +72,16 @@ def track_sessions(logs: DataFrame, output_dir: str, interval: str | None = None
     A late row may extend a stored session or join two. The table is split by the day a session
     ends, and the days whose sessions are out of a batch's reach are left alone.
     """
-    path = join_path(output_dir, "sessions")
+    table = VersionedTable(logs.sparkSession, join_path(output_dir, "sessions"))
     known = logs.dropna(subset=["user_id", "request_ts"])
 
     def store(batch: DataFrame, load: str) -> None:
-        table = VersionedTable(batch.sparkSession, path)
         affected = _days_within_reach(table, batch)
         table.merge(_bursts(batch), _join_sessions, _day("session_end"), load, affected)
 
     requests = known.select("user_id", "request_ts", "status_code", "response_time_ms")
     load_batches(requests, store, join_path(output_dir, "progress"), interval)
-    return VersionedTable(logs.sparkSession, path).read_or_empty(_bursts(requests).schema)
+    return table.read_or_empty(_bursts(requests).schema)
 
 
 def _days_within_reach(sessions: VersionedTable, requests: DataFrame) -> set[int]:

@@ -23,14 +23,13 @@ def track_customer_totals(
     An order that is sent again unchanged counts once, however much later it comes. To know it
     again, every distinct order is kept in the table ``seen_orders``, split by month.
     """
-    totals_path = join_path(output_dir, "customer_totals")
+    spark = orders.sparkSession
+    seen = AppendTable(spark, join_path(output_dir, "seen_orders"), "order_month")
+    totals = VersionedTable(spark, join_path(output_dir, "customer_totals"))
     month = F.trunc(F.coalesce(_real_date(), F.lit(UNKNOWN_DATE)), "month")
     arrivals = nan_to_null(orders).dropna(subset=["customer_id"]).withColumn("order_month", month)
 
     def store(batch: DataFrame, load: str) -> None:
-        spark = batch.sparkSession
-        seen = AppendTable(spark, join_path(output_dir, "seen_orders"), "order_month")
-        totals = VersionedTable(spark, totals_path)
         new = materialize(seen.unseen_rows(batch, load))
         run_together(
             spark,
@@ -39,8 +38,7 @@ def track_customer_totals(
         )
 
     load_batches(arrivals, store, join_path(output_dir, "progress"), interval)
-    schema = _contributions(arrivals).schema
-    return VersionedTable(orders.sparkSession, totals_path).read_or_empty(schema)
+    return totals.read_or_empty(_contributions(arrivals).schema)
 
 
 def _real_date() -> Column:
