@@ -12,25 +12,27 @@ def parse_json_as(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON object. Never null.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON value. Never null.
 
     Spark stops reading after the first value and ignores whatever follows. So the text is parsed
     as the first of two list elements; the second, a hash of the text, is in its place only if the
-    object ends where the text does.
+    value ends where the text does. Both are read as text, since a struct or a map would let Spark
+    skip over errors in their members.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    second = F.get(parse_json_as(sealed, "array<struct<seal: string>>"), 1)
-    return F.when(text.rlike(r"\A\s*\{"), second["seal"].eqNullSafe(seal)).otherwise(False)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(parse_json_as(sealed, "array<string>"), 1).eqNullSafe(seal)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one valid JSON object. Never null."""
+    return F.when(text.rlike(r"\A\s*\{"), is_json(text)).otherwise(False)
 
 
 def json_array_elements(text: Column) -> Column:
     """The elements, as JSON text, of a text that is exactly one valid JSON array; else null."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',["'), seal, F.lit('"]]'))
-    parsed = parse_json_as(sealed, "array<array<string>>")
-    return F.when(F.get(parsed, 1) == F.array(seal), array_first(parsed))
+    return F.when(is_json(text), parse_json_as(text, "array<string>"))
 
 
 def array_first(values: Column) -> Column:
