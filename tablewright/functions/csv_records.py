@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import UNSIGNED_DECIMAL, matches_whole, replace_text
 
-# The spellings of a missing value in delivered files.
+# The spellings of a missing value that the delivered feeds allow.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.

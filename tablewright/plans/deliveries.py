@@ -93,7 +93,7 @@ def leaf_profile(records: DataFrame) -> DataFrame:
 def _register_csv_feed(records: DataFrame, feed: TableSchema) -> DataFrame:
     is_usable = (F.col("feed") == feed.name) & is_csv_record(F.col("body"), len(feed.columns))
     bodies = records.where(is_usable).select("body")
-    counts = count_kinds(split_fields(bodies, feed.as_text()), plain_numbers_only=True)
+    counts = count_kinds(split_fields(bodies, feed.as_text()), strict=True)
 
     inferred = feed.with_columns(**{name: column_type(kinds) for name, kinds in counts.items()})
     split_fields(bodies, inferred).createOrReplaceTempView(feed.name)

@@ -5,17 +5,16 @@ doubled and nulls as empty fields. Every write replaces what was at its path.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import exists, join_path, lies_within, suffix_of
 from tablewright.functions.columns import column
 from tablewright.functions.csv_records import MISSING_TOKENS
-from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import cast_columns
 from tablewright.operators.joins import join_summary
 from tablewright.operators.windows import RunningSum, with_window_columns
@@ -32,6 +31,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How spreadsheets, databases and data frame libraries spell a missing value in their exports.
+MISSING_SPELLINGS = (*MISSING_TOKENS, "nan", "NULL", "None", "n/a", "#N/A", "<NA>")
+
 
 class SchemaError(ValueError):
     """An input does not have its declared columns."""
@@ -104,13 +106,11 @@ def read_exactly(spark: SparkSession, path: str, schema: TableSchema) -> DataFra
     return read_input(spark, path, schema)
 
 
-def conform(
-    df: DataFrame, schema: TableSchema, missing_tokens: Collection[str] = MISSING_TOKENS
-) -> DataFrame:
+def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
     """Pick the declared columns by name or alias, in any case, and cast them to their types.
 
     Other columns are ignored and an absent one is an error. Text that has to be cast is null if it
-    is a missing token and otherwise must fit; columns declared as text are never altered.
+    spells a missing value and otherwise must fit; columns declared as text are never altered.
     """
     headers = match_headers(df.columns, schema)
     if absent := [name for name in schema.columns if name not in headers]:
@@ -121,7 +121,7 @@ def conform(
     for name, declared_type in schema.columns.items():
         value = column(headers[name])
         if stored_types[headers[name]] == "string" and declared_type != "string":
-            value = sentinel_to_null(value, *missing_tokens)
+            value = _ready_to_cast(value, declared_type)
         picked.append(value.alias(name))
     return cast_columns(df.select(*picked), schema.columns)
 
@@ -183,5 +183,13 @@ def convert(
     write_table(table, output_path)
 
 
+def _ready_to_cast(text: Column, declared_type: str) -> Column:
+    value = text
+    if declared_type == "bigint":
+        # Many tools write whole numbers as 5.0 once their column has a gap.
+        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return F.when(~text.isin(*MISSING_SPELLINGS), value)
+
+
 def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.format("csv").options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)

@@ -9,7 +9,7 @@ from tablewright.functions.dates import parse_iso_date
 from tablewright.functions.text import UNSIGNED_DECIMAL, matches_whole
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import cast_columns
-from tablewright.sources.files import read_file
+from tablewright.sources.files import MISSING_SPELLINGS, read_file
 
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
@@ -25,15 +25,16 @@ _COLUMN_TYPES = {
 }
 
 
-def count_kinds(text: DataFrame, plain_numbers_only: bool = False) -> dict[str, dict[str, int]]:
+def count_kinds(text: DataFrame, strict: bool = False) -> dict[str, dict[str, int]]:
     """For each column, how many of its values are of each kind.
 
-    The kinds are ``missing``, ``integer``, ``decimal`` and ``text``. Unless ``plain_numbers_only``
-    is set, exponents are allowed and ``boolean``, ``date`` and ``timestamp`` are told from text.
+    With ``strict``, values are held to the format of the delivered feeds, and the kinds are
+    ``missing``, ``integer``, ``decimal`` and ``text``. Otherwise exponents and more spellings of a
+    missing value are allowed, and ``boolean``, ``date`` and ``timestamp`` are told from text.
     """
     cells = text.select(F.posexplode(F.array(*map(column, text.columns))).alias("index", "value"))
     counts = {name: {} for name in text.columns}
-    kind = _kind(F.col("value"), plain_numbers_only)
+    kind = _kind(F.col("value"), strict)
     for index, name, count in cells.groupBy("index", kind).count().collect():
         counts[text.columns[index]][name] = count
     return counts
@@ -48,7 +49,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV of unknown layout, at the cost of one extra pass. Missing tokens become null."""
     text = read_file(spark, path)
     types = {name: column_type(kinds) for name, kinds in count_kinds(text).items()}
-    present = {name: sentinel_to_null(column(name), *MISSING_TOKENS) for name in text.columns}
+    present = {name: sentinel_to_null(column(name), *MISSING_SPELLINGS) for name in text.columns}
     return cast_columns(text.withColumns(present), types)
 
 
@@ -58,13 +59,14 @@ def register_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _kind(value: Column, plain_numbers_only: bool) -> Column:
+def _kind(value: Column, strict: bool) -> Column:
+    missing = MISSING_TOKENS if strict else MISSING_SPELLINGS
     kind = (
-        F.when(value.isNull() | value.isin(*MISSING_TOKENS), "missing")
+        F.when(value.isNull() | value.isin(*missing), "missing")
         .when(is_plain_integer(value), "integer")
         .when(is_plain_decimal(value), "decimal")
     )
-    if not plain_numbers_only:
+    if not strict:
         is_moment = matches_whole(value, _TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull()
         kind = (
             kind.when(matches_whole(value, f"-?{UNSIGNED_DECIMAL}[eE][-+]?[0-9]++"), "decimal")

@@ -71,6 +71,13 @@ def test_file_position_runs_through_files_and_their_splits(spark, tmp_path, conf
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 400)])
 
 
+def test_gaps_and_whole_numbers_are_read_as_other_tools_export_them(spark, tmp_path):
+    path = write_text(tmp_path / "in.csv", "id,note\n10.0,None\nnan,1.0\nNULL,x\n")
+    assert rows(files.read_table(spark, path, NOTES)) == [(10, "None"), (None, "1.0"), (None, "x")]
+    with pytest.raises(Exception, match="id is no bigint: 10.5"):
+        rows(files.read_table(spark, write_text(tmp_path / "x.csv", "id,note\n10.5,a\n"), NOTES))
+
+
 def test_a_csv_input_is_parsed_once_and_a_bad_value_stops_the_job_at_once(spark, tmp_path):
     notes = files.read_input(spark, write_text(tmp_path / "good.csv", "id,note\n1,a\n"), NOTES)
     assert rows(notes) == [(1, "a")]
