@@ -76,14 +76,15 @@ def repeated_listings(listings: DataFrame) -> DataFrame:
 def inspection_sample(listings: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
     """Random listings from the catalogue, from the rated ones and from those timed in minutes."""
     pools = {
-        "all": listings,
-        "rated": listings.where(differs_from(F.col("stars"), UNRATED)),
-        "minutes": listings.where(F.col("duration").contains("min")),
+        "all": F.lit(True),
+        "rated": differs_from(F.col("stars"), UNRATED),
+        "minutes": F.col("duration").contains("min"),
     }
     draws = {}
-    for name, pool in pools.items():
-        size = pool.agg(F.count("*")).scalar().alias("pool_size")
-        drawn = sample_n(pool, "row_id", n, seed=f"{seed}/{name}")
+    for name, is_member in pools.items():
+        # Spark merges subqueries over the same rows, so all sizes come from one scan.
+        size = listings.agg(F.count_if(is_member)).scalar().alias("pool_size")
+        drawn = sample_n(listings.where(is_member), "row_id", n, seed=f"{seed}/{name}")
         draws[name] = drawn.select("draw", size, "row_id", "stars", "duration")
     return stack(draws, "pool")
 

@@ -1,13 +1,13 @@
 """Weekly store sales joined to their circumstances, and the seasonal reports on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.dates import parse_iso_date
-from tablewright.functions.numbers import round_half_even
+from tablewright.functions.numbers import round_half_even, total
 from tablewright.functions.values import flag_equals
-from tablewright.operators.cleaning import fill_global_mean
+from tablewright.operators.cleaning import fill_global_mean, nan_to_null
 from tablewright.operators.joins import join_on
 from tablewright.operators.profiling import DataQualityError, profile_columns
 from tablewright.scratch import materialize
@@ -29,20 +29,46 @@ def merge_extras(sales: DataFrame, extras: DataFrame) -> DataFrame:
     return join_on(sales, extras, ["row_index"], null_safe=True)
 
 
+def with_month(weeks: DataFrame) -> DataFrame:
+    """Add the ``month`` of the year; null where the week's date is unreadable."""
+    return weeks.withColumn("month", F.month(parse_iso_date(F.col("week_date"))))
+
+
 def clean_sales(merged: DataFrame) -> DataFrame:
     """Fill gaps with the means over all pairs, and only then keep the large weeks."""
     filled = fill_global_mean(merged, FILLED_COLUMNS)
-    month = F.month(parse_iso_date(F.col("week_date"))).alias("month")
-    large = filled.where(F.col("weekly_sales") > MIN_WEEKLY_SALES)
-    return large.select("store_id", month, "dept", "is_holiday", *FILLED_COLUMNS)
+    large = with_month(filled.where(F.col("weekly_sales") > MIN_WEEKLY_SALES))
+    return large.select("store_id", "month", "dept", "is_holiday", *FILLED_COLUMNS)
 
 
-def monthly_average(clean: DataFrame) -> DataFrame:
-    """Mean weekly sales per month of the year, all years pooled."""
-    return (
-        clean.dropna(subset=["month"])
+def monthly_average(weeks: DataFrame) -> DataFrame:
+    """The mean of the clean weekly sales per month of the year, all years pooled.
+
+    The weeks need not be cleaned first, which would take a second pass over them. Their gaps are
+    counted, and filled once they are reduced to twelve months and the undated rest.
+    """
+    sales = F.col("weekly_sales")
+    large = F.when(sales > MIN_WEEKLY_SALES, sales)
+    months = (
+        nan_to_null(weeks)
         .groupBy("month")
-        .agg(round_half_even(F.avg("weekly_sales")).alias("avg_sales"))
+        .agg(
+            F.sum(sales).alias("known_sales"),
+            F.count(sales).alias("known_weeks"),
+            total(large).alias("large_sales"),
+            F.count(large).alias("large_weeks"),
+            F.count_if(sales.isNull()).alias("gaps"),
+        )
+    )
+    year = Window.partitionBy()
+    mean = F.try_divide(F.sum("known_sales").over(year), F.sum("known_weeks").over(year))
+    filled = F.when(mean > MIN_WEEKLY_SALES, F.col("gaps")).otherwise(0)
+    kept_sales = F.col("large_sales") + F.when(filled > 0, filled * mean).otherwise(0)
+    kept_weeks = F.col("large_weeks") + filled
+    return (
+        months.select("month", kept_sales.alias("sales"), kept_weeks.alias("weeks"))
+        .where(F.col("month").isNotNull() & (F.col("weeks") > 0))
+        .select("month", round_half_even(F.col("sales") / F.col("weeks")).alias("avg_sales"))
         .orderBy("month")
     )
 

@@ -38,7 +38,7 @@ RETAIL_CLEAN_JOB_SQL = f"""
 def retail_monthly_avg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned weekly sales averaged by month of the year."""
     merged = retail.merge_extras(*_tables(spark, data_dir))
-    return retail.monthly_average(retail.clean_sales(merged))
+    return retail.monthly_average(retail.with_month(merged))
 
 
 RETAIL_MONTHLY_AVG_SALES_SQL = f"""

@@ -68,3 +68,16 @@ def test_weekly_sales_are_filled_after_the_join_and_before_the_threshold(spark):
     extras = table(spark, STORE_EXTRAS, [{"row_index": n} for n in (1, 2, 3)])
     clean = retail.clean_sales(retail.merge_extras(sales, extras))
     assert_same_rows(clean.select("weekly_sales"), [(30_000.0,), (16_000.0,)])
+
+
+@pytest.mark.parametrize(
+    "undated, expected", [(37_000.0, [(1, 14_500.0), (2, 17_000.0)]), (1_000.0, [(1, 12_000.0)])]
+)
+def test_monthly_averages_are_the_same_before_and_after_cleaning(spark, undated, expected):
+    january, february = "2024-01-05", "2024-02-02"
+    made = [(january, 2e3), (january, 12e3), (january, nan), (february, None), (None, undated)]
+    sales = table(spark, GROCERY_SALES, [(n, 1, *week) for n, week in enumerate(made)])
+    extras = table(spark, STORE_EXTRAS, [{"row_index": n} for n in range(len(made))])
+    merged = retail.merge_extras(sales, extras)
+    assert rows(retail.monthly_average(retail.with_month(merged))) == expected
+    assert rows(retail.monthly_average(retail.clean_sales(merged))) == expected

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.filesystem import exists
 from tablewright.queries.catalogue import find_queries
+from tablewright.scratch import materialize
 from tablewright.sources import schemas
 from tablewright.sources.data_folder import table_path
 from tablewright.sources.stored_tables import AppendTable, VersionedTable
@@ -127,6 +129,26 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_dir, tmp_p
     assert set.union(*batches) == {(file.name,) for file in landed.iterdir()}
 
 
+def test_a_running_stream_takes_new_files_and_keeps_no_scratch_tables(spark, tmp_path):
+    def land(name):
+        write_parquet(tmp_path / f"{name}.parquet", schemas.SALARIES, [{"salary": 1}])
+        (tmp_path / f"{name}.parquet").rename(tmp_path / "in" / f"{name}.parquet")
+
+    def load(batch, _):
+        staged.extend(materialize(batch).inputFiles())
+        if len(staged) > 1:
+            raise InterruptedError("stopped by the test")
+        land("later")
+
+    staged = []
+    (tmp_path / "in").mkdir()
+    land("first")
+    stream = read_stream(spark, tmp_path / "in", schemas.SALARIES)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        load_batches(stream, load, tmp_path / "progress", interval="100 milliseconds")
+    assert not any(exists(spark, file) for file in staged)
+
+
 def test_unusable_country_responses_are_quarantined(spark, tmp_path):
     # The error page is made up for the test.
     bodies = ['{"cca3": "AAA"}', '{"cca3": null}', "<html>Bad Gateway</html>", None]
