@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from tablewright.operators.profiling import DataQualityError
 from tablewright.sources.files import save_parquet
@@ -22,22 +24,22 @@ def read_database_table(
 ) -> DataFrame:
     """Read a table of ``database``: a JDBC URL, a catalog namespace, or none for the current one.
 
-    Over JDBC, ``split_column`` names a whole-number column, best an indexed one, as the database's
-    SQL spells it. The table is then read through about ``readers`` connections rather than one.
+    Over JDBC the table is read through about ``readers`` connections, each taking a range of a
+    whole-number column. That is ``split_column``, best an indexed one, or else the table's first.
     """
     if not database or not database.startswith("jdbc:"):
         return spark.table(f"{database}.{table}" if database else table)
 
     properties = {"fetchsize": "10000", **(properties or {})}
-    cuts = []
-    if split_column and readers > 1:
-        cuts = _balanced_cuts(spark, database, table, split_column, readers, properties)
+    whole = spark.read.jdbc(database, table, properties=properties)
+    key = _split_key(whole, database, split_column) if readers > 1 else None
+    cuts = _balanced_cuts(spark, database, table, key, readers, properties) if key else []
     if not cuts:
-        return spark.read.jdbc(database, table, properties=properties)
+        return whole
     ranges = [
-        f"{split_column} <= {cuts[0]} OR {split_column} IS NULL",
-        *[f"{split_column} > {lo} AND {split_column} <= {hi}" for lo, hi in zip(cuts, cuts[1:])],
-        f"{split_column} > {cuts[-1]}",
+        f"{key} <= {cuts[0]} OR {key} IS NULL",
+        *[f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)],
+        f"{key} > {cuts[-1]}",
     ]
     return spark.read.jdbc(database, table, predicates=ranges, properties=properties)
 
@@ -58,7 +60,7 @@ def extract_table(
     extracted = extract.count()
     if database.startswith("jdbc:"):
         counting = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        expected = read_database_table(spark, database, counting, properties=properties).first()[0]
+        expected = spark.read.jdbc(database, counting, properties=properties).first()[0]
     else:
         expected = rows.count()
     if extracted != expected:
@@ -66,6 +68,18 @@ def extract_table(
     return extract
 
 
+def _split_key(table: DataFrame, url: str, split_column: str | None) -> str | None:
+    """The column to cut into ranges, quoted for this database; none if the table has no such."""
+    if split_column:
+        names = [name for name in table.columns if name.lower() == split_column.lower()]
+        if not names:
+            raise ValueError(f"The table has no column {split_column} to be split by")
+    else:
+        names = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
+    dialect = table.sparkSession._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    return dialect.quoteIdentifier(names[0]) if names else None
+
+
 def _balanced_cuts(
     spark: SparkSession, url: str, table: str, key: str, readers: int, properties: dict[str, str]
 ) -> list[int]:

@@ -75,20 +75,18 @@ def read_csv_feed(spark: SparkSession, path: str, feed: TableSchema) -> DataFram
 
     A CSV line that does not fit its header becomes a record of one field, which holds that line.
     """
-    stored = read_file(spark, path)
-    if "body" in stored.columns:
-        return conform(stored, LANDED_RECORDS).where(F.col("feed") == feed.name)
-
     if file_format(path) == "csv":
         stored = read_csv_leniently(spark, path, malformed="_line")
     else:
-        # Spark prints large and small doubles with an exponent, which the feed's format forbids.
-        floats = [name for name, kind in stored.dtypes if kind in ("float", "double")]
-        plain = {name: column(name).try_cast("decimal(38,20)") for name in floats}
-        stored = stored.withColumns({**plain, "_line": null_of("string")})
+        stored = read_file(spark, path).withColumn("_line", null_of("string"))
+    if "body" in stored.columns:
+        return conform(stored, LANDED_RECORDS).where(F.col("feed") == feed.name)
 
+    # Spark prints large and small doubles with an exponent, which the feed's format forbids.
+    floats = [name for name, kind in stored.dtypes if kind in ("float", "double")]
+    plain = stored.withColumns({name: column(name).try_cast("decimal(38,20)") for name in floats})
     layout = feed.as_text().with_columns(_line="string", record_id="bigint")
-    rows = conform(with_file_position(stored, "record_id"), layout)
+    rows = conform(with_file_position(plain, "record_id"), layout)
     line, fields = F.col("_line"), list(map(column, feed.columns))
     body = F.when(line.isNull(), join_csv_record(fields)).otherwise(join_csv_record([line]))
     return rows.select("record_id", body.alias("body"))

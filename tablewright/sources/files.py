@@ -57,16 +57,25 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
 
 
 def read_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read Parquet as stored, or CSV with every column as text. A malformed line is an error."""
+    """Read Parquet as stored, or CSV with every column as text. A malformed line is an error.
+
+    A large CSV file is split among tasks unless one of its values holds a line break. Finding that
+    out takes a pass over the file, which ``multiline=False`` saves by ruling it out.
+    """
     if file_format(path) == "parquet":
         return load(spark.read.format("parquet"), path)
-    return load(_csv_reader(spark, multiline).option("mode", "FAILFAST"), path)
+    return load(_csv_reader(spark, path, multiline).option("mode", "FAILFAST"), path)
+
+
+def read_layout(spark: SparkSession, path: str) -> DataFrame:
+    """A table without rows that has the columns and types that ``read_file`` would give."""
+    return read_file(spark, path, multiline=False).limit(0)
 
 
 def read_csv_leniently(spark: SparkSession, path: str, malformed: str) -> DataFrame:
     """Read CSV as text, keeping a line with too few or too many fields in column ``malformed``."""
-    layout = read_file(spark, path).schema.add(malformed, "string")
-    reader = _csv_reader(spark, multiline=True).schema(layout)
+    layout = read_layout(spark, path).schema.add(malformed, "string")
+    reader = _csv_reader(spark, path, multiline=True).schema(layout)
     return load(reader.option("columnNameOfCorruptRecord", malformed), path)
 
 
@@ -98,7 +107,7 @@ def read_inputs(spark: SparkSession, *inputs: tuple[str, TableSchema]) -> list[D
 
 def read_exactly(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read an input only if it has the declared columns, no others, and the declared types."""
-    stored = read_file(spark, path, schema.multiline)
+    stored = read_layout(spark, path)
     # CSV has no types to compare; instead, every value has to cast as it is read.
     declared = schema.as_text() if file_format(path) == "csv" else schema
     if differing := {name for name, _ in set(stored.dtypes) ^ set(declared.columns.items())}:
@@ -191,5 +200,14 @@ def _ready_to_cast(text: Column, declared_type: str) -> Column:
     return F.when(~text.isin(*MISSING_SPELLINGS), value)
 
 
-def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.format("csv").options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
+def _csv_reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
+    reader = spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False)
+    return reader.option("multiLine", multiline and not _is_worth_splitting(spark, path))
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether cutting the files at lines gives more tasks, and no line ends inside quotes."""
+    lines = load(spark.read.format("text"), path)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0

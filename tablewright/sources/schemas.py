@@ -15,7 +15,7 @@ class TableSchema:
     aliases: Mapping[str, str] = field(default_factory=dict)
     """Other headers under which source files deliver a column."""
     multiline: bool = True
-    """Whether a CSV value may hold a line break. Such a file can only be read by a single task."""
+    """Whether a CSV value may hold a line break. If not, files are split without being checked."""
 
     @property
     def ddl(self) -> str:

@@ -71,6 +71,19 @@ def test_file_position_runs_through_files_and_their_splits(spark, tmp_path, conf
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 400)])
 
 
+@pytest.mark.parametrize("last_note, is_split", [('a, "b"', True), ("two\n400,lines", False)])
+def test_a_large_csv_is_split_unless_a_value_holds_a_line_break(
+    spark, tmp_path, configure, last_note, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
+    made = [*[(n, f"note, {n}") for n in range(399)], (399, last_note)]
+    with (tmp_path / "notes.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([NOTES.columns, *made])
+    notes = files.read_table(spark, tmp_path / "notes.csv", NOTES)
+    assert (notes.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(notes, made)
+
+
 def test_gaps_and_whole_numbers_are_read_as_other_tools_export_them(spark, tmp_path):
     path = write_text(tmp_path / "in.csv", "id,note\n10.0,None\nnan,1.0\nNULL,x\n")
     assert rows(files.read_table(spark, path, NOTES)) == [(10, "None"), (None, "1.0"), (None, "x")]
@@ -174,3 +187,14 @@ def test_extreme_keys_do_not_leave_one_reader_with_the_table(spark, embedded_dat
     notes = database.read_database_table(spark, url, "notes", "id", readers=8)
     sizes = notes.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] <= 1.5 * len(made) / 8
+
+
+def test_a_table_is_split_by_its_first_whole_number_column_by_default(spark, embedded_database):
+    url, made = embedded_database
+    notes = database.read_database_table(spark, url, "notes")
+    assert notes.rdd.getNumPartitions() >= 8
+    assert_same_rows(notes, made)
+    texts = database.read_database_table(spark, url, "(SELECT note FROM notes) texts")
+    assert len(rows(texts)) == len(made)
+    with pytest.raises(ValueError, match="no column key"):
+        database.read_database_table(spark, url, "notes", "key")
