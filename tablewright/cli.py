@@ -27,7 +27,7 @@ from tablewright.plans import (
 )
 from tablewright.queries.catalogue import export_query, find_queries
 from tablewright.session import build_session
-from tablewright.sources import database, files, stored_tables
+from tablewright.sources import database, exports, stored_tables
 from tablewright.streaming import jobs as streams
 
 JOBS = {
@@ -61,7 +61,7 @@ JOBS = {
     "stream-countries": streams.refresh_countries,
     "stream-intakes": streams.match_intakes,
     "profile": inspection.run_profile,
-    "convert": files.convert,
+    "convert": exports.convert,
     "extract": database.extract_table,
     "export-table": stored_tables.export_table,
     "query": export_query,

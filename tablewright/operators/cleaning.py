@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tablewright.functions.columns import column, null_of
 from tablewright.functions.values import strictly
@@ -32,12 +33,18 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns. A value that does not fit fails the job, whether or not ANSI mode is on."""
+    """Cast columns. A value that does not fit fails the job, whether or not ANSI mode is on.
+
+    A number with a fraction does not fit a whole-number type; Spark would cut the fraction off.
+    """
+    current = dict(df.dtypes)
 
     def strict(name: str, kind: str) -> Column:
-        return strictly(column(name).try_cast(kind), column(name), f"{name} is no {kind}")
+        value, converted = column(name), column(name).try_cast(kind)
+        if kind.endswith("int") and isinstance(df.schema[name].dataType, FractionalType):
+            value, converted = F.when(~F.isnan(value), value), F.when(converted == value, converted)
+        return strictly(converted, value, f"{name} is no {kind}")
 
-    current = dict(df.dtypes)
     return df.withColumns({n: strict(n, kind) for n, kind in types.items() if current[n] != kind})
 
 

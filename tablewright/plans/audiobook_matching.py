@@ -16,7 +16,8 @@ from tablewright.operators.hierarchy import connected_components
 from tablewright.operators.joins import join_summary
 from tablewright.operators.profiling import list_duplicates
 from tablewright.scratch import materialize
-from tablewright.sources.files import read_input, write_table
+from tablewright.sources.files import write_table
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import AUDIOBOOKS
 
 EDITION_NOTE = r"[(\[]\s*(?:unabridged|abridged|audiobook)(?: edition| version)?\s*[)\]]"

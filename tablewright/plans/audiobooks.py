@@ -19,7 +19,7 @@ from tablewright.operators.shaping import stack
 from tablewright.operators.statistics import histogram
 from tablewright.scratch import materialize
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_input
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import AUDIOBOOKS
 
 # Labels that the scraper copies from the shop's pages.

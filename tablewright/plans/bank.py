@@ -14,7 +14,8 @@ from tablewright.operators.profiling import DataQualityError, profile_columns, v
 from tablewright.operators.shaping import split_table, stack
 from tablewright.parallel import run_together
 from tablewright.sources.exports import check_output, write_outputs
-from tablewright.sources.files import read_exactly, read_input, save_parquet
+from tablewright.sources.files import save_parquet
+from tablewright.sources.inputs import read_exactly, read_input
 from tablewright.sources.schemas import BANK_MARKETING
 from tablewright.sources.stored_tables import VersionedTable
 

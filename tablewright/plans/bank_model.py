@@ -15,7 +15,8 @@ from tablewright.operators.shaping import constant_table
 from tablewright.parallel import run_together
 from tablewright.plans.bank import FLAGS
 from tablewright.scratch import materialize
-from tablewright.sources.files import read_input, read_table, save_parquet, write_table
+from tablewright.sources.files import save_parquet, write_table
+from tablewright.sources.inputs import read_input, read_table
 from tablewright.sources.schemas import BANK_MARKETING
 
 CATEGORIES = [

@@ -16,8 +16,9 @@ from tablewright.operators.shaping import constant_table, union_all
 from tablewright.parallel import run_together
 from tablewright.plans import countries, electricity
 from tablewright.sources.feeds import csv_rejection, json_rejection, split_fields
-from tablewright.sources.files import read_input, save_parquet
+from tablewright.sources.files import save_parquet
 from tablewright.sources.inference import column_type, count_kinds
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import ELECTRICITY_SALES, LANDED_RECORDS, SMARTPHONES, TableSchema
 
 CSV_FEEDS = [ELECTRICITY_SALES, SMARTPHONES]

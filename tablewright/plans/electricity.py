@@ -11,7 +11,8 @@ from tablewright.operators.documents import flatten_documents
 from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection, parse_csv_feed, read_csv_feed, read_json_feed
-from tablewright.sources.files import file_format, read_input, save_parquet, write_table
+from tablewright.sources.files import file_format, save_parquet, write_table
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import ELECTRICITY_SALES, LANDED_RECORDS
 from tablewright.sources.stored_tables import VersionedTable
 

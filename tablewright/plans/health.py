@@ -16,7 +16,8 @@ from tablewright.operators.joins import join_on, left_join_details
 from tablewright.operators.profiling import profile_columns
 from tablewright.operators.shaping import stack
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_inputs, save_parquet
+from tablewright.sources.files import save_parquet
+from tablewright.sources.inputs import read_inputs
 from tablewright.sources.schemas import EXPERIMENTS, SUPPLEMENT_USAGE, USER_HEALTH, USER_PROFILES
 
 # Age groups by their inclusive upper age.

@@ -6,7 +6,7 @@ an employee may have no salary row or many.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import null_of
@@ -15,7 +15,7 @@ from tablewright.operators.cleaning import keep_last
 from tablewright.operators.hierarchy import sum_descendants, trace_chains
 from tablewright.operators.joins import left_join_details
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_inputs
+from tablewright.sources.inputs import read_inputs
 from tablewright.sources.schemas import DEPARTMENTS, EMPLOYEES, SALARIES
 
 STAFF_COLUMNS = ["employee_id", "employee_name", "department_id", "department_name"]
@@ -104,6 +104,26 @@ def current_salaries(salaries: DataFrame, as_of: date) -> DataFrame:
     return keep_last(in_force, ["employee_id"], ["effective_date", "salary"]).drop("effective_date")
 
 
+def salary_periods(salaries: DataFrame) -> DataFrame:
+    """Each employee's salaries with the first and last day on which each was in force.
+
+    Of several amounts for one day the highest counts, so the calendar bounds an employee's window.
+    """
+    settings = (
+        salaries.dropna(subset=["salary", "effective_date"])
+        .groupBy("employee_id", F.col("effective_date").alias("valid_from"))
+        .agg(F.max("salary").alias("salary"))
+    )
+    career = Window.partitionBy("employee_id").orderBy("valid_from")
+    return settings.select(
+        "employee_id",
+        "valid_from",
+        F.date_sub(F.lead("valid_from").over(career), 1).alias("valid_until"),
+        "salary",
+        (F.col("salary") - F.lag("salary").over(career)).alias("salary_change"),
+    )
+
+
 def current_payroll(
     employees: DataFrame, departments: DataFrame, salaries: DataFrame, as_of: date
 ) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import start_of_hour
-from tablewright.sources.files import read_table, write_table
+from tablewright.plans.logs import route_of
+from tablewright.sources.files import write_table
+from tablewright.sources.inputs import read_table
 from tablewright.sources.schemas import SERVER_LOGS
 
 FIRST_SERVER_ERROR_STATUS = 500
@@ -28,15 +30,6 @@ MIN_LOG_LATENCY_VARIANCE = 0.05
 MAX_QUIET_HOURS = 1
 
 
-def route_of(endpoint: Column) -> Column:
-    """The endpoint without case, query or closing slash, and with numeric ids as ``{id}``.
-
-    Pages that the same code serves fail together, and most are too rare to judge one by one.
-    """
-    path = F.regexp_replace(F.lower(F.substring_index(endpoint, "?", 1)), "(?<=[^/])/++$", "")
-    return F.regexp_replace(path, "/[0-9]++(?=/|$)", "/{id}")
-
-
 def find_anomalies(logs: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
     """One row per run of abnormal hours on a route, with what was seen and what is usual.
 

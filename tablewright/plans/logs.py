@@ -12,7 +12,7 @@ from tablewright.operators.ordering import desc, sort_rows
 from tablewright.operators.windows import Lag, with_ranks, with_window_columns
 from tablewright.scratch import materialize
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_input
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import SERVER_LOGS
 
 FIRST_ERROR_STATUS = 400
@@ -31,6 +31,15 @@ def is_error() -> Column:
     return F.col("status_code") >= FIRST_ERROR_STATUS
 
 
+def route_of(endpoint: Column) -> Column:
+    """The endpoint without case, query or closing slash, and with numeric ids as ``{id}``.
+
+    Pages that the same code serves fail together, and most are too rare to assess one by one.
+    """
+    path = F.regexp_replace(F.lower(F.substring_index(endpoint, "?", 1)), "(?<=[^/])/++$", "")
+    return F.regexp_replace(path, "/[0-9]++(?=/|$)", "/{id}")
+
+
 def summary(logs: DataFrame) -> DataFrame:
     """The size and time span of the logs, with exact counts of users and endpoints."""
     return logs.agg(
@@ -103,6 +112,28 @@ def latency_percentiles_approx(logs: DataFrame) -> DataFrame:
     )
 
 
+def route_statistics(logs: DataFrame) -> DataFrame:
+    """Traffic, errors and latency per route, busiest first, with its number of endpoints.
+
+    The endpoint reports split one route over all its spellings and pages. Those are aggregated
+    first here too, so that each is rewritten once rather than once per request.
+    """
+    endpoints = logs.groupBy("endpoint").agg(
+        F.count("*").alias("requests"),
+        F.count_if(is_error()).alias("errors"),
+        F.count("response_time_ms").alias("timed"),
+        F.sum("response_time_ms").alias("waited"),
+    )
+    routes = endpoints.groupBy(route_of(F.col("endpoint")).alias("route")).agg(
+        F.count("*").alias("n_endpoints"),
+        F.sum("requests").alias("total_requests"),
+        F.sum("errors").alias("total_errors"),
+        (F.sum("errors") / F.sum("requests")).alias("error_rate"),
+        rounded_ratio(F.sum("waited"), F.sum("timed")).alias(MEAN_LATENCY),
+    )
+    return sort_rows(routes, [desc("total_requests")])
+
+
 def endpoint_statistics(logs: DataFrame) -> DataFrame:
     """Traffic, errors and latency per endpoint: the input of the endpoint reports below."""
     return logs.groupBy("endpoint").agg(

@@ -16,7 +16,8 @@ from tablewright.operators.profiling import count_duplicates, profile_columns
 from tablewright.operators.shaping import stack
 from tablewright.scratch import materialize
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import read_input, save_parquet
+from tablewright.sources.files import save_parquet
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import SHOP_ORDERS
 
 INPUT = SHOP_ORDERS.only(
@@ -71,6 +72,24 @@ def sales_by_month(orders: DataFrame) -> DataFrame:
     return total_by(monthly, "order_month", "total_sales").orderBy("order_month")
 
 
+def conflicting_versions(orders: DataFrame) -> DataFrame:
+    """The order ids that cleaning leaves more than once, because they were sent again changed.
+
+    The sales reports count every version. ``excess_sales`` is what that adds to the largest one.
+    """
+    return (
+        orders.groupBy("order_id")
+        .agg(
+            F.count("*").alias("n_versions"),
+            F.count_if(F.col("order_date") == UNKNOWN_DATE).alias("undated_versions"),
+            F.min("quantity").alias("min_quantity"),
+            F.max("quantity").alias("max_quantity"),
+            (F.sum("total_sales") - F.max("total_sales")).alias("excess_sales"),
+        )
+        .where(F.col("n_versions") > 1)
+    )
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows, nulls and duplicates after each of the four stages of cleaning.
 

@@ -13,7 +13,8 @@ from tablewright.operators.profiling import DataQualityError, profile_columns
 from tablewright.scratch import materialize
 from tablewright.sources.database import read_database_table
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.files import conform, is_written, read_input
+from tablewright.sources.files import is_written
+from tablewright.sources.inputs import conform, read_input
 from tablewright.sources.schemas import GROCERY_SALES, STORE_EXTRAS
 
 EXTRAS_INPUT = STORE_EXTRAS.only("row_index", "dept", "is_holiday", "cpi", "unemployment")

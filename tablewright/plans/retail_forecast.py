@@ -14,7 +14,8 @@ from tablewright.operators.joins import join_on
 from tablewright.operators.ordering import desc, top_k
 from tablewright.plans.retail import merge_extras
 from tablewright.scratch import materialize
-from tablewright.sources.files import read_inputs, save_parquet, write_table
+from tablewright.sources.files import save_parquet, write_table
+from tablewright.sources.inputs import read_inputs
 from tablewright.sources.schemas import GROCERY_SALES, STORE_EXTRAS
 
 SERIES = ["store_id", "dept"]

@@ -22,7 +22,8 @@ from tablewright.parallel import run_together
 from tablewright.plans.orders import UNKNOWN_DATE
 from tablewright.scratch import materialize
 from tablewright.sources.exports import export_reports
-from tablewright.sources.files import read_input, write_table
+from tablewright.sources.files import write_table
+from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import SHOP_ORDERS
 
 INPUT = SHOP_ORDERS.only(

@@ -144,6 +144,28 @@ DEPARTMENT_CURRENT_PAYROLL_SQL = f"""
 """
 
 
+def employee_salary_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's salary history as periods without overlaps, with the size of each change."""
+    return hr.salary_periods(_salaries(spark, data_dir))
+
+
+EMPLOYEE_SALARY_PERIODS_SQL = """
+    WITH settings AS (
+        SELECT DISTINCT ON (employee_id, effective_date) * FROM salaries
+        WHERE salary IS NOT NULL AND effective_date IS NOT NULL
+        ORDER BY salary DESC
+    )
+    SELECT this.employee_id, this.effective_date AS valid_from,
+           later.effective_date - 1 AS valid_until,
+           this.salary, this.salary - earlier.salary AS salary_change
+    FROM settings this
+    ASOF LEFT JOIN settings later
+        ON later.employee_id = this.employee_id AND this.effective_date < later.effective_date
+    ASOF LEFT JOIN settings earlier
+        ON earlier.employee_id = this.employee_id AND this.effective_date > earlier.effective_date
+"""
+
+
 def employee_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's line of managers: complete, broken or circular, and how long."""
     return hr.reporting_chains(_employees(spark, data_dir))

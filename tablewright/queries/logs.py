@@ -158,6 +158,31 @@ ENDPOINT_PRIORITY_SQL = f"""
 """
 
 
+def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, errors and latency per route, over all its spellings and pages."""
+    return logs.route_statistics(_logs(spark, data_dir))
+
+
+ROUTE_STATISTICS_SQL = rf"""
+    WITH paths AS (
+        SELECT *, regexp_replace(lower(split_part(endpoint, '?', 1)), '([^/])/+$', '\1') AS path
+        FROM server_logs
+    )
+    SELECT CASE WHEN endpoint IS NOT NULL THEN array_to_string([
+               if(place > 1 AND regexp_full_match(step, '[0-9]+'), '{{id}}', step)
+               FOR step, place IN string_split(path, '/')
+           ], '/') END AS route,
+           count(DISTINCT [endpoint]) AS n_endpoints,
+           count(*) AS total_requests,
+           count(*) FILTER (status_code >= 400) AS total_errors,
+           total_errors / total_requests AS error_rate,
+           {rounded_ratio("sum(response_time_ms)", "count(response_time_ms)")}
+               AS avg_response_time_ms
+    FROM paths
+    GROUP BY route
+"""
+
+
 def daily_log_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of users and endpoints, per day and overall."""
     return logs.daily_summary_approx(_logs(spark, data_dir))

@@ -84,6 +84,24 @@ ORDERS_SALES_BY_MONTH_SQL = f"""
 """
 
 
+def orders_conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were sent again with changes, and so count twice in the sales reports."""
+    return orders.conflicting_versions(_clean_orders(spark, data_dir))
+
+
+ORDERS_CONFLICTING_VERSIONS_SQL = f"""
+    SELECT order_id,
+           count(*) AS n_versions,
+           count(*) FILTER (order_date = DATE '1900-01-01') AS undated_versions,
+           min(quantity) AS min_quantity,
+           max(quantity) AS max_quantity,
+           sum(total_sales) - max(total_sales) AS excess_sales
+    FROM ({ORDERS_ETL_JOB_SQL})
+    GROUP BY order_id
+    HAVING n_versions > 1
+"""
+
+
 def orders_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stage of cleaning changes the numbers of rows, nulls and duplicates."""
     return orders.cleaning_audit(load_table(spark, data_dir, SHOP_ORDERS))

@@ -8,7 +8,8 @@ from tablewright.scratch import scratch_path
 from tablewright.sources import exports
 from tablewright.sources.data_folder import load_table, table_path
 from tablewright.sources.feeds import archive_records, load_feed
-from tablewright.sources.files import convert, read_file, read_table, save_parquet, write_table
+from tablewright.sources.files import read_file, save_parquet, write_table
+from tablewright.sources.inputs import read_table
 from tablewright.sources.schemas import (
     AUDIOBOOKS,
     EMPLOYEES,
@@ -38,8 +39,8 @@ SCAN_PARQUET_SQL = "SELECT * FROM store_extras"
 def convert_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the audiobook catalogue to CSV and that to Parquet, keeping awkward text intact."""
     as_csv, as_parquet = scratch_path(spark, "books.csv"), scratch_path(spark, "books.parquet")
-    convert(spark, table_path(data_dir, AUDIOBOOKS), as_csv)
-    convert(spark, as_csv, as_parquet, schema=AUDIOBOOKS)
+    exports.convert(spark, table_path(data_dir, AUDIOBOOKS), as_csv)
+    exports.convert(spark, as_csv, as_parquet, schema=AUDIOBOOKS)
     return read_file(spark, as_parquet)
 
 

@@ -1,4 +1,4 @@
-"""Writing the several outputs of a job, and checking them afterwards."""
+"""Writing the several outputs of a job, converting them and checking them afterwards."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import join_path
+from tablewright.filesystem import join_path, lies_within
 from tablewright.functions.columns import column, rows_of
 from tablewright.functions.numbers import total
 from tablewright.operators.shaping import constant_table
 from tablewright.parallel import run_together
-from tablewright.sources.files import is_written, read_file, write_table
+from tablewright.sources.files import file_format, is_written, read_file, write_table
+from tablewright.sources.inputs import read_table
+from tablewright.sources.schemas import TableSchema
 
 
 def write_outputs(spark: SparkSession, output_dir: str, outputs: Mapping[str, DataFrame]) -> None:
@@ -53,6 +55,17 @@ def export_reports(
     return constant_table(spark, summary)
 
 
+def convert(
+    spark: SparkSession, input_path: str, output_path: str, *, schema: TableSchema | None = None
+) -> None:
+    """Convert a table between CSV and Parquet. Without a schema, CSV columns stay text."""
+    file_format(output_path)
+    if lies_within(spark, input_path, output_path):
+        raise ValueError(f"Replacing {output_path} would destroy the input {input_path}")
+    table = read_table(spark, input_path, schema) if schema else read_file(spark, input_path)
+    write_table(table, output_path)
+
+
 def check_output(source: DataFrame, path: str) -> DataFrame:
     """Read an output back and return one row that compares it with the table it was written from.
 

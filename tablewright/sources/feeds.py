@@ -20,14 +20,8 @@ from tablewright.functions.nested import is_json_object, json_array_elements
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import Screened, screen
 from tablewright.sources.data_folder import load_table
-from tablewright.sources.files import (
-    conform,
-    file_format,
-    load,
-    read_csv_leniently,
-    read_file,
-    with_file_position,
-)
+from tablewright.sources.files import file_format, load, read_csv_leniently, read_file
+from tablewright.sources.inputs import conform, with_file_position
 from tablewright.sources.schemas import LANDED_RECORDS, TableSchema
 
 

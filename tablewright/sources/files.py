@@ -6,21 +6,13 @@ doubled and nulls as empty fields. Every write replaces what was at its path.
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import exists, join_path, lies_within, suffix_of
+from tablewright.filesystem import exists, join_path, suffix_of
 from tablewright.functions.columns import column
-from tablewright.functions.csv_records import MISSING_TOKENS
-from tablewright.operators.cleaning import cast_columns
-from tablewright.operators.joins import join_summary
-from tablewright.operators.windows import RunningSum, with_window_columns
-from tablewright.parallel import run_together
-from tablewright.scratch import materialize
-from tablewright.sources.schemas import TableSchema
 
 logger = logging.getLogger(__name__)
 
@@ -31,13 +23,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# How spreadsheets, databases and data frame libraries spell a missing value in their exports.
-MISSING_SPELLINGS = (*MISSING_TOKENS, "nan", "NULL", "None", "n/a", "#N/A", "<NA>")
-
-
-class SchemaError(ValueError):
-    """An input does not have its declared columns."""
-
 
 def file_format(path: str) -> str:
     """``csv`` or ``parquet``, by the case-sensitive suffix. Any other suffix is an error."""
@@ -79,83 +64,6 @@ def read_csv_leniently(spark: SparkSession, path: str, malformed: str) -> DataFr
     return load(reader.option("columnNameOfCorruptRecord", malformed), path)
 
 
-def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """A lazy scan of the declared columns of a CSV or Parquet input, as ``conform`` describes."""
-    return conform(read_file(spark, path, schema.multiline), schema)
-
-
-def read_input(
-    spark: SparkSession, path: str, schema: TableSchema, position: str | None = None
-) -> DataFrame:
-    """Like ``read_table``, for a job that goes over its input several times.
-
-    CSV is parsed once into scratch Parquet, so a bad value stops the job before it replaces any
-    output. If the input lacks the column ``position``, each row gets its place in the files.
-    """
-    stored = read_file(spark, path, schema.multiline)
-    if position and position not in match_headers(stored.columns, schema):
-        rest = schema.only(*[name for name in schema.columns if name != position])
-        return with_file_position(conform(stored, rest), position).select(*schema.columns)
-    table = conform(stored, schema)
-    return materialize(table) if file_format(path) == "csv" else table
-
-
-def read_inputs(spark: SparkSession, *inputs: tuple[str, TableSchema]) -> list[DataFrame]:
-    """``read_input`` for several pairs of path and schema, side by side."""
-    return run_together(spark, *[partial(read_input, spark, *pair) for pair in inputs])
-
-
-def read_exactly(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read an input only if it has the declared columns, no others, and the declared types."""
-    stored = read_layout(spark, path)
-    # CSV has no types to compare; instead, every value has to cast as it is read.
-    declared = schema.as_text() if file_format(path) == "csv" else schema
-    if differing := {name for name, _ in set(stored.dtypes) ^ set(declared.columns.items())}:
-        raise SchemaError(f"{path} differs from {schema.name} in {', '.join(sorted(differing))}")
-    return read_input(spark, path, schema)
-
-
-def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """Pick the declared columns by name or alias, in any case, and cast them to their types.
-
-    Other columns are ignored and an absent one is an error. Text that has to be cast is null if it
-    spells a missing value and otherwise must fit; columns declared as text are never altered.
-    """
-    headers = match_headers(df.columns, schema)
-    if absent := [name for name in schema.columns if name not in headers]:
-        raise SchemaError(f"Input {schema.name} lacks the columns {', '.join(absent)}")
-
-    stored_types = dict(df.dtypes)
-    picked = []
-    for name, declared_type in schema.columns.items():
-        value = column(headers[name])
-        if stored_types[headers[name]] == "string" and declared_type != "string":
-            value = _ready_to_cast(value, declared_type)
-        picked.append(value.alias(name))
-    return cast_columns(df.select(*picked), schema.columns)
-
-
-def match_headers(headers: Sequence[str], schema: TableSchema) -> dict[str, str]:
-    """For each declared column that the input has, the header that holds it."""
-    by_lower_case = {header.lower(): header for header in headers}
-    spellings = {**schema.aliases, **{name.lower(): name for name in schema.columns}}
-    return {name: by_lower_case[s] for s, name in spellings.items() if s in by_lower_case}
-
-
-def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, in the order of file names and of rows within them.
-
-    The rows are stored once and are not shuffled: each block of a file only learns its offset.
-    """
-    block = {"_file": F.input_file_name(), "_block": F.input_file_block_start()}
-    located = materialize(scan.withColumns({**block, name: F.monotonically_increasing_id()}))
-    blocks = located.groupBy(*block).agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
-    counted = with_window_columns(materialize(blocks), [], list(block), through=RunningSum("rows"))
-    offsets = counted.select(*block, (F.col("through") - F.col("last_id")).alias("_offset"))
-    numbered = join_summary(located, offsets, list(block))
-    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(*block, "_offset")
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV or Parquet. The files of a sorted table give its order when read by name."""
     kind = file_format(path)
@@ -181,25 +89,6 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return exists(spark, join_path(path, "_SUCCESS"))
 
 
-def convert(
-    spark: SparkSession, input_path: str, output_path: str, *, schema: TableSchema | None = None
-) -> None:
-    """Convert a table between CSV and Parquet. Without a schema, CSV columns stay text."""
-    file_format(output_path)
-    if lies_within(spark, input_path, output_path):
-        raise ValueError(f"Replacing {output_path} would destroy the input {input_path}")
-    table = read_table(spark, input_path, schema) if schema else read_file(spark, input_path)
-    write_table(table, output_path)
-
-
-def _ready_to_cast(text: Column, declared_type: str) -> Column:
-    value = text
-    if declared_type == "bigint":
-        # Many tools write whole numbers as 5.0 once their column has a gap.
-        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    return F.when(~text.isin(*MISSING_SPELLINGS), value)
-
-
 def _csv_reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
     reader = spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False)
     return reader.option("multiLine", multiline and not _is_worth_splitting(spark, path))

@@ -9,7 +9,8 @@ from tablewright.functions.dates import parse_iso_date
 from tablewright.functions.text import UNSIGNED_DECIMAL, matches_whole
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import cast_columns
-from tablewright.sources.files import MISSING_SPELLINGS, read_file
+from tablewright.sources.files import read_file
+from tablewright.sources.inputs import MISSING_SPELLINGS
 
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 

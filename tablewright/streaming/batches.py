@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.filesystem import suffix_of
 from tablewright.scratch import scratch_scope
-from tablewright.sources.files import CSV_DIALECT, conform
+from tablewright.sources.files import CSV_DIALECT
+from tablewright.sources.inputs import conform
 from tablewright.sources.schemas import TableSchema
 
 

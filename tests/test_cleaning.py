@@ -45,6 +45,15 @@ def test_a_cast_that_does_not_fit_fails_even_without_ansi_mode(spark, configure)
         cleaning.cast_columns(table(spark, "n string", [("many",)]), {"n": "bigint"}).collect()
 
 
+def test_a_cast_to_whole_numbers_never_cuts_off_a_fraction(spark):
+    def whole(*amounts):
+        return rows(cleaning.cast_columns(table(spark, "x double", zip(amounts)), {"x": "bigint"}))
+
+    assert whole(2.0, nan, None) == [(2,), (None,), (None,)]
+    with pytest.raises(SparkRuntimeException, match="x is no bigint: 19.99"):
+        whole(19.99)
+
+
 def test_structs_flatten_to_any_depth_and_lists_stay_whole(spark):
     nested = spark.sql("SELECT named_struct('b', named_struct('c.d', 1), 'e', array(2)) AS a")
     flat = shaping.flatten_structs(nested)

@@ -34,6 +34,7 @@ ORDERS = {
     "requests_by_endpoint": [desc("total_requests")],
     "requests_by_method": [desc("total_requests")],
     "requests_by_status": [desc("total_requests")],
+    "route_statistics": [desc("total_requests")],
     "sort_rows": ["department_id", desc("hire_date")],
     "top_k": [desc("weekly_sales")],
     "value_counts": ["column_name", desc("frequency")],

@@ -8,8 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.sources import database, feeds, files
-from tablewright.sources.exports import check_output
+from tablewright.sources import database, exports, feeds, files, inputs
 from tablewright.sources.inference import register_csv
 from tablewright.sources.schemas import SALARIES, SERVER_LOGS, TableSchema
 from tests.compare import assert_same_rows, rows
@@ -28,28 +27,28 @@ def test_csv_output_is_plain_enough_for_any_reader(spark, tmp_path):
     with part.open(encoding="utf-8", newline="") as lines:
         written = list(csv.reader(lines))
     assert written == [["id", "note"], *[[str(n), text or ""] for n, text in enumerate(texts)]]
-    assert_same_rows(files.read_table(spark, tmp_path / "notes.csv", NOTES), notes)
+    assert_same_rows(inputs.read_table(spark, tmp_path / "notes.csv", NOTES), notes)
 
 
 @pytest.mark.parametrize("name", ["out.csv", "out.parquet"])
 def test_a_write_replaces_what_was_there(spark, tmp_path, name):
     files.write_table(table(spark, NOTES, [(1, "a"), (2, "b")]), tmp_path / name)
     files.write_table(table(spark, NOTES, []), tmp_path / name)
-    assert rows(files.read_table(spark, tmp_path / name, NOTES)) == []
+    assert rows(inputs.read_table(spark, tmp_path / name, NOTES)) == []
 
 
 @pytest.mark.parametrize("name", ["out.CSV", "out.json", "csv"])
 def test_another_suffix_is_refused_before_anything_is_written(spark, tmp_path, name):
     source = write_parquet(tmp_path / "in.parquet", NOTES, [(1, "a")])
     with pytest.raises(ValueError, match=".csv or .parquet"):
-        files.convert(spark, source, tmp_path / name)
+        exports.convert(spark, source, tmp_path / name)
     assert not (tmp_path / name).exists()
 
 
 @pytest.mark.parametrize("name", ["absent.csv", "absent.parquet"])
 def test_a_missing_input_is_named(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match=name):
-        files.read_table(spark, tmp_path / name, NOTES)
+        inputs.read_table(spark, tmp_path / name, NOTES)
 
 
 def test_columns_are_found_by_name_or_alias_in_any_order(spark, tmp_path):
@@ -57,9 +56,9 @@ def test_columns_are_found_by_name_or_alias_in_any_order(spark, tmp_path):
     schema = SERVER_LOGS.only("request_ts", "http_method", "status_code")
     path = write_text(tmp_path / "logs.csv", text)
     expected = [(datetime(2024, 9, 8, 0, 30), "NA", None)]
-    assert rows(files.read_table(spark, path, schema)) == expected
-    with pytest.raises(files.SchemaError, match="endpoint"):
-        files.read_table(spark, path, SERVER_LOGS)
+    assert rows(inputs.read_table(spark, path, schema)) == expected
+    with pytest.raises(inputs.SchemaError, match="endpoint"):
+        inputs.read_table(spark, path, SERVER_LOGS)
 
 
 def test_file_position_runs_through_files_and_their_splits(spark, tmp_path, configure):
@@ -67,7 +66,7 @@ def test_file_position_runs_through_files_and_their_splits(spark, tmp_path, conf
     for name, notes in {"b": range(50, 400), "a": range(1, 50)}.items():
         write_text(tmp_path / "in.csv" / f"{name}.csv", "\n".join(["note", *map(str, notes)]))
     schema = TableSchema("notes", NOTES.columns, multiline=False)
-    numbered = files.read_input(spark, tmp_path / "in.csv", schema, position="id")
+    numbered = inputs.read_input(spark, tmp_path / "in.csv", schema, position="id")
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 400)])
 
 
@@ -79,31 +78,31 @@ def test_a_large_csv_is_split_unless_a_value_holds_a_line_break(
     made = [*[(n, f"note, {n}") for n in range(399)], (399, last_note)]
     with (tmp_path / "notes.csv").open("w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([NOTES.columns, *made])
-    notes = files.read_table(spark, tmp_path / "notes.csv", NOTES)
+    notes = inputs.read_table(spark, tmp_path / "notes.csv", NOTES)
     assert (notes.rdd.getNumPartitions() > 1) == is_split
     assert_same_rows(notes, made)
 
 
 def test_gaps_and_whole_numbers_are_read_as_other_tools_export_them(spark, tmp_path):
     path = write_text(tmp_path / "in.csv", "id,note\n10.0,None\nnan,1.0\nNULL,x\n")
-    assert rows(files.read_table(spark, path, NOTES)) == [(10, "None"), (None, "1.0"), (None, "x")]
+    assert rows(inputs.read_table(spark, path, NOTES)) == [(10, "None"), (None, "1.0"), (None, "x")]
     with pytest.raises(Exception, match="id is no bigint: 10.5"):
-        rows(files.read_table(spark, write_text(tmp_path / "x.csv", "id,note\n10.5,a\n"), NOTES))
+        rows(inputs.read_table(spark, write_text(tmp_path / "x.csv", "id,note\n10.5,a\n"), NOTES))
 
 
 def test_a_csv_input_is_parsed_once_and_a_bad_value_stops_the_job_at_once(spark, tmp_path):
-    notes = files.read_input(spark, write_text(tmp_path / "good.csv", "id,note\n1,a\n"), NOTES)
+    notes = inputs.read_input(spark, write_text(tmp_path / "good.csv", "id,note\n1,a\n"), NOTES)
     assert rows(notes) == [(1, "a")]
     assert all(name.endswith(".parquet") for name in notes.inputFiles())
     with pytest.raises(Exception, match="id is no bigint: one"):
-        files.read_input(spark, write_text(tmp_path / "bad.csv", "id,note\none,a\n"), NOTES)
+        inputs.read_input(spark, write_text(tmp_path / "bad.csv", "id,note\none,a\n"), NOTES)
 
 
 @pytest.mark.parametrize("source", ["notes.csv", "other/../notes.csv/", "notes.csv/1.csv"])
 def test_a_conversion_never_replaces_its_own_input(spark, tmp_path, source):
     write_text(tmp_path / "notes.csv" / "1.csv", "id,note\n1,a\n")
     with pytest.raises(ValueError, match="would destroy"):
-        files.convert(spark, f"{tmp_path}/{source}", f"file://{tmp_path}/notes.csv")
+        exports.convert(spark, f"{tmp_path}/{source}", f"file://{tmp_path}/notes.csv")
     assert (tmp_path / "notes.csv" / "1.csv").exists()
 
 
@@ -125,7 +124,8 @@ def test_an_output_check_notices_lost_rows_columns_and_files(spark, tmp_path):
     outputs = {"whole": notes, "short": notes.limit(1), "narrow": notes.drop("note")}
     for name, output in outputs.items():
         files.write_table(output, tmp_path / f"{name}.csv")
-    checks = {n: check_output(notes, tmp_path / f"{n}.csv").first() for n in [*outputs, "absent"]}
+    names = [*outputs, "absent"]
+    checks = {n: exports.check_output(notes, tmp_path / f"{n}.csv").first() for n in names}
     assert tuple(checks["whole"]) == (2, 2, 2, "id,note", 1, True)
     assert tuple(checks["absent"]) == (2, 0, 0, "", 0, False)
     assert not checks["short"].passed and not checks["narrow"].passed
@@ -154,11 +154,11 @@ def test_an_exact_read_refuses_any_other_layout(spark, tmp_path):
     layouts = [SALARIES.only("salary"), SALARIES.with_columns(salary="double")]
     for number, layout in enumerate([*layouts, SALARIES.with_columns(bonus="bigint")]):
         path = write_parquet(tmp_path / f"{number}.parquet", layout, [])
-        with pytest.raises(files.SchemaError):
-            files.read_exactly(spark, path, SALARIES)
+        with pytest.raises(inputs.SchemaError):
+            inputs.read_exactly(spark, path, SALARIES)
     path = write_text(tmp_path / "in.csv", "employee_id,salary,effective_date\n1,2,never\n")
     with pytest.raises(Exception, match="effective_date is no date"):
-        files.read_exactly(spark, path, SALARIES)
+        inputs.read_exactly(spark, path, SALARIES)
 
 
 @pytest.fixture(scope="module")

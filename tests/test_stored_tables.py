@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import bank, electricity
 from tablewright.sources import stored_tables
-from tablewright.sources.files import SchemaError
+from tablewright.sources.inputs import SchemaError
 from tablewright.sources.schemas import BANK_MARKETING, LANDED_RECORDS
 from tablewright.sources.stored_tables import AppendTable, VersionedTable
 from tests.compare import assert_same_rows, plan_of
