@@ -20,6 +20,8 @@ from tablewright.sources.files import write_table
 from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import AUDIOBOOKS
 
+SHOWN_COLUMNS = ["row_id", "title", "author", "narrator", "duration"]
+
 EDITION_NOTE = r"[(\[]\s*(?:unabridged|abridged|audiobook)(?: edition| version)?\s*[)\]]"
 
 # Accented Latin letters and the plain ones that a typist may use for them.
@@ -42,30 +44,14 @@ def retyped_groups(listings: DataFrame) -> DataFrame:
 
     ``group_id`` is the lowest ``row_id`` of the book, and ``canonical_title`` that listing's title.
     """
-    recording = F.struct(
-        "author",
-        "narrator",
-        parse_minutes(F.col("duration")).alias("minutes"),
-        F.regexp_extract_all("title", F.lit(r"\p{N}+"), 0).alias("numbers"),
-    )
-    keyed = listings.select("row_id", "title", "author", "narrator", "duration").withColumns(
-        {"recording": F.sha2(F.to_json(recording), 256), "key": title_key(F.col("title"))}
-    )
-    keyed = materialize(keyed).where(F.col("key").isNotNull())
-
-    # Nearly every recording has a single title, and those need no further look.
-    spelling = F.xxhash64("title")
-    is_retitled = F.min(spelling) != F.max(spelling)
-    retitled = keyed.groupBy("recording").agg(is_retitled.alias("retitled")).where("retitled")
-    candidates = materialize(join_summary(keyed, retitled, ["recording"], "left_semi"))
-
+    candidates = _candidates(listings.select(*SHOWN_COLUMNS))
     members = join_summary(candidates, _title_groups(candidates), ["recording", "key"])
     groups = members.groupBy("group_id").agg(
         F.min_by("title", "row_id").alias("canonical_title"),
         F.count("*").alias("n_listings"),
         F.count_distinct("title").alias("n_spellings"),
     )
-    shown = members.select("group_id", "row_id", "title", "author", "narrator", "duration")
+    shown = members.select("group_id", *SHOWN_COLUMNS)
     return join_summary(shown, groups.where(F.col("n_spellings") > 1), ["group_id"], "inner")
 
 
@@ -75,6 +61,24 @@ def run_matching(spark: SparkSession, listings_path: str, output_path: str) -> N
     write_table(retyped_groups(listings), output_path)
 
 
+def _candidates(listings: DataFrame) -> DataFrame:
+    """The listings that may have a retyped twin, with their ``recording`` and title ``key``.
+
+    Nearly every recording has a single title. Short hashes rule those out, so that the keys are
+    worked out for the few others only.
+    """
+    identity = ["author", "narrator", parse_minutes(F.col("duration")).alias("minutes")]
+    hashed = listings.withColumn("digest", F.xxhash64(*identity))
+    spelling = F.xxhash64("title")
+    spellings = hashed.groupBy("digest").agg((F.min(spelling) != F.max(spelling)).alias("several"))
+    retitled = join_summary(hashed, spellings.where("several"), ["digest"], "left_semi")
+
+    numbers = F.regexp_extract_all("title", F.lit(r"\p{N}+"), 0).alias("numbers")
+    recording = F.sha2(F.to_json(F.struct(*identity, numbers)), 256)
+    keyed = retitled.withColumns({"recording": recording, "key": title_key(F.col("title"))})
+    return materialize(keyed).where(F.col("key").isNotNull())
+
+
 def _title_groups(candidates: DataFrame) -> DataFrame:
     """The ``group_id`` of each title key of each recording."""
     titles = candidates.groupBy("recording", "key").agg(F.min("row_id").alias("id"))

@@ -36,7 +36,8 @@ def route_of(endpoint: Column) -> Column:
 
     Pages that the same code serves fail together, and most are too rare to assess one by one.
     """
-    path = F.regexp_replace(F.lower(F.substring_index(endpoint, "?", 1)), "(?<=[^/])/++$", "")
+    path = F.lower(F.substring_index(endpoint, "?", 1))
+    path = F.when(path.endswith("/"), F.regexp_replace(path, "(?<=[^/])/++$", "")).otherwise(path)
     return F.regexp_replace(path, "/[0-9]++(?=/|$)", "/{id}")
 
 
