@@ -74,6 +74,23 @@ def retail_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail_forecast.run_backtest(spark, *inputs, scratch_path(spark, "forecast"))
 
 
+# The rows of the forecast, with every column but the one that the model supplies.
+HELD_OUT_WEEKS_SQL = f"""
+    WITH observed AS (
+        SELECT store_id, dept, {iso_date("week_date")} AS day, avg(weekly_sales) AS sales
+        FROM grocery_sales JOIN store_extras USING (row_index)
+        WHERE isfinite(weekly_sales) AND day IS NOT NULL
+        GROUP BY ALL
+    ), split AS (
+        SELECT *, dense_rank() OVER (ORDER BY day DESC) <= 8 AS held_out FROM observed
+    )
+    SELECT store_id, dept, day AS week_date, sales AS actual_sales,
+           avg(sales) FILTER (NOT held_out) OVER (PARTITION BY store_id, dept) AS baseline_sales
+    FROM split
+    QUALIFY held_out AND baseline_sales IS NOT NULL
+"""
+
+
 def retail_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store department's forecast for the eight weeks after the latest one on record."""
     return retail_forecast.outlook(retail_forecast.observations(*_tables(spark, data_dir)))

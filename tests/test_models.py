@@ -12,28 +12,13 @@ from pyspark.sql import functions as F
 from tablewright.plans import audiobooks, bank_model, retail_forecast, smartphones
 from tablewright.plans.audiobook_matching import retyped_groups
 from tablewright.plans.log_anomalies import find_anomalies
-from tablewright.queries.sql_fragments import iso_date
+from tablewright.queries.retail import HELD_OUT_WEEKS_SQL
 from tablewright.sources import schemas
 from tablewright.sources.data_folder import load_table, table_path
 from tablewright.sources.files import read_file
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.tables import table, write_parquet
 
-HELD_OUT_WEEKS_SQL = f"""
-    WITH observed AS (
-        SELECT store_id, dept, {iso_date("week_date")} AS day, avg(weekly_sales) AS sales
-        FROM grocery_sales JOIN store_extras USING (row_index)
-        WHERE isfinite(weekly_sales) AND day IS NOT NULL
-        GROUP BY ALL
-    ), split AS (
-        SELECT *, dense_rank() OVER (ORDER BY day DESC) <= 8 AS held_out FROM observed
-    )
-    SELECT store_id, dept, day AS week_date, sales AS actual_sales,
-           avg(sales) FILTER (NOT held_out) OVER (PARTITION BY store_id, dept) AS baseline_sales
-    FROM split
-    QUALIFY held_out AND baseline_sales IS NOT NULL
-"""
-
 
 def area_under_roc(scores) -> float:
     yes, no = (scores.probability[scores.accepted == side].to_numpy() for side in (True, False))
@@ -178,6 +163,22 @@ def test_retyped_titles_are_grouped_and_other_books_are_not(spark):
     assert_same_rows(groups.select("canonical_title", "title", "n_listings"), expected)
 
 
+def test_mistyped_titles_are_grouped_as_by_comparing_every_pair(spark):
+    rng = random.Random(9)
+    titles = sorted({"".join(rng.choices("ab🎧", k=rng.randint(10, 12))) for _ in range(900)})
+    shortened = [{t[:gap] + t[gap + 1 :] for gap in range(len(t) + 1)} for t in titles]
+    group = list(range(len(titles)))
+    for a, b in itertools.combinations(range(len(titles)), 2):
+        if shortened[a] & shortened[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if member == high else member for member in group]
+    expected = [(n, lowest) for n, lowest in enumerate(group) if group.count(lowest) > 1]
+
+    found = retyped_groups(table(spark, schemas.AUDIOBOOKS, enumerate([*titles, None, ""])))
+    assert 50 < len(expected) < 350
+    assert_same_rows(found.select("row_id", "group_id"), expected)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_inspection_draws_come_from_their_pools(spark, request, folder):
     listings = load_table(spark, request.getfixturevalue(folder), schemas.AUDIOBOOKS)
