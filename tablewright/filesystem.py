@@ -24,14 +24,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI that names its store."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
 
-    def qualified(spelling: str) -> str:
-        store, location = _locate(spark, spelling)
-        return store.makeQualified(location).toString() + "/"
 
-    return qualified(path).startswith(qualified(folder))
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+    return f"{full_uri(spark, path)}/".startswith(f"{full_uri(spark, folder)}/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -60,11 +61,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     store, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = store.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
