@@ -20,8 +20,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     It lies in a folder that this run creates under ``spark.checkpoint.dir``, and it is removed at
     the end of the enclosing ``scratch_scope`` or else of the application.
     """
-    folder = _scope_folder.get() or _run_folder(spark)
-    return join_path(folder, f"{uuid.uuid4().hex[:12]}-{name}")
+    return _unused_path(_scope_folder.get() or _run_folder(spark), name)
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """Like ``scratch_path``, but kept until the application ends, whatever the scope."""
+    return _unused_path(_run_folder(spark), name)
 
 
 @contextmanager
@@ -50,6 +54,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_in_order(df: DataFrame) -> DataFrame:
+    """Compute a sorted ``df`` once, as a checkpoint. A Parquet scan would not keep its order."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(lasting_path(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
+def _unused_path(folder: str, name: str) -> str:
+    return join_path(folder, f"{uuid.uuid4().hex[:12]}-{name}")
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _run_folders:
