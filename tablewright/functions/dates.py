@@ -3,12 +3,34 @@
 The parsers give null for unreadable text. Wrap one in ``values.strictly`` to fail instead.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_whole
 
 MONTH_ABBREVIATIONS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+ISO_DATE = "yyyy-MM-dd"
+CENTURY_PIVOT = 69
+
+# The fields of a date pattern, and the text that each stands for.
+FIELD_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "yy": "[0-9]{2}",
+    "MMM": "[A-Za-z]{3}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+    "HH": "[01][0-9]|2[0-3]",
+    "H": "[01]?[0-9]|2[0-3]",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "SSS": "[0-9]{3}",
+    "SSSSSS": "[0-9]{6}",
+}
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -20,15 +42,54 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(is_exact, text.try_cast("date"))
 
 
-def parse_short_date(text: Column, pivot: int = 69) -> Column:
-    """A real day written exactly ``dd-MM-yy``; null for anything else.
+def parse_short_date(text: Column) -> Column:
+    """A real day written exactly ``dd-MM-yy``; null for anything else."""
+    return parse_date(text, "dd-MM-yy")
+
+
+def parse_date(text: Column, pattern: str) -> Column:
+    """The day of ``parse_timestamp``."""
+    if pattern == ISO_DATE:
+        return parse_iso_date(text)
+    return parse_timestamp(text, pattern).cast("date")
+
+
+def parse_timestamp(text: Column, pattern: str) -> Column:
+    """The zoneless moment that the whole, untrimmed text names in this pattern; else null.
 
-    Two-digit years from ``pivot`` upward lie in the 1900s, the others in the 2000s.
+    A pattern is made of the ``FIELD_SHAPES`` and of literal text, whose letters go in single
+    quotes. It needs a year; other parts default to the first. Two-digit years from
+    ``CENTURY_PIVOT`` upward lie in the 1900s. Spark's own parser raises on some unfit texts.
     """
-    day, month, year = (F.substring(text, start, 2) for start in (1, 4, 7))
-    century = F.when(year >= f"{pivot:02d}", "19").otherwise("20")
-    iso = F.concat_ws("-", F.concat(century, year), month, day)
-    return F.when(matches_whole(text, "[0-9]{2}-[0-9]{2}-[0-9]{2}"), iso.try_cast("date"))
+    shape, groups, fields = "", {}, set()
+    for found in re.finditer(r"'([^']*)'|([A-Za-z])\2*|.", pattern, re.DOTALL):
+        field, letter = found[0], found[2]
+        if not letter:
+            shape += re.escape(found[1] or field[0])
+        elif field in FIELD_SHAPES and letter not in groups:
+            groups[letter] = f"${len(groups) + 1}"
+            fields.add(field)
+            shape += f"({FIELD_SHAPES[field]})"
+        else:
+            raise ValueError(f"Unknown or repeated field {field} in the pattern {pattern}")
+    if "y" not in groups:
+        raise ValueError(f"The pattern {pattern} has no year")
+
+    parts = {"M": 1, "d": 1, "H": 0, "m": 0, "s": 0, "S": 0} | groups
+    iso = F.regexp_replace(text, rf"\A{shape}\z", "{y}-{M}-{d} {H}:{m}:{s}.{S}".format(**parts))
+    if "yy" in fields:
+        iso = F.concat(F.when(iso >= str(CENTURY_PIVOT), "19").otherwise("20"), iso)
+    if "MMM" in fields:
+        month = F.array_position(F.lit(MONTH_ABBREVIATIONS), F.lower(F.substring(iso, 6, 3)))
+        iso = F.overlay(iso, month.cast("string"), 6, 3)
+    return F.when(matches_whole(text, shape), iso.try_cast("timestamp_ntz"))
+
+
+def parse_first_fitting(text: Column, patterns: Sequence[str]) -> tuple[Column, Column]:
+    """The first of the patterns that the text fits, and the moment it names; else two nulls."""
+    moments = {pattern: parse_timestamp(text, pattern) for pattern in patterns}
+    fitting = [F.when(moment.isNotNull(), pattern) for pattern, moment in moments.items()]
+    return F.coalesce(*fitting), F.coalesce(*moments.values())
 
 
 def date_from_parts(year: Column, month_name: Column, day: Column) -> Column:

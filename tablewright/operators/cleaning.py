@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from tablewright.functions.columns import column, null_of
+from tablewright.functions.dates import parse_first_fitting
 from tablewright.functions.values import strictly
 from tablewright.operators.joins import join_summary
 from tablewright.operators.shaping import numeric_columns
 
+FLOAT_TYPES = ("float", "double")
+
 
 class Screened(NamedTuple):
     """Rows split by a check. The rejected ones are unchanged but for an added ``reason``."""
@@ -28,10 +31,28 @@ def screen(df: DataFrame, reason: Column) -> Screened:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every column. To Spark, NaN is a value larger than any other."""
-    floats = {name: kind for name, kind in df.dtypes if kind in ("float", "double")}
+    floats = {name: kind for name, kind in df.dtypes if kind in FLOAT_TYPES}
     return df.withColumns({name: F.nanvl(column(name), null_of(floats[name])) for name in floats})
 
 
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with a value in all these columns. Unlike ``dropna``, the test reaches the scan."""
+    kinds = dict(df.dtypes)
+    for name in columns:
+        df = df.where(column(name).isNotNull())
+        if kinds[name] in FLOAT_TYPES:
+            df = df.where(~F.isnan(column(name)))
+    return df
+
+
+def with_parsed_timestamps(
+    df: DataFrame, text: str, patterns: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``matched_format``, the first pattern that a text column fits, and the moment read."""
+    pattern, moment = parse_first_fitting(column(text), patterns)
+    return df.withColumns({"matched_format": pattern, name: moment})
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns. A value that does not fit fails the job, whether or not ANSI mode is on.
 
@@ -72,7 +93,7 @@ def fill_group_mean(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame
     """Fill a column with its group's mean. A null key or a group without values leaves null."""
     known = F.nanvl(column(value).cast("double"), null_of("double"))
     means = (
-        df.dropna(subset=list(keys))
+        drop_missing(df, keys)
         .groupBy(*keys)
         .agg(_mean(known).alias("_mean"), F.bool_or(known.isNull()).alias("_has_gap"))
         .where("_has_gap")

@@ -21,7 +21,7 @@ from tablewright.sources.schemas import (
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release dates, read from a day-first format with two-digit years."""
-    released = dates.parse_short_date(F.col("releasedate")).alias("released")
+    released = dates.parse_date(F.col("releasedate"), "dd-MM-yy").alias("released")
     return load_table(spark, data_dir, AUDIOBOOKS).select("row_id", "releasedate", released)
 
 

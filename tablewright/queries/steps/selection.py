@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.values import differs_from
 from tablewright.operators import ordering, shaping
-from tablewright.operators.cleaning import nan_to_null
+from tablewright.operators.cleaning import drop_missing, nan_to_null
 from tablewright.plans import audiobooks, bank, orders, retail
 from tablewright.queries.sql_fragments import without_nan
 from tablewright.sources.data_folder import load_table
@@ -81,7 +81,7 @@ SPLIT_TABLE_SQL = "SELECT client_id, cons_price_idx, euribor_three_months FROM b
 
 def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks whose sales are known to be above the threshold."""
-    sales = nan_to_null(load_table(spark, data_dir, GROCERY_SALES))
+    sales = drop_missing(load_table(spark, data_dir, GROCERY_SALES), ["weekly_sales"])
     return sales.where(F.col("weekly_sales") > retail.MIN_WEEKLY_SALES)
 
 
@@ -124,7 +124,7 @@ FILTER_IS_NULL_SQL = "SELECT * FROM employees WHERE manager_id IS NULL"
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that have both a customer and a price."""
-    return load_table(spark, data_dir, SHOP_ORDERS).dropna(subset=["customer_id", "unit_price"])
+    return drop_missing(load_table(spark, data_dir, SHOP_ORDERS), ["customer_id", "unit_price"])
 
 
 DROP_NULL_ROWS_SQL = f"""
