@@ -30,16 +30,20 @@ def is_json_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), is_json(text)).otherwise(False)
 
 
-def json_array_elements(text: Column) -> Column:
-    """The elements, as JSON text, of a text that is exactly one valid JSON array; else null."""
-    return F.when(is_json(text), parse_json_as(text, "array<string>"))
-
-
 def array_first(values: Column) -> Column:
     """The first element; null for a null or empty array."""
     return F.get(values, 0)
 
 
+def name_in(entry: Column) -> Column:
+    """The ``name`` of a value that is a JSON object; null for any other value."""
+    return F.when(entry.startswith("{"), parse_json_as(entry, "name string")["name"])
+
+
 def map_first_value(entries: Column) -> Column:
-    """The first value of a map. Maps parsed from JSON keep the order of the document."""
-    return array_first(F.map_values(entries))
+    """The first value of a map of texts, or its ``name`` if it is a JSON object that has one.
+
+    Maps parsed from JSON keep the order of the document.
+    """
+    first = array_first(F.map_values(entries))
+    return F.coalesce(name_in(first), first)

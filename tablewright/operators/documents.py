@@ -6,17 +6,17 @@ column holding the documents must contain valid JSON objects only.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import computed_once, null_of
+from tablewright.functions.text import matches_whole
 from tablewright.operators.shaping import union_all
 from tablewright.scratch import materialize
 
 LEVELS_PER_PASS = 4
-MAX_COLUMNS = 10_000
 
 _KEY_WITH_DOT = r'(?:\.|\\u002[eE])(?:[^"\\.]++|\\.)*+"\s*+:'
 
@@ -28,6 +28,14 @@ _STORED_TYPES = {
     "VOID": "STRING",
     "VARIANT": "STRING",
 }
+# The variant types that may be read as each column type.
+_FITTING_KINDS = {
+    "string": "STRING",
+    "boolean": "BOOLEAN",
+    "bigint": "BIGINT",
+    "double": r"BIGINT|DOUBLE|DECIMAL\(.*\)",
+    "array<string>": "ARRAY<(?:STRING|VOID)>",
+}
 _FIELD_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(OBJECT<>?|DECIMAL|VOID|VARIANT)(?:\(\d+,\d+\))?")
 
 
@@ -52,8 +60,8 @@ def aggregate_leaves(
         unopened = F.bool_or(is_object).alias("_unopened")
         return materialize(nodes.groupBy(*by, "keys").agg(*named, unopened))
 
-    roots = _parse(df, document, "value").withColumn("keys", F.array().cast("array<string>"))
-    nodes = descend(roots)
+    roots = parse_documents(df, document, "value")
+    nodes = descend(roots.withColumn("keys", F.array().cast("array<string>")))
     summary = aggregate(nodes)
     if not summary.where("_unopened").isEmpty():
         # A few very deep documents must not lengthen the plan that all the others go through.
@@ -70,38 +78,53 @@ def has_dotted_key(document: Column) -> Column:
     return document.rlike(_KEY_WITH_DOT)
 
 
-def flatten_documents(df: DataFrame, document: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def with_leaves(df: DataFrame, document: str, types: Mapping[str, str]) -> DataFrame:
+    """Replace the documents by the leaves at these dotted paths, named with ``_`` for the dots."""
+    leaves = [
+        leaf_as(F.col("_document"), path.split("."), kind).alias(path.replace(".", "_"))
+        for path, kind in types.items()
+    ]
+    carried = [name for name in df.columns if name != document]
+    return parse_documents(df, document, "_document").select(*carried, *leaves)
+
+
+def leaf_as(document: Column, keys: Sequence[str | Column], kind: str) -> Column:
+    """The leaf of a parsed document under exactly these keys; null if it is of another kind.
+
+    The only conversion is that a whole number may be read as a double.
+    """
+    value = _descend(document, keys)
+    fits = matches_whole(F.schema_of_variant(value), _FITTING_KINDS[kind])
+    return F.when(fits, F.try_variant_get(value, "$", kind))
+
+
+def flatten_documents(df: DataFrame, document: str) -> DataFrame:
     """Replace the documents by one typed column per leaf found in any of them.
 
     A column is named by the keys joined with dots. A leaf with values of several kinds becomes
-    text. Spark cannot store names that differ only in case, so the rarer gets a suffix ``#2``.
-    More than ``max_columns`` leaves are an error: such keys are data, not field names.
+    text. Spark cannot store names that differ only in case, so of those the last by code point,
+    which is the one in lower case, keeps its name and the others get ``#2``, ``#3`` and so on.
     """
-    kinds = aggregate_leaves(
-        df.select(document), document, kind=F.schema_of_variant_agg("value"), documents=F.count("*")
-    )
-    found = kinds.orderBy(F.desc("documents"), "keys").take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(f"The documents have more than {max_columns} different leaves")
-
+    kinds = aggregate_leaves(df.select(document), document, kind=F.schema_of_variant_agg("value"))
     by_name = defaultdict(list)
-    for keys, kind, _ in found:
+    for keys, kind in sorted(kinds.collect()):
         by_name[".".join(keys)].append((keys, _stored_type(kind)))
 
     carried = [name for name in df.columns if name != document]
     uses = Counter(name.lower() for name in carried)
     leaves = {}
-    for name, spellings in by_name.items():
+    for name, spellings in sorted(by_name.items(), reverse=True):
         types = {stored for _, stored in spellings}
         stored = types.pop() if len(types) == 1 else "STRING"
         value = F.coalesce(*[_leaf(F.col("_document"), keys, stored) for keys, _ in spellings])
         uses[name.lower()] += 1
         leaves[name if uses[name.lower()] == 1 else f"{name}#{uses[name.lower()]}"] = value
     columns = [leaves[name].alias(name) for name in sorted(leaves)]
-    return _parse(df, document, "_document").select(*carried, *columns)
+    return parse_documents(df, document, "_document").select(*carried, *columns)
 
 
-def _parse(df: DataFrame, document: str, name: str) -> DataFrame:
+def parse_documents(df: DataFrame, document: str, name: str) -> DataFrame:
+    """Replace the column of JSON texts by a column of variants."""
     # JSON lets an object repeat a key, and the last value counts. Spark's variant parser fails on
     # that unless this session setting is on; it has no per-call option.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -127,14 +150,17 @@ def _stored_type(variant_schema: str) -> str:
     return _FIELD_OR_TYPE.sub(lambda found: _STORED_TYPES.get(found[1], found[0]), variant_schema)
 
 
+def _descend(document: Column, keys: Sequence[str | Column]) -> Column:
+    if all(isinstance(key, str) and re.fullmatch(r"\w+", key) for key in keys):
+        return F.try_variant_get(document, "$." + ".".join(keys), "variant")
+    # A JSON path cannot spell every key.
+    for key in keys:
+        document = F.try_element_at(_members(document), F.lit(key))
+    return document
+
+
 def _leaf(document: Column, keys: Sequence[str], stored_type: str) -> Column:
-    if all(re.fullmatch(r"\w+", key) for key in keys):
-        value = F.try_variant_get(document, "$." + ".".join(keys), "variant")
-    else:
-        # A JSON path cannot spell every key.
-        value = document
-        for key in keys:
-            value = F.try_element_at(_members(value), F.lit(key))
+    value = _descend(document, keys)
     if stored_type == "STRING":
         # What is a leaf in one document may be an object in another.
         value = F.when(_members(value).isNull(), value)

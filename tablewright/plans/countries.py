@@ -3,19 +3,22 @@
 A country that was fetched twice has two rows; the streaming job keeps only the newest.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.columns import computed_once, rows_of
-from tablewright.functions.nested import array_first, map_first_value, parse_json_as
+from tablewright.functions.nested import array_first, map_first_value, name_in, parse_json_as
 from tablewright.functions.numbers import total
 from tablewright.operators.cleaning import screen
+from tablewright.operators.documents import leaf_as, parse_documents
 from tablewright.operators.ordering import desc, top_k
 from tablewright.operators.profiling import count_duplicates, profile_nulls, profile_shape
 from tablewright.operators.shaping import stack
+from tablewright.scratch import materialize
+from tablewright.sources.archives import read_archive, write_archive
 from tablewright.sources.exports import write_outputs
-from tablewright.sources.feeds import archive_records, json_rejection, read_json_feed
+from tablewright.sources.feeds import json_rejection, read_json_feed
 from tablewright.sources.files import save_parquet
 
 FEED = "countries"
@@ -59,7 +62,6 @@ def key_figures(documents: DataFrame) -> DataFrame:
 
 def flatten(documents: DataFrame) -> DataFrame:
     """One flat row per valid response, with its first capital, language and currency."""
-    language = map_first_value(F.col("languages"))
     return parse(documents).select(
         "record_id",
         F.col("name.common").alias("country_name"),
@@ -68,8 +70,8 @@ def flatten(documents: DataFrame) -> DataFrame:
         "region",
         "subregion",
         *METRICS,
-        F.coalesce(_name_in(language), language).alias("main_language"),
-        _name_in(map_first_value(F.col("currencies"))).alias("main_currency"),
+        map_first_value(F.col("languages")).alias("main_language"),
+        name_in(array_first(F.map_values("currencies"))).alias("main_currency"),
         F.col("cca3").alias("country_code"),
     )
 
@@ -112,8 +114,38 @@ def largest(countries: DataFrame, metric: str, k: int = 10) -> DataFrame:
 def run_load(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Archive country responses, flatten and validate them, and write three reports."""
     records = read_json_feed(spark, input_path, FEED)
-    archive_records(records, join_path(output_dir, "raw", "countries.jsonl"))
+    write_archive(records, join_path(output_dir, "raw", "countries.jsonl"))
+    return _write_tables(records, output_dir)
+
+
+def run_replay(spark: SparkSession, archive_path: str, output_dir: str) -> DataFrame:
+    """Rebuild the country table and its reports from the raw archive alone.
+
+    Returns every archived record with what was read from it, to compare with the delivery.
+    """
+    records = materialize(read_archive(spark, archive_path))
+    _write_tables(records, output_dir)
+    return audit_records(records)
+
+
+def audit_records(records: DataFrame) -> DataFrame:
+    """Each record, whether it is ``accepted``, and five fields, each only if of the right kind."""
+    judged = records.drop("feed").withColumn("accepted", json_rejection(F.col("body")).isNull())
+    valid, document = F.when(F.col("accepted"), F.col("body")), F.col("document")
+    # A parsed document has sorted keys, so the first language is named by the text itself.
+    languages = parse_json_as(valid, "languages map<string, string>")["languages"]
+    first_language = ["languages", array_first(F.map_keys(languages))]
+    return parse_documents(judged.withColumn("valid", valid), "valid", "document").select(
+        *judged.columns,
+        leaf_as(document, ["cca3"], "string").alias("country_code"),
+        leaf_as(document, ["name", "common"], "string").alias("country_name"),
+        leaf_as(document, first_language, "string").alias("main_language"),
+        leaf_as(document, ["population"], "bigint").alias("population"),
+        leaf_as(document, ["area"], "double").alias("area"),
+    )
+
 
+def _write_tables(records: DataFrame, output_dir: str) -> DataFrame:
     documents, rejected = screen(records, json_rejection(F.col("body")))
     countries = save_parquet(flatten(documents), join_path(output_dir, "countries.parquet"))
     outputs = {
@@ -126,10 +158,5 @@ def run_load(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame
         "rejected/countries.parquet": rejected,
         "quality/validation.csv": validation(countries),
     }
-    write_outputs(spark, output_dir, outputs)
+    write_outputs(records.sparkSession, output_dir, outputs)
     return countries
-
-
-def _name_in(entry: Column) -> Column:
-    """The ``name`` of an entry that is a JSON object."""
-    return F.when(entry.startswith("{"), parse_json_as(entry, "name string")["name"])

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
-from tablewright.functions.columns import column, null_of
-from tablewright.functions.nested import parse_json_as
+from tablewright.functions.columns import column
 from tablewright.operators.cleaning import keep_last, screen
-from tablewright.operators.documents import flatten_documents
+from tablewright.operators.documents import flatten_documents, with_leaves
 from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection, parse_csv_feed, read_csv_feed, read_json_feed
-from tablewright.sources.files import file_format, save_parquet, write_table
+from tablewright.sources.files import rejected_path, save_parquet, write_table
 from tablewright.sources.inputs import read_input
 from tablewright.sources.schemas import ELECTRICITY_SALES, LANDED_RECORDS
 from tablewright.sources.stored_tables import VersionedTable
@@ -58,9 +57,8 @@ def monthly_prices(sales: DataFrame) -> DataFrame:
 
 def run_sales(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load residential and transportation prices as CSV or Parquet, by the output's suffix."""
-    quarantine = _rejected_path(output_path)
-    records = read_csv_feed(spark, input_path, ELECTRICITY_SALES)
-    sales, rejected = parse_csv_feed(records, ELECTRICITY_SALES)
+    quarantine = rejected_path(output_path)
+    sales, rejected = read_csv_feed(spark, input_path, ELECTRICITY_SALES)
     prices = monthly_prices(sales)
     run_together(
         spark,
@@ -105,35 +103,17 @@ def load_prices(spark: SparkSession, delivery_path: str, table_path: str) -> Dat
 
 
 def run_capability(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Flatten capability documents into Parquet, with a column for every field in any of them."""
-    quarantine = _rejected_path(output_path)
+    """Flatten capability documents into Parquet, with a column for every field in any of them.
+
+    Returns the ``CAPABILITY_FIELDS`` of each document, always with the same names and types.
+    """
+    quarantine = rejected_path(output_path)
     records = read_json_feed(spark, input_path, CAPABILITY_FEED)
-    documents, rejected = screen(records, json_rejection(F.col("body")))
-
-    def write_flat() -> DataFrame:
-        flat = flatten_documents(documents.select("record_id", "body"), "body")
-        return save_parquet(flat, output_path)
-
-    return run_together(spark, write_flat, lambda: write_table(rejected, quarantine))[0]
-
-
-def capability_overview(flat: DataFrame) -> DataFrame:
-    """The ``CAPABILITY_FIELDS`` of a flattened table, always with the same names and types."""
-    stored_types = dict(flat.dtypes)
-    fields = []
-    for path, kind in CAPABILITY_FIELDS.items():
-        stored = stored_types.get(path)
-        if stored == "string" and kind.startswith("array"):
-            value = parse_json_as(column(path), kind)
-        elif stored is None or stored.startswith("array") != kind.startswith("array"):
-            value = null_of(kind)
-        else:
-            value = column(path).try_cast(kind)
-        fields.append(value.alias(path.replace(".", "_")))
-    return flat.select("record_id", *fields)
-
-
-def _rejected_path(output_path: str) -> str:
-    """The quarantine beside an output: ``prices.csv`` has ``prices_rejected.parquet``."""
-    stem = str(output_path).rstrip("/").removesuffix(f".{file_format(output_path)}")
-    return f"{stem}_rejected.parquet"
+    accepted, rejected = screen(records, json_rejection(F.col("body")))
+    documents = accepted.select("record_id", "body")
+    run_together(
+        spark,
+        lambda: save_parquet(flatten_documents(documents, "body"), output_path),
+        lambda: write_table(rejected, quarantine),
+    )
+    return with_leaves(documents, "body", CAPABILITY_FIELDS)

@@ -8,7 +8,7 @@ from tablewright.operators.profiling import assert_not_null
 from tablewright.operators.regression import with_fitted_values
 from tablewright.parallel import run_together
 from tablewright.scratch import materialize
-from tablewright.sources.feeds import parse_csv_feed, read_csv_feed
+from tablewright.sources.feeds import read_csv_feed
 from tablewright.sources.files import save_parquet, write_table
 from tablewright.sources.schemas import SMARTPHONES
 
@@ -58,7 +58,7 @@ def expected_prices(listings: DataFrame) -> DataFrame:
 
 def run_prepare(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Prepare smartphone listings for comparison, setting malformed records aside."""
-    listings, rejected = parse_csv_feed(read_csv_feed(spark, input_path, SMARTPHONES), SMARTPHONES)
+    listings, rejected = read_csv_feed(spark, input_path, SMARTPHONES)
     phones, _ = run_together(
         spark,
         lambda: save_parquet(prepare(listings), join_path(output_dir, "smartphones.parquet")),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.nested import is_json_object
 from tablewright.operators.shaping import stack
 from tablewright.plans import countries
-from tablewright.queries.sql_fragments import json_feed, union_all
+from tablewright.queries.sql_fragments import IS_JSON_OBJECT, json_feed, json_leaf, union_all
 from tablewright.scratch import materialize, scratch_path
+from tablewright.sources.archives import write_archive
 from tablewright.sources.data_folder import table_path
 from tablewright.sources.feeds import load_feed
 from tablewright.sources.schemas import LANDED_RECORDS
@@ -43,6 +44,28 @@ COUNTRIES_API_JOB_SQL = f"""
 """
 
 
+def countries_archive_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the responses, rebuild the table from that archive, and show what it gave back."""
+    archive_path = scratch_path(spark, "countries.jsonl")
+    write_archive(load_feed(spark, data_dir, countries.FEED), archive_path)
+    return countries.run_replay(spark, archive_path, scratch_path(spark, "countries"))
+
+
+COUNTRIES_ARCHIVE_REPLAY_JOB_SQL = f"""
+    SELECT record_id, file_name, landed_at, body, accepted,
+           {json_leaf("cca3")} AS country_code,
+           {json_leaf("name.common")} AS country_name,
+           CASE WHEN json_type((doc -> '$.languages.*')[1]) = 'VARCHAR'
+                THEN (doc ->> '$.languages.*')[1] END AS main_language,
+           {json_leaf("population", "BIGINT")} AS population,
+           {json_leaf("area", "DOUBLE")} AS area
+    FROM (
+        SELECT *, {IS_JSON_OBJECT} AS accepted, try_cast(body AS JSON) AS doc
+        FROM landed_records WHERE feed = 'countries'
+    )
+"""
+
+
 def countries_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, nulls, repeated codes and rows per region of the flat table."""
     return countries.validation(materialize(countries.flatten(_documents(spark, data_dir))))

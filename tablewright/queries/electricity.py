@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import electricity
-from tablewright.queries.sql_fragments import csv_feed, json_feed
+from tablewright.plans import electricity, electricity_trends
+from tablewright.queries.sql_fragments import (
+    MISSING_TOKENS,
+    csv_feed,
+    iso_date,
+    json_feed,
+    json_leaf,
+)
 from tablewright.scratch import scratch_path
 from tablewright.sources.data_folder import table_path
 from tablewright.sources.feeds import load_feed
@@ -55,21 +61,56 @@ ELECTRICITY_MONTHLY_UPSERT_SQL = f"""
 def electricity_capability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the capability documents into Parquet, and return its best-known fields."""
     output_path = scratch_path(spark, "capability.parquet")
-    flat = electricity.run_capability(spark, table_path(data_dir, LANDED_RECORDS), output_path)
-    return electricity.capability_overview(flat)
+    return electricity.run_capability(spark, table_path(data_dir, LANDED_RECORDS), output_path)
 
 
 ELECTRICITY_CAPABILITY_JOB_SQL = f"""
     SELECT record_id,
-           doc ->> '$.period' AS period,
-           doc ->> '$.state.id' AS state_id,
-           doc ->> '$.plant.name' AS plant_name,
-           doc ->> '$.plant.owner.name' AS plant_owner_name,
-           doc ->> '$.source.description' AS source_description,
-           try_cast(doc ->> '$.capability.summer.value' AS DOUBLE) AS capability_summer_value,
-           try_cast(doc ->> '$.capability.winter.value' AS DOUBLE) AS capability_winter_value,
-           try_cast(doc ->> '$.storage.capacity.mwh' AS DOUBLE) AS storage_capacity_mwh,
-           try_cast(doc ->> '$.storage.online' AS BOOLEAN) AS storage_online,
+           {json_leaf("period")} AS period,
+           {json_leaf("state.id")} AS state_id,
+           {json_leaf("plant.name")} AS plant_name,
+           {json_leaf("plant.owner.name")} AS plant_owner_name,
+           {json_leaf("source.description")} AS source_description,
+           {json_leaf("capability.summer.value", "DOUBLE")} AS capability_summer_value,
+           {json_leaf("capability.winter.value", "DOUBLE")} AS capability_winter_value,
+           {json_leaf("storage.capacity.mwh", "DOUBLE")} AS storage_capacity_mwh,
+           {json_leaf("storage.online", "BOOLEAN")} AS storage_online,
            try_cast(doc -> '$.sectors' AS VARCHAR[]) AS sectors
     FROM {json_feed("electricity_capability")}
 """
+
+
+def electricity_quarterly_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each state's quarterly changes in price per sector and capability per source."""
+    records_path = table_path(data_dir, LANDED_RECORDS)
+    output_path = scratch_path(spark, "quarterly_changes.csv")
+    return electricity_trends.run_quarterly_changes(spark, records_path, output_path)
+
+
+ELECTRICITY_QUARTERLY_CHANGES_JOB_SQL = f"""
+    WITH figures AS (
+        SELECT 'capability' AS measure, record_id, {json_leaf("period")} AS period,
+               {json_leaf("state.id")} AS stateid, {json_leaf("source.description")} AS kind,
+               {json_leaf("plant.name")} AS plant,
+               {json_leaf("capability.summer.value", "DOUBLE")} AS figure
+        FROM {json_feed("electricity_capability")}
+        UNION ALL
+        SELECT 'price', record_id, period, stateid, sector_name, '', price FROM {_PRICES}
+    ), newest AS (
+        SELECT measure, stateid, kind, {iso_date("(period || '-01')")} AS first_day, plant,
+               arg_max(figure, record_id) AS latest
+        FROM figures
+        WHERE first_day IS NOT NULL AND stateid NOT IN {MISSING_TOKENS}
+          AND kind IS NOT NULL AND plant IS NOT NULL AND figure IS NOT NULL
+        GROUP BY ALL
+    ), quarters AS (
+        SELECT measure, stateid, kind, date_trunc('quarter', first_day)::DATE AS quarter_start,
+               avg(summed) AS avg_value
+        FROM (SELECT * EXCLUDE (plant, latest), sum(latest) AS summed FROM newest GROUP BY ALL)
+        GROUP BY ALL
+    )
+    SELECT q.*, p.avg_value AS previous_value, q.avg_value / nullif(p.avg_value, 0) AS change_ratio
+    FROM quarters AS q LEFT JOIN quarters AS p
+      ON (p.measure, p.stateid, p.kind) = (q.measure, q.stateid, q.kind)
+     AND p.quarter_start + INTERVAL 3 MONTH = q.quarter_start
+"""

@@ -70,6 +70,16 @@ def json_feed(feed: str) -> str:
     )"""
 
 
+def json_leaf(path: str, kind: str = "VARCHAR") -> str:
+    """The leaf of ``doc`` at a dotted path; null if it is of another kind."""
+    integers = "'BIGINT', 'UBIGINT'"
+    fitting = {"BIGINT": integers, "DOUBLE": f"{integers}, 'DOUBLE'"}.get(kind, f"'{kind}'")
+    return (
+        f"CASE WHEN json_type(doc, '$.{path}') IN ({fitting})"
+        f" THEN try_cast(doc ->> '$.{path}' AS {kind}) END"
+    )
+
+
 def union_all(selects) -> str:
     """The rows of all the statements."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)

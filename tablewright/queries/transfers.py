@@ -6,8 +6,9 @@ from tablewright.plans import countries
 from tablewright.queries.sql_fragments import without_nan
 from tablewright.scratch import scratch_path
 from tablewright.sources import exports
+from tablewright.sources.archives import read_archive, write_archive
 from tablewright.sources.data_folder import load_table, table_path
-from tablewright.sources.feeds import archive_records, load_feed
+from tablewright.sources.feeds import load_feed
 from tablewright.sources.files import read_file, save_parquet, write_table
 from tablewright.sources.inputs import read_table
 from tablewright.sources.schemas import (
@@ -69,8 +70,8 @@ SINK_PARQUET_SQL = "SELECT * FROM server_logs"
 def sink_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the country responses as JSON Lines, broken ones included."""
     responses, path = load_feed(spark, data_dir, countries.FEED), scratch_path(spark, "raw.jsonl")
-    archive_records(responses, path)
-    return spark.read.json(path, responses.schema)
+    write_archive(responses, path)
+    return read_archive(spark, path)
 
 
 SINK_RAW_JSON_SQL = "SELECT * FROM landed_records WHERE feed = 'countries'"

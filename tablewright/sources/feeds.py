@@ -1,7 +1,7 @@
 """Delivered feeds as tables of unparsed records, so that a bad record never fails a whole file.
 
-Every reader here returns at least ``record_id`` and ``body``, whether the input is a Parquet table
-of landed records or the delivered files themselves.
+A record has at least ``record_id`` and ``body``, whether it comes from a table of landed records or
+from the delivered files themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,21 @@ from tablewright.functions.csv_records import (
     split_csv_record,
     unquote,
 )
-from tablewright.functions.nested import is_json_object, json_array_elements
+from tablewright.functions.nested import is_json_object
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import Screened, screen
+from tablewright.scratch import materialize
+from tablewright.sources.archives import is_archived, unpack
 from tablewright.sources.data_folder import load_table
-from tablewright.sources.files import file_format, load, read_csv_leniently, read_file
-from tablewright.sources.inputs import conform, with_file_position
+from tablewright.sources.files import file_format, load, read_file, read_layout
+from tablewright.sources.inputs import (
+    SchemaError,
+    conform,
+    read_table,
+    require_headers,
+    with_file_position,
+)
+from tablewright.sources.json_files import read_json_elements
 from tablewright.sources.schemas import LANDED_RECORDS, TableSchema
 
 
@@ -64,49 +73,68 @@ def load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return load_table(spark, data_dir, LANDED_RECORDS).where(F.col("feed") == feed)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: TableSchema) -> DataFrame:
-    """The records of a CSV feed, from landed records or from a table with the feed's columns.
+def read_csv_feed(spark: SparkSession, path: str, feed: TableSchema) -> Screened:
+    """Read and parse a CSV feed, from landed records or from a table with the feed's columns.
 
-    A CSV line that does not fit its header becomes a record of one field, which holds that line.
+    In a CSV file every line is one record. It is judged, and if need be rejected, exactly as it
+    was delivered, so a stray quote costs that line alone.
     """
-    if file_format(path) == "csv":
-        stored = read_csv_leniently(spark, path, malformed="_line")
-    else:
-        stored = read_file(spark, path).withColumn("_line", null_of("string"))
-    if "body" in stored.columns:
-        return conform(stored, LANDED_RECORDS).where(F.col("feed") == feed.name)
+    layout = read_layout(spark, path)
+    if "body" in layout.columns:
+        records = read_table(spark, path, LANDED_RECORDS).where(F.col("feed") == feed.name)
+        return parse_csv_feed(records, feed)
+    if file_format(path) == "parquet":
+        return parse_csv_feed(_as_csv_records(read_file(spark, path), feed), feed)
 
-    # Spark prints large and small doubles with an exponent, which the feed's format forbids.
-    floats = [name for name, kind in stored.dtypes if kind in ("float", "double")]
-    plain = stored.withColumns({name: column(name).try_cast("decimal(38,20)") for name in floats})
-    layout = feed.as_text().with_columns(_line="string", record_id="bigint")
-    rows = conform(with_file_position(plain, "record_id"), layout)
-    line, fields = F.col("_line"), list(map(column, feed.columns))
-    body = F.when(line.isNull(), join_csv_record(fields)).otherwise(join_csv_record([line]))
-    return rows.select("record_id", body.alias("body"))
+    names = {header: name for name, header in require_headers(layout.columns, feed).items()}
+    fields = [names.get(header, f"_other_{n}") for n, header in enumerate(layout.columns)]
+    delivered = TableSchema(feed.name, {name: feed.columns.get(name, "string") for name in fields})
+    accepted, rejected = parse_csv_feed(_lines_below_header(spark, path), delivered)
+    return Screened(accepted.select("record_id", *map(column, feed.columns)), rejected)
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The records of a JSON feed, from landed records or from delivered files.
+    """The records of a JSON feed, from landed records, an archive or delivered files.
 
-    A ``.json`` file holds an array of records, or one record, and is read by one task. A ``.jsonl``
-    file holds a record per line and can be of any size.
+    A ``.json`` file holds an array of records, or one record, and is streamed by one task. A
+    ``.jsonl`` file holds a record per line and is split among tasks.
     """
     suffix = suffix_of(path)
-    if suffix not in ("json", "jsonl"):
-        return conform(read_file(spark, path), LANDED_RECORDS).where(F.col("feed") == feed)
-
-    files = load(spark.read.format("text").option("wholetext", suffix == "json"), path)
-    body = F.col("value")
     if suffix == "json":
-        body = F.explode(F.coalesce(json_array_elements(body), F.array(body)))
-    return with_file_position(files.select(body.alias("body")), "record_id")
+        return read_json_elements(spark, path)
+    if suffix != "jsonl":
+        return read_table(spark, path, LANDED_RECORDS).where(F.col("feed") == feed)
+
+    lines = with_file_position(load(spark.read.format("text"), path).toDF("body"), "record_id")
+    line = F.col("body")
+    bare = [
+        (lines[name] if name in lines.columns else null_of(kind)).alias(name)
+        for name, kind in LANDED_RECORDS.columns.items()
+    ]
+    record = F.when(is_archived(line), unpack(line)).otherwise(F.struct(*bare))
+    return lines.select(computed_once(record).alias("record")).select("record.*")
 
 
-def archive_records(records: DataFrame, path: str) -> None:
-    """Keep records as UTF-8 JSON Lines. Each body, valid or not, is an unchanged string in them."""
-    writer = records.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+def _lines_below_header(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files that are neither blank nor a header, which all files must share."""
+    text = load(spark.read.format("text"), path).where(F.col("value") != "")
+    lines = with_file_position(text.select("value", F.input_file_name().alias("file")), "line")
+    first = F.min("line").alias("line"), F.min_by("value", "line").alias("top")
+    tops = materialize(lines.groupBy("file").agg(*first))
+    names = F.transform(split_csv_record(F.lower("top")), unquote)
+    if tops.select(names).distinct().count() > 1:
+        raise SchemaError(f"The files of {path} have different headers")
+    records = lines.join(tops, "line", "left_anti")
+    return records.select((F.col("line") - 1).alias("record_id"), F.col("value").alias("body"))
+
+
+def _as_csv_records(table: DataFrame, feed: TableSchema) -> DataFrame:
+    # Spark prints large and small doubles with an exponent, which the feed's format forbids.
+    floats = [name for name, kind in table.dtypes if kind in ("float", "double")]
+    plain = table.withColumns({name: column(name).try_cast("decimal(38,20)") for name in floats})
+    layout = feed.as_text().with_columns(record_id="bigint")
+    rows = conform(with_file_position(plain, "record_id"), layout)
+    return rows.select("record_id", join_csv_record(list(map(column, feed.columns))).alias("body"))
 
 
 def _no_body(body: Column) -> Column:

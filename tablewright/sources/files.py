@@ -16,6 +16,8 @@ from tablewright.functions.columns import column
 
 logger = logging.getLogger(__name__)
 
+MULTILINE_SETTING = "spark.tablewright.csvMultiline"
+
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -44,12 +46,25 @@ def load(reader: DataFrameReader, path: str) -> DataFrame:
 def read_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read Parquet as stored, or CSV with every column as text. A malformed line is an error.
 
-    A large CSV file is split among tasks unless one of its values holds a line break. Finding that
-    out takes a pass over the file, which ``multiline=False`` saves by ruling it out.
+    ``multiline`` declares whether a quoted CSV value may hold a line break, unless the session's
+    ``MULTILINE_SETTING`` says otherwise. Only files without such values can be split among tasks.
+    Either way, lines may end in LF or CRLF, and both may occur in one file.
     """
     if file_format(path) == "parquet":
         return load(spark.read.format("parquet"), path)
-    return load(_csv_reader(spark, path, multiline).option("mode", "FAILFAST"), path)
+    reader = spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    if not is_multiline(spark, multiline):
+        return load(reader, path)
+    # Left to itself, Spark takes the first line ending of a file for the only one.
+    table = load(reader.options(multiLine=True, lineSep="\n"), path)
+    *others, last = table.columns
+    trimmed = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
+    return table.select(*map(column, others), trimmed.alias(last.removesuffix("\r")))
+
+
+def is_multiline(spark: SparkSession, declared: bool) -> bool:
+    """Whether CSV values may hold line breaks: as the session says, or else as declared."""
+    return spark.conf.get(MULTILINE_SETTING, str(declared)).lower() == "true"
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
@@ -57,13 +72,6 @@ def read_layout(spark: SparkSession, path: str) -> DataFrame:
     return read_file(spark, path, multiline=False).limit(0)
 
 
-def read_csv_leniently(spark: SparkSession, path: str, malformed: str) -> DataFrame:
-    """Read CSV as text, keeping a line with too few or too many fields in column ``malformed``."""
-    layout = read_layout(spark, path).schema.add(malformed, "string")
-    reader = _csv_reader(spark, path, multiline=True).schema(layout)
-    return load(reader.option("columnNameOfCorruptRecord", malformed), path)
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV or Parquet. The files of a sorted table give its order when read by name."""
     kind = file_format(path)
@@ -84,19 +92,12 @@ def save_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(str(path))
 
 
+def rejected_path(output_path: str) -> str:
+    """The quarantine beside an output: ``prices.csv`` has ``prices_rejected.parquet``."""
+    stem = str(output_path).rstrip("/").removesuffix(f".{file_format(output_path)}")
+    return f"{stem}_rejected.parquet"
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     return exists(spark, join_path(path, "_SUCCESS"))
-
-
-def _csv_reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
-    reader = spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False)
-    return reader.option("multiLine", multiline and not _is_worth_splitting(spark, path))
-
-
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether cutting the files at lines gives more tasks, and no line ends inside quotes."""
-    lines = load(spark.read.format("text"), path)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0

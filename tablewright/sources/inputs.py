@@ -66,10 +66,7 @@ def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
     Other columns are ignored and an absent one is an error. Text that has to be cast is null if it
     spells a missing value and otherwise must fit; columns declared as text are never altered.
     """
-    headers = _match_headers(df.columns, schema)
-    if absent := [name for name in schema.columns if name not in headers]:
-        raise SchemaError(f"Input {schema.name} lacks the columns {', '.join(absent)}")
-
+    headers = require_headers(df.columns, schema)
     stored_types = dict(df.dtypes)
     picked = []
     for name, declared_type in schema.columns.items():
@@ -80,12 +77,15 @@ def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
     return cast_columns(df.select(*picked), schema.columns)
 
 
-def with_file_position(scan: DataFrame, name: str) -> DataFrame:
+def with_file_position(scan: DataFrame, name: str, file: Column | None = None) -> DataFrame:
     """Number the rows of a file scan from 1, in the order of file names and of rows within them.
 
-    The rows are stored once and are not shuffled: each block of a file only learns its offset.
+    The rows are stored once and are not shuffled: each block of a file only learns its offset. For
+    rows that Spark's readers did not make, ``file`` names the file that one task read them from.
     """
     block = {"_file": F.input_file_name(), "_block": F.input_file_block_start()}
+    if file is not None:
+        block = {"_file": file}
     located = materialize(scan.withColumns({**block, name: F.monotonically_increasing_id()}))
     blocks = located.groupBy(*block).agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
     counted = with_window_columns(materialize(blocks), [], list(block), through=RunningSum("rows"))
@@ -94,6 +94,14 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(*block, "_offset")
 
 
+def require_headers(headers: Sequence[str], schema: TableSchema) -> dict[str, str]:
+    """For each declared column, the header that holds it. An absent one is an error."""
+    found = _match_headers(headers, schema)
+    if absent := [name for name in schema.columns if name not in found]:
+        raise SchemaError(f"Input {schema.name} lacks the columns {', '.join(absent)}")
+    return found
+
+
 def _match_headers(headers: Sequence[str], schema: TableSchema) -> dict[str, str]:
     """For each declared column that the input has, the header that holds it."""
     by_lower_case = {header.lower(): header for header in headers}

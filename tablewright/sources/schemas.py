@@ -15,7 +15,7 @@ class TableSchema:
     aliases: Mapping[str, str] = field(default_factory=dict)
     """Other headers under which source files deliver a column."""
     multiline: bool = True
-    """Whether a CSV value may hold a line break. If not, files are split without being checked."""
+    """Whether a CSV value may hold a line break. If not, a large file is split among tasks."""
 
     @property
     def ddl(self) -> str:
@@ -114,10 +114,16 @@ AUDIOBOOKS = TableSchema(
     aliases={"name": "title", "time": "duration", "language": "book_language"},
 )
 
+SELLER_LISTINGS = replace(
+    AUDIOBOOKS.only("row_id", "title", "author", "narrator", "duration", "price"),
+    name="seller_listings",
+)
+
 GROCERY_SALES = TableSchema(
     "grocery_sales",
     {"row_index": "bigint", "store_id": "bigint", "week_date": "string", "weekly_sales": "double"},
     aliases={"index": "row_index", "date": "week_date"},
+    multiline=False,
 )
 
 STORE_EXTRAS = TableSchema(
@@ -143,6 +149,7 @@ STORE_EXTRAS = TableSchema(
         "size": "store_size",
         "type": "store_type",
     },
+    multiline=False,
 )
 
 BANK_MARKETING = TableSchema(
@@ -181,7 +188,9 @@ EMPLOYEES = TableSchema(
 )
 
 SALARIES = TableSchema(
-    "salaries", {"employee_id": "bigint", "salary": "bigint", "effective_date": "date"}
+    "salaries",
+    {"employee_id": "bigint", "salary": "bigint", "effective_date": "date"},
+    multiline=False,
 )
 
 DEPARTMENTS = TableSchema(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.filesystem import suffix_of
 from tablewright.scratch import scratch_scope
-from tablewright.sources.files import CSV_DIALECT
+from tablewright.sources.files import CSV_DIALECT, is_multiline
 from tablewright.sources.inputs import conform
 from tablewright.sources.schemas import TableSchema
 
@@ -24,7 +24,8 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if suffix_of(landing_dir) != "csv":
         return reader.schema(schema.ddl).parquet(str(landing_dir))
-    reader = reader.options(**CSV_DIALECT, multiLine=schema.multiline, mode="FAILFAST")
+    multiline = is_multiline(spark, schema.multiline)
+    reader = reader.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
     return conform(reader.schema(schema.as_text().ddl).csv(str(landing_dir)), schema)
 
 

@@ -2,16 +2,15 @@
 
 import json
 
-import pytest
-
-from tablewright.operators.documents import flatten_documents
+from tablewright.operators.documents import flatten_documents, with_leaves
+from tests.compare import assert_same_rows
 from tests.tables import table
 
 
-def flatten(spark, documents, **options):
+def flatten(spark, documents):
     bodies = [d if isinstance(d, str) else json.dumps(d) for d in documents]
     records = table(spark, "id int, body string", enumerate(bodies))
-    return flatten_documents(records, "body", **options)
+    return flatten_documents(records, "body")
 
 
 def filled_cells(flat) -> list[dict]:
@@ -61,6 +60,24 @@ def test_depth_has_no_limit(spark):
     assert filled_cells(flat) == [{"top": 1}, {".".join("a" * 20): "end"}]
 
 
-def test_keys_that_are_data_are_refused_rather_than_cut_off(spark):
-    with pytest.raises(ValueError, match="more than 3"):
-        flatten(spark, [{f"k{n}": n} for n in range(4)], max_columns=3)
+def test_one_record_with_very_many_keys_does_not_stop_the_others(spark):
+    flat = flatten(spark, [{"usual": 1}, {f"k{n}": n for n in range(10_001)}])
+    assert len(flat.columns) == 10_003
+    assert filled_cells(flat.select("id", "usual", "k10000")) == [{"usual": 1}, {"k10000": 10_000}]
+
+
+def test_column_names_do_not_depend_on_which_spelling_is_commoner(spark):
+    flat = flatten(spark, [{"Period": "a"}, {"Period": "b"}, {"period": "c"}])
+    assert filled_cells(flat) == [{"Period#2": "a"}, {"Period#2": "b"}, {"period": "c"}]
+
+
+def test_named_leaves_are_read_by_exact_path_and_kind(spark):
+    documents = [
+        {"id": "q", "on": True, "size": {"mw": 3}, "tags": []},
+        {"ID": "q", "on": "yes", "size": {"mw": "NaN"}, "tags": "[]"},
+        {"id": 7, "on": 1, "size.mw": 2.5, "tags": [1]},
+    ]
+    kinds = {"id": "string", "on": "boolean", "size.mw": "double", "tags": "array<string>"}
+    records = table(spark, "n int, body string", enumerate(map(json.dumps, documents)))
+    expected = [(0, "q", True, 3.0, []), (1, *[None] * 4), (2, *[None] * 4)]
+    assert_same_rows(with_leaves(records, "body", kinds), expected)

@@ -145,3 +145,28 @@ def test_first_map_value_follows_the_document_not_the_alphabet(evaluate):
 
     documents = ['{"z": "1", "a": "2"}', '{"z": null, "a": "2"}', "{}", None]
     assert evaluate(first, documents) == ["1", None, None, None]
+    assert evaluate(first, ['{"z": {"name": "Zed"}}', '{"z": {"a": 1}}']) == ["Zed", '{"a":1}']
+
+
+@pytest.mark.parametrize(
+    "pattern, text, moment, unfit",
+    [
+        ("yyyy-MM-dd HH:mm:ss", "2024-09-08 00:30:59", (2024, 9, 8, 0, 30, 59), "2024-09-08"),
+        ("yyyy-MM-dd HH:mm:ss", "0001-01-01 23:00:00", (1, 1, 1, 23), "2024-09-08 24:00:00"),
+        ("dd/MM/yyyy", "29/02/2024", (2024, 2, 29), "29/02/2023"),
+        ("yyyyMMdd", "99991231", (9999, 12, 31), "00000101"),
+        ("dd-MM-yy", "01-02-69", (1969, 2, 1), "01-02-٦٩"),
+        ("yyyy-MMM-d", "2022-MAY-4", (2022, 5, 4), "2022-Mai-4"),
+        ("yyyy.M'T'H:mm:ss.SSS", "2024.3T7:05:00.250", (2024, 3, 1, 7, 5, 0, 250_000), "2024x3"),
+    ],
+)
+def test_a_text_must_fit_its_declared_format_exactly(evaluate, pattern, text, moment, unfit):
+    texts = [text, unfit, f" {text}", f"{text}\n", "", None]
+    parsed = evaluate(lambda value: dates.parse_timestamp(value, pattern), texts)
+    assert parsed == [datetime(*moment), *[None] * 5]
+
+
+@pytest.mark.parametrize("pattern", ["MM-dd", "yyyy-QQ", "yyyy-yy"])
+def test_an_unusable_format_is_refused(spark, pattern):
+    with pytest.raises(ValueError, match=pattern):
+        dates.parse_timestamp(F.lit(""), pattern)
