@@ -6,17 +6,24 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.functions.csv_records import MISSING_TOKENS, is_plain_decimal, is_plain_integer
 from tablewright.functions.dates import parse_iso_date
-from tablewright.functions.text import UNSIGNED_DECIMAL, matches_whole
-from tablewright.functions.values import sentinel_to_null
+from tablewright.functions.text import matches_whole
+from tablewright.functions.values import finite, sentinel_to_null
 from tablewright.operators.cleaning import cast_columns
 from tablewright.sources.files import read_file
 from tablewright.sources.inputs import MISSING_SPELLINGS
 
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
+# A leading zero marks a code, such as a postcode, which a number would not keep.
+_WHOLE = "(?:0|[1-9][0-9]*+)"
+_NUMBER = rf"[-+]?(?:{_WHOLE}(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
+_LARGEST_EXACT_DOUBLE = 2**53
+
 # The narrowest column type that holds each mix of value kinds. Any other mix is text.
 _COLUMN_TYPES = {
     frozenset({"integer"}): "bigint",
+    frozenset({"long_integer"}): "bigint",
+    frozenset({"integer", "long_integer"}): "bigint",
     frozenset({"decimal"}): "double",
     frozenset({"integer", "decimal"}): "double",
     frozenset({"boolean"}): "boolean",
@@ -30,12 +37,13 @@ def count_kinds(text: DataFrame, strict: bool = False) -> dict[str, dict[str, in
     """For each column, how many of its values are of each kind.
 
     With ``strict``, values are held to the format of the delivered feeds, and the kinds are
-    ``missing``, ``integer``, ``decimal`` and ``text``. Otherwise exponents and more spellings of a
-    missing value are allowed, and ``boolean``, ``date`` and ``timestamp`` are told from text.
+    ``missing``, ``integer``, ``decimal`` and ``text``. Otherwise signs, exponents and more
+    spellings of a missing value are allowed, and ``boolean``, ``date`` and ``timestamp`` are told
+    from text. A ``long_integer`` fits a bigint but not a double; a still larger one is text.
     """
     cells = text.select(F.posexplode(F.array(*map(column, text.columns))).alias("index", "value"))
     counts = {name: {} for name in text.columns}
-    kind = _kind(F.col("value"), strict)
+    kind = (_feed_kind if strict else _kind)(F.col("value"))
     for index, name, count in cells.groupBy("index", kind).count().collect():
         counts[text.columns[index]][name] = count
     return counts
@@ -47,10 +55,18 @@ def column_type(kinds: dict[str, int]) -> str:
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV of unknown layout, at the cost of one extra pass. Missing tokens become null."""
+    """Read a CSV of unknown layout, at the cost of one extra pass.
+
+    Words for a missing value become null, except in a column of text, where they may be meant.
+    """
     text = read_file(spark, path)
-    types = {name: column_type(kinds) for name, kinds in count_kinds(text).items()}
-    present = {name: sentinel_to_null(column(name), *MISSING_SPELLINGS) for name in text.columns}
+    counts = count_kinds(text)
+    types = {name: column_type(kinds) for name, kinds in counts.items()}
+    present = {
+        name: sentinel_to_null(column(name), *MISSING_SPELLINGS)
+        for name, kinds in counts.items()
+        if types[name] != "string" or kinds.keys() == {"missing"}
+    }
     return cast_columns(text.withColumns(present), types)
 
 
@@ -60,19 +76,30 @@ def register_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _kind(value: Column, strict: bool) -> Column:
-    missing = MISSING_TOKENS if strict else MISSING_SPELLINGS
-    kind = (
-        F.when(value.isNull() | value.isin(*missing), "missing")
+def _feed_kind(value: Column) -> Column:
+    return (
+        F.when(value.isNull() | value.isin(*MISSING_TOKENS), "missing")
         .when(is_plain_integer(value), "integer")
         .when(is_plain_decimal(value), "decimal")
+        .otherwise("text")
+    )
+
+
+def _kind(value: Column) -> Column:
+    whole = value.try_cast("bigint")
+    whole_kind = (
+        F.when(whole.between(-_LARGEST_EXACT_DOUBLE, _LARGEST_EXACT_DOUBLE), "integer")
+        .when(whole.isNotNull(), "long_integer")
+        .otherwise("text")
+    )
+    is_number = matches_whole(value, _NUMBER) & finite(value.try_cast("double")).isNotNull()
+    is_moment = matches_whole(value, _TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull()
+    return (
+        F.when(value.isNull() | value.isin(*MISSING_SPELLINGS), "missing")
+        .when(matches_whole(value, f"[-+]?{_WHOLE}"), whole_kind)
+        .when(is_number, "decimal")
+        .when(matches_whole(value, "(?i)true|false"), "boolean")
+        .when(parse_iso_date(value).isNotNull(), "date")
+        .when(is_moment, "timestamp")
+        .otherwise("text")
     )
-    if not strict:
-        is_moment = matches_whole(value, _TIMESTAMP) & value.try_cast("timestamp_ntz").isNotNull()
-        kind = (
-            kind.when(matches_whole(value, f"-?{UNSIGNED_DECIMAL}[eE][-+]?[0-9]++"), "decimal")
-            .when(matches_whole(value, "(?i)true|false"), "boolean")
-            .when(parse_iso_date(value).isNotNull(), "date")
-            .when(is_moment, "timestamp")
-        )
-    return kind.otherwise("text")

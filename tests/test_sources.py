@@ -3,14 +3,16 @@
 import csv
 import json
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.sources import database, exports, feeds, files, inputs
+from tablewright.sources import archives, database, exports, feeds, files, inputs
 from tablewright.sources.inference import register_csv
-from tablewright.sources.schemas import SALARIES, SERVER_LOGS, TableSchema
+from tablewright.sources.json_files import split_elements
+from tablewright.sources.schemas import LANDED_RECORDS, SALARIES, SERVER_LOGS, TableSchema
 from tests.compare import assert_same_rows, rows
 from tests.odd_rows import AWKWARD_TEXT
 from tests.tables import table, write_parquet, write_text
@@ -70,19 +72,38 @@ def test_file_position_runs_through_files_and_their_splits(spark, tmp_path, conf
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 400)])
 
 
-@pytest.mark.parametrize("last_note, is_split", [('a, "b"', True), ("two\n400,lines", False)])
-def test_a_large_csv_is_split_unless_a_value_holds_a_line_break(
-    spark, tmp_path, configure, last_note, is_split
+@pytest.mark.parametrize("last_note, multiline", [('a, "b"', False), ("two\n400,lines", True)])
+@pytest.mark.parametrize("endings", [("\r\n", "\n"), ("\n", "\r\n")])
+@pytest.mark.parametrize("split_bytes", [300, 2**27])
+def test_a_csv_gives_the_same_rows_whatever_its_size_and_line_endings(
+    spark, tmp_path, configure, last_note, multiline, endings, split_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
-    made = [*[(n, f"note, {n}") for n in range(399)], (399, last_note)]
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    made = [*[(n, [f"note, {n}", "plain", None][n % 3]) for n in range(399)], (399, last_note)]
     with (tmp_path / "notes.csv").open("w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([NOTES.columns, *made])
-    notes = inputs.read_table(spark, tmp_path / "notes.csv", NOTES)
-    assert (notes.rdd.getNumPartitions() > 1) == is_split
+        csv.writer(file, lineterminator=endings[0]).writerows([NOTES.columns, *made[:200]])
+        csv.writer(file, lineterminator=endings[1]).writerows(made[200:])
+    notes = inputs.read_table(spark, tmp_path / "notes.csv", replace(NOTES, multiline=multiline))
+    assert (notes.rdd.getNumPartitions() > 1) == (split_bytes == 300 and not multiline)
     assert_same_rows(notes, made)
 
 
+@pytest.mark.parametrize("split_bytes", [300, 2**27])
+def test_a_bad_quote_in_a_feed_costs_only_its_own_line(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    bad = ['"unclosed,1', 'A"A,2']
+    good = "".join(f'"n, {n}",{n}' + ("\r\n" if n < 500 else "\n") for n in range(1000))
+    write_text(tmp_path / "in.csv" / "1.csv", "\n".join(["Note,id", *bad, good]))
+    write_text(tmp_path / "in.csv" / "2.csv", 'note,id\n\n"n, 1000",1000')
+    accepted, rejected = feeds.read_csv_feed(spark, tmp_path / "in.csv", NOTES)
+    assert_same_rows(accepted.drop("record_id"), [(n, f"n, {n}") for n in range(1001)])
+    assert_same_rows(rejected, [(1, bad[0], "bad_fields"), (2, bad[1], "bad_fields")])
+
+    write_text(tmp_path / "in.csv" / "3.csv", "id,note\n1,a")
+    with pytest.raises(inputs.SchemaError, match="different headers"):
+        feeds.read_csv_feed(spark, tmp_path / "in.csv", NOTES)
+
+
 def test_gaps_and_whole_numbers_are_read_as_other_tools_export_them(spark, tmp_path):
     path = write_text(tmp_path / "in.csv", "id,note\n10.0,None\nnan,1.0\nNULL,x\n")
     assert rows(inputs.read_table(spark, path, NOTES)) == [(10, "None"), (None, "1.0"), (None, "x")]
@@ -119,6 +140,18 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     ]
 
 
+def test_inference_damages_no_value(spark, tmp_path):
+    text = (
+        "id,postcode,name,share,huge,mixed\n"
+        "9223372036854775807,00501,None,.5,9223372036854775808,9007199254740993\n"
+        "9223372036854775806,10001,Ann,+1.5,1,0.5\n"
+    )
+    assert rows(register_csv(spark, write_text(tmp_path / "in.csv", text), "inferred")) == [
+        (2**63 - 1, "00501", "None", 0.5, "9223372036854775808", "9007199254740993"),
+        (2**63 - 2, "10001", "Ann", 1.5, "1", "0.5"),
+    ]
+
+
 def test_an_output_check_notices_lost_rows_columns_and_files(spark, tmp_path):
     notes = table(spark, NOTES, [(1, "two\nlines"), (2, None)])
     outputs = {"whole": notes, "short": notes.limit(1), "narrow": notes.drop("note")}
@@ -137,13 +170,40 @@ def test_json_files_become_one_record_per_element(spark, tmp_path):
     write_text(tmp_path / "in.json" / "3.json", '[{"cut": "off"}, {')
     records = feeds.read_json_feed(spark, tmp_path / "in.json", "any").orderBy("record_id")
     assert rows(records.select("body", feeds.json_rejection(F.col("body")))) == [
-        ('{"z":"é","a":1}', None),
+        ('{\n    "z": "\\u00e9",\n    "a": 1\n  }', None),
         ("5", "not_json_object"),
         ('{"alone": true}', None),
-        ('[{"cut": "off"}, {', "not_json_object"),
+        ('{"cut": "off"}', None),
+        ("{", "not_json_object"),
     ]
 
 
+@pytest.mark.parametrize("chunk_chars", [1, 2, 7, 1000])
+def test_array_elements_are_found_wherever_the_chunks_end(chunk_chars):
+    def split(text: str) -> list[str]:
+        starts = range(0, len(text), chunk_chars)
+        return list(split_elements(text[start : start + chunk_chars] for start in starts))
+
+    elements = ['{"a": [1.10, {}], "b": "\\"],\\\\"}', '"x,y"', "0.12345678901234567890123", "[]"]
+    assert split(f" \n[ {' , '.join(elements)}\r\n]\n") == elements
+    assert split("[]") == []
+    assert split("[1,]") == split("[1,") == ["1", ""]
+    assert split('[1] [2, "]') == ["1", '[2, "]']
+    assert split("") == [""]
+
+
+def test_an_archive_gives_back_every_record_and_can_be_archived_again(spark, tmp_path):
+    bodies = [None, "", "null", AWKWARD_TEXT, '{\r\n "a": 1.10, "\\u00e9": "\u2028"}', "{"]
+    made = [(n, "f", "x", datetime(2024, 9, 8, 0, 30, 0, n), b) for n, b in enumerate(bodies)]
+    first, second = tmp_path / "first.jsonl", tmp_path / "second.jsonl"
+    archives.write_archive(table(spark, LANDED_RECORDS, made), first)
+    archives.write_archive(archives.read_archive(spark, first), second)
+    assert_same_rows(archives.read_archive(spark, second), made)
+    assert_same_rows(feeds.read_json_feed(spark, second, "f"), made)
+    with pytest.raises(Exception, match="Not an archived record"):
+        archives.read_archive(spark, write_text(tmp_path / "bare.jsonl", '{"a": 1}')).collect()
+
+
 def test_json_lines_become_one_record_each(spark, tmp_path):
     path = write_text(tmp_path / "in.jsonl", '{"a": 1}\noops\n')
     records = feeds.read_json_feed(spark, path, "any").select("record_id", "body")
