@@ -9,7 +9,6 @@ from tablewright.filesystem import join_path
 from tablewright.functions.dates import date_from_parts
 from tablewright.functions.text import replace_text
 from tablewright.functions.values import flag_equals, sentinel_to_null
-from tablewright.operators.cleaning import keep_last
 from tablewright.operators.profiling import DataQualityError, profile_columns, value_counts
 from tablewright.operators.shaping import split_table, stack
 from tablewright.parallel import run_together
@@ -17,7 +16,7 @@ from tablewright.sources.exports import check_output, write_outputs
 from tablewright.sources.files import save_parquet
 from tablewright.sources.inputs import read_exactly, read_input
 from tablewright.sources.schemas import BANK_MARKETING
-from tablewright.sources.stored_tables import VersionedTable
+from tablewright.sources.stored_tables import KeyedRule, VersionedTable
 
 # The files give only month and day; the campaign ran in this year.
 CAMPAIGN_YEAR = 2022
@@ -114,13 +113,9 @@ def merge_clients(table: VersionedTable, delivery: DataFrame) -> None:
 
     The outcome does not depend on how deliveries are split, ordered or repeated.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, ["client_id"], ["last_row_id"], first_row_id=F.min("first_row_id"))
-
     row_ids = [F.col("row_id").alias(name) for name in ("first_row_id", "last_row_id")]
     clients = clean_results(delivery).select("client_id", *TABLES["client"], *row_ids)
-    table.upsert(clients, newest, "client_id")
+    table.upsert(clients, KeyedRule("client_id", {"first_row_id": "min"}, newest_by="last_row_id"))
 
 
 def load_clients(spark: SparkSession, delivery_path: str, table_path: str) -> DataFrame:

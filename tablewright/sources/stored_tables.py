@@ -7,14 +7,17 @@ import json
 import logging
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.filesystem import join_path, list_names, publish_text, read_text, size_in_bytes
 from tablewright.functions.columns import quoted
+from tablewright.operators.cleaning import keep_last
+from tablewright.operators.joins import join_on
 from tablewright.operators.shaping import empty_table, stack
 from tablewright.scratch import materialize
 from tablewright.sources.files import write_table
@@ -25,26 +28,47 @@ INITIAL_BUCKETS = 8
 MAX_BUCKET_BYTES_SETTING = "spark.tablewright.maxBucketBytes"
 DEFAULT_MAX_BUCKET_BYTES = 2**30
 
+# Deltas are folded into the buckets once they have this share of the buckets' size.
+MAX_DELTA_SHARE = 0.5
+# So many deltas of one generation become one of the next, which keeps their number logarithmic.
+DELTAS_PER_GENERATION = 8
+
 # Where rows go that have no partition number or no date. The second is Spark's own folder name.
 NULL_PARTITION = -1
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class KeyedRule(NamedTuple):
+    """How the rows of one key become one row, in any order and grouping."""
+
+    key: str
+    aggregates: Mapping[str, str]
+    """Per column, ``sum``, ``min`` or ``max``."""
+    newest_by: str | None = None
+    """All other columns come from the row that is highest in this one."""
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        folded = {name: F.call_function(how, F.col(name)) for name, how in self.aggregates.items()}
+        if self.newest_by:
+            return keep_last(rows, [self.key], [self.newest_by], **folded)
+        return rows.groupBy(self.key).agg(*[value.alias(name) for name, value in folded.items()])
+
+
 class VersionedTable:
-    """A table whose rows change. A load rewrites only the partitions that it touches.
+    """A table whose rows change. A load rewrites the partitions it touches, or adds a delta.
 
-    New partitions go to a fresh folder under ``data``. A small file under ``versions`` then names
-    the current folder of every partition. Until that file appears, readers see the table as it
-    was, and nothing that they read is ever overwritten.
+    New rows go to a fresh folder under ``data``. A small file under ``versions`` then names the
+    current folder of every partition and delta. Until that file appears, readers see the table as
+    it was, and nothing that they read is ever overwritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._state = {"version": 0, "load": None, "partitions": {}}
+        self._state = {"version": 0, "load": None, "partitions": {}, "deltas": []}
         names = list_names(spark, join_path(path, "versions"))
         if versions := [name for name in names if name.endswith(".json")]:
-            self._state = json.loads(read_text(spark, join_path(path, "versions", versions[-1])))
+            self._state |= json.loads(read_text(spark, join_path(path, "versions", versions[-1])))
 
     def exists(self) -> bool:
         """Whether anything, even an empty delivery, has been loaded."""
@@ -58,39 +82,42 @@ class VersionedTable:
         """The current rows of the given partitions, by default of all."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been loaded at {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
-        folders = [
-            join_path(self.path, "data", folder, f"part={number}")
-            for number, folder in self._state["partitions"].items()
-            if partitions is None or int(number) in partitions
-        ]
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self._read_partitions(partitions)
+        if not self._state["deltas"]:
+            return rows
+        rule, pending = KeyedRule(*self._state["rule"]), self._read_deltas(self._state["deltas"])
+        if partitions is not None:
+            pending = pending.where(_part(self._state["partition_by"]).isin(*partitions))
+        # While the changed keys fit a broadcast, the other rows pass without a shuffle.
+        changed, unchanged = (
+            join_on(rows, pending.select(rule.key), [rule.key], how, null_safe=True)
+            for how in ("left_semi", "left_anti")
+        )
+        return unchanged.unionByName(rule(changed.unionByName(pending)))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or no rows of this schema if nothing has been loaded yet."""
         return self.read() if self.exists() else empty_table(self.spark, schema)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        key: str,
-        load: str | None = None,
-    ) -> None:
-        """``merge`` into hash buckets of a key, whose number grows with the table.
+    def upsert(self, changes: DataFrame, rule: KeyedRule, load: str | None = None) -> None:
+        """Fold the ``changes`` into the rows of their keys, at a cost that follows their size.
 
-        Once the buckets are too large, the next load cuts them to at most half the limit. A few
-        changed keys therefore never cost more than a few buckets, whatever the table's size.
+        They are stored as a reduced delta, which readers combine with the table's hash buckets.
+        Buckets are rewritten only when the deltas have grown to a share of them, or to cut them
+        once they are too large. So all loads together write a small multiple of what they bring.
         """
+        if self._holds(load):
+            return
+        deltas, buckets = self._state["deltas"], len(self.partitions())
+        bucket_bytes = self._state.get("mean_partition_bytes", 0)
         limit = int(self.spark.conf.get(MAX_BUCKET_BYTES_SETTING, str(DEFAULT_MAX_BUCKET_BYTES)))
-        fullness = self._state.get("mean_partition_bytes", 0) / limit
-        partition_by = self._state.get("partition_by")
-        if partition_by is None or fullness > 1:
-            buckets = max(INITIAL_BUCKETS, math.ceil(2 * fullness * len(self.partitions())))
-            partition_by = f"pmod(xxhash64({quoted(key)}), {buckets})"
-        self.merge(changes, combine, partition_by, load)
+        if not buckets or bucket_bytes > limit:
+            buckets = max(INITIAL_BUCKETS, math.ceil(2 * buckets * bucket_bytes / limit))
+            self.merge(changes, rule, f"pmod(xxhash64({quoted(rule.key)}), {buckets})", load)
+        elif sum(delta["bytes"] for delta in deltas) > MAX_DELTA_SHARE * buckets * bucket_bytes:
+            self.merge(changes, rule, self._state["partition_by"], load)
+        else:
+            self._add_delta(changes, rule, load)
 
     def merge(
         self,
@@ -107,18 +134,17 @@ class VersionedTable:
         merge with the same ``load`` id as the last one is skipped, which makes even sums safe to
         retry.
         """
-        if load is not None and load == self._state["load"]:
-            logger.info("Skipped load %s, which %s already holds", load, self.path)
+        if self._holds(load):
             return
-        part = F.coalesce(F.expr(partition_by), F.lit(NULL_PARTITION)).cast("bigint")
-
-        rows = changes
+        if self._state["deltas"]:
+            changes = changes.unionByName(self._read_deltas(self._state["deltas"]))
+        rows, part = changes, _part(partition_by)
         if self.partitions():
             if partition_by != self._state["partition_by"]:
                 affected = self.partitions()
             elif affected is None:
                 affected = {row[0] for row in changes.select(part).distinct().collect()}
-            rows = rows.unionByName(self.read(affected).select(*changes.columns))
+            rows = rows.unionByName(self._read_partitions(affected).select(*changes.columns))
 
         folder = uuid.uuid4().hex
         target = join_path(self.path, "data", folder)
@@ -136,23 +162,63 @@ class VersionedTable:
             partition_by=partition_by,
             schema=merged.drop("part").schema.jsonValue(),
             partitions=kept | written,
+            deltas=[],
             mean_partition_bytes=size_in_bytes(self.spark, target) // max(len(written), 1),
         )
         logger.info("Wrote %d partitions of %s and kept %d", len(written), self.path, len(kept))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to expire."""
-        in_use = set(self._state["partitions"].values())
+        deltas = {delta["folder"] for delta in self._state["deltas"]}
+        in_use = deltas | set(self._state["partitions"].values())
         data = join_path(self.path, "data")
         return [join_path(data, n) for n in list_names(self.spark, data) if n not in in_use]
 
-    def _commit(self, **state) -> None:
-        state["version"] = self._state["version"] + 1
+    def _holds(self, load: str | None) -> bool:
+        if is_repeat := load is not None and load == self._state["load"]:
+            logger.info("Skipped load %s, which %s already holds", load, self.path)
+        return is_repeat
+
+    def _add_delta(self, changes: DataFrame, rule: KeyedRule, load: str | None) -> None:
+        deltas, generation = self._state["deltas"], 0
+        while sum(d["generation"] == generation for d in deltas) == DELTAS_PER_GENERATION - 1:
+            generation += 1
+        absorbed = [delta for delta in deltas if delta["generation"] < generation]
+        folder = uuid.uuid4().hex
+        target = join_path(self.path, "data", folder)
+        reduced = rule(self._read_deltas(absorbed).unionByName(changes))
+        reduced.hint("rebalance").write.parquet(target)
+        size = size_in_bytes(self.spark, target)
+        new = {"folder": folder, "generation": generation, "bytes": size}
+        self._commit(load=load, rule=rule, deltas=[*(d for d in deltas if d not in absorbed), new])
+        logger.info("Added a delta of %d bytes to %s", size, self.path)
+
+    def _read_partitions(self, partitions: Collection[int] | None) -> DataFrame:
+        stored = self._state["partitions"].items()
+        wanted = [(n, folder) for n, folder in stored if partitions is None or int(n) in partitions]
+        return self._read_folders([f"{folder}/part={number}" for number, folder in wanted])
+
+    def _read_deltas(self, deltas: Sequence[dict]) -> DataFrame:
+        return self._read_folders([delta["folder"] for delta in deltas])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schema"])
+        if not folders:
+            return empty_table(self.spark, schema)
+        paths = [join_path(self.path, "data", folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _commit(self, **changes) -> None:
+        state = self._state | changes | {"version": self._state["version"] + 1}
         file = join_path(self.path, "versions", f"{state['version']:010d}.json")
         publish_text(self.spark, file, json.dumps(state))
         self._state = state
 
 
+def _part(partition_by: str) -> Column:
+    return F.coalesce(F.expr(partition_by), F.lit(NULL_PARTITION)).cast("bigint")
+
+
 def export_table(spark: SparkSession, table_path: str, output_path: str) -> None:
     """Write the current rows of a table that loads or streams keep, as plain CSV or Parquet."""
     write_table(VersionedTable(spark, table_path).read(), output_path)

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.nested import parse_json_as
-from tablewright.operators.cleaning import keep_last, screen
+from tablewright.operators.cleaning import screen
 from tablewright.parallel import run_together
 from tablewright.plans import countries
 from tablewright.scratch import materialize
 from tablewright.sources.feeds import json_rejection
-from tablewright.sources.stored_tables import VersionedTable
+from tablewright.sources.stored_tables import KeyedRule, VersionedTable
 from tablewright.streaming.batches import load_batches
 
+NEWEST_FETCH = KeyedRule("country_code", {"n_fetches": "sum"}, newest_by="record_id")
+
 
 def refresh_countries(
     records: DataFrame, output_dir: str, interval: str | None = None
@@ -34,14 +36,10 @@ def refresh_countries(
         quarantine = join_path(output_dir, "rejected", f"load={load}")
         run_together(
             batch.sparkSession,
-            lambda: table.upsert(materialize(fetches(accepted)), _newest, "country_code", load),
+            lambda: table.upsert(materialize(fetches(accepted)), NEWEST_FETCH, load),
             lambda: rejected.write.parquet(quarantine, mode="overwrite"),
         )
 
     responses = records.where(F.col("feed") == countries.FEED)
     load_batches(responses, store, join_path(output_dir, "progress"), interval)
     return table.read_or_empty(fetches(responses).schema)
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    return keep_last(rows, ["country_code"], ["record_id"], n_fetches=F.sum("n_fetches"))

@@ -5,15 +5,23 @@ from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.dates import parse_iso_date
-from tablewright.functions.numbers import total
 from tablewright.functions.values import sentinel_to_null
 from tablewright.operators.cleaning import nan_to_null
 from tablewright.parallel import run_together
 from tablewright.plans.orders import UNKNOWN_DATE
 from tablewright.scratch import materialize
-from tablewright.sources.stored_tables import AppendTable, VersionedTable
+from tablewright.sources.stored_tables import AppendTable, KeyedRule, VersionedTable
 from tablewright.streaming.batches import load_batches
 
+CUSTOMER_TOTALS = KeyedRule(
+    "customer_id",
+    {"n_orders": "sum", "total_sales": "sum", "first_order_date": "min", "last_order_date": "max"},
+)
+
+# Undated orders are filed under months from 1900 on, one for each range of so many order ids.
+UNDATED_IDS_PER_MONTH = 10_000_000
+UNDATED_MONTHS = 600
+
 
 def track_customer_totals(
     orders: DataFrame, output_dir: str, interval: str | None = None
@@ -26,7 +34,9 @@ def track_customer_totals(
     spark = orders.sparkSession
     seen = AppendTable(spark, join_path(output_dir, "seen_orders"), "order_month")
     totals = VersionedTable(spark, join_path(output_dir, "customer_totals"))
-    month = F.trunc(F.coalesce(_real_date(), F.lit(UNKNOWN_DATE)), "month")
+    id_range = F.pmod(F.floor(F.zeroifnull("order_id") / UNDATED_IDS_PER_MONTH), UNDATED_MONTHS)
+    stand_in = F.add_months(F.lit(UNKNOWN_DATE), id_range.cast("int"))
+    month = F.trunc(F.coalesce(_real_date(), stand_in), "month")
     arrivals = nan_to_null(orders).dropna(subset=["customer_id"]).withColumn("order_month", month)
 
     def store(batch: DataFrame, load: str) -> None:
@@ -34,7 +44,7 @@ def track_customer_totals(
         run_together(
             spark,
             lambda: seen.append(new, load),
-            lambda: totals.upsert(_contributions(new), _add_up, "customer_id", load),
+            lambda: totals.upsert(_contributions(new), CUSTOMER_TOTALS, load),
         )
 
     load_batches(arrivals, store, join_path(output_dir, "progress"), interval)
@@ -50,16 +60,7 @@ def _contributions(orders: DataFrame) -> DataFrame:
     return orders.select(
         "customer_id",
         F.lit(1).cast("bigint").alias("n_orders"),
-        F.col("sales_amount").alias("total_sales"),
+        F.zeroifnull("sales_amount").alias("total_sales"),
         _real_date().alias("first_order_date"),
         _real_date().alias("last_order_date"),
     )
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer_id").agg(
-        F.sum("n_orders").alias("n_orders"),
-        total("total_sales").alias("total_sales"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-    )

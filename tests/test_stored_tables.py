@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +10,12 @@ from tablewright.plans import bank, electricity
 from tablewright.sources import stored_tables
 from tablewright.sources.inputs import SchemaError
 from tablewright.sources.schemas import BANK_MARKETING, LANDED_RECORDS
-from tablewright.sources.stored_tables import AppendTable, VersionedTable
+from tablewright.sources.stored_tables import AppendTable, KeyedRule, VersionedTable
 from tests.compare import assert_same_rows, plan_of
 from tests.tables import table, write_parquet
 
+SUMS = KeyedRule("key", {"amount": "sum"})
+
 
 def add(target: VersionedTable, amounts, load=None, partition_by="key"):
     changes = table(target.spark, "key bigint, amount bigint", amounts)
@@ -48,7 +51,7 @@ def test_a_new_partitioning_moves_all_rows(spark, tmp_path):
 def test_buckets_multiply_as_the_table_grows_and_one_key_rewrites_one(spark, tmp_path, configure):
     def upsert(keys: int) -> VersionedTable:
         target = VersionedTable(spark, tmp_path)
-        target.upsert(spark.range(keys).selectExpr("id AS key", "1L AS amount"), add_up, "key")
+        target.upsert(spark.range(keys).selectExpr("id AS key", "1L AS amount"), SUMS)
         return target
 
     configure({stored_tables.MAX_BUCKET_BYTES_SETTING: 20_000})
@@ -58,6 +61,29 @@ def test_buckets_multiply_as_the_table_grows_and_one_key_rewrites_one(spark, tmp
     assert_same_rows(third.read().groupBy("amount").count(), [(1, 49_998), (2, 1), (3, 1)])
 
 
+def test_small_loads_into_a_large_table_write_about_what_they_bring(spark, tmp_path):
+    def load(keys: int, name: str) -> int:
+        changes = spark.range(keys, numPartitions=1).selectExpr("id AS key", "1L AS amount")
+        VersionedTable(spark, tmp_path).upsert(changes, SUMS, name)
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    assert load(50_000, "all") == 50_000
+    assert load(50, "0") == load(50, "0") == 50_050
+    assert [load(50, str(n)) for n in range(1, 20)][-1] == 51_000
+    stored = VersionedTable(spark, tmp_path).read()
+    assert len(stored.inputFiles()) <= stored_tables.INITIAL_BUCKETS + 6
+    assert_same_rows(stored.groupBy("amount").count(), [(1, 49_950), (21, 50)])
+
+
+def test_deltas_are_folded_into_the_buckets_once_they_outgrow_them(spark, tmp_path):
+    target = VersionedTable(spark, tmp_path)
+    for keys in (10, 20_000, 5):
+        target.upsert(spark.range(keys).selectExpr("nullif(id, 0) AS key", "1L AS amount"), SUMS)
+        assert sum(target.read([n]).count() for n in range(8)) == target.read().count()
+    assert all("part=" in name for name in target.read().inputFiles())
+    assert_same_rows(target.read().groupBy("amount").count(), [(1, 19_990), (2, 5), (3, 5)])
+
+
 def test_a_retried_load_is_counted_once(spark, tmp_path):
     for load in ("a", "a", "b", "b"):
         add(VersionedTable(spark, tmp_path), [(1, 10)], load)

@@ -53,6 +53,7 @@ def stop_after_second_batch_writes(patch) -> None:
 
     patch.setattr(AppendTable, "append", stopping(AppendTable.append))
     patch.setattr(VersionedTable, "merge", stopping(VersionedTable.merge))
+    patch.setattr(VersionedTable, "upsert", stopping(VersionedTable.upsert))
 
 
 @pytest.mark.parametrize("name", STREAMS)
