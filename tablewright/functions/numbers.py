@@ -4,16 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(30,0)"
+WIDE_AMOUNT = "decimal(34,4)"
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2) -> Column:
-    """A whole number divided by a count, rounded with halves away from zero; null for count 0.
+    """An amount divided by a count, rounded with halves away from zero; null for count 0.
 
-    The division is done on whole numbers. A double cannot hold a mean like 1.005, and rounding
-    the nearest one could move a row to another rank.
+    The division is exact for amounts of up to four decimals. A double cannot hold a mean like
+    1.005, and rounding the nearest one could move a row to another rank.
     """
     scale = 10**digits
-    numerator = numerator.cast(WIDE_INTEGER)
+    numerator = numerator.cast(WIDE_AMOUNT)
     half = F.when(numerator < 0, -denominator).otherwise(denominator)
     units = F.call_function("div", numerator * (2 * scale) + half, F.nullifzero(denominator * 2))
     return units / float(scale)

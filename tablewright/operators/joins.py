@@ -42,13 +42,13 @@ def left_join_details(
     """A left join to a table that may hold any number of rows per key.
 
     It runs as an inner join, of which both sides can be split, plus the left rows that have no
-    details. Only the distinct keys of the details are shuffled to find those.
+    details. Only the distinct keys of the details are shuffled to find those. Both halves
+    compare keys in the same way, so they share one shuffle of the left table.
     """
-    detail_keys = details.select(*keys).distinct()
-    if not null_safe:
-        detail_keys = detail_keys.dropna()
-    matched = join_on(left, details, keys, "inner", null_safe)
-    unmatched = join_on(left, detail_keys, keys, "left_anti", null_safe=True)
+    for key in [] if null_safe else keys:
+        details = details.where(column(key).isNotNull())
+    matched = join_on(left, details, keys, "inner", null_safe=True)
+    unmatched = join_on(left, details.select(*keys).distinct(), keys, "left_anti", null_safe=True)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 

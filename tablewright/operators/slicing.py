@@ -28,12 +28,13 @@ PLACE = "_place"
 class SlicedGroups(NamedTuple):
     """Rows with a ``SLICE`` column that, within each group, never falls as the order rises.
 
-    In the groups that were cut, the natural order of the column ``PLACE`` is the order of the rows.
-    In all other groups it is null, and the whole group is slice 0.
+    In the groups for which ``is_cut`` holds, the natural order of the column ``PLACE`` is the order
+    of the rows. Every other group lies within one slice.
     """
 
     rows: DataFrame
     slice_count: int
+    is_cut: Column
 
 
 def min_slice_rows(df: DataFrame) -> int:
@@ -41,11 +42,16 @@ def min_slice_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def slice_groups(df: DataFrame, keys: Sequence[str], order: Order) -> SlicedGroups | None:
-    """Slice the groups that are too large for one task; ``None`` if there is no such group."""
+def slice_groups(
+    df: DataFrame, keys: Sequence[str], order: Order, whole_table: bool = False
+) -> SlicedGroups | None:
+    """Slice the groups that are too large for one task; ``None`` if there is no such group.
+
+    With ``whole_table``, the slices run through all groups in the order of their keys instead.
+    """
     group = F.xxhash64(F.lit(0), *map(column, keys))
     place = _comparable(df.schema, [*keys, *order])
-    cuts = _sample_cut_points(df.select(group.alias("group"), place.alias("place")))
+    cuts = _sample_cut_points(df.select(group.alias("group"), place.alias("place")), whole_table)
     if not cuts:
         return None
 
@@ -53,14 +59,14 @@ def slice_groups(df: DataFrame, keys: Sequence[str], order: Order) -> SlicedGrou
         # A run of tied rows is longer than a slice. Only an id can tell them apart, and it has to
         # be stored so that every scan and every retried task sees the same one.
         numbered = materialize(df.withColumn("_copy", F.monotonically_increasing_id()))
-        return slice_groups(numbered, keys, [*order, "_copy"])
+        return slice_groups(numbered, keys, [*order, "_copy"], whole_table)
 
     is_cut = group.isin(sorted({cut.group for cut in cuts}))
-    placed = df.withColumn(PLACE, F.when(is_cut, place))
-    return SlicedGroups(_with_slice(placed, [cut.point for cut in cuts]), len(cuts) + 1)
+    placed = df.withColumn(PLACE, place if whole_table else F.when(is_cut, place))
+    return SlicedGroups(_with_slice(placed, [cut.point for cut in cuts]), len(cuts) + 1, is_cut)
 
 
-def _sample_cut_points(places: DataFrame) -> list[Row]:
+def _sample_cut_points(places: DataFrame, whole_table: bool) -> list[Row]:
     """Rising cut points as JSON. Their number is bounded by the cluster's width, not the data."""
     row_count = places.count()
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -68,7 +74,8 @@ def _sample_cut_points(places: DataFrame) -> list[Row]:
     if row_count <= slice_rows:
         return []
     step = min(SAMPLES_PER_SLICE, math.ceil(slice_rows))
-    number = F.row_number().over(Window.partitionBy("group").orderBy("place"))
+    run = Window.partitionBy(*[] if whole_table else ["group"])
+    number = F.row_number().over(run.orderBy("place"))
     return (
         places.sample(fraction=min(1.0, step / slice_rows), seed=0)
         .repartition(1)

@@ -5,9 +5,10 @@ window runs inside every slice, and each slice is told what it needs from its ne
 or the sum before it, or the value just across its edge. The table itself is shuffled once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -117,6 +118,49 @@ class Lead:
         return F.call_function("lead", F.col(self.source), F.lit(1), carried).over(rows)
 
 
+@dataclass(frozen=True)
+class DenseRank:
+    """The rank of the value among the group's distinct ones. The order must be by it alone."""
+
+    source: str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.dense_rank().over(rows).cast("bigint")
+
+    def summarize(self, place: Column) -> Column:
+        value = F.struct(self.source)
+        ends = F.min_by(value, place).alias("first"), F.max_by(value, place).alias("last")
+        return F.struct(F.count_distinct(value).alias("values"), *ends)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        before = F.sum(summary["values"]).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        continues_a_tie = F.lag(summary["last"]).over(slices).eqNullSafe(summary["first"])
+        return before - F.count_if(continues_a_tie).over(slices)
+
+    def resume(self, rows: WindowSpec, carried: Column) -> Column:
+        return self.over(rows) + F.coalesce(carried, F.lit(0))
+
+
+@dataclass(frozen=True)
+class GroupTotal:
+    """The ``sum`` or the ``count`` of the non-null values of the whole group."""
+
+    source: str
+    function: str = "sum"
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.call_function(self.function, F.col(self.source)).over(_all_of(rows))
+
+    def summarize(self, place: Column) -> Column:
+        return F.call_function(self.function, F.col(self.source))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(_all_of(slices))
+
+    def resume(self, rows: WindowSpec, carried: Column) -> Column:
+        return F.coalesce(carried, self.over(rows))
+
+
 def with_window_columns(
     df: DataFrame, keys: Sequence[str], order: Order, /, **functions: WindowFunction
 ) -> DataFrame:
@@ -125,34 +169,60 @@ def with_window_columns(
     Ties are broken by the columns that the functions read, and rows that still tie take successive
     places. Without keys the whole table is one group, and the result is sorted in its order.
     """
+    return _evaluate(df, keys, order, functions, is_sorted=not keys)
+
+
+def sort_with_window_columns(
+    df: DataFrame, keys: Sequence[str], order: Order, /, **functions: WindowFunction
+) -> DataFrame:
+    """``with_window_columns``, sorted by the keys and the order. One shuffle serves both."""
+    return _evaluate(df, keys, order, functions, is_sorted=True)
+
+
+def _evaluate(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    functions: Mapping[str, WindowFunction],
+    is_sorted: bool,
+) -> DataFrame:
     ordered_by = {key.name for key in sort_keys(order)}
     order = [*order, *sorted({f.source for f in functions.values() if f.source} - ordered_by)]
+    # A window sorts its partitions with null keys first; a flag before each key puts them last.
+    flags = {f"_lacks_{key}": column(key).isNull() for key in keys if is_sorted}
+    groups = [*chain.from_iterable(zip(flags, keys))] or keys
 
-    sliced = slice_groups(df, keys, order)
+    sliced = slice_groups(df, keys, order, is_sorted)
     if sliced is None:
-        group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
-        return df.withColumns({name: f.over(group) for name, f in functions.items()})
+        rows = df.repartition(1).withColumns(flags) if flags else df
+        group = Window.partitionBy(*groups).orderBy(*sort_columns(order))
+        results = [f.over(group).alias(name) for name, f in functions.items()]
+        return rows.select(*map(column, df.columns), *results)
 
     slice_keys = [*keys, SLICE]
     carried = {f"_carried_{name}": f for name, f in functions.items()}
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     carries = (
-        sliced.rows.where(F.col(PLACE).isNotNull())
+        sliced.rows.where(sliced.is_cut)
         .groupBy(*slice_keys)
         .agg(*[f.summarize(F.col(PLACE)).alias(name) for name, f in carried.items()])
         .withColumns({name: f.carry(F.col(name), slices) for name, f in carried.items()})
     )
-    if keys:
-        rows = sliced.rows.repartition(*slice_keys)
-    else:
+    if is_sorted:
         rows = sliced.rows.repartitionById(sliced.slice_count, SLICE)
+    else:
+        rows = sliced.rows.repartition(*slice_keys)
     # There are at most two carry rows per cut point, however large the table is.
     rows = join_on(rows, F.broadcast(carries), slice_keys, "left", null_safe=True)
-    one_slice = Window.partitionBy(*slice_keys).orderBy(*sort_columns(order))
+    one_slice = Window.partitionBy(SLICE, *groups).orderBy(*sort_columns(order))
     results = [
         f.resume(one_slice, F.col(f"_carried_{name}")).alias(name) for name, f in functions.items()
     ]
-    return rows.select(*map(column, df.columns), *results)
+    return rows.withColumns(flags).select(*map(column, df.columns), *results)
+
+
+def _all_of(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_ranks(

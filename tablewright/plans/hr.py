@@ -166,13 +166,17 @@ def run_reports(
     departments_path: str,
     salaries_path: str,
     output_dir: str,
+    salary_type: str = "bigint",
 ) -> DataFrame:
-    """Register employees, departments and salaries as tables and export eight reports as CSV."""
+    """Register employees, departments and salaries as tables and export eight reports as CSV.
+
+    For salaries with cents, declare a ``salary_type`` such as ``decimal(18,2)``.
+    """
     employees, departments, salaries = read_inputs(
         spark,
         (employees_path, EMPLOYEES),
         (departments_path, DEPARTMENTS),
-        (salaries_path, SALARIES),
+        (salaries_path, SALARIES.with_columns(salary=salary_type)),
     )
     employees.createOrReplaceTempView("employees")
     departments.createOrReplaceTempView("departments")

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_iso_date
-from tablewright.functions.numbers import WIDE_INTEGER, rounded_ratio
+from tablewright.functions.numbers import WIDE_AMOUNT, rounded_ratio
 from tablewright.operators.joins import join_summary
 from tablewright.operators.ordering import desc, sort_rows
 from tablewright.operators.windows import (
+    DenseRank,
+    GroupTotal,
     Lag,
     Lead,
     RowNumber,
     RunningSum,
+    sort_with_window_columns,
     with_ranks,
     with_window_columns,
 )
 from tablewright.parallel import run_together
 from tablewright.plans.orders import UNKNOWN_DATE
-from tablewright.scratch import materialize
+from tablewright.scratch import materialize, materialize_in_order
 from tablewright.sources.exports import export_reports
 from tablewright.sources.files import write_table
 from tablewright.sources.inputs import read_input
@@ -49,6 +52,10 @@ SEQUENCE_REPORTS = {
     "running_total": ["running_total_sales"],
 }
 
+CATEGORY_RANK = {"product_rank_in_category": DenseRank("sales")}
+CATEGORY_TOTALS = {"total": GroupTotal("sales"), "size": GroupTotal("sales", "count")}
+SALE_COLUMNS = ["order_id", "category", "product", "sales"]
+
 EXPORT_ORDER = ["category", desc("sales"), "order_id", "product"]
 
 
@@ -58,12 +65,13 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     return dated.withColumnRenamed("sales_amount", "sales")
 
 
-def purchase_sequences(orders: DataFrame, *reports: str) -> DataFrame:
+def purchase_sequences(orders: DataFrame, *reports: str, in_order: bool = False) -> DataFrame:
     """Each purchase with the columns of the named ``SEQUENCE_REPORTS``, all from one shuffle."""
     wanted = [name for report in reports for name in SEQUENCE_REPORTS[report]]
     functions = {name: f for name, f in SEQUENCE_FUNCTIONS.items() if name in wanted}
     purchases = orders.select(*PURCHASE_COLUMNS)
-    rows = with_window_columns(purchases, ["customer_id"], PURCHASE_ORDER, **functions)
+    evaluate = sort_with_window_columns if in_order else with_window_columns
+    rows = evaluate(purchases, ["customer_id"], PURCHASE_ORDER, **functions)
     if "sales_difference" in wanted:
         rows = rows.withColumn("sales_difference", F.col("sales") - F.col("previous_sales"))
     return rows.select(*PURCHASE_COLUMNS, *wanted)
@@ -78,25 +86,12 @@ def customer_rank(orders: DataFrame) -> DataFrame:
 
 def rank_in_category(orders: DataFrame) -> DataFrame:
     """Each sale ranked by its amount within its category, without gaps after ties."""
-    sold = orders.select("category", "product", "sales")
-    ranked = with_ranks(sold, ["category"], dense=True, product_rank_in_category=[desc("sales")])
-    return sort_rows(ranked, ["category", "product_rank_in_category"])
+    return _by_category(orders.select(*SALE_COLUMNS).drop("order_id"), CATEGORY_RANK)
 
 
 def category_average_delta(orders: DataFrame) -> DataFrame:
     """Each sale beside its category's mean. The mean is subtracted before either is rounded."""
-    categories = orders.groupBy("category").agg(
-        F.sum("sales").alias("total"), F.count("sales").alias("size")
-    )
-    sold = orders.select("order_id", "category", "product", "sales")
-    ordered = sort_rows(join_summary(sold, categories, ["category"]), ["category", desc("sales")])
-    total, size = F.col("total"), F.col("size")
-    excess = F.col("sales").cast(WIDE_INTEGER) * size - total
-    return ordered.select(
-        *sold.columns,
-        rounded_ratio(total, size).alias("avg_sales_category"),
-        rounded_ratio(excess, size).alias("difference_vs_category_avg"),
-    )
+    return _against_mean(_by_category(orders.select(*SALE_COLUMNS), CATEGORY_TOTALS))
 
 
 def month_over_month(orders: DataFrame) -> DataFrame:
@@ -151,38 +146,50 @@ def export_sorted(spark: SparkSession, orders_path: str, output_path: str) -> Da
     schema = SHOP_ORDERS.only("category", "sales_amount", "order_id", "product")
     orders = read_input(spark, orders_path, schema).withColumnRenamed("sales_amount", "sales")
     numbered = with_window_columns(orders, [], EXPORT_ORDER, position=RowNumber())
-    ordered = numbered.select("position", *orders.columns)
+    ordered = materialize_in_order(numbered.select("position", *orders.columns))
     write_table(ordered, output_path)
     return ordered
 
 
-def run_reports(spark: SparkSession, orders_path: str, output_dir: str) -> DataFrame:
-    """Register shop orders as the table ``sales_orders`` and export eight reports as CSV."""
-    typed_orders(read_input(spark, orders_path, INPUT)).createOrReplaceTempView("sales_orders")
-    orders = spark.table("sales_orders")
+def run_reports(
+    spark: SparkSession, orders_path: str, output_dir: str, amount_type: str = "bigint"
+) -> DataFrame:
+    """Register shop orders as the table ``sales_orders`` and export eight reports as CSV.
 
-    def sorted_sequences() -> DataFrame:
-        rows = purchase_sequences(orders, *SEQUENCE_REPORTS)
-        return sort_rows(rows, ["customer_id", "purchase_number"])
+    For sales with cents, declare an ``amount_type`` such as ``decimal(18,2)``.
+    """
+    raw = read_input(spark, orders_path, INPUT.with_columns(sales_amount=amount_type))
+    typed_orders(raw).createOrReplaceTempView("sales_orders")
+    orders = spark.table("sales_orders")
 
-    sequences, customers, products, categories = run_together(
+    # Six of the reports are projections of two sorted tables.
+    sold, category_functions = orders.select(*SALE_COLUMNS), CATEGORY_RANK | CATEGORY_TOTALS
+    sequences, categories, customers = run_together(
         spark,
-        sorted_sequences,
+        lambda: materialize_in_order(purchase_sequences(orders, *SEQUENCE_REPORTS, in_order=True)),
+        lambda: materialize_in_order(_by_category(sold, category_functions)),
         lambda: customer_rank(orders),
-        lambda: rank_in_category(orders),
-        lambda: category_average_delta(orders),
     )
-    # The four sequence reports are projections of one sorted table; caching keeps its order.
-    sequences.persist()
-    try:
-        reports = {
-            **{n: sequences.select(*PURCHASE_COLUMNS, *c) for n, c in SEQUENCE_REPORTS.items()},
-            "customer_sales_rank": customers,
-            "product_dense_rank": products,
-            "category_average_delta": categories,
-            "month_over_month": month_over_month(orders),
-        }
-        written = export_reports(spark, output_dir, reports, ["sales", "total_sales"])
-    finally:
-        sequences.unpersist()
+    reports = {
+        **{n: sequences.select(*PURCHASE_COLUMNS, *c) for n, c in SEQUENCE_REPORTS.items()},
+        "customer_sales_rank": customers,
+        "product_dense_rank": categories.drop("order_id", *CATEGORY_TOTALS),
+        "category_average_delta": _against_mean(categories),
+        "month_over_month": month_over_month(orders),
+    }
+    written = export_reports(spark, output_dir, reports, ["sales", "total_sales"])
     return written.select("report", "row_count", F.col("control_total").alias("sales_covered"))
+
+
+def _by_category(sold: DataFrame, functions: dict) -> DataFrame:
+    return sort_with_window_columns(sold, ["category"], [desc("sales")], **functions)
+
+
+def _against_mean(sold: DataFrame) -> DataFrame:
+    total, size = F.col("total"), F.col("size")
+    excess = F.col("sales").cast(WIDE_AMOUNT) * size - total
+    return sold.select(
+        *SALE_COLUMNS,
+        rounded_ratio(total, size).alias("avg_sales_category"),
+        rounded_ratio(excess, size).alias("difference_vs_category_avg"),
+    )

@@ -31,7 +31,7 @@ def export_reports(
     """Write each report, a DataFrame or a Spark SQL text, as ``<name>.csv``.
 
     Returns ``report, row_count, column_count, control_total``, measured during the writes. The
-    control total sums the first of the whole-number ``control_columns`` that the report has.
+    control total sums the first of the exact ``control_columns`` that the report has.
     """
     observed, observations = {}, {}
     for name, report in reports.items():
@@ -48,7 +48,7 @@ def export_reports(
             "report": name,
             "row_count": F.lit(observation.get["rows"]).cast("bigint"),
             "column_count": F.lit(len(observed[name].columns)).cast("bigint"),
-            "control_total": F.lit(observation.get["control"]).cast("bigint"),
+            "control_total": F.lit(observation.get["control"]) + F.lit(0).cast("bigint"),
         }
         for name, observation in observations.items()
     )

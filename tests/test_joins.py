@@ -65,3 +65,10 @@ def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(configu
 def test_a_small_summary_spares_the_table_its_shuffle(skewed):
     df = skewed.withColumn("key", F.col("key") % 5)
     assert "hashpartitioning" not in plan_of(join_summary(df, df.groupBy("key").count(), ["key"]))
+
+
+def test_both_halves_of_a_detail_join_share_the_shuffle_of_the_left_table(spark, configure, skewed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = left_join_details(skewed, spark.range(100).selectExpr("id AS key", "id"), ["key"])
+    assert len(joined.collect()) == 30_000
+    assert "ReusedExchange" in plan_of(joined)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tablewright.operators.ordering import desc, sample_n, sort_columns, sort_rows
 from tablewright.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, slice_groups
 from tablewright.operators.windows import (
+    DenseRank,
+    GroupTotal,
     Lag,
     Lead,
     RowNumber,
     RunningSum,
+    sort_with_window_columns,
     with_ranks,
     with_window_columns,
 )
@@ -125,3 +128,33 @@ def test_a_sample_depends_on_its_seed_and_not_on_the_layout(spark):
 def test_a_sample_favours_no_part_of_the_table(spark):
     tenths = sample_n(spark.range(100_000), "id", 5_000).groupBy(F.expr("id div 10000")).count()
     assert all(400 < count < 600 for _, count in rows(tenths))
+
+
+@pytest.mark.parametrize("slice_rows", [20, 10**6])
+def test_sorted_windows_equal_plain_ones_and_come_in_order(spark, configure, slice_rows):
+    configure({MIN_SLICE_ROWS_SETTING: slice_rows})
+    df = spark.range(900).selectExpr(
+        "nullif(greatest(id % 7, 3), 6) AS key", "nullif(least(id % 31, 20), 4) AS amount"
+    )
+    group = Window.partitionBy("key")
+    plain = df.select(
+        "*",
+        F.dense_rank().over(group.orderBy(F.desc_nulls_last("amount"))),
+        F.sum("amount").over(group),
+        F.count("amount").over(group),
+    ).orderBy(F.asc_nulls_last("key"), F.desc_nulls_last("amount"))
+    functions = {
+        "rank": DenseRank("amount"),
+        "total": GroupTotal("amount"),
+        "size": GroupTotal("amount", "count"),
+    }
+    found = sort_with_window_columns(df, ["key"], [desc("amount")], **functions)
+    assert found.collect() == plain.collect()
+
+
+def test_a_window_may_be_cut_at_thousands_of_points(spark, configure):
+    configure({MIN_SLICE_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 750})
+    df = spark.range(30_000, numPartitions=2).selectExpr("0 AS key", "id")
+    assert slice_groups(df, ["key"], ["id"]).slice_count > 2_500
+    numbered = with_window_columns(df, ["key"], ["id"], number=RowNumber())
+    assert numbered.where("number = id + 1").count() == 30_000
