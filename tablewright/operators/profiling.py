@@ -3,14 +3,14 @@
 NaN counts as null throughout, and empty text is a value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
 from tablewright.functions.numbers import total
-from tablewright.operators.cleaning import nan_to_null
+from tablewright.operators.cleaning import FLOAT_TYPES, nan_to_null
 from tablewright.operators.joins import join_summary
 from tablewright.operators.shaping import cells, constant_table, select_by_type
 
@@ -26,8 +26,50 @@ def profile_shape(df: DataFrame) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: its position, type and null count, beside the shape of the table."""
-    filled = F.array(*[F.count(column(name)) for name in df.columns])
-    counts = nan_to_null(df).agg(F.count("*").alias("row_count"), filled.alias("filled"))
+    return _column_rows(df, df.agg(*_column_counts(df)))
+
+
+def observe_columns(df: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``df``, and a function that gives its ``profile_columns`` for free once it was written."""
+    observation = Observation()
+
+    def profile() -> DataFrame:
+        return _column_rows(df, _one_row(df.sparkSession, observation.get))
+
+    return df.observe(observation, *_column_counts(df)), profile
+
+
+def profile_with_duplicates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``profile_columns`` and ``count_duplicates`` of whole rows, from a single pass."""
+    copies = F.col("_copies")
+    rows = nan_to_null(df).groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    _, *repeats = _copy_counts(copies)
+    found = rows.agg(*_column_counts(df, copies), *repeats).first()
+    counts = _one_row(df.sparkSession, found.asDict())
+    return _column_rows(df, counts), counts.drop("filled")
+
+
+def without_duplicates(profile: DataFrame) -> DataFrame:
+    """The row of ``count_duplicates`` for a table just deduplicated, from its column profile."""
+    none = [_bigint(0).alias(name) for name in ("duplicate_rows", "duplicate_groups")]
+    return profile.where(F.col("position") == 1).select("row_count", *none)
+
+
+def _column_counts(df: DataFrame, copies: Column | int = 1) -> list[Column]:
+    def is_filled(name: str, kind: str) -> Column:
+        value = column(name)
+        return value.isNotNull() & ~F.isnan(value) if kind in FLOAT_TYPES else value.isNotNull()
+
+    filled = [total(F.when(is_filled(*field), copies)) for field in df.dtypes]
+    return [total(F.lit(copies)).alias("row_count"), F.array(*filled).alias("filled")]
+
+
+def _one_row(spark: SparkSession, counts: dict) -> DataFrame:
+    kinds = {name: "array<bigint>" if name == "filled" else "bigint" for name in counts}
+    return constant_table(spark, *[F.lit(counts[n]).cast(kinds[n]).alias(n) for n in counts])
+
+
+def _column_rows(df: DataFrame, counts: DataFrame) -> DataFrame:
     names, types = (F.lit(list(values)) for values in zip(*df.dtypes))
     index = F.col("index")
     return counts.select("row_count", F.posexplode("filled").alias("index", "filled")).select(
@@ -72,11 +114,15 @@ def count_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
 
 def summarize_copies(groups: DataFrame, copies: Column) -> DataFrame:
     """The row of ``count_duplicates``, from groups whose numbers of copies are already known."""
-    return groups.agg(
+    return groups.agg(*_copy_counts(copies))
+
+
+def _copy_counts(copies: Column) -> list[Column]:
+    return [
         total(copies).alias("row_count"),
         total(copies - 1).alias("duplicate_rows"),
         F.count_if(copies > 1).alias("duplicate_groups"),
-    )
+    ]
 
 
 def list_duplicates(df: DataFrame, keys: Sequence[str], size: str = "group_size") -> DataFrame:

@@ -10,7 +10,6 @@ from tablewright.functions.values import differs_from
 from tablewright.operators.cleaning import keep_last, screen
 from tablewright.operators.ordering import sample_n, sort_rows
 from tablewright.operators.profiling import (
-    count_duplicates,
     list_duplicates,
     profile_columns,
     summarize_copies,
@@ -116,7 +115,7 @@ def run_clean(spark: SparkSession, listings_path: str, output_dir: str) -> DataF
     books = kept.drop("n_listings")
     duplicates = {
         "before": summarize_copies(kept, F.col("n_listings")),
-        "after": count_duplicates(books, BOOK_KEY),
+        "after": summarize_copies(kept, F.lit(1)),
     }
     outputs = {
         "audiobooks_clean.csv": books,

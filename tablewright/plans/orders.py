@@ -1,5 +1,6 @@
 """Cleaning of web shop orders, and the sales reports drawn from the clean table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,13 +8,18 @@ from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.columns import rows_of
-from tablewright.functions.dates import parse_iso_date, year_month
+from tablewright.functions.dates import ISO_DATE, parse_date, year_month
 from tablewright.functions.numbers import total
 from tablewright.operators.aggregates import total_by
-from tablewright.operators.cleaning import fill_constant, fill_group_mean, nan_to_null
+from tablewright.operators.cleaning import drop_missing, fill_constant, fill_group_mean, nan_to_null
 from tablewright.operators.ordering import desc, sort_rows
-from tablewright.operators.profiling import count_duplicates, profile_columns
+from tablewright.operators.profiling import (
+    observe_columns,
+    profile_with_duplicates,
+    without_duplicates,
+)
 from tablewright.operators.shaping import stack
+from tablewright.parallel import run_together
 from tablewright.scratch import materialize
 from tablewright.sources.exports import write_outputs
 from tablewright.sources.files import save_parquet
@@ -35,20 +41,21 @@ INPUT = SHOP_ORDERS.only(
 UNKNOWN_DATE = date(1900, 1, 1)
 
 
-def fill_gaps(raw: DataFrame) -> DataFrame:
+def fill_gaps(raw: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """Orders that have a customer, with category means for missing prices and a typed date.
 
     The means are taken after guests are dropped but while repeated rows still count.
     """
-    known = raw.select(*INPUT.columns).dropna(subset=["customer_id"])
+    known = drop_missing(raw.select(*INPUT.columns), ["customer_id"])
     priced = fill_group_mean(known, "unit_price", ["category"])
-    dated = priced.withColumn("order_date", parse_iso_date(F.col("order_date")))
+    readings = [parse_date(F.col("order_date"), pattern) for pattern in date_formats]
+    dated = priced.withColumn("order_date", F.coalesce(*readings))
     return fill_constant(dated, {"order_date": UNKNOWN_DATE})
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """The filled orders without exact repeats, each with its ``total_sales``."""
-    orders = fill_gaps(raw).dropDuplicates()
+    orders = fill_gaps(raw, date_formats).dropDuplicates()
     return orders.withColumn("total_sales", F.col("quantity") * F.col("unit_price"))
 
 
@@ -116,18 +123,33 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return before.unionByName(audit(fill_gaps(raw), {"filled": copies, "deduplicated": F.lit(1)}))
 
 
-def run_etl(spark: SparkSession, orders_path: str, output_dir: str) -> DataFrame:
-    """Clean shop orders, and write them with three sales reports and a quality report."""
+def run_etl(
+    spark: SparkSession,
+    orders_path: str,
+    output_dir: str,
+    date_formats: Sequence[str] = (ISO_DATE,),
+) -> DataFrame:
+    """Clean shop orders, and write them with three sales reports and a quality report.
+
+    An order's date is read in the first of the ``date_formats`` that fits, such as ``dd/MM/yyyy``.
+    """
     raw = read_input(spark, orders_path, INPUT)
-    orders = save_parquet(clean_orders(raw), join_path(output_dir, "clean_orders.parquet"))
-    stages = {"before": raw, "after": orders}
+
+    def write_clean() -> tuple[DataFrame, DataFrame]:
+        clean, profile = observe_columns(clean_orders(raw, date_formats))
+        return save_parquet(clean, join_path(output_dir, "clean_orders.parquet")), profile()
+
+    (orders, after), (before, repeats) = run_together(
+        spark, write_clean, lambda: profile_with_duplicates(raw)
+    )
+    duplicates = {"before": repeats, "after": without_duplicates(after)}
     outputs = {
         "clean_orders.csv": orders,
         "top_customers.csv": sales_by_customer(orders),
         "top_products.csv": quantity_by_product(orders),
         "sales_by_month.csv": sales_by_month(orders),
-        "quality/columns.csv": stack(stages, "stage", profile_columns),
-        "quality/duplicates.csv": stack(stages, "stage", count_duplicates),
+        "quality/columns.csv": stack({"before": before, "after": after}, "stage"),
+        "quality/duplicates.csv": stack(duplicates, "stage"),
     }
     write_outputs(spark, output_dir, outputs)
     return orders
