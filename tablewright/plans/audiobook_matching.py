@@ -2,7 +2,8 @@
 
 Two listings match if they are the same recording (author, narrator and length) and their titles
 agree apart from case, accents, spacing, punctuation, an edition note and one slip of the keyboard.
-Numbers must agree exactly, because "Book 2" is not a misspelling of "Book 3".
+What the slip leaves intact must be most of each title, so "Cat" is no misspelling of "Cot".
+Numbers, Roman numerals and lone letters must agree exactly, because they tell volumes apart.
 
 Titles meet on shared keys and are never compared pair by pair, so a studio that publishes a third
 of the catalogue costs no more than any other author.
@@ -22,14 +23,19 @@ from tablewright.sources.schemas import AUDIOBOOKS
 
 SHOWN_COLUMNS = ["row_id", "title", "author", "narrator", "duration"]
 
-EDITION_NOTE = r"[(\[]\s*(?:unabridged|abridged|audiobook)(?: edition| version)?\s*[)\]]"
+_EDITION = r"(?:unabridged|abridged|audiobook)(?:\s+edition|\s+version)?"
+EDITION_NOTE = rf"[(\[]\s*{_EDITION}\s*[)\]]|[-–:,]\s*{_EDITION}[\s.]*\z"
+
+_ROMAN_NUMERAL = r"(?=[clxvi])c{0,3}(?:xc|xl|l?x{0,3})(?:ix|iv|v?i{0,3})"
+_IN_WORD = r"[^\s\p{Z}\p{P}]|['’]"
+VOLUME_MARK = rf"\p{{N}}+|(?<!{_IN_WORD})(?:{_ROMAN_NUMERAL}|\p{{L}})(?!{_IN_WORD})"
 
 # Accented Latin letters and the plain ones that a typist may use for them.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 
-# In a shorter title, one other letter more likely makes another word than a typo.
-MIN_LENGTH_FOR_TYPOS = 10
+# The share of a title, of whatever length, that a slip must leave as it is.
+MIN_SIMILARITY = 0.75
 
 
 def title_key(title: Column) -> Column:
@@ -39,13 +45,14 @@ def title_key(title: Column) -> Column:
     return F.nullif(F.regexp_replace(folded, noise, ""), F.lit(""))
 
 
-def retyped_groups(listings: DataFrame) -> DataFrame:
+def retyped_groups(listings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every listing of each book that appears under more than one spelling of its title.
 
     ``group_id`` is the lowest ``row_id`` of the book, and ``canonical_title`` that listing's title.
     """
     candidates = _candidates(listings.select(*SHOWN_COLUMNS))
-    members = join_summary(candidates, _title_groups(candidates), ["recording", "key"])
+    titles = _title_groups(candidates, min_similarity)
+    members = join_summary(candidates, titles, ["recording", "key"])
     groups = members.groupBy("group_id").agg(
         F.min_by("title", "row_id").alias("canonical_title"),
         F.count("*").alias("n_listings"),
@@ -55,10 +62,15 @@ def retyped_groups(listings: DataFrame) -> DataFrame:
     return join_summary(shown, groups.where(F.col("n_spellings") > 1), ["group_id"], "inner")
 
 
-def run_matching(spark: SparkSession, listings_path: str, output_path: str) -> None:
+def run_matching(
+    spark: SparkSession,
+    listings_path: str,
+    output_path: str,
+    min_similarity: float = MIN_SIMILARITY,
+) -> None:
     """Write the groups of listings that are one audiobook under retyped titles."""
-    listings = read_input(spark, listings_path, AUDIOBOOKS, position="row_id")
-    write_table(retyped_groups(listings), output_path)
+    listings = read_input(spark, listings_path, AUDIOBOOKS.only(*SHOWN_COLUMNS), position="row_id")
+    write_table(retyped_groups(listings, min_similarity), output_path)
 
 
 def _candidates(listings: DataFrame) -> DataFrame:
@@ -73,27 +85,27 @@ def _candidates(listings: DataFrame) -> DataFrame:
     spellings = hashed.groupBy("digest").agg((F.min(spelling) != F.max(spelling)).alias("several"))
     retitled = join_summary(hashed, spellings.where("several"), ["digest"], "left_semi")
 
-    numbers = F.regexp_extract_all("title", F.lit(r"\p{N}+"), 0).alias("numbers")
-    recording = F.sha2(F.to_json(F.struct(*identity, numbers)), 256)
+    marks = F.regexp_extract_all(F.lower("title"), F.lit(VOLUME_MARK), 0).alias("marks")
+    recording = F.sha2(F.to_json(F.struct(*identity, marks)), 256)
     keyed = retitled.withColumns({"recording": recording, "key": title_key(F.col("title"))})
     return materialize(keyed).where(F.col("key").isNotNull())
 
 
-def _title_groups(candidates: DataFrame) -> DataFrame:
+def _title_groups(candidates: DataFrame, min_similarity: float) -> DataFrame:
     """The ``group_id`` of each title key of each recording."""
     titles = candidates.groupBy("recording", "key").agg(F.min("row_id").alias("id"))
-    merged = titles.join(connected_components(_typo_links(titles)), "id", "left")
+    merged = titles.join(connected_components(_typo_links(titles, min_similarity)), "id", "left")
     return merged.select("recording", "key", F.coalesce("component", "id").alias("group_id"))
 
 
-def _typo_links(titles: DataFrame) -> DataFrame:
+def _typo_links(titles: DataFrame, min_similarity: float) -> DataFrame:
     """Link the titles of a recording that are equal once each may lose one letter.
 
     That covers a letter added, dropped, mistyped or swapped with its neighbour. Every title is
     linked only to the lowest id that shares a variant with it.
     """
-    long_enough = titles.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS)
-    variants = _shortened_variants(list_duplicates(long_enough, ["recording"]))
+    variants = _shortened_variants(list_duplicates(titles, ["recording"]))
+    variants = variants.where(F.col("share_left") >= min_similarity).drop("share_left")
     shared = (
         variants.groupBy("recording", "variant")
         .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
@@ -120,5 +132,8 @@ def _shortened_variants(titles: DataFrame) -> DataFrame:
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor(stays).over(so_far).bitwiseXOR(stays)
     after = F.bit_xor(moves).over(whole).bitwiseXOR(F.bit_xor(moves).over(so_far))
-    spelled = titles.repartition("id").select("id", "recording", letters)
-    return spelled.select("id", "recording", before.bitwiseXOR(after).alias("variant"))
+    measured = titles.repartition("id").withColumn("length", F.length("key"))
+    share_left = 1 - F.col("letter").isNotNull().cast("int") / F.col("length")
+    return measured.select("id", "recording", "length", letters).select(
+        "id", "recording", before.bitwiseXOR(after).alias("variant"), share_left.alias("share_left")
+    )

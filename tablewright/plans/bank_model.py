@@ -1,15 +1,14 @@
 """A logistic model of who accepts a loan offer, from what is known before the call."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.filesystem import join_path
 from tablewright.functions.columns import rows_of
-from tablewright.functions.numbers import round_half_even
 from tablewright.functions.values import finite, flag_equals
 from tablewright.operators.shaping import constant_table
 from tablewright.parallel import run_together
@@ -29,14 +28,16 @@ CATEGORIES = [
     "previous_outcome",
 ]
 
-# The plausible range of each number. Values are clipped to it and scaled to -2..2.
-NUMBER_RANGES = {
-    "age": (15, 100),
-    "number_contacts": (1, 15),
-    "previous_campaign_contacts": (0, 8),
-    "cons_price_idx": (90, 97),
-    "euribor_three_months": (-1, 7),
-}
+NUMBERS = [
+    "age",
+    "number_contacts",
+    "previous_campaign_contacts",
+    "cons_price_idx",
+    "euribor_three_months",
+]
+
+# Numbers are clipped to these quantiles of the training rows, and scaled to -2..2.
+RANGE_QUANTILES = [0.005, 0.995]
 
 # Scaled numbers keep this many decimals, so that similar clients share one row in training.
 NUMBER_DECIMALS = 1
@@ -70,10 +71,12 @@ def train(examples: DataFrame) -> PipelineModel:
     The rows are read once. Those that look alike to the model become one weighted row, so the
     passes of the fit cost less and less per row as the data grows.
     """
-    inputs = _model_inputs()
+    inputs = _model_inputs(examples)
+    named = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
+    scaler = SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="_x", numFeatures=HASHED_FEATURES)
     outcome = F.avg(F.col("accepted").cast("double")).alias("label"), F.count("*").alias("weight")
-    profiles = materialize(examples.withColumns(inputs).groupBy(*inputs).agg(*outcome))
+    profiles = materialize(scaler.transform(examples).groupBy(*inputs).agg(*outcome))
     seen = hasher.transform(profiles).select("_x", "label", "weight")
 
     features = seen.unionByName(_faint_examples(examples.sparkSession)).persist()
@@ -87,15 +90,14 @@ def train(examples: DataFrame) -> PipelineModel:
             maxIter=MAX_PASSES,
             tol=1e-3,
         )
-        return PipelineModel([hasher, regression.fit(features)])
+        return PipelineModel([scaler, hasher, regression.fit(features)])
     finally:
         features.unpersist()
 
 
 def score(model: PipelineModel, clients: DataFrame) -> DataFrame:
     """Add each row's ``probability`` of accepting."""
-    scored = model.transform(clients.withColumns(_model_inputs()))
-    return scored.select(*clients.columns, "probability")
+    return model.transform(clients).select(*clients.columns, "probability")
 
 
 def model_quality(scored: DataFrame) -> DataFrame:
@@ -137,21 +139,26 @@ def run_training(spark: SparkSession, campaign_path: str, output_dir: str) -> Da
 
 def run_scoring(spark: SparkSession, model_path: str, clients_path: str, output_path: str) -> None:
     """Score the clients of a future campaign with a saved loan model."""
-    schema = BANK_MARKETING.only("client_id", *CATEGORIES, *NUMBER_RANGES)
+    schema = BANK_MARKETING.only("client_id", *CATEGORIES, *NUMBERS)
     scored = score(PipelineModel.load(str(model_path)), read_table(spark, clients_path, schema))
     write_table(scored.select("client_id", "probability"), output_path)
 
 
-def _model_inputs() -> dict[str, Column]:
-    """What the model sees. Ids and the length of the call are deliberately not among it."""
-    inputs = {name: F.lower(F.trim(name)) for name in CATEGORIES}
-    for name, (low, high) in NUMBER_RANGES.items():
-        value = finite(F.col(name))
-        clipped = F.when(value < low, low).when(value > high, high).otherwise(value)
-        inputs[name] = round_half_even(4 * (clipped - low) / (high - low) - 2, NUMBER_DECIMALS)
-        inputs[f"{name}_missing"] = value.isNull().cast("double")
+def _model_inputs(examples: DataFrame) -> dict[str, str]:
+    """What the model sees, as SQL that is saved with it and holds the ranges learned here.
+
+    Ids and the length of the call are deliberately not among it.
+    """
+    quantiles = [F.percentile_approx(finite(F.col(name)), RANGE_QUANTILES) for name in NUMBERS]
+    inputs = {name: f"lower(trim({name}))" for name in CATEGORIES}
+    for name, learned in zip(NUMBERS, examples.agg(*quantiles).first()):
+        low, high = learned or (0.0, 0.0)
+        is_known = f"abs(double({name})) < double('inf')"
+        share = f"(least(greatest({name}, {low}D), {high}D) - ({low}D)) / {high - low or 1.0}D"
+        inputs[name] = f"if({is_known}, round(4 * {share} - 2, {NUMBER_DECIMALS}), NULL)"
+        inputs[f"{name}_missing"] = f"if({is_known}, 0D, 1D)"
     # The young and the old accept more often than those in between.
-    inputs["age_squared"] = inputs["age"] ** 2
+    inputs["age_squared"] = f"pow({inputs['age']}, 2)"
     return {f"_{name}": value for name, value in inputs.items()}
 
 

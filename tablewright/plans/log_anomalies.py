@@ -26,6 +26,9 @@ MIN_SLOWDOWN = 1.5
 PRIOR_REQUESTS_FOR_ERRORS = 500
 PRIOR_REQUESTS_FOR_LATENCY = 20
 
+# A few unlucky requests on a quiet route are no incident, however unusual they are.
+MIN_PERIOD_REQUESTS = 5
+
 MIN_LOG_LATENCY_VARIANCE = 0.05
 MAX_QUIET_HOURS = 1
 
@@ -142,5 +145,6 @@ def _periods(flagged: DataFrame, threshold: float) -> DataFrame:
             typical_ms(F.col("usual_log") * F.col("timed")).alias("usual_response_time_ms"),
             F.max("score").alias("score"),
         )
+        .where(F.col("total_requests") >= MIN_PERIOD_REQUESTS)
         .drop("period")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import audiobook_matching, audiobooks
 from tablewright.scratch import scratch_path
 from tablewright.sources.data_folder import load_table, table_path
-from tablewright.sources.schemas import AUDIOBOOKS
+from tablewright.sources.schemas import AUDIOBOOKS, SELLER_LISTINGS
 
 RELEASE_DATE = """
     CASE WHEN regexp_full_match(releasedate, '[0-9]{2}-[0-9]{2}-[0-9]{2}')
@@ -87,6 +87,11 @@ def audiobook_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiobook_matching.retyped_groups(_listings(spark, data_dir))
 
 
+def seller_listing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of hand-typed seller listings that are one audiobook, with volumes kept apart."""
+    return audiobook_matching.retyped_groups(load_table(spark, data_dir, SELLER_LISTINGS))
+
+
 def audiobook_inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random listings from the catalogue and from each of two views of it."""
     return audiobooks.inspection_sample(_listings(spark, data_dir))

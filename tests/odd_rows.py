@@ -235,6 +235,7 @@ TABLES = [
     (schemas.USER_HEALTH, USER_HEALTH),
     (schemas.SUPPLEMENT_USAGE, SUPPLEMENT_USAGE),
     (schemas.AUDIOBOOKS, AUDIOBOOKS),
+    (schemas.SELLER_LISTINGS, [(*row[:5], row[-1]) for row in AUDIOBOOKS]),
     (schemas.GROCERY_SALES, GROCERY_SALES),
     (schemas.STORE_EXTRAS, STORE_EXTRAS),
     (schemas.BANK_MARKETING, BANK_MARKETING),

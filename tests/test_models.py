@@ -144,6 +144,30 @@ def test_anomalies_are_the_planted_incidents_and_not_the_nightly_routine(spark):
     )
 
 
+def test_quiet_routes_raise_under_one_false_alarm_in_ten_thousand_hours(spark):
+    rng, start, routes, hours = random.Random(3), datetime(2024, 9, 1), 60, 21 * 24
+    made = [
+        {
+            "request_ts": start + timedelta(hours=hour),
+            "endpoint": f"/quiet-{chr(0x4E00 + route)}",
+            "status_code": 503 if rng.random() < 0.01 else 200,
+            "response_time_ms": round(rng.lognormvariate(10 if rng.random() < 0.002 else 5, 0.4)),
+        }
+        for route, hour in itertools.product(range(routes), range(hours))
+        for _ in range(rng.randrange(7))
+    ]
+    assert find_anomalies(table(spark, schemas.SERVER_LOGS, made)).count() < routes * hours / 10_000
+
+
+def test_loan_model_learns_the_range_of_its_numbers(spark):
+    made = [
+        {"client_id": n, "cons_price_idx": 300.0 + n, "campaign_outcome": ["no", "yes"][n > 60]}
+        for n in range(100)
+    ]
+    examples = bank_model.with_labels(table(spark, schemas.BANK_MARKETING, made))
+    assert area_under_roc(bank_model.score(bank_model.train(examples), examples).toPandas()) > 0.99
+
+
 def test_retyped_titles_are_grouped_and_other_books_are_not(spark):
     # The misspellings are made up for the test.
     long_title = "A very long road " * 10_000
@@ -151,9 +175,13 @@ def test_retyped_titles_are_grouped_and_other_books_are_not(spark):
         ["The Salt Road", "THE SALT ROAD ", "The Salt Road.", "The Sält Road (Unabridged)"],
         ["Winter Harbour", "Winter Harbor", "Wintre Harbor"],
         ["Iron Gate, Book 1", "Iron Gate: Book 1"],
+        ["Ember", "Embre", "Emmber - unabridged"],
+        ["The Long Winter Part II", "the long wintre part ii"],
         [long_title + "to the sea", long_title + "to the see"],
     ]
     others = ["Iron Gate, Book 2", "Cat", "Cot", "Twin", "Twin", long_title + "uphill", "?", None]
+    others += [f"The Long Winter Part {number}" for number in ("III", "IV", "V", "X")]
+    others += ["Learn Spanish Level A", "Learn Spanish Level B"]
     made = [(title, "N", "1 hr") for title in [*itertools.chain(*books), *others]]
     made += [("The Salt Road!", "Another narrator", "1 hr"), ("The Salt Road?", "N", "2 hrs")]
     listings = [(n, title, None, *recording) for n, (title, *recording) in enumerate(made)]
