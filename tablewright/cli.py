@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
+from pathlib import Path
 
 from tablewright.plans import (
     audiobook_matching,
@@ -14,20 +16,25 @@ from tablewright.plans import (
     countries,
     deliveries,
     electricity,
+    electricity_trends,
     health,
     hr,
     inspection,
+    ledger,
     log_anomalies,
     logs,
     orders,
     retail,
     retail_forecast,
+    retail_warehouse,
     sales,
     smartphones,
+    strict_dates,
 )
 from tablewright.queries.catalogue import export_query, find_queries
-from tablewright.session import build_session
+from tablewright.session import build_session, changed_setting
 from tablewright.sources import database, exports, stored_tables
+from tablewright.sources.files import MULTILINE_SETTING
 from tablewright.streaming import jobs as streams
 
 JOBS = {
@@ -38,10 +45,14 @@ JOBS = {
     "bank-train": bank_model.run_training,
     "bank-score": bank_model.run_scoring,
     "countries-load": countries.run_load,
+    "countries-replay": countries.run_replay,
+    "dates-load": strict_dates.load_strictly,
+    "dates-quarantine": strict_dates.load_or_quarantine,
     "deliveries-quarantine": deliveries.run_quarantine,
     "electricity-sales": electricity.run_sales,
     "electricity-load-prices": electricity.load_prices,
     "electricity-capability": electricity.run_capability,
+    "electricity-quarters": electricity_trends.run_quarterly_changes,
     "health-merge": health.run_merge,
     "hr-reports": hr.run_reports,
     "hr-organisation": hr.run_organisation,
@@ -52,6 +63,8 @@ JOBS = {
     "retail-clean": retail.run_clean,
     "retail-forecast": retail_forecast.run_forecast,
     "retail-backtest": retail_forecast.run_backtest,
+    "retail-warehouse": retail_warehouse.run_load,
+    "sales-ledger": ledger.run_ledger,
     "sales-reports": sales.run_reports,
     "smartphones-prepare": smartphones.run_prepare,
     "stream-logs": streams.ingest_logs,
@@ -74,6 +87,11 @@ ARGUMENT_TYPES = {int: int, int | None: int, float: float, date: date.fromisofor
 def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("tablewright", description="Run one job on Spark.")
+    parser.add_argument(
+        "--multiline",
+        choices=["true", "false"],
+        help="whether CSV values may hold line breaks; large files are split only if not",
+    )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs.items():
         command = commands.add_parser(
@@ -90,16 +108,21 @@ def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser(jobs).parse_args(argv))
-    job = arguments.pop("job")
+    job, multiline = arguments.pop("job"), arguments.pop("multiline")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    job(build_session(), **arguments)
+    spark = build_session()
+    with changed_setting(spark, MULTILINE_SETTING, multiline) if multiline else nullcontext():
+        job(spark, **arguments)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     """Required parameters become positional, others options. Keyword-only ones stay in Python."""
     command.set_defaults(job=job)
     for name, parameter in inspect.signature(job).parameters.items():
+        if name == "properties":
+            hint = "a file of key=value lines for the database connection, such as its password"
+            command.add_argument("--properties", type=_read_properties, metavar="FILE", help=hint)
         if name == "spark" or parameter.kind is parameter.KEYWORD_ONLY:
             continue
         kind = ARGUMENT_TYPES.get(parameter.annotation, str)
@@ -108,7 +131,15 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             option = "--" + name.replace("_", "-")
             hint = None if parameter.default is None else "default: %(default)s"
-            command.add_argument(option, type=kind, default=parameter.default, help=hint)
+            count = "+" if parameter.annotation == Sequence[str] else None
+            command.add_argument(
+                option, type=kind, nargs=count, default=parameter.default, help=hint
+            )
+
+
+def _read_properties(path: str) -> dict[str, str]:
+    lines = [line.partition("=") for line in Path(path).read_text().splitlines()]
+    return {k.strip(): value.strip() for k, sign, value in lines if sign and not k.startswith("#")}
 
 
 def _query_list() -> str:

@@ -1,5 +1,7 @@
 """Weekly store sales joined to their circumstances, and the seasonal reports on them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tablewright.filesystem import join_path
 from tablewright.functions.dates import parse_iso_date
 from tablewright.functions.numbers import round_half_even, total
 from tablewright.functions.values import flag_equals
-from tablewright.operators.cleaning import fill_global_mean, nan_to_null
+from tablewright.operators.cleaning import drop_missing, fill_global_mean, nan_to_null
 from tablewright.operators.joins import join_on
 from tablewright.operators.profiling import DataQualityError, profile_columns
 from tablewright.scratch import materialize
@@ -79,7 +81,7 @@ def holiday_uplift(sales: DataFrame, extras: DataFrame) -> DataFrame:
     circumstances = extras.select("row_index", "dept", "is_holiday").distinct()
     holiday, amount = flag_equals(F.col("is_holiday"), 1), F.col("weekly_sales")
     return (
-        merge_extras(sales.dropna(subset=["weekly_sales"]), circumstances)
+        merge_extras(drop_missing(sales, ["weekly_sales"]), circumstances)
         .groupBy("store_id", "dept")
         .agg(
             F.count_if(holiday).alias("holiday_weeks"),
@@ -98,9 +100,12 @@ def run_clean(
     output_dir: str,
     database: str | None = None,
     split_column: str | None = None,
+    *,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean weekly sales from a database table, and write them with their monthly averages."""
-    sales = conform(read_database_table(spark, database, sales_table, split_column), GROCERY_SALES)
+    stored = read_database_table(spark, database, sales_table, split_column, properties=properties)
+    sales = conform(stored, GROCERY_SALES)
     merged = merge_extras(sales, read_input(spark, extras_path, EXTRAS_INPUT))
     clean = clean_sales(materialize(merged.drop("row_index")))
     outputs = {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import retail, retail_forecast
+from tablewright.plans import retail, retail_forecast, retail_warehouse
 from tablewright.queries.sql_fragments import iso_date, without_nan
 from tablewright.scratch import scratch_path
 from tablewright.sources.data_folder import load_table, table_path
@@ -35,6 +35,42 @@ RETAIL_CLEAN_JOB_SQL = f"""
 """
 
 
+def retail_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the weekly sales into a warehouse, and return its facts with their store and week."""
+    load_table(spark, data_dir, GROCERY_SALES).createOrReplaceTempView(GROCERY_SALES.name)
+    extras_path, output_dir = table_path(data_dir, STORE_EXTRAS), scratch_path(spark, "warehouse")
+    return retail_warehouse.run_load(spark, GROCERY_SALES.name, extras_path, output_dir)
+
+
+def _commonest(trait: str) -> str:
+    return f"""(
+        SELECT DISTINCT ON (store_id) store_id, {trait}
+        FROM (
+            SELECT store_id, {trait}, count(*) AS uses
+            FROM grocery_sales JOIN store_extras USING (row_index)
+            WHERE {trait} IS NOT NULL GROUP BY ALL
+        )
+        ORDER BY uses DESC, {trait}
+    )"""
+
+
+RETAIL_WAREHOUSE_JOB_SQL = f"""
+    WITH sales AS (SELECT *, {iso_date("week_date")} AS day FROM grocery_sales)
+    SELECT row_index, store_id AS store_key,
+           coalesce(strftime(day, '%Y%m%d')::BIGINT, 0) AS week_key,
+           (SELECT min(dept) FROM store_extras AS e WHERE e.row_index = sales.row_index) AS dept,
+           {without_nan("weekly_sales")} AS weekly_sales, store_id, store_type, store_size,
+           day AS week_date, month(day)::INTEGER AS month,
+           CASE WHEN day IS NOT NULL THEN EXISTS (
+               FROM sales AS other JOIN store_extras AS e USING (row_index)
+               WHERE e.is_holiday = 1 AND other.day = sales.day
+           ) END AS is_holiday
+    FROM sales
+    LEFT JOIN {_commonest("store_type")} USING (store_id)
+    LEFT JOIN {_commonest("store_size")} USING (store_id)
+"""
+
+
 def retail_monthly_avg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned weekly sales averaged by month of the year."""
     merged = retail.merge_extras(*_tables(spark, data_dir))

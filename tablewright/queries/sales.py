@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import sales
-from tablewright.queries.sql_fragments import iso_date, rounded_ratio, union_all
+from tablewright.plans import ledger, sales
+from tablewright.queries.sql_fragments import iso_date, rounded_ratio, union_all, without_nan
 from tablewright.scratch import scratch_path
 from tablewright.sources.data_folder import load_table, table_path
 from tablewright.sources.schemas import SHOP_ORDERS
@@ -188,3 +188,25 @@ SALES_WINDOW_REPORTS_JOB_SQL = union_all(
         "month_over_month": MONTH_OVER_MONTH_SQL,
     }.items()
 )
+
+
+def sales_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book the orders into a monthly ledger per customer that is exact to the cent."""
+    output_dir = scratch_path(spark, "ledger")
+    return ledger.run_ledger(spark, table_path(data_dir, SHOP_ORDERS), output_dir)
+
+
+SALES_LEDGER_JOB_SQL = f"""
+    WITH booked AS (
+        SELECT customer_id, date_trunc('month', order_date)::DATE AS sales_month,
+               quantity::DECIMAL(20, 0)
+                   * round(price::VARCHAR::DECIMAL(38, 20), 2)::DECIMAL(15, 2) AS amount
+        FROM (SELECT *, {without_nan("unit_price")} AS price FROM {_ORDERS})
+        WHERE quantity IS NOT NULL AND abs(price) < 1e12
+    )
+    SELECT customer_id, sales_month, count(*) AS n_orders, sum(greatest(amount, 0)) AS charged,
+           sum(least(amount, 0)) AS refunded, sum(amount) AS net_sales,
+           sum(net_sales) OVER (PARTITION BY customer_id ORDER BY sales_month) AS running_sales
+    FROM booked
+    GROUP BY customer_id, sales_month
+"""

@@ -2,14 +2,18 @@
 
 import csv
 import json
+from datetime import date
 
 import pytest
 
 from tablewright import cli
+from tablewright.operators.profiling import DataQualityError
 from tablewright.operators.slicing import MIN_SLICE_ROWS_SETTING
+from tablewright.plans import retail_warehouse, strict_dates
+from tablewright.queries.strict_dates import LOADED_DATES_SQL, strict_date_load
 from tablewright.sources import schemas
 from tablewright.sources.data_folder import table_path
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.tables import table, write_parquet, write_text
 
 
@@ -54,14 +58,17 @@ def test_the_query_command_lists_the_queries(capsys):
         "audiobooks-match",
         "bank-split",
         "countries-load",
+        "countries-replay",
         "deliveries-quarantine",
         "electricity-capability",
+        "electricity-quarters",
         "electricity-sales",
         "export-table",
         "log-anomalies",
         "log-reports",
         "orders-etl",
         "profile",
+        "sales-ledger",
         "sales-reports",
         "smartphones-prepare",
     ],
@@ -304,7 +311,7 @@ def test_smartphones_from_a_wider_file(spark, run, delivered, tmp_path):
     prepared = rows(spark.read.parquet(str(tmp_path / "smartphones.parquet")))
     assert prepared == [(1, "acme", "droid", 199.0, None, 2.2, 4000.0, 6.1)]
     rejected = rows(spark.read.parquet(str(tmp_path / "rejected" / "smartphones.parquet")))
-    assert rejected == [(3, '"acme,Short,9900,7.5,2.2,3000,6,6.1,droid"', "bad_fields")]
+    assert rejected == [(3, "acme,Short,9900,7.5,2.2,3000,6,6.1,droid", "bad_fields")]
 
 
 def test_countries_from_a_json_array(run, delivered, tmp_path):
@@ -343,3 +350,133 @@ def test_any_query_can_be_exported(run, odd_dir, tmp_path):
     assert lines_of(tmp_path / "out.csv")[1:] == ["2|Vacant||"]
     with pytest.raises(ValueError, match="no query nonsense"):
         run("query", "nonsense", odd_dir, tmp_path / "out.csv")
+
+
+@pytest.mark.parametrize("job", ["countries-load", "countries-replay"])
+def test_countries_are_archived_as_delivered_and_rebuilt_from_that(run, delivered, tmp_path, job):
+    response = '{"area": 1.10,\n  "x": 0.12345678901234567890123, "cca3": "ASA"}'
+    run("countries-load", delivered("all of it.json", f"[{response}, 7]"), tmp_path / "a")
+    archive = tmp_path / "a" / "raw" / "countries.jsonl"
+    lines = [line for part in archive.glob("part-*") for line in part.read_bytes().splitlines()]
+    assert [json.loads(line)["body"] for line in lines] == [response, "7"]
+    run(job, archive, tmp_path / "b")
+    assert lines_of(tmp_path / "b" / "countries.csv")[1:] == ["1|||||||1.1|||ASA"]
+
+
+def test_logs_may_be_declared_to_hold_line_breaks(run, delivered, tmp_path):
+    header = "timestamp,endpoint,method,status_code,response_time_ms,user_id,ip_address"
+    logs = delivered("logs.csv", header, '2024-09-08 00:30:00,"/a\nb",GET,200,10,u1,::1')
+    run("--multiline", "true", "log-reports", logs, tmp_path)
+    assert lines_of(tmp_path / "requests_by_endpoint.csv")[1:] == ["/a\nb|1"]
+
+
+def test_orders_keep_their_dates_in_any_declared_format(run, delivered, tmp_path):
+    orders = delivered(
+        "orders.csv",
+        "order_id,customer_id,product,category,quantity,unit_price,order_date,country",
+        "1,ann,mug,home,2,5,2025-01-10 08:30:00,X",
+        "2,ann,mug,home,1,5,03/02/2025,",
+    )
+    run("orders-etl", orders, tmp_path, "--date-formats", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy")
+    assert lines_of(tmp_path / "sales_by_month.csv")[1:] == ["2025-01|10.0", "2025-02|5.0"]
+    profile = lines_of(tmp_path / "quality" / "columns.csv")
+    assert {"before|country|8|string|2|8|1|1", "after|country|8|string|2|9|1|1"} <= set(profile)
+
+
+def test_sales_reports_take_amounts_with_cents(run, delivered, tmp_path):
+    header = "order_id,customer_id,customer_name,order_date,category,product,sales"
+    orders = delivered("o.csv", header, "1,a,A,2024-01-01,c,p,19.99", "2,a,A,2024-01-02,c,q,0.02")
+    run("sales-reports", orders, tmp_path, "--amount-type", "decimal(18,2)")
+    assert lines_of(tmp_path / "running_total.csv")[-1] == "a|A|2|2024-01-02|q|0.02|20.01"
+    assert lines_of(tmp_path / "category_average_delta.csv")[1] == "1|c|p|19.99|10.01|9.99"
+
+
+@pytest.mark.parametrize("price_type", ["double", "decimal(20,4)"])
+def test_ledger(spark, run, delivered, tmp_path, price_type):
+    orders = delivered(
+        "orders.csv",
+        "order_id,customer_id,order_date,quantity,unit_price",
+        "1,ann,2024-02-01,3,1.005",
+        "2,ann,2024-02-09,-1,19.99",
+        "3,ann,never,1,20",
+        "4,ann,2024-02-09,,1",
+        "5,ann,2024-02-09,1,NaN",
+        "6,ann,2024-02-09,1,-1000000000000",
+    )
+    run("sales-ledger", orders, tmp_path, "--price-type", price_type)
+    assert lines_of(tmp_path / "ledger.csv")[1:] == [
+        "ann|2024-02-01|2|3.03|-19.99|-16.96|-16.96",
+        "ann||1|20.00|0.00|20.00|3.04",
+    ]
+    rejected = spark.read.parquet(str(tmp_path / "rejected" / "orders.parquet"))
+    reasons = [(4, "no_quantity"), (5, "no_price"), (6, "price_out_of_range")]
+    assert_same_rows(rejected.select("order_id", "reason"), reasons)
+
+
+def test_quarterly_changes(run, tmp_path):
+    def price(period, amount):
+        return "electricity_sales", f"{period},Q,,,residential,{amount},c"
+
+    def plant(period, name, value):
+        names = {"state": {"id": "Q"}, "source": {"description": "wind"}, "plant": {"name": name}}
+        document = {"period": period, "capability": {"summer": {"value": value}}, **names}
+        return "electricity_capability", json.dumps(document)
+
+    prices = {"2023-11": 8, "2023-12": 12, "2024-01": 15, "2024-07": 9, "2024-13": 1}
+    plants = [("2024-01", "a", 1), ("2024-01", "b", 2), ("2024-02", "a", 5), ("2024-02", "a", "6")]
+    bodies = [price("2024-01", 99), *map(price, prices, prices.values())]
+    bodies += [plant(*figure) for figure in plants]
+    made = [{"record_id": n, "feed": feed, "body": body} for n, (feed, body) in enumerate(bodies)]
+    landed = write_parquet(tmp_path / "landed.parquet", schemas.LANDED_RECORDS, made)
+    run("electricity-quarters", landed, tmp_path / "quarters.csv")
+    assert lines_of(tmp_path / "quarters.csv")[1:] == [
+        "capability|Q|wind|2024-01-01|4.0||",
+        "price|Q|residential|2023-10-01|10.0||",
+        "price|Q|residential|2024-01-01|15.0|10.0|1.5",
+        "price|Q|residential|2024-07-01|9.0||",
+    ]
+
+
+def test_warehouse_from_a_database_with_connection_properties(spark, run, delivered, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    made = [(1, 4, "2024-05-03", 5.0), (2, 4, "someday", 6.0), (3, 8, "2024-05-03", None)]
+    sales, url = table(spark, schemas.GROCERY_SALES, made), f"jdbc:derby:memory:{tmp_path.name}"
+    # The login is made up for the test. Only this user's schema holds the table.
+    sales.coalesce(1).write.jdbc(f"{url};create=true", "weekly", properties={"user": "clerk"})
+    extras = [(1, 9, 0, "B", 70), (1, 7, 1, "A", None), (2, 9, 1, None, 70), (5, 1, 1, "C", 1)]
+    extras = write_parquet(tmp_path / "extras.parquet", retail_warehouse.EXTRAS_INPUT, extras)
+    login = delivered("login.properties", "# read only", "user = clerk")
+    run("retail-warehouse", "weekly", extras, tmp_path, "--database", url, "--properties", login)
+
+    names = retail_warehouse.Warehouse._fields
+    facts, stores, weeks = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in names)
+    week = 20240503
+    assert_same_rows(facts, [(1, 4, week, 7, 5.0), (2, 4, 0, 9, 6.0), (3, 8, week, None, None)])
+    assert_same_rows(stores, [(4, 4, "A", 70), (8, 8, None, None)])
+    assert_same_rows(weeks, [(week, date(2024, 5, 3), 5, True), (0, None, None, None)])
+    doubled = retail_warehouse.Warehouse(facts, stores.union(stores), weeks)
+    with pytest.raises(DataQualityError, match="6 facts with a store"):
+        retail_warehouse.check_warehouse(doubled, sales)
+
+
+def test_one_bad_date_refuses_a_table_and_keeps_the_earlier_one(spark, run, delivered, tmp_path):
+    output = tmp_path / "days.parquet"
+    good = delivered("a.csv", "n,day", "1,31/12/2024", "2,")
+    run("dates-load", good, output, "day", "dd/MM/yyyy")
+    bad = delivered("b.csv", "n,day", "3,01/01/2025", "4,31/02/2025")
+    with pytest.raises(strict_dates.BadDateError, match="day is no dd/MM/yyyy date: 31/02/2025"):
+        run("dates-load", bad, output, "day", "dd/MM/yyyy")
+    assert_same_rows(spark.read.parquet(str(output)), [("1", date(2024, 12, 31)), ("2", None)])
+
+    run("dates-quarantine", bad, output, "day", "dd/MM/yyyy")
+    assert rows(spark.read.parquet(str(output))) == [("3", date(2025, 1, 1))]
+    rejected = spark.read.parquet(str(tmp_path / "days_rejected.parquet"))
+    assert rows(rejected) == [("4", "31/02/2025", "bad_date")]
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_strict_loads_account_for_every_row(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    report = strict_date_load(spark, data_dir)
+    assert_matches_sql(report.drop("offending_text"), LOADED_DATES_SQL, data_dir)
+    assert all(row.refused == (row.offending_text is not None) for row in report.collect())

@@ -42,6 +42,7 @@ ORDERS = {
 
 # The queries that take another route once a group outgrows a task.
 SLICED = [
+    "category_average_delta",
     "customer_sales_rank",
     "describe_numeric",
     "endpoint_latency_gap",
@@ -107,6 +108,9 @@ def test_query_without_sql_survives_odd_input(spark, request, name, folder):
     [
         ("errors_by_endpoint", "GreaterThanOrEqual(status_code,400)"),
         ("errors_by_endpoint", "ReadSchema: struct<endpoint:string,status_code:bigint>"),
+        ("filter_compare", "GreaterThan(weekly_sales,10000.0)"),
+        ("drop_null_rows", "PushedFilters: [IsNotNull(customer_id), IsNotNull(unit_price)]"),
+        ("retail_holiday_uplift", "PushedFilters: [IsNotNull(weekly_sales)]"),
         ("countries_by_region", "EqualTo(feed,countries)"),
         ("department_current_payroll", "LessThanOrEqual(effective_date,2024-12-31)"),
         ("month_over_month", "ReadSchema: struct<order_date:string,sales_amount:bigint>"),
