@@ -1,20 +1,15 @@
 """Running Python on the executors over Arrow batches that hold a bounded amount of text."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.filesystem import publish_bytes
+from tablewright.executors import ship_library
 from tablewright.functions.columns import column
 from tablewright.llm.arrays import chunks
-from tablewright.scratch import scratch_path
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 4 << 20
@@ -31,7 +26,7 @@ def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], data_type: str, texts: Column
 ) -> Column:
     """The column that ``function`` computes, one value per text, from slices of ``texts``."""
-    _ship_library(spark)
+    ship_library(spark)
 
     def by_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[part]) for part in _slices(batch)])
@@ -41,7 +36,7 @@ def map_texts(
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that ``function`` makes of the batches of each partition."""
-    _ship_library(df.sparkSession)
+    ship_library(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -54,19 +49,3 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It runs from an archive, which spark-submit has sent along already.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = scratch_path(spark, f"{package.name}.zip")
-    publish_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
