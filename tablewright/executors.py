@@ -1,16 +1,23 @@
 """Preparing executors to run the library's Python code."""
 
 import io
+import re
 import zipfile
 from functools import cache
 from pathlib import Path
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from tablewright.filesystem import publish_bytes
 from tablewright.scratch import lasting_path
 
 
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The store behind a Hadoop URI, for Python code on an executor, and the path within it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library without having it installed."""

@@ -11,11 +11,10 @@ from functools import partial
 from itertools import chain, dropwhile, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.executors import ship_library
+from tablewright.executors import open_store, ship_library
 from tablewright.sources.files import load
 from tablewright.sources.inputs import with_file_position
 
@@ -67,7 +66,7 @@ def split_elements(chunks: Iterable[str]) -> Iterator[str]:
 
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-        store, path = FileSystem.from_uri(uri)
+        store, path = open_store(uri)
         stream = store.open_input_stream(path)
         with io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="") as text:
             elements = split_elements(iter(partial(text.read, CHUNK_CHARS), ""))
