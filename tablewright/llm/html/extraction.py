@@ -44,7 +44,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def train_extractor(
-    labelled: DataFrame | None = None, max_pages: int = 300, n_starter_pages: int = 400
+    labelled: DataFrame | None = None, max_pages: int = 300, n_starter_pages: int = 500
 ) -> TreeModel:
     """Fit the model to at most ``max_pages`` of ``labelled``, and to made-up pages in many layouts.
 

@@ -66,7 +66,9 @@ class Forest:
         self.parents = np.where(np.array(parents) < 0, -1, np.array(parents) + self._roots)
         self.levels = np.split(np.argsort(depths, kind="stable"), np.bincount(depths).cumsum()[:-1])
         self.kinds = np.array([_KIND_OF.get(tag, 0) for tag in tags])
-        self._looks = np.array(list(map(hash, zip(tags, attributes))))
+        looks = factorize(np.array(list(map(hash, zip(tags, attributes)))))
+        self._families = factorize(looks * (len(looks) + 1) + self.parents + 1)
+        self._is_named = np.array(list(map(bool, attributes)))
         self._cues = np.array(list(map(_cue_bits, attributes)))
         self._own_chars = np.array(list(map(len, self.texts)), float)
         self._own_links = np.array(links, float)
@@ -109,41 +111,50 @@ class Forest:
         headline = self._headlines()
         holds_headline = self.below(headline) > 0
         is_marked = self.is_kind("furniture") | self._has_cue("furniture")
-        is_furniture = is_marked & ~holds_headline
+        # A name such as "sidebar-layout" must not condemn the element that holds the article.
+        is_bulk = (chars - links > 0.8 * self.of_page(chars - links)) & self.is_kind("box")
+        is_furniture = is_marked & ~np.where(self.of_page(holds_headline), holds_headline, is_bulk)
         own_prose = (self._own_chars - self._own_links) * ~self.within(is_furniture)
         prose = self.below(own_prose)
         is_box = self.is_kind("box", "article", "header") & ~holds_headline
-        is_paragraph = self.is_kind("text", "paragraph") | (runs == 1) & self._has_twin()
+        has_twin = self._has_twin(self.parents >= 0)
+        is_paragraph = self.is_kind("text", "paragraph") | (runs == 1) & has_twin
         direct_prose = self.of_children(prose * is_paragraph) * (runs > 1)
         most_direct = np.maximum.reduceat(direct_prose, self.offsets[:-1])[self.pages]
         # The smallest element that holds the headline and some prose besides.
         is_around = holds_headline & (prose > self.of_page(self.below(prose * headline)))
         is_story = is_around & (self.of_children(is_around) == 0)
+        in_story = self.within(is_story)
         after_headline = headline.cumsum() - self.of_page(headline.cumsum()) > 0
         is_sentence = np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts])
         opens_with_label = self._opens_with_label(is_sentence) & (runs > 1)
+        is_line = self.is_kind("text", "paragraph")
         link_share = links / np.maximum(chars, 1)
         columns = [
             *(self.kinds == kind for kind in range(len(KINDS))),
             self._has_cue("content") & ~is_marked,
-            self._has_cue("masthead") & ~holds_headline,
+            self._is_masthead() & ~holds_headline,
+            self.is_kind("headline") & ~headline,
+            self._has_twin(is_story) & self._is_named,
             is_furniture,
             holds_headline,
             is_story,
-            self.within(is_story),
+            in_story,
+            ~in_story & ~is_around & self.of_page(is_around) & ~is_text,
+            self._like_siblings(is_box & (runs == 1), runs > 0) * in_story,
             is_around & ~is_story,
             ~after_headline & ~holds_headline & self.of_page(holds_headline),
-            link_share * is_text,
-            link_share * ~is_text,
-            (link_share > 0.8) & ~holds_headline,
+            link_share * is_line,
+            link_share * ~is_line,
+            (link_share > 0.8) & ~holds_headline & ~is_line,
             np.minimum(np.log1p(chars / np.maximum(runs, 1)), 5) / 5 * is_box,
             self.below(is_sentence) / np.maximum(runs, 1) * is_box,
             prose / np.maximum(self.of_page(prose), 1),
             direct_prose / np.maximum(most_direct, 1),
             (direct_prose == most_direct) & (direct_prose > 0),
             is_box & (runs == 1),
-            is_box & (runs == 1) & self._has_twin(),
-            is_box & (runs > 1) & self._has_twin(),
+            is_box & (runs == 1) & has_twin,
+            is_box & (runs > 1) & has_twin,
             opens_with_label & ~holds_headline & ~self.is_kind("list", "table", "cell"),
             self.below(self.is_kind("furniture")) * is_box > 0,
             runs == 0,
@@ -153,10 +164,15 @@ class Forest:
     def _has_cue(self, name: str) -> np.ndarray:
         return self._cues & (1 << list(CUE_WORDS).index(name)) > 0
 
+    def _is_masthead(self) -> np.ndarray:
+        in_content = self.within(self.is_kind("article", "main") | self._has_cue("content"))
+        return (self.is_kind("header") | self._has_cue("masthead")) & ~in_content
+
     def _headlines(self) -> np.ndarray:
         """Flags on each page its likeliest title: a long heading of high rank that is no link."""
         plain = self.below(self._own_chars - self._own_links)
-        is_free = ~self.within(self.is_kind("furniture") & (2 * plain < self.of_page(plain)))
+        is_aside = self.is_kind("furniture") & (2 * plain < self.of_page(plain))
+        is_free = ~self.within(is_aside | self._is_masthead())
         lesser = np.minimum(plain, 25) * self.is_kind("heading")
         merit = np.where(self.is_kind("headline"), 100 + plain, lesser) * is_free * (plain > 0)
         best = np.lexsort((-merit, self.pages))[self.offsets[:-1]]
@@ -164,10 +180,14 @@ class Forest:
         flags[best] = merit[best] > 0
         return flags
 
-    def _has_twin(self) -> np.ndarray:
-        """Whether a sibling has the same tag and attributes."""
-        families = factorize(factorize(self._looks) * (len(self.parents) + 1) + self.parents + 1)
-        return (np.bincount(families)[families] > 1) & (self.parents >= 0)
+    def _has_twin(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a flagged sibling has the same tag and attributes."""
+        return (np.bincount(self._families, flags)[self._families] > flags) & (self.parents >= 0)
+
+    def _like_siblings(self, flags: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """For a flagged node, the share of its counted siblings that are flagged as well."""
+        alike, siblings = (self.of_children(some)[self.parents] - 1 for some in (flags, counted))
+        return flags * alike / np.maximum(siblings, 1)
 
     def _opens_with_label(self, is_sentence: np.ndarray) -> np.ndarray:
         """Whether a node's first text is a short fragment, such as the name above a comment."""

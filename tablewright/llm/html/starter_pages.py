@@ -1,7 +1,7 @@
 """Made-up pages in the common web layouts, with their main text, for training without labels.
 
 The model sees structure and not wording, so the words are random letters. A page is written with
-semantic tags, with telling class names, with generated class names or as a layout table.
+semantic tags, with telling class names, with generated ones, with none, or as a layout table.
 """
 
 import random
@@ -9,7 +9,7 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-STYLES = ("semantic", "named", "opaque", "table")
+STYLES = ("semantic", "named", "opaque", "bare", "table")
 
 
 class LabelledPage(NamedTuple):
@@ -48,24 +48,31 @@ class _PageWriter:
         return LabelledPage(f"<html><body>{body}</body></html>", "\n\n".join(self._main_text))
 
     def _article(self) -> str:
-        rank = self._chance.choices(["h1", "h2", ""], [8, 1, 1])[0]
+        rank = self._chance.choices(["h1", "h2", ""], [7, 1, 2])[0]
         title = self._kept(rank, self._phrase(3, 10)) if rank else ""
         if title and self._happens(0.25):
             title = self._region("header", "entry-header title", title)
         body = "".join(self._article_blocks())
+        if self._style != "bare" and self._happens(0.06):
+            opening, pause = f"<div{self._names('text')}>", self._advert()
+            rest = "".join(self._article_blocks())
+            return f"{opening}{title}{body}</div>{pause}{opening}{rest}</div>"
         if self._happens(0.4):
             body = self._region("div", "entry-content article-body text", body)
         extras = self._some((0.15, self._related), (0.1, self._form), (0.15, self._comments))
         return self._region("article", "article post story entry", title + body + extras)
 
     def _article_blocks(self) -> Iterator[str]:
-        markup = self._chance.choices(["p", "div", "br", "section"], [12, 2, 2, 2])[0]
+        markup = self._chance.choices(["p", "div", "br", "section", "box"], [12, 2, 2, 2, 2])[0]
+        boxed = self._chance.choice(["p", "span"])
         for number in range(self._chance.choice([1, 1, 2, 3, 4, 6, 9])):
             if number:
                 yield self._some((0.08, self._advert), (0.03, self._related), (0.02, self._form))
                 yield self._some((0.3, self._article_extra))
             if markup == "br":
                 yield self._kept("span", self._prose()) + "<br><br>"
+            elif markup == "box":
+                yield f"<div{self._names('block')}>{self._kept(boxed, self._prose())}</div>"
             elif markup == "section":
                 heading = self._kept("h2", self._phrase(1, 6)) if self._happens(0.6) else ""
                 paragraphs = self._several(1, 3, lambda: self._kept("p", self._prose()))
@@ -76,7 +83,7 @@ class _PageWriter:
 
     def _article_extra(self) -> str:
         def line(tag: str) -> str:
-            return self._kept(tag, self._phrase(1, 9))
+            return self._kept(tag, self._phrase(1, 9) if self._happens(0.7) else self._prose())
 
         def row() -> str:
             return f"<tr>{line('td')}{line('td')}</tr>"
@@ -95,13 +102,13 @@ class _PageWriter:
     def _kept(self, tag: str, text: str) -> str:
         self._main_text.append(text)
         words = text.split()
-        if len(words) > 5 and tag != "h1" and self._happens(0.25):
-            words[1:3] = [f'<a href="/">{words[1]} {words[2]}</a>']
+        if tag in ("p", "span") and self._happens(0.25):
+            words[:2] = [f'<a href="/">{" ".join(words[:2])}</a>']
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _masthead(self) -> str:
-        name = self._link(2) if self._happens(0.7) else self._phrase(1, 2)
-        tag = self._chance.choice(["div", "div", "h1"])
+        name = self._link(2) if self._happens(0.5) else self._phrase(1, 2)
+        tag = self._chance.choice(["div", "h1"])
         rest = self._some((0.5, lambda: self._line(self._phrase(3, 8))), (0.4, self._menu))
         return self._region("header", "header masthead top", f"<{tag}>{name}</{tag}>{rest}")
 
@@ -113,13 +120,16 @@ class _PageWriter:
 
     def _sidebar(self) -> str:
         def widget() -> str:
-            inner = self._links(6) if self._happens(0.6) else self._line(self._prose())
+            blurb = self._several(1, 2, lambda: self._line(self._prose()))
+            inner = self._links(6) if self._happens(0.5) else blurb
             return self._wrapped(self._label() + inner)
 
         return self._region("aside", "sidebar side widget", self._several(1, 3, widget))
 
     def _advert(self) -> str:
         text = self._prose(2) + self._some((0.6, lambda: " " + self._link(4)))
+        if self._style in ("semantic", "named") and self._happens(0.3):
+            return f'<p class="advert">{text}</p>'
         return self._region("div", "ad advert promo sponsored", self._line(text))
 
     def _notice(self) -> str:
@@ -132,12 +142,12 @@ class _PageWriter:
 
     def _comments(self) -> str:
         tag = self._chance.choice(["div", "div", "li", "article"])
-        names = self._names("comment reply item")
+        names, is_signed = self._names("comment reply item"), self._happens(0.7)
 
         def comment() -> str:
             author = self._link(2) if self._happens(0.4) else self._phrase(1, 3)
             said = self._several(1, 2, lambda: f"<p>{self._prose()}</p>")
-            return f"<{tag}{names}><div>{author}</div>{said}</{tag}>"
+            return f"<{tag}{names}>{f'<div>{author}</div>' * is_signed}{said}</{tag}>"
 
         thread = self._several(1, 4, comment)
         thread = f"<ol>{thread}</ol>" if tag == "li" else thread
@@ -154,6 +164,8 @@ class _PageWriter:
         return f"<{tag}{self._names(names) if is_named else ''}>{inner}</{tag}>"
 
     def _names(self, names: str) -> str:
+        if self._style == "bare":
+            return ""
         if self._style in ("semantic", "named") and self._happens(0.9):
             return f' class="{self._chance.choice(names.split())}"'
         return f' class="c{self._chance.randrange(10_000)}"'

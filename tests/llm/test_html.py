@@ -77,6 +77,8 @@ def test_the_article_is_found_in_hand_written_layouts(spark, model):
         f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<tr><td>© Daily</table>",
         f"<nav>{MENU}</nav><article><header><h1>{TITLE}</h1></header><div><div>{FIRST}</div>"
         f"<div>{SECOND}</div></div><div>{MENU}</div></article>",
+        f"<header><h1>Daily</h1></header><article>{ARTICLE.replace('h1', 'h2')}</article>",
+        f"<div>{MENU}</div><div>{ARTICLE}</div><div><p>{OTHER}</p></div>",
         f"<nav>{MENU}</nav>{ARTICLE}<footer>{OTHER}</footer>",
         ARTICLE,
     ]
