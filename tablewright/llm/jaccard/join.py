@@ -29,7 +29,7 @@ from tablewright.llm.jaccard.probing import build_index, choose_probes, find_con
 from tablewright.llm.jaccard.segments import Segments
 from tablewright.llm.jaccard.verification import verified_links
 from tablewright.llm.tables import store, stored_briefly
-from tablewright.llm.words import WORD_PATTERN, Words
+from tablewright.llm.words import Words
 from tablewright.operators.joins import join_on
 
 BLOCK_SHINGLES = 1 << 17
@@ -94,16 +94,16 @@ def drop_near_duplicates(
     """Of each component one row with its least ``doc_id``, all columns unchanged."""
     grouped = _group(*_link(docs, shingle_words, threshold, block_shingles, every_link=False))
     rows = docs.select(_digest(), F.col("doc_id").alias("first_id"), F.struct("*").alias("row"))
-    leaders = grouped.where((F.col("leader.digest") == F.col("digest")) & (F.col("n_shingles") > 0))
     key = ["digest", "first_id"]
-    uses = rows.groupBy(*key).agg(F.count("*").alias("uses"))
-    kept = store(join_on(leaders.select(*key), uses, key, null_safe=True))
+    uses = store(rows.groupBy(*key).agg(F.count("*").alias("uses")))
+    leads = F.col("first_id").eqNullSafe(F.col("leader.first_id"))
+    stays = leads & (F.col("digest") == F.col("leader.digest")) | (F.col("n_shingles") == 0)
+    kept = store(uses.join(grouped.drop("first_id"), "digest").where(stays).select(*key, "uses"))
 
     def rows_of(wanted: DataFrame) -> DataFrame:
         return join_on(rows, wanted, key, "left_semi", null_safe=True)
 
-    wordless = rows.where(F.coalesce(~F.col("row.text").rlike(WORD_PATTERN), F.lit(True)))
-    result = rows_of(kept.where(F.col("uses") == 1)).union(wordless)
+    result = rows_of(kept.where(F.col("uses") == 1))
     if not (repeated := kept.where(F.col("uses") > 1)).isEmpty():
         result = result.union(rows_of(repeated).dropDuplicates(key))
     return result.select("row.*")

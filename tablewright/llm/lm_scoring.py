@@ -85,14 +85,14 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    rounds: int = 3,
+    phases: int = 3,
     learning_rate: float = 0.2,
     hash_bits: int = 16,
     head_tokens: int = 1 << 19,
 ) -> LanguageModel:
     """Count and learn from every whole ``text``; null is the empty text, and repeats count.
 
-    The texts are dealt into ``rounds`` shares, so that each is used once. In a round every task
+    The texts are dealt over the ``phases``, so that each is used once. In a phase every task
     starts from the same weights and takes gradient steps through its texts, and the changes are
     averaged. Weights therefore depend slightly on how the input is split; counts do not.
 
@@ -113,9 +113,9 @@ def train_language_model(
 
     masses = _output_masses(counts, head)
     softmax = ClassSoftmax.untrained(masses, 1 << hash_bits)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        softmax = _train_round(share, head, softmax, learning_rate / (1 + number))
+    for number in range(phases):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
+        softmax = _train_phase(share, head, softmax, learning_rate / (1 + number))
     totals = [sum(step[name] for step in histogram) for name in ("uses", "tokens")]
     return LanguageModel(counts, *totals, head, masses, softmax)
 
@@ -195,7 +195,7 @@ def _output_masses(counts: DataFrame, head: Broadcast) -> np.ndarray:
     return masses
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, head: Broadcast, softmax: ClassSoftmax, rate: float
 ) -> ClassSoftmax:
     start = texts.sparkSession.sparkContext.broadcast(softmax)

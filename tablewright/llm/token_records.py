@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewright.executors import open_store
 from tablewright.filesystem import full_uri, join_path
 from tablewright.llm.arrays import Runs, chunks, list_array, offsets_of
 from tablewright.llm.batches import SLICE_BYTES, Batches, map_batches, text_or_empty, text_slices
@@ -151,7 +152,7 @@ _encoder: Callable[[bytes, int, bool], TextEncoder] = lru_cache(maxsize=1)(TextE
 
 
 def _write_shards(uri: str, encoding: Broadcast, shard_bytes: int, batches: Batches) -> Batches:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_store(uri)
     files.create_dir(folder)
     records = _encoded(_encoder(*encoding.value), batches)
     for number, first in zip(count(), records):
@@ -191,7 +192,7 @@ def _fill_shard(stream: pa.NativeFile, records: Iterable[Record], room: int) ->
 
 
 def _read_places(uri: str, batches: Batches) -> Batches:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_store(uri)
     for batch in batches:
         for part in chunks(batch["length"].to_numpy(), SLICE_BYTES):
             places = batch[part]

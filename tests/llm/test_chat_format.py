@@ -58,7 +58,8 @@ def test_any_role_and_text_read_back_exactly(spark):
         return "".join(chance.choices(pieces, k=chance.randrange(8)))
 
     roles = ["user", "assistant", "system"]
-    chats = [[(chance.choice([*roles, hostile()]), hostile()) for _ in roles * 2] for _ in range(99)]
+    turns = [(chance.choice([*roles, hostile()]), hostile()) for _ in range(1_200)]
+    chats = [turns[start : start + 6] for start in range(0, len(turns), 6)]
     made = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     text = F.col("text")
     read_back = format_conversations(messages(spark, made[::-1])).orderBy("conv_id")

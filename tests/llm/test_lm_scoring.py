@@ -61,7 +61,7 @@ def test_counts_are_exact_however_few_are_broadcast(spark, head_tokens):
 
 
 def test_a_model_of_nothing_knows_no_token(spark):
-    model = train_language_model(documents(spark, []), rounds=1)
+    model = train_language_model(documents(spark, []), phases=1)
     assert score_texts(documents(spark, [(1, "a b")]), model).first()[:4] == (1, 3, 0, 0.0)
     assert score_texts(documents(spark, []), model).isEmpty()
 
