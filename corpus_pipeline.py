@@ -2,6 +2,9 @@
 
 Every stage takes all that the one before it kept. Its result is written as Parquet in the cluster's
 shared folder and read again, so a lost executor never costs more than a part of one stage.
+
+All stages but the last return rows of their input with every column unchanged, whatever other
+columns there are. Texts of any length are read whole, and a table without rows gives none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,44 @@ OUTPUT_SETTING = "spark.tablewright.tokenRecordsDir"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages of the corpus's labels."""
+    """Keep the documents that are clearly in one of the languages of the corpus's labels.
+
+    Null, empty and letterless texts go, and so does a text that two languages fit about equally. A
+    null label only keeps its row out of training, but a corpus without any label keeps nothing.
+    Repeated rows all stay or all go.
+    """
     return keep_identified(docs, train_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    A repeated row stays once. Wordless texts are in no group, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the benchmark."""
+    """Keep the documents that contain no item of the benchmark.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return decontaminate(docs, load_table(spark, sf_dir, BENCHMARK))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat the documents of each source until it has its share of the words."""
+    """Thin out or repeat the documents of each source until it has its share of the words.
+
+    A null source is a source, a null text has no words, and repeated rows are drawn together.
+    """
     return mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write one token record per row, and describe the records as they are read back."""
+    """Write one token record per row, and describe the records as they are read back.
+
+    A null or empty text is just the end id. Rows that share an id follow one another, nulls last.
+    """
     return write_and_describe_records(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
