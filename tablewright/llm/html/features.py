@@ -130,36 +130,38 @@ class Forest:
         opens_with_label = self._opens_with_label(is_sentence) & (runs > 1)
         is_line = self.is_kind("text", "paragraph")
         link_share = links / np.maximum(chars, 1)
-        columns = [
-            *(self.kinds == kind for kind in range(len(KINDS))),
-            self._has_cue("content") & ~is_marked,
-            self._is_masthead() & ~holds_headline,
-            self.is_kind("headline") & ~headline,
-            self._has_twin(is_story) & self._is_named,
-            is_furniture,
-            holds_headline,
-            is_story,
-            in_story,
-            ~in_story & ~is_around & self.of_page(is_around) & ~is_text,
-            self._like_siblings(is_box & (runs == 1), runs > 0) * in_story,
-            is_around & ~is_story,
-            ~after_headline & ~holds_headline & self.of_page(holds_headline),
-            link_share * is_line,
-            link_share * ~is_line,
-            (link_share > 0.8) & ~holds_headline & ~is_line,
-            np.minimum(np.log1p(chars / np.maximum(runs, 1)), 5) / 5 * is_box,
-            self.below(is_sentence) / np.maximum(runs, 1) * is_box,
-            prose / np.maximum(self.of_page(prose), 1),
-            direct_prose / np.maximum(most_direct, 1),
-            (direct_prose == most_direct) & (direct_prose > 0),
-            is_box & (runs == 1),
-            is_box & (runs == 1) & has_twin,
-            is_box & (runs > 1) & has_twin,
-            opens_with_label & ~holds_headline & ~self.is_kind("list", "table", "cell"),
-            self.below(self.is_kind("furniture")) * is_box > 0,
-            runs == 0,
-        ]
-        return np.array(columns, np.float32).T
+        mean_run = chars / np.maximum(runs, 1)
+        is_grid = self.is_kind("list", "table", "cell")
+        columns = {
+            **{kind: self.is_kind(kind) for kind in KINDS},
+            "named as content": self._has_cue("content") & ~is_marked,
+            "masthead": self._is_masthead() & ~holds_headline,
+            "another h1": self.is_kind("headline") & ~headline,
+            "named like the story": self._has_twin(is_story) & self._is_named,
+            "marked as furniture": is_furniture,
+            "holds the headline": holds_headline,
+            "is the story": is_story,
+            "in the story": in_story,
+            "beside the story": ~in_story & ~is_around & self.of_page(is_around) & ~is_text,
+            "boxed paragraph": self._like_siblings(is_box & (runs == 1), runs > 0) * in_story,
+            "around the story": is_around & ~is_story,
+            "before the headline": ~after_headline & ~holds_headline & self.of_page(holds_headline),
+            "links in a line": link_share * is_line,
+            "links in a container": link_share * ~is_line,
+            "nearly all links": (link_share > 0.8) & ~holds_headline & ~is_line,
+            "length of runs": np.minimum(np.log1p(mean_run), 5) / 5 * is_box,
+            "share of sentences": self.below(is_sentence) / np.maximum(runs, 1) * is_box,
+            "share of the prose": prose / np.maximum(self.of_page(prose), 1),
+            "own paragraphs": direct_prose / np.maximum(most_direct, 1),
+            "most paragraphs": (direct_prose == most_direct) & (direct_prose > 0),
+            "box of one run": is_box & (runs == 1),
+            "repeated box of one run": is_box & (runs == 1) & has_twin,
+            "repeated larger box": is_box & (runs > 1) & has_twin,
+            "opens with a label": opens_with_label & ~holds_headline & ~is_grid,
+            "holds furniture": self.below(self.is_kind("furniture")) * is_box > 0,
+            "empty": runs == 0,
+        }
+        return np.array(list(columns.values()), np.float32).T
 
     def _has_cue(self, name: str) -> np.ndarray:
         return self._cues & (1 << list(CUE_WORDS).index(name)) > 0
