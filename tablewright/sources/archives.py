@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import computed_once, null_of
-from tablewright.sources.files import load
+from tablewright.sources.files import is_written, load
 from tablewright.sources.schemas import LANDED_RECORDS
 
 # Every line begins with this field, which tells an archive from a file of bare documents.
@@ -29,6 +29,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     problem = F.concat(F.lit(f"Not an archived record in {path}: "), F.left(line, F.lit(200)))
     record = F.when(is_archived(line), unpack(line)).otherwise(F.raise_error(problem))
     lines = load(spark.read.format("text"), path)
+    if not (lines.inputFiles() or is_written(spark, path)):
+        raise FileNotFoundError(f"The archive {path} was never finished")
     return lines.select(computed_once(record).alias("record")).select("record.*")
 
 

@@ -53,13 +53,7 @@ def read_file(spark: SparkSession, path: str, multiline: bool = True) -> DataFra
     if file_format(path) == "parquet":
         return load(spark.read.format("parquet"), path)
     reader = spark.read.format("csv").options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
-    if not is_multiline(spark, multiline):
-        return load(reader, path)
-    # Left to itself, Spark takes the first line ending of a file for the only one.
-    table = load(reader.options(multiLine=True, lineSep="\n"), path)
-    *others, last = table.columns
-    trimmed = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
-    return table.select(*map(column, others), trimmed.alias(last.removesuffix("\r")))
+    return _load_multiline(reader, path) if is_multiline(spark, multiline) else load(reader, path)
 
 
 def is_multiline(spark: SparkSession, declared: bool) -> bool:
@@ -101,3 +95,24 @@ def rejected_path(output_path: str) -> str:
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     return exists(spark, join_path(path, "_SUCCESS"))
+
+
+def _load_multiline(reader: DataFrameReader, path: str) -> DataFrame:
+    """Left to itself, Spark takes the first line ending of a file for the only one.
+
+    So records are cut at LF, and a CR that ends one, or is all of a line, is dropped here.
+    """
+    layout = load(reader.options(multiLine=True, lineSep="\n"), path).schema
+    *others, last = names = list(layout.names)
+    lenient = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")
+    table = load(lenient.schema(layout.add("_malformed", "string")), path)
+
+    trimmed = F.nullif(F.regexp_replace(column(last), r"\r\z", ""), F.lit(""))
+    problem = F.concat(F.lit(f"Malformed CSV record in {path}: "), "_malformed")
+    is_record = (
+        F.when((column(names[0]) == "\r") & trimmed.isNull(), False)
+        .when(F.col("_malformed").isNull(), True)
+        .otherwise(F.raise_error(problem))
+    )
+    fields = [*map(column, others), trimmed.alias(last.removesuffix("\r"))]
+    return table.where(is_record).select(*fields)

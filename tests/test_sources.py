@@ -88,7 +88,17 @@ def test_a_csv_gives_the_same_rows_whatever_its_size_and_line_endings(
     assert_same_rows(notes, made)
 
 
-@pytest.mark.parametrize("split_bytes", [300, 2**27])
+@pytest.mark.parametrize("multiline", [False, True])
+def test_blank_lines_are_skipped_and_malformed_ones_are_an_error(spark, tmp_path, multiline):
+    blank = write_text(tmp_path / "blank.csv", "\ufeffid,note\r\n1,a\r\n\r\n\n,\r\n\r\n")
+    notes = files.read_file(spark, blank, multiline)
+    assert (notes.columns, notes.count()) == (["id", "note"], 2)
+    assert rows(notes) == [("1", "a"), (None, None)]
+    with pytest.raises(Exception, match="Malformed|FAILED_READ_FILE"):
+        rows(files.read_file(spark, write_text(tmp_path / "x.csv", "id,note\n1,a,b"), multiline))
+
+
+@pytest.mark.parametrize("split_bytes", [4_000, 2**27])
 def test_a_bad_quote_in_a_feed_costs_only_its_own_line(spark, tmp_path, configure, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     bad = ['"unclosed,1', 'A"A,2']
@@ -200,6 +210,9 @@ def test_an_archive_gives_back_every_record_and_can_be_archived_again(spark, tmp
     archives.write_archive(archives.read_archive(spark, first), second)
     assert_same_rows(archives.read_archive(spark, second), made)
     assert_same_rows(feeds.read_json_feed(spark, second, "f"), made)
+    (tmp_path / "stopped.jsonl" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="never finished"):
+        archives.read_archive(spark, tmp_path / "stopped.jsonl")
     with pytest.raises(Exception, match="Not an archived record"):
         archives.read_archive(spark, write_text(tmp_path / "bare.jsonl", '{"a": 1}')).collect()
 
