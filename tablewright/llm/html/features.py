@@ -23,6 +23,7 @@ KIND_TAGS = {
     "table": "table",
     "cell": "tr td th caption",
     "figure": "figure figcaption",
+    "section": "section",
     "article": "article",
     "main": "main",
     "header": "header",
@@ -48,6 +49,8 @@ _CUES = [frozenset(words.split()) for words in CUE_WORDS.values()]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" describe a layout, and names such as "c3ad9" are generated.
 _UNTELLING_NAME = re.compile(r"^(?:has|no|with|without)[-_]|\d[a-z]")
+# A shorter heading below h1 more likely labels a widget than names the article.
+MIN_TITLE_CHARS = 24
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", '"', "”")
 
 
@@ -116,7 +119,7 @@ class Forest:
         is_furniture = is_marked & ~np.where(self.of_page(holds_headline), holds_headline, is_bulk)
         own_prose = (self._own_chars - self._own_links) * ~self.within(is_furniture)
         prose = self.below(own_prose)
-        is_box = self.is_kind("box", "article", "header") & ~holds_headline
+        is_box = self.is_kind("box", "section", "article", "header") & ~holds_headline
         has_twin = self._has_twin(self.parents >= 0)
         is_paragraph = self.is_kind("text", "paragraph") | (runs == 1) & has_twin
         direct_prose = self.of_children(prose * is_paragraph) * (runs > 1)
@@ -124,7 +127,9 @@ class Forest:
         # The smallest element that holds the headline and some prose besides.
         is_around = holds_headline & (prose > self.of_page(self.below(prose * headline)))
         is_story = is_around & (self.of_children(is_around) == 0)
-        in_story = self.within(is_story)
+        # An article that an advert interrupts may go on in a sibling of the same name.
+        goes_on = self._has_twin(is_story) & self._is_named
+        in_story = self.within(is_story | goes_on)
         after_headline = headline.cumsum() - self.of_page(headline.cumsum()) > 0
         is_sentence = np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts])
         opens_with_label = self._opens_with_label(is_sentence) & (runs > 1)
@@ -132,18 +137,28 @@ class Forest:
         link_share = links / np.maximum(chars, 1)
         mean_run = chars / np.maximum(runs, 1)
         is_grid = self.is_kind("list", "table", "cell")
+        is_odd_box = is_box & ~has_twin & is_story[self.parents]
+        other_prose = self.of_children(prose * ~holds_headline)[self.parents] - prose
+        is_beside = ~in_story & ~is_around & self.of_page(is_around) & ~is_text
+        is_sure = is_story & (self.below(is_sentence) * self.below(self.is_kind("headline")) > 0)
+        is_label = self.is_kind("heading") & (chars < MIN_TITLE_CHARS)
+        is_thread = self.of_children(is_box & has_twin | self.is_kind("list")) > 0
         columns = {
             **{kind: self.is_kind(kind) for kind in KINDS},
             "named as content": self._has_cue("content") & ~is_marked,
             "masthead": self._is_masthead() & ~holds_headline,
             "another h1": self.is_kind("headline") & ~headline,
-            "named like the story": self._has_twin(is_story) & self._is_named,
+            "named like the story": goes_on,
             "marked as furniture": is_furniture,
             "holds the headline": holds_headline,
             "is the story": is_story,
             "in the story": in_story,
-            "beside the story": ~in_story & ~is_around & self.of_page(is_around) & ~is_text,
+            "beside the story": is_beside,
+            "beside an h1 with sentences": is_beside & (self.of_page(self.below(is_sure)) > 0),
             "boxed paragraph": self._like_siblings(is_box & (runs == 1), runs > 0) * in_story,
+            "box among lines": is_box & (self.of_children(prose * is_line)[self.parents] > 0),
+            "addition to the story": is_odd_box & (other_prose > 0),
+            "thread in the story": is_odd_box & (other_prose > 0) & (self.below(is_box) > 1),
             "around the story": is_around & ~is_story,
             "before the headline": ~after_headline & ~holds_headline & self.of_page(holds_headline),
             "links in a line": link_share * is_line,
@@ -158,6 +173,8 @@ class Forest:
             "repeated box of one run": is_box & (runs == 1) & has_twin,
             "repeated larger box": is_box & (runs > 1) & has_twin,
             "opens with a label": opens_with_label & ~holds_headline & ~is_grid,
+            "labelled thread": is_box & is_thread & (self.of_children(is_label) > 0),
+            "labelled box": is_box & ~in_story & (self.of_children(is_label) > 0),
             "holds furniture": self.below(self.is_kind("furniture")) * is_box > 0,
             "empty": runs == 0,
         }
@@ -166,17 +183,23 @@ class Forest:
     def _has_cue(self, name: str) -> np.ndarray:
         return self._cues & (1 << list(CUE_WORDS).index(name)) > 0
 
+    def _in_content(self) -> np.ndarray:
+        return self.within(self.is_kind("article", "main") | self._has_cue("content"))
+
     def _is_masthead(self) -> np.ndarray:
-        in_content = self.within(self.is_kind("article", "main") | self._has_cue("content"))
-        return (self.is_kind("header") | self._has_cue("masthead")) & ~in_content
+        return (self.is_kind("header") | self._has_cue("masthead")) & ~self._in_content()
 
     def _headlines(self) -> np.ndarray:
         """Flags on each page its likeliest title: a long heading of high rank that is no link."""
         plain = self.below(self._own_chars - self._own_links)
         is_aside = self.is_kind("furniture") & (2 * plain < self.of_page(plain))
         is_free = ~self.within(is_aside | self._is_masthead())
-        lesser = np.minimum(plain, 25) * self.is_kind("heading")
-        merit = np.where(self.is_kind("headline"), 100 + plain, lesser) * is_free * (plain > 0)
+        is_label = self.within(self._has_cue("furniture")) | (plain < MIN_TITLE_CHARS)
+        lesser = self.is_kind("heading") & ~is_label
+        # A short h1 in a small box of its own may be the name of the site.
+        is_doubtful = (plain < MIN_TITLE_CHARS) & (plain[self.parents] < 4 * MIN_TITLE_CHARS)
+        greater = np.where(is_doubtful & ~self._in_content(), 0.5, 100 + plain)
+        merit = np.where(self.is_kind("headline"), greater, lesser) * is_free * (plain > 0)
         best = np.lexsort((-merit, self.pages))[self.offsets[:-1]]
         flags = np.zeros(len(merit), bool)
         flags[best] = merit[best] > 0

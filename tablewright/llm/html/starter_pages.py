@@ -7,6 +7,7 @@ semantic tags, with telling class names, with generated ones, with none, or as a
 import random
 import string
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 STYLES = ("semantic", "named", "opaque", "bare", "table")
@@ -34,7 +35,9 @@ class _PageWriter:
     def page(self) -> LabelledPage:
         top = self._some((0.3, self._notice), (0.7, self._masthead), (0.8, self._menu))
         top += self._some((0.3, self._advert))
-        middle = self._article() + self._some((0.5, self._comments), (0.3, self._related))
+        # Inside the article, comments without authors would look exactly like its sections.
+        comments = partial(self._comments, is_signed=self._happens(0.7))
+        middle = self._article() + self._some((0.5, comments), (0.3, self._related))
         if self._happens(0.6):
             middle = self._region("main", "main content primary", middle)
         columns = [middle, self._some((0.6, self._sidebar))]
@@ -52,20 +55,21 @@ class _PageWriter:
         title = self._kept(rank, self._phrase(3, 10)) if rank else ""
         if title and self._happens(0.25):
             title = self._region("header", "entry-header title", title)
-        body = "".join(self._article_blocks())
-        if self._style != "bare" and self._happens(0.06):
+        # Without a title, only its length tells an article from a notice.
+        body = "".join(self._article_blocks([1, 1, 2, 3, 4, 6, 9] if title else [5, 7, 9]))
+        if rank == "h1" and self._style != "bare" and self._happens(0.06):
             opening, pause = f"<div{self._names('text')}>", self._advert()
-            rest = "".join(self._article_blocks())
+            rest = "".join(self._article_blocks([1, 2, 4]))
             return f"{opening}{title}{body}</div>{pause}{opening}{rest}</div>"
         if self._happens(0.4):
             body = self._region("div", "entry-content article-body text", body)
         extras = self._some((0.15, self._related), (0.1, self._form), (0.15, self._comments))
         return self._region("article", "article post story entry", title + body + extras)
 
-    def _article_blocks(self) -> Iterator[str]:
+    def _article_blocks(self, lengths: list[int]) -> Iterator[str]:
         markup = self._chance.choices(["p", "div", "br", "section", "box"], [12, 2, 2, 2, 2])[0]
         boxed = self._chance.choice(["p", "span"])
-        for number in range(self._chance.choice([1, 1, 2, 3, 4, 6, 9])):
+        for number in range(self._chance.choice(lengths)):
             if number:
                 yield self._some((0.08, self._advert), (0.03, self._related), (0.02, self._form))
                 yield self._some((0.3, self._article_extra))
@@ -140,9 +144,9 @@ class _PageWriter:
         fields = f"<label>{self._phrase(1, 3)}</label><input>"
         return f"<form>{self._label()}{self._line(self._prose(2))}{fields}</form>"
 
-    def _comments(self) -> str:
+    def _comments(self, is_signed: bool = True) -> str:
         tag = self._chance.choice(["div", "div", "li", "article"])
-        names, is_signed = self._names("comment reply item"), self._happens(0.7)
+        names = self._names("comment reply item")
 
         def comment() -> str:
             author = self._link(2) if self._happens(0.4) else self._phrase(1, 3)
