@@ -64,24 +64,18 @@ def build_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def choose_probes(index: DataFrame) -> DataFrame:
-    """The lists that each ``node`` probes and finds others in, with their ``first`` node."""
-    shortened = store(
-        index.where(~F.col("whole"))
-        .groupBy("signature")
-        .agg(F.count("*").alias("n_short"), F.min("node").alias("first_short"))
-    )
-    entry = F.struct(
-        "segment", "signature", "whole", "n_whole", "first_whole", "n_short", "first_short"
-    )
+    """The lists that each ``node`` probes and finds others in, beside the node's ``anchor``."""
+    short = index.where(~F.col("whole")).groupBy("signature").agg(F.count("*").alias("n_short"))
+    entry = F.struct("segment", "signature", "whole", "n_whole", "first_whole", "n_short")
     # A group holds at most one entry per segment and shingle of a single document.
     visits = (
-        index.join(shortened, "signature", "left")
-        .fillna(0, ["n_short", "first_short"])
+        index.join(store(short), "signature", "left")
+        .fillna(0, ["n_short"])
         .repartition("node")
         .groupBy("node", "band", "needed")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    schema = "node bigint, signature bigint, whole boolean, first bigint"
+    schema = "node bigint, anchor bigint, signature bigint, whole boolean"
     return store(map_batches(visits, _cheapest_probes, schema))
 
 
@@ -116,29 +110,38 @@ def _listed(rows: pa.RecordBatch, signatures: np.ndarray, whole: bool) -> pa.Rec
 
 def _cheapest_probes(batches: Batches) -> Batches:
     for visits in _cut_by_length(batches, "entries"):
-        entries = pa.RecordBatch.from_struct_array(visits["entries"].flatten())
-        segment, signature, whole, n_whole, first_whole, n_short, first_short = map(
-            np.asarray, entries.columns
-        )
+        entries = visits["entries"].flatten().flatten()
+        segment, signature, whole, n_whole, first_whole, n_short = map(np.asarray, entries)
         visit = visits["entries"].value_parent_indices().to_numpy()
         segment = factorize(visit << 32 | segment)
-        # Per kind of lookup: the probe that makes it, the list it reads, its cost and first node.
+        # Per kind of lookup: the probe that makes it, the list it reads and its cost.
         lookups = [
-            (0, True, np.where(whole, n_whole - 1, 0), first_whole),
-            (1, True, np.where(whole, 0, n_whole), first_whole),
-            (1, False, np.where(whole, n_short, 0), first_short),
+            (0, True, np.where(whole, n_whole - 1, 0)),
+            (1, True, np.where(whole, 0, n_whole)),
+            (1, False, np.where(whole, n_short, 0)),
         ]
         costs = np.zeros((segment.max() + 1, 2), np.int64)
-        for probe, _, cost, _ in lookups:
+        for probe, _, cost in lookups:
             np.add.at(costs[:, probe], segment, cost)
         visit_of = np.zeros(len(costs), np.int64)
         visit_of[segment] = visit
         granted = allocate(costs, visit_of, visits["needed"].to_numpy())[segment]
-        for probe, reads_whole, cost, first in lookups:
+        anchors = _elect_anchors(visit, first_whole, whole & (n_whole > 1))
+        nodes = pa.record_batch({"node": visits["node"], "anchor": anchors})
+        for probe, reads_whole, cost in lookups:
             made = np.flatnonzero((granted > probe) & (cost > 0))
-            nodes = pa.record_batch({"node": visits["node"].take(visit[made])})
-            listed = _listed(nodes, signature[made], reads_whole)
-            yield listed.append_column("first", pa.array(first[made]))
+            yield _listed(nodes.take(visit[made]), signature[made], reads_whole)
+
+
+def _elect_anchors(visits: np.ndarray, firsts: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+    """Per visit, the node that comes first in the most of its shared segments.
+
+    All segments vote, probed or not. The long lists that probes avoid are the ones that a whole
+    family has in common, so its members agree on an anchor however many they are.
+    """
+    ballots = factorize(visits << 32 | factorize(firsts))
+    order = np.lexsort((firsts, -np.bincount(ballots, is_shared)[ballots], visits))
+    return firsts[order[np.flatnonzero(np.diff(visits, prepend=-1))]]
 
 
 def _cut_by_length(batches: Batches, lists: str) -> Batches:

@@ -1,7 +1,7 @@
 """Exact comparison of the sets that met in the index, without a row per candidate pair.
 
-Each set is first compared with its anchor, the most central set that it met. Those that link with
-it form the anchor's core, and the others its fringe; either is called a home. Meetings are then
+Each set is first compared with its anchor, the most central of its family. Those that link with it
+form the anchor's core, and the others its fringe; either is called a home. Meetings are then
 tracked between homes. A home is cut into blocks of bounded size, and two blocks are compared by one
 matrix product, so a huge family of near copies is spread over many tasks. How sets are grouped
 affects only the cost: every pair that met is compared, or is known to be connected.
@@ -52,7 +52,7 @@ def _assign_homes(
     sets: DataFrame, probes: DataFrame, threshold: Fraction, block_shingles: int
 ) -> DataFrame:
     """The ``home`` and ``block`` of every node that met another."""
-    anchors = store(probes.groupBy("node").agg(F.min(F.least("node", "first")).alias("anchor")))
+    anchors = store(probes.groupBy("node").agg(F.min("anchor").alias("anchor")))
     compared = sets.join(anchors, "node").join(sets.toDF("anchor", "central"), "anchor")
     shared = F.size(F.array_intersect("shingles", "central")).cast("bigint")
     size = F.size("shingles").cast("bigint")
