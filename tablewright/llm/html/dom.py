@@ -5,6 +5,8 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from tablewright.llm.html.cues import is_advert, is_invisible
+
 ROOT, TEXT = "#root", "#text"
 
 # Elements by how HTML displays them. Any other element lies within a line of text.
@@ -13,6 +15,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table td th tr ul""".split()
 )
+LINE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 li p pre".split())
 UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 RAW_TAGS = "script|style|title|textarea|noscript|iframe"
 # Elements without content, and others whose extent does not matter here.
@@ -38,8 +41,6 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#\d{20,};?")
 
 
@@ -57,8 +58,9 @@ class Node(NamedTuple):
 def parse(page: str) -> list[Node]:
     """The nodes of a page in document order, beginning with its root.
 
-    Scripts, styles, controls and hidden elements are left out. Character references are decoded
-    and white space is collapsed. One ``<br>`` is a space, and two in a row end a run of text.
+    Scripts, styles, controls, hidden or empty elements and adverts within a line are left out.
+    Character references are decoded and white space is collapsed. One ``<br>`` is a space, and two
+    in a row end a run of text. A custom element is a block unless it stands in a line of text.
     """
     builder = _TreeBuilder()
     pieces = iter(_MARKUP.split(page))
@@ -72,11 +74,6 @@ def parse(page: str) -> list[Node]:
     return builder.nodes
 
 
-def attribute_values(attributes: str) -> dict[str, str]:
-    """The attributes of a start tag by their names in lower case."""
-    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-
-
 class _TreeBuilder:
     def __init__(self):
         self.nodes = [Node(-1, 0, ROOT)]
@@ -95,12 +92,14 @@ class _TreeBuilder:
         _, block, in_link, is_hidden = self._stack[-1]
         if tag not in BLOCK_TAGS and tag != "a" and attributes.endswith("/"):
             return
-        is_hidden = is_hidden or tag in UNSEEN_TAGS or _hides(attributes)
-        if tag in BLOCK_TAGS:
+        is_hidden = is_hidden or tag in UNSEEN_TAGS or is_invisible(attributes)
+        if tag in BLOCK_TAGS or "-" in tag and not self._is_in_line():
             if not is_hidden:
                 self.end_run()
             self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, attributes))
             block = len(self.nodes) - 1
+        else:
+            is_hidden = is_hidden or is_advert(tag, attributes)
         is_link = tag == "a" and "href" in attributes.lower()
         self._stack.append((tag, block, in_link or is_link, is_hidden))
         self._open[tag] += 1
@@ -108,9 +107,9 @@ class _TreeBuilder:
     def close(self, tag: str) -> None:
         """End the innermost such element and all inside it. A stray end tag does nothing."""
         while self._open[tag]:
-            inner, _, _, is_hidden = self._stack[-1]
-            if inner in BLOCK_TAGS and not is_hidden:
-                self.end_run()
+            inner, block, _, is_hidden = self._stack[-1]
+            if block != self._stack[-2][1]:
+                self._end_block(block, is_hidden)
             self._stack.pop()
             self._open[inner] -= 1
             if inner == tag:
@@ -118,7 +117,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         _, _, in_link, is_hidden = self._stack[-1]
-        if not is_hidden:
+        if not is_hidden and (self._run or not text.isspace()):
             if "&" in text:
                 text = unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
             self._run.append(text)
@@ -134,6 +133,12 @@ class _TreeBuilder:
             self.nodes.append(Node(block, self.nodes[block].depth + 1, TEXT, "", text, link_chars))
         self._run, self._link_chars, self._after_break = [], 0, False
 
+    def _end_block(self, block: int, is_hidden: bool) -> None:
+        if not is_hidden:
+            self.end_run()
+        if block == len(self.nodes) - 1:
+            self.nodes.pop()
+
     def _break_line(self, is_final: bool) -> None:
         if is_final or self._after_break:
             self.end_run()
@@ -141,12 +146,8 @@ class _TreeBuilder:
             self.add_text(" ")
             self._after_break = True
 
+    def _is_in_line(self) -> bool:
+        return any(self._run) or self._block().tag in LINE_TAGS
+
     def _block(self) -> Node:
         return self.nodes[self._stack[-1][1]]
-
-
-def _hides(attributes: str) -> bool:
-    if "hidden" not in attributes and "none" not in attributes:
-        return False
-    values = attribute_values(attributes)
-    return "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))

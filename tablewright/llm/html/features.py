@@ -1,14 +1,14 @@
 """The DOM trees of many pages as one forest of arrays, with a feature vector per node."""
 
-import re
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 
 from tablewright.llm.arrays import factorize, offsets_of, owners_of
-from tablewright.llm.html.dom import ROOT, TEXT, Node, attribute_values
+from tablewright.llm.html.cues import ADVERT_LABELS, CUE_BITS, THREAD_LABELS, as_label, cue_bits
+from tablewright.llm.html.dom import ROOT, TEXT, Node
 
 # Tags that play the same part in a layout. Any other block is a box.
 KIND_TAGS = {
@@ -30,25 +30,9 @@ KIND_TAGS = {
     "furniture": "nav menu aside footer form fieldset dialog",
 }
 KINDS = list(KIND_TAGS)
-
-# Words in class, id and role attributes, by what they say about an element.
-CUE_WORDS = {
-    "content": "article body content entry main post prose story text",
-    "masthead": "head header logo masthead top topbar",
-    "furniture": """ad ads adsbygoogle advert advertisement advertising alert aside banner
-        breadcrumb breadcrumbs colophon comment commentlist comments complementary consent
-        contentinfo cookie cookies copyright disclaimer discussion disqus feedback foot footer gdpr
-        legal login menu modal nav navbar navigation newsletter notice pager pagination popular
-        popup promo rail recommended related replies reply respond responses search share sharing
-        side sidebar signup social sponsor sponsored subscribe tags teaser toolbar trending widget
-        """,
-}
+FURNITURE = KINDS.index("furniture")
 
 _KIND_OF = {tag: KINDS.index(kind) for kind, tags in KIND_TAGS.items() for tag in tags.split()}
-_CUES = [frozenset(words.split()) for words in CUE_WORDS.values()]
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" describe a layout, and names such as "c3ad9" are generated.
-_UNTELLING_NAME = re.compile(r"^(?:has|no|with|without)[-_]|\d[a-z]")
 # A shorter heading below h1 more likely labels a widget than names the article.
 MIN_TITLE_CHARS = 24
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", '"', "”")
@@ -72,7 +56,7 @@ class Forest:
         looks = factorize(np.array(list(map(hash, zip(tags, attributes)))))
         self._families = factorize(looks * (len(looks) + 1) + self.parents + 1)
         self._is_named = np.array(list(map(bool, attributes)))
-        self._cues = np.array(list(map(_cue_bits, attributes)))
+        self._cues = np.array(list(map(cue_bits, tags, attributes)))
         self._own_chars = np.array(list(map(len, self.texts)), float)
         self._own_links = np.array(links, float)
 
@@ -106,17 +90,18 @@ class Forest:
         """Each node's sum of the values over its children."""
         return np.bincount(self.parents + 1, values, len(values) + 1)[1:]
 
+    @cached_property
+    def roles(self) -> np.ndarray:
+        """Each node's kind towards its parent. Whatever is marked as furniture is furniture."""
+        return np.where(self._is_furniture, FURNITURE, self.kinds)
+
     def features(self) -> np.ndarray:
-        """One row per node. Nothing in it depends on the language of the page."""
+        """One row per node. But for a few labels, nothing in it depends on the page's language."""
         is_text = self.is_kind("text")
         chars, links = self.below(self._own_chars), self.below(self._own_links)
         runs = self.below(is_text)
-        headline = self._headlines()
+        headline, is_furniture = self._headlines, self._is_furniture
         holds_headline = self.below(headline) > 0
-        is_marked = self.is_kind("furniture") | self._has_cue("furniture")
-        # A name such as "sidebar-layout" must not condemn the element that holds the article.
-        is_bulk = (chars - links > 0.8 * self.of_page(chars - links)) & self.is_kind("box")
-        is_furniture = is_marked & ~np.where(self.of_page(holds_headline), holds_headline, is_bulk)
         own_prose = (self._own_chars - self._own_links) * ~self.within(is_furniture)
         prose = self.below(own_prose)
         is_box = self.is_kind("box", "section", "article", "header") & ~holds_headline
@@ -145,7 +130,7 @@ class Forest:
         is_thread = self.of_children(is_box & has_twin | self.is_kind("list")) > 0
         columns = {
             **{kind: self.is_kind(kind) for kind in KINDS},
-            "named as content": self._has_cue("content") & ~is_marked,
+            "named as content": self._has_cue("content") & ~self._is_marked,
             "masthead": self._is_masthead() & ~holds_headline,
             "another h1": self.is_kind("headline") & ~headline,
             "named like the story": goes_on,
@@ -181,7 +166,7 @@ class Forest:
         return np.array(list(columns.values()), np.float32).T
 
     def _has_cue(self, name: str) -> np.ndarray:
-        return self._cues & (1 << list(CUE_WORDS).index(name)) > 0
+        return self._cues & CUE_BITS[name] > 0
 
     def _in_content(self) -> np.ndarray:
         return self.within(self.is_kind("article", "main") | self._has_cue("content"))
@@ -189,6 +174,28 @@ class Forest:
     def _is_masthead(self) -> np.ndarray:
         return (self.is_kind("header") | self._has_cue("masthead")) & ~self._in_content()
 
+    @cached_property
+    def _is_marked(self) -> np.ndarray:
+        """Whether a node's tag, name or opening label declares it to be no part of an article."""
+        first, runs = self._first_leaves(), self.below(self.is_kind("text"))
+        labels = np.array(list(map(as_label, self.texts)), object)
+        opens_thread = np.isin(labels, THREAD_LABELS) & self.within(self.is_kind("heading"))
+        is_labelled = opens_thread[first] | np.isin(labels, ADVERT_LABELS)[first] & (runs <= 2)
+        is_labelled &= (runs > 0) & ~self.is_kind("text", "root")
+        return self.is_kind("furniture") | self._has_cue("furniture") | is_labelled
+
+    @cached_property
+    def _is_furniture(self) -> np.ndarray:
+        holds_headline = self.below(self._headlines) > 0
+        plain = self.below(self._own_chars - self._own_links)
+        # HTML nests the comments on an article in it, as articles of their own.
+        is_article = self.is_kind("article")
+        is_marked = self._is_marked | is_article & self.within(is_article & holds_headline)
+        # A name such as "sidebar-layout" must not condemn the element that holds the article.
+        is_bulk = (plain > 0.8 * self.of_page(plain)) & self.is_kind("box")
+        return is_marked & ~np.where(self.of_page(holds_headline), holds_headline, is_bulk)
+
+    @cached_property
     def _headlines(self) -> np.ndarray:
         """Flags on each page its likeliest title: a long heading of high rank that is no link."""
         plain = self.below(self._own_chars - self._own_links)
@@ -216,16 +223,11 @@ class Forest:
 
     def _opens_with_label(self, is_sentence: np.ndarray) -> np.ndarray:
         """Whether a node's first text is a short fragment, such as the name above a comment."""
-        leaves = np.append(np.flatnonzero(self.is_kind("text")), 0)
         in_heading = self.within(self.is_kind("headline", "heading"))
         is_label = (self._own_chars < 40) & ~is_sentence & ~in_heading
-        return is_label[leaves[np.searchsorted(leaves[:-1], np.arange(len(self.parents)))]]
+        return is_label[self._first_leaves()]
 
-
-@lru_cache(maxsize=4096)
-def _cue_bits(attributes: str) -> int:
-    values = attribute_values(attributes)
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    telling = " ".join(name for name in names if not _UNTELLING_NAME.search(name))
-    words = {word.lower() for word in _NAME_WORD.findall(telling)}
-    return sum(1 << bit for bit, cue in enumerate(_CUES) if words & cue)
+    def _first_leaves(self) -> np.ndarray:
+        """For each node, the first text leaf in or after it."""
+        leaves = np.append(np.flatnonzero(self.is_kind("text")), 0)
+        return leaves[np.searchsorted(leaves[:-1], np.arange(len(self.parents)))]

@@ -2,9 +2,10 @@
 
 Every node is in one of three states. The frame is what encloses the article, content is the article
 and whatever leads to its text, and boilerplate holds none of it. A node's features score its
-states, and a potential, chosen by the child's kind, scores the states of a parent and its child.
+states, and a potential, chosen by the child's role, scores the states of a parent and its child.
 So evidence travels both ways: paragraphs vouch for their container, and a container for a short
-line inside it.
+line inside it. A container of boilerplate may sit anywhere, so its potential is the same under any
+parent, and a crowd of adverts or comments does not outvote the article around them.
 """
 
 from dataclasses import dataclass
@@ -14,11 +15,12 @@ import numpy as np
 from tablewright.llm.html.features import KINDS, Forest
 
 FRAME, CONTENT, BOILERPLATE = range(STATES := 3)
+CONTAINERS = list(map(KINDS.index, "box list table figure section article furniture".split()))
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log potentials: ``weights[feature, state]`` and ``couplings[kind, parent, child]``."""
+    """Log potentials: ``weights[feature, state]`` and ``couplings[role, parent, child]``."""
 
     weights: np.ndarray
     couplings: np.ndarray
@@ -28,7 +30,7 @@ class TreeModel:
         inside = features @ self.weights
         given_parent = np.zeros((len(inside), STATES, STATES))
         for level in forest.levels[:0:-1]:
-            scores = self.couplings[forest.kinds[level]] + inside[level][:, None, :]
+            scores = self.couplings[forest.roles[level]] + inside[level][:, None, :]
             given_parent[level], upward = _normalised(scores)
             np.add.at(inside, forest.parents[level], upward)
 
@@ -56,7 +58,7 @@ def fit(forest: Forest, states: np.ndarray, steps: int = 120, penalty: float = 0
     observed = np.eye(STATES)[states]
     has_parent = (forest.parents >= 0)[:, None]
     observed_pairs = (observed[forest.parents] * has_parent)[:, :, None] * observed[:, None, :]
-    of_kind = np.eye(len(KINDS))[forest.kinds].T
+    of_role = np.eye(len(KINDS))[forest.roles].T
 
     model = TreeModel(np.zeros((features.shape[1], STATES)), np.zeros((len(KINDS), STATES, STATES)))
     parameters = [model.weights, model.couplings]
@@ -65,12 +67,13 @@ def fit(forest: Forest, states: np.ndarray, steps: int = 120, penalty: float = 0
         nodes, pairs = model.marginals(forest, features)
         gradients = [
             features.T @ (observed - nodes),
-            np.tensordot(of_kind, observed_pairs - pairs, 1),
+            np.tensordot(of_role, observed_pairs - pairs, 1),
         ]
         for values, gradient, move in zip(parameters, gradients, moves):
             goes_on = (gradient - penalty * values) * move > 0
             move[:] = np.clip(move * np.where(goes_on, 1.2, -0.6), -0.5, 0.5)
             values += move
+        model.couplings[CONTAINERS, :, BOILERPLATE] = 0
     return model
 
 

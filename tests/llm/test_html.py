@@ -46,6 +46,8 @@ def extract(spark, model, pages) -> list[str]:
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div>e", ["a", "b", "c", "d", "e"]),
         ('a<span hidden><span>b</span>c</span><svg/>d<div style="display: none">e</div>', ["ad"]),
         ("a<script>never closed", ["a"]),
+        ('<p>a <span class="ad">b</span> <span class="lead">c</span><p HIDDEN>d', ["a c"]),
+        ("<x-card>a <x-icon>b</x-icon></x-card> <x-card>c</x-card>", ["a b", "c"]),
     ],
 )
 def test_blocks_survive_broken_markup(page, blocks):
@@ -58,7 +60,7 @@ def test_message_passing_gives_the_marginals_of_all_labellings():
     tree = TreeModel(rng.normal(size=(len(nodes), STATES)), rng.normal(size=(len(KINDS), 3, 3)))
     expected = np.zeros((len(nodes), STATES))
     for states in map(np.array, itertools.product(range(STATES), repeat=len(nodes))):
-        edges = tree.couplings[forest.kinds, states[forest.parents], states][1:]
+        edges = tree.couplings[forest.roles, states[forest.parents], states][1:]
         expected[nodes, states] += np.exp(tree.weights[nodes, states].sum() + edges.sum())
     marginals, _ = tree.marginals(forest, np.eye(len(nodes)))
     assert marginals == pytest.approx(expected / expected.sum(axis=1, keepdims=True))
@@ -85,6 +87,34 @@ def test_the_article_is_found_in_hand_written_layouts(spark, model):
     assert extract(spark, model, pages) == [f"{TITLE}\n\n{FIRST}\n\n{SECOND}"] * len(pages)
 
 
+def test_what_is_put_inside_the_article_is_left_out(spark, model):
+    insertions = [
+        f"<ins class=adsbygoogle>{OTHER}</ins>",
+        f"<div data-ad-slot=12><p>{OTHER}</div>",
+        f"<div><p>Advertisement<p>{OTHER}</div>",
+        f"<div aria-hidden=true><p>{OTHER}</div>",
+        f"<section aria-label=Comments><p>{OTHER}<p>{OTHER}</section>",
+        f"<div><h3>Kommentare (2)</h3><p>{OTHER}<p>{OTHER}</div>",
+        f"<comment-list><p>{OTHER}<p>{OTHER}</comment-list>",
+        f"<article><p>{OTHER}</article>" * 2,
+    ]
+    pages = [f"<nav>{MENU}</nav><article>{ARTICLE}{extra}</article>" for extra in insertions]
+    assert extract(spark, model, pages) == [f"{TITLE}\n\n{FIRST}\n\n{SECOND}"] * len(pages)
+
+
+def test_a_crowd_of_boilerplate_does_not_outvote_the_article(spark, model):
+    crowds = [COMMENT, MENU, f"<div>{MENU}</div>", f"<p class=comment>{OTHER}", "<p></p>"]
+    pages = [f"<article>{ARTICLE}{crowd * 200}</article>" for crowd in crowds]
+    assert extract(spark, model, pages) == [f"{TITLE}\n\n{FIRST}\n\n{SECOND}"] * len(pages)
+
+
+def test_topics_and_headings_that_sound_like_furniture_stay(spark, model):
+    heading = "Comments from the council"
+    body = f"<p>{FIRST}<section><h2>{heading}</h2><p>{SECOND}</section>"
+    page = f"<article><h1>{TITLE}</h1><div class='entry tag-social category-legal'>{body}</div>"
+    assert extract(spark, model, [page]) == ["\n\n".join([TITLE, FIRST, heading, SECOND])]
+
+
 def test_held_out_layouts_are_extracted_nearly_whole_and_clean(spark, model):
     pages = starter_pages(200, seed=1)
     found = set("\n\n".join(extract(spark, model, [page.html for page in pages])).split("\n\n"))
