@@ -8,6 +8,7 @@ out once, and training needs only a table of word counts.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ MAX_LANGUAGES = 1_000
 MAX_WORD_CHARS = 200
 # The probability that all languages spread evenly, so an unseen script favours none of them.
 UNIFORM_SHARE = 0.01
+# The odds, before reading a text, that it is in a script which no learned language uses.
+UNSEEN_SCRIPT_ODDS = 0.01
 # Characters times languages in one lattice.
 LATTICE_CELLS = 200_000
 MEMO_BYTES = 96 << 20
@@ -80,8 +83,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and its posterior ``score``.
 
     A null text or one without a letter gets ``und`` and 0, as does every text if no language was
-    learned. Ties go to the first language by code point. Rows are scored one by one, repeated ones
-    alike, and nothing is shuffled. Other columns pass through, unless they have these two names.
+    learned. A text mostly in a script that no language uses scores near 0, however common the
+    likeliest language is. Ties go to the first language by code point. Rows are scored one by one,
+    repeated ones alike, and nothing is shuffled. Other columns pass through, unless they have these
+    two names.
     """
     verdict = _verdict(docs.sparkSession, models)
     return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
@@ -94,23 +99,41 @@ def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float =
 
 
 def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
-    shared = spark.sparkContext.broadcast(models)
+    shared = spark.sparkContext.broadcast(_with_unseen_scripts(models))
     predict = partial(_predict, shared, WordMemo(partial(_word_scores, shared), MEMO_BYTES))
     return map_texts(spark, predict, "struct<lang: string, score: double>", text_or_empty())
 
 
+def _with_unseen_scripts(models: LanguageModels) -> LanguageModels:
+    """The models, followed by a rival that spells its words with bytes that none of them uses."""
+    pieces = models.vocabulary.pieces
+    is_used = (models.log_probs > np.log(2 * UNIFORM_SHARE / len(pieces))).any(axis=1)
+    used_bytes = set(b"".join(compress(pieces, is_used)))
+    uses = np.array([not used_bytes.issuperset(piece) for piece in pieces], float)
+    # Few such pieces begin a word, so the space before one must be cheap on its own.
+    uses[pieces.index(b" ")] = uses.sum() / 4
+    return LanguageModels(
+        models.vocabulary,
+        [*models.languages, UNDETERMINED],
+        np.append(models.log_priors, np.log(UNSEEN_SCRIPT_ODDS)),
+        np.column_stack([models.log_probs, _log_probs(uses)]),
+    )
+
+
 def _predict(shared: Broadcast, word_scores: WordMemo, texts: pa.Array) -> pa.Array:
     models, words = shared.value, _letter_words(texts)
-    best, score = np.full(len(texts), len(models.languages)), np.zeros(len(texts))
-    if models.languages:
+    learned = len(models.languages) - 1
+    best, score = np.full(len(texts), learned), np.zeros(len(texts))
+    if learned:
         per_word = np.frombuffer(b"".join(word_scores(words.vocabulary)), np.float32)
         by_language = per_word.reshape(-1, len(models.languages)).T
         joint = np.column_stack([words.total(row.astype(float)) for row in by_language])
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         joint = joint[has_letter] + models.log_priors
-        best[has_letter] = joint.argmax(axis=1)
-        score[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    return struct_array(lang=pa.array([*models.languages, UNDETERMINED]).take(best), score=score)
+        best[has_letter] = joint[:, :learned].argmax(axis=1)
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        score[has_letter] = odds[:, :learned].max(axis=1) / odds.sum(axis=1)
+    return struct_array(lang=pa.array(models.languages).take(best), score=score)
 
 
 def _word_scores(shared: Broadcast, words: list[str]) -> list[bytes]:

@@ -55,11 +55,18 @@ def test_the_whole_text_decides_and_doubtful_texts_are_rejected(spark):
     docs = documents(spark, enumerate(texts))
     found = rows(identify_languages(docs, models).orderBy("doc_id").select("lang_pred", "score"))
     assert [lang for lang, _ in found] == ["en", "de", "en", "und"]
-    # An unseen script is left with the prior: English has four of every seven training words.
-    assert [score for _, score in found] == pytest.approx([1, 1, 4 / 7, 0], abs=0.05)
+    assert [score for _, score in found] == pytest.approx([1, 1, 0, 0], abs=0.05)
     assert_same_rows(keep_identified(docs, models), docs.where("doc_id < 2"))
 
 
+@pytest.mark.parametrize("others", [[], [(2, "der zug", "de")]])
+def test_a_dominant_language_does_not_claim_an_unseen_script(spark, others):
+    models = train_languages(documents(spark, [(1, "the thing with which " * 50, "en"), *others]))
+    texts = ["the thing with which the 東京 thing", "東京の天気", "вода вернулась в гавань"]
+    docs = documents(spark, enumerate(texts))
+    assert_same_rows(keep_identified(docs, models), docs.where("doc_id = 0"))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = identify_languages(docs, train_languages(docs, iterations=1)).collect()
