@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.executors import ship_library
 from tablewright.functions.columns import column
 from tablewright.llm.arrays import chunks
+from tablewright.llm.worker_memory import enter_stage
 
 # Working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 4 << 20
@@ -29,6 +30,7 @@ def map_texts(
     ship_library(spark)
 
     def by_slices(batch: pa.Array) -> pa.Array:
+        enter_stage()
         return pa.concat_arrays([function(batch[part]) for part in _slices(batch)])
 
     return F.arrow_udf(by_slices, data_type)(texts)
@@ -37,7 +39,12 @@ def map_texts(
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that ``function`` makes of the batches of each partition."""
     ship_library(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def in_stage(batches: Batches) -> Batches:
+        enter_stage()
+        return function(batches)
+
+    return df.mapInArrow(in_stage, schema)
 
 
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,8 @@ import io
 import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain, count, groupby, islice, pairwise
 
 import numpy as np
@@ -28,6 +28,7 @@ from tablewright.llm.batches import SLICE_BYTES, Batches, map_batches, text_or_e
 from tablewright.llm.record_format import CorruptRecordError, Record, frame, read_record
 from tablewright.llm.tables import read_tokenizer_file, store
 from tablewright.llm.words import WordMemo, Words, strings
+from tablewright.llm.worker_memory import kept_for_stage
 from tablewright.operators.joins import join_summary
 from tablewright.operators.windows import RunningSum, with_window_columns
 from tablewright.sources.files import is_written, save_parquet
@@ -147,14 +148,10 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
     )
 
 
-# A Python worker serves many tasks, and keeps the words it has encoded from one to the next.
-_encoder: Callable[[bytes, int, bool], TextEncoder] = lru_cache(maxsize=1)(TextEncoder)
-
-
 def _write_shards(uri: str, encoding: Broadcast, shard_bytes: int, batches: Batches) -> Batches:
     files, folder = open_store(uri)
     files.create_dir(folder)
-    records = _encoded(_encoder(*encoding.value), batches)
+    records = _encoded(kept_for_stage(TextEncoder, *encoding.value), batches)
     for number, first in zip(count(), records):
         name = f"part-{TaskContext.get().partitionId():06d}-{number:05d}.rec"
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
