@@ -34,7 +34,10 @@ def _fold(folds: int) -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets by kind, a digest of the pattern matches, and all spans."""
+    """Per document, its secrets by kind, a digest of the pattern matches, and all spans.
+
+    A span is a whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
     scanned = secret_scan.scan_secrets(load_table(spark, data_dir, DOCUMENTS))
 
     def of_kind(*kinds: str) -> Column:
@@ -44,7 +47,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        spans = F.transform(
+            secrets, lambda s: F.concat_ws(":", s["kind"], s["match_start"], s["end"])
+        )
         return F.array_join(spans, ",")
 
     return scanned.select(

@@ -84,6 +84,32 @@ def test_odd_rows_hold_no_secret_and_keep_their_columns(spark):
 def test_the_query_lists_spans_to_the_end_of_a_long_text(spark, tmp_path):
     text, at = f"é{LONG_TEXT} token={HEX} bearer {RANDOM}", len(LONG_TEXT) + 8
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [(1, text)])
-    base = f"assign:{at}:{at + 40},hex:{at}:{at + 40}"
+    base = f"assign:{at - len('token=')}:{at + 40},hex:{at}:{at + 40}"
     digest, spans = hashlib.sha256(base.encode()).hexdigest(), f"{base},novel:{at + 48}:{at + 72}"
     assert queries.secret_spans(spark, str(tmp_path)).first()[:6] == (1, 1, 0, 1, digest, spans)
+
+
+def test_a_finding_gives_its_value_and_the_start_of_its_match(spark):
+    docs = documents(spark, [(1, f"my token = '{HEX}' bearer {RANDOM}")])
+    places = [(s.kind, s.match_start, s.start, s.end) for s in scan_secrets(docs).first().secrets]
+    assert places == [("assign", 3, 12, 52), ("hex", 12, 12, 52), ("novel", 61, 61, 85)]
+
+
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password=seven77", (0, 0, 0), ""),
+        ("password=eight888", (1, 0, 0), "assign:0:17"),
+        ("🎧 \"API_Key\" : 'aaaaaaaa'", (1, 0, 0), "assign:3:23"),
+        ("my_secret=AKIA" + "B" * 12, (1, 1, 0), "assign:3:26,access:10:26"),
+        (f"{HEX}apikey=aaaaaaaa passwd:bbbbbbbb", (2, 0, 1), "hex:0:41,assign:40:55,assign:56:71"),
+    ]
+    texts = [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, texts)
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    listed = rows(queries.secret_spans(spark, str(tmp_path)))
+    assert_same_rows([row[:6] for row in listed], expected)
