op10: shuffle only the texts and sets that get compared

Symptom: The Jaccard join (near_duplicate_components) shuffled 4.18 times its input, 2131 MB written and read for 0.51 GB.
Evidence: One stage shuffled all 256,410 texts (573 MB) to fetch the 18,688 that may have a partner, and two more shuffled every shingle set (82 MB each) to use a part of them.
Fix: Drop rows before those joins with Spark's Bloom filter of the wanted ids. The joins still decide, so results are unchanged. The filter has at most 8 MB and is left out beyond about 16 million ids.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 770 -> 711 s, shuffle 2.09 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3791 -> 3785 s, shuffle 23.10 -> 14.33 GB, spill 5.65 -> 5.65 GB, read 27.94 -> 27.95 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 1342 -> 1376 MB; with hot keys, at 0.6 GB of input CPU 565 -> 594 s, shuffle 0.71 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -31,6 +31,7 @@ from tablewright.llm.jaccard.verification import verified_links
 from tablewright.llm.tables import store, stored_briefly
 from tablewright.llm.words import Words
 from tablewright.operators.joins import join_on
+from tablewright.operators.membership import may_be_among
 
 BLOCK_SHINGLES = 1 << 17
 
@@ -120,6 +121,7 @@ def _link(
 
     wanted = texts.where(F.col("node").isNotNull()).select("digest", "first_id", "node")
     rows = docs.select(_digest(), F.col("doc_id").alias("first_id"), text_or_empty().alias("text"))
+    rows = rows.where(may_be_among(F.col("first_id"), wanted.select("first_id")))
     contested = join_on(rows, wanted, ["digest", "first_id"], null_safe=True)
     shingles = map_texts(spark, partial(_shingles, shingle_words), "array<bigint>", F.col("text"))
     sets = store(contested.dropDuplicates(["node"]).select("node", shingles.alias("shingles")))

@@ -20,6 +20,7 @@ from tablewright.llm.batches import Batches, map_batches
 from tablewright.llm.jaccard.components import spanning_edges
 from tablewright.llm.jaccard.probing import shingle_runs
 from tablewright.llm.tables import store
+from tablewright.operators.membership import may_be_among
 
 # A set counts for this many shingles more than it has, which bounds the sets in a block too.
 SET_OVERHEAD = 128
@@ -53,7 +54,8 @@ def _assign_homes(
 ) -> DataFrame:
     """The ``home`` and ``block`` of every node that met another."""
     anchors = store(probes.groupBy("node").agg(F.min("anchor").alias("anchor")))
-    compared = sets.join(anchors, "node").join(sets.toDF("anchor", "central"), "anchor")
+    central = sets.where(may_be_among(F.col("node"), anchors.select("anchor")))
+    compared = _with_sets(anchors, sets).join(central.toDF("anchor", "central"), "anchor")
     shared = F.size(F.array_intersect("shingles", "central")).cast("bigint")
     size = F.size("shingles").cast("bigint")
     is_core = _reaches(threshold, shared, size + F.size("central"))
@@ -89,9 +91,9 @@ def _meetings(homes: DataFrame, index: DataFrame, probes: DataFrame) -> DataFram
 def _tiles(sets: DataFrame, homes: DataFrame, meetings: DataFrame) -> DataFrame:
     """One row per pair of blocks to compare, with the sets of both."""
     involved = meetings.select(F.explode(F.array("a", "b")).alias("home"))
+    members = store(homes.join(store(involved.distinct()), "home"))
     blocks = store(
-        homes.join(store(involved.distinct()), "home")
-        .join(sets, "node")
+        _with_sets(members, sets)
         .groupBy("home", "block")
         .agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
     )
@@ -107,6 +109,11 @@ def _tiles(sets: DataFrame, homes: DataFrame, meetings: DataFrame) -> DataFrame:
     return tiles.select("members_a", "members_b", is_diagonal.alias("is_diagonal"))
 
 
+def _with_sets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each of the stored ``nodes`` with its shingles; the other sets stay out of the shuffle."""
+    return sets.where(may_be_among(F.col("node"), nodes.select("node"))).join(nodes, "node")
+
+
 def _compare(threshold: Fraction, every_link: bool, batches: Batches) -> Batches:
     for batch in batches:
         links = [

@@ -14,6 +14,7 @@ from tablewright.llm.jaccard.join import drop_near_duplicates, similar_pairs, si
 from tablewright.llm.jaccard.segments import Segments, allocate
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, lower_words, prose, with_clashes
+from tests.shuffles import shuffled_bytes
 from tests.tables import table
 
 
@@ -105,6 +106,29 @@ def test_odd_rows(spark):
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id NOT IN (20, 4)").distinct())
 
 
+def test_texts_that_share_an_id_or_lack_one_keep_their_own_links(spark):
+    first, second, third = (" ".join(prose(random.Random(seed), 80)) for seed in range(3))
+    made = [(1, first), (1, second), (None, third), (None, first + " more"), (5, third + " more")]
+    made += [(7, second + " more"), (7, second + " more"), (8, None), (None, "all alone")]
+    leaders = [1, 1, 5, 1, 5, 1, 1, 8, None]
+    expected = [(n, len(shingles(text, 5)), leader) for (n, text), leader in zip(made, leaders)]
+    assert_same_rows(similarity_components(documents(spark, made)), expected)
+
+
+def test_texts_without_a_partner_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Made up for the test: random words so long that a text far outweighs its segment hashes.
+    chance = random.Random(0)
+    texts = [" ".join(chance.randbytes(100).hex() for _ in range(40)) for _ in range(300)]
+    docs = documents(spark, enumerate([*texts, texts[0] + " more"]))
+
+    def group() -> None:
+        led = similarity_components(docs).where("doc_id != component_id")
+        assert rows(led.select("doc_id", "component_id")) == [(300, 0)]
+
+    assert shuffled_bytes(spark, group) < sum(map(len, texts)) / 3
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similarity_components(documents(spark, [])).isEmpty()
 
