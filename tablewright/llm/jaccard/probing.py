op10: lay out index entries so that they compress

Symptom: The Jaccard join (near_duplicate_components) still shuffled 2.88 times its input, 1466 MB for 0.51 GB.
Evidence: The join that builds the segment index read 321 MB, about 21 bytes a row, though only the 8-byte signature is random. The fields that all entries of a set share were split up by ones that vary.
Fix: Put the varying columns first and the shared ones together at the end, where the shuffle compresses them as one run. Rows and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 770 -> 711 s, shuffle 2.09 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3791 -> 3785 s, shuffle 23.10 -> 14.33 GB, spill 5.65 -> 5.65 GB, read 27.94 -> 27.95 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 1342 -> 1376 MB; with hot keys, at 0.6 GB of input CPU 565 -> 594 s, shuffle 0.71 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -52,7 +52,8 @@ def build_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``n_whole`` and ``first_whole`` are the length and least node of the list of whole segments with
     that signature. A deletion that equals no whole segment can meet nothing and is left out.
     """
-    schema = "node bigint, band int, segment int, needed int, signature bigint, whole boolean"
+    # What a node's entries have in common comes last, where a shuffle compresses it as one run.
+    schema = "signature bigint, segment int, node bigint, needed int, band int, whole boolean"
     whole = map_batches(sets, partial(_entries, threshold, False), schema)
     lists = store(
         whole.groupBy("signature").agg(
@@ -75,7 +76,7 @@ def choose_probes(index: DataFrame) -> DataFrame:
         .groupBy("node", "band", "needed")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    schema = "node bigint, anchor bigint, signature bigint, whole boolean"
+    schema = "signature bigint, node bigint, anchor bigint, whole boolean"
     return store(map_batches(visits, _cheapest_probes, schema))
 
 
@@ -91,10 +92,10 @@ def _entries(threshold: Fraction, with_deletions: bool, batches: Batches) -> Bat
         visits = segments.visits
         described = pa.record_batch(
             {
-                "node": sets["node"].take(segments.owners[visits]),
-                "band": segments.bands[visits].astype(np.int32),
                 "segment": segments.numbers.astype(np.int32),
+                "node": sets["node"].take(segments.owners[visits]),
                 "needed": segments.needed[visits].astype(np.int32),
+                "band": segments.bands[visits].astype(np.int32),
             }
         )
         yield _listed(described, segments.signatures, whole=True)
@@ -104,7 +105,7 @@ def _entries(threshold: Fraction, with_deletions: bool, batches: Batches) -> Bat
 
 
 def _listed(rows: pa.RecordBatch, signatures: np.ndarray, whole: bool) -> pa.RecordBatch:
-    signed = rows.append_column("signature", pa.array(signatures))
+    signed = rows.add_column(0, "signature", pa.array(signatures))
     return signed.append_column("whole", pa.repeat(whole, len(rows)))
 
 

@@ -11,6 +11,7 @@ from tablewright.llm import queries
 from tablewright.llm.arrays import Runs, offsets_of, scramble
 from tablewright.llm.jaccard.components import connected_components
 from tablewright.llm.jaccard.join import drop_near_duplicates, similar_pairs, similarity_components
+from tablewright.llm.jaccard.probing import build_index
 from tablewright.llm.jaccard.segments import Segments, allocate
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, lower_words, prose, with_clashes
@@ -129,6 +130,14 @@ def test_texts_without_a_partner_are_not_shuffled(spark, configure):
     assert shuffled_bytes(spark, group) < sum(map(len, texts)) / 3
 
 
+def test_index_entries_are_shuffled_compactly(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    hashes = scramble(np.arange(200_000)).view(np.int64)
+    numbered = enumerate(hashes.reshape(400, -1).tolist(), start=1 << 60)
+    sets = table(spark, "node bigint, shingles array<bigint>", numbered).coalesce(2)
+    assert shuffled_bytes(spark, lambda: build_index(sets, Fraction(9, 10))) < 24 * len(hashes)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similarity_components(documents(spark, [])).isEmpty()
 
