count_duplicates: shuffle only the rows that may repeat

Symptom: count_duplicates shuffled 300 MB, written and read, for 0.07 GB of input.
Evidence: Grouping by whole rows combines almost nothing before the shuffle: 3,000,185 of 3,015,000 log lines crossed it at full width (148 MB), as did the orders (82 MB).
Fix: Count the rows and find the repeated hashes first, then group by value only the rows that pass a Bloom filter (at most 8 MB) of those hashes. Counts stay exact. If most rows have a copy or over about 16 million groups repeat, all rows are grouped and the first pass is wasted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 338 s, shuffle 3.15 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.66 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 1966 -> 1309 s, shuffle 19.11 -> 3.82 GB, spill 8.84 -> 0.00 GB, read 5.07 -> 9.94 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 384 -> 416 s, shuffle 3.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -1,9 +1,10 @@
-"""Data quality profiles. Each covers all its columns in one pass and returns a DataFrame.
+"""Data quality profiles. Each covers all its columns at once and returns a DataFrame.
 
 NaN counts as null throughout, and empty text is a value.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,22 @@ from tablewright.functions.columns import column
 from tablewright.functions.numbers import total
 from tablewright.operators.cleaning import FLOAT_TYPES, nan_to_null
 from tablewright.operators.joins import join_summary
+from tablewright.operators.membership import may_be_among
 from tablewright.operators.shaping import cells, constant_table, select_by_type
+from tablewright.scratch import materialize
 
 
 class DataQualityError(Exception):
     """Data broke a rule that a job must not go on without."""
 
 
+class Repeats(NamedTuple):
+    """The size of a table, and a test that all its repeated rows pass."""
+
+    row_count: int
+    may_repeat: Column
+
+
 def profile_shape(df: DataFrame) -> DataFrame:
     """One row with the numbers of rows and columns."""
     return df.agg(F.count("*").alias("row_count"), _bigint(len(df.columns)).alias("column_count"))
@@ -108,8 +118,36 @@ def assert_not_null(df: DataFrame, required: Sequence[str]) -> None:
 
 def count_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row: the rows beyond the first per ``keys`` (by default all columns) and their groups."""
-    compared = nan_to_null(df).groupBy(*map(column, keys or df.columns))
-    return summarize_copies(compared.agg(F.count("*").alias("_copies")), F.col("_copies"))
+    rows, keys = nan_to_null(df), keys or df.columns
+
+    def summarize(compared: DataFrame) -> DataFrame:
+        groups = compared.groupBy(*map(column, keys)).agg(F.count("*").alias("_copies"))
+        return summarize_copies(groups, F.col("_copies"))
+
+    # Spark hashes no maps, and texts that a collation makes equal may differ in their hashes.
+    unfit = {name.lower() for name, kind in df.dtypes if "map<" in kind or "collate" in kind}
+    hashable = [key for key in keys if key.lower() not in unfit]
+    # A single column is seldom wide enough for a pass over its hashes to pay.
+    if len(hashable) < 2:
+        return summarize(rows)
+    row_count, may_repeat = find_repeats(rows, hashable)
+    return summarize(rows.where(may_repeat)).withColumn("row_count", _bigint(row_count))
+
+
+def find_repeats(df: DataFrame, keys: Sequence[str]) -> Repeats:
+    """Which rows may share their ``keys`` with another, from a pass that shuffles only hashes.
+
+    A row that fails the test is unique; the others still have to be compared by value. If most rows
+    repeat, testing would save little, and all pass.
+    """
+    key_hash, copies, seen = F.xxhash64(*map(column, keys)), F.col("count"), Observation()
+    hashes = df.groupBy(key_hash.alias("key_hash")).count()
+    sizes = total(copies).alias("rows"), F.count_if(copies == 1).alias("unique_rows")
+    repeated = materialize(hashes.observe(seen, *sizes).where(copies > 1).select("key_hash"))
+    row_count = seen.get["rows"]
+    if 2 * seen.get["unique_rows"] < row_count:
+        return Repeats(row_count, F.lit(True))
+    return Repeats(row_count, F.coalesce(may_be_among(key_hash, repeated), F.lit(False)))
 
 
 def summarize_copies(groups: DataFrame, copies: Column) -> DataFrame:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import profiling, statistics
+from tablewright.operators.membership import MAX_BITS_SETTING
 from tablewright.plans import logs
 from tablewright.queries import quality
 from tablewright.sources.data_folder import load_table
 from tablewright.sources.schemas import SERVER_LOGS
-from tests.compare import assert_same_rows, connect, rows
+from tests.compare import assert_same_rows, connect, plan_of, rows
+from tests.shuffles import shuffled_bytes
 from tests.tables import table
 
 
@@ -54,6 +56,50 @@ def test_a_declared_categorical_column_may_be_numeric(spark):
     assert rows(profiling.describe_categorical(df, ["stars"])) == [("stars", 4, 2, "4.5", 2)]
 
 
+@pytest.mark.parametrize("filter_bits", [1, 1 << 20])
+def test_duplicates_are_decided_by_values_not_hashes(spark, configure, filter_bits):
+    configure({MAX_BITS_SETTING: filter_bits})
+    same_hash = [("x", None, 1.0), (None, "x", 1.0)]
+    different = [("X", None, 1.0), ("x ", None, 1.0), ("", "", None)]
+    equal = [(None, None, None), (None, None, float("nan")), ("y", "", -0.0), *[("y", "", 0.0)] * 2]
+    made = same_hash + different + equal + [("z", str(n), 1.0) for n in range(20)]
+    df = table(spark, "`a.b` string, key_hash string, count double", made)
+    assert rows(profiling.count_duplicates(df)) == [(30, 3, 2)]
+    assert rows(profiling.count_duplicates(df, ["key_hash", "count"])) == [(30, 5, 3)]
+    assert rows(profiling.count_duplicates(df, ["key_hash"])) == [(30, 7, 2)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 5])
+def test_a_table_without_repeats_has_no_duplicates(spark, size):
+    df = table(spark, "n int, name string", [(n, None) for n in range(size)])
+    assert rows(profiling.count_duplicates(df)) == [(size, 0, 0)]
+
+
+def test_maps_and_collated_text_can_be_duplicates(spark):
+    made = [(1, 1, "a", 1), (1, 1, "A", 1), (1, 1, "a", 2), *[(2, n, "a", 1) for n in range(7)]]
+    df = table(spark, "x int, y int, name string, tag int", made).withColumns(
+        {"name": F.collate("name", "UTF8_LCASE"), "tag": F.create_map("tag", "tag")}
+    )
+    assert rows(profiling.count_duplicates(df)) == [(10, 1, 1)]
+
+
+def test_rows_that_occur_once_are_not_shuffled(spark):
+    number = F.when(F.col("id") % 5 > 0, F.col("id")).otherwise(0)
+    df = spark.range(20_000).select(number.alias("n"), F.sha2(F.hex(number), 512).alias("text"))
+
+    def count() -> None:
+        assert rows(profiling.count_duplicates(df)) == [(20_000, 3_999, 1)]
+
+    assert shuffled_bytes(spark, count) < 20 * 20_000
+
+
+def test_rows_are_grouped_without_a_filter_if_most_repeat(spark):
+    df = table(spark, "n int, name string", [(1, "a"), (1, "a"), (2, "a")])
+    counted = profiling.count_duplicates(df)
+    assert rows(counted) == [(3, 1, 1)]
+    assert "might_contain" not in plan_of(counted)
+
+
 def test_a_missing_required_value_stops_the_job(spark):
     df = table(spark, "os string, battery double", [("", 1.0), ("x", None)])
     profiling.assert_not_null(df, ["os"])
