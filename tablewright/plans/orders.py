orders_cleaning_audit: keep unique orders out of the shuffle

Symptom: orders_cleaning_audit shuffled 102 MB, written and read, for 0.02 GB of input.
Evidence: Nearly every order crossed the shuffle at full width twice, raw (53 MB) and filled (49 MB), only to have its copies counted.
Fix: Orders that are equal at any stage agree in the six columns that filling leaves alone. One pass over a hash of those finds the orders that may repeat; only they are grouped by value, and the rest are summed where they are read. If most orders repeat, or over about 16 million groups, all are grouped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 230 -> 237 s, shuffle 1.07 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.65 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 775 -> 598 s, shuffle 6.39 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 3.92 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 243 -> 219 s, shuffle 1.09 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.63 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -14,6 +14,7 @@ from tablewright.operators.aggregates import total_by
 from tablewright.operators.cleaning import drop_missing, fill_constant, fill_group_mean, nan_to_null
 from tablewright.operators.ordering import desc, sort_rows
 from tablewright.operators.profiling import (
+    find_repeats,
     observe_columns,
     profile_with_duplicates,
     without_duplicates,
@@ -40,6 +41,9 @@ INPUT = SHOP_ORDERS.only(
 # The date given to orders that have none.
 UNKNOWN_DATE = date(1900, 1, 1)
 
+# The only columns whose values ``fill_gaps`` changes.
+FILLED_COLUMNS = ("unit_price", "order_date")
+
 
 def fill_gaps(raw: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
     """Orders that have a customer, with category means for missing prices and a typed date.
@@ -100,8 +104,12 @@ def conflicting_versions(orders: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows, nulls and duplicates after each of the four stages of cleaning.
 
-    Counting the copies of each distinct row answers two stages at once, so this takes two shuffles.
+    Counting the copies of each distinct row answers two stages at once. Rows that are equal at any
+    stage agree in the columns that are never filled, so only rows that may repeat in those are
+    shuffled.
     """
+    never_filled = [name for name in INPUT.columns if name not in FILLED_COLUMNS]
+    may_repeat = find_repeats(raw, never_filled).may_repeat
     copies = F.col("count")
     nulls = sum(F.col(name).isNull().cast("int") for name in INPUT.columns)
 
@@ -110,13 +118,15 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
             {
                 "stage": stage,
                 "row_count": total(kept),
-                "null_cells": total(kept * nulls),
+                "null_cells": total(kept * F.col("nulls")),
                 "null_prices": total(F.when(F.col("unit_price").isNull(), kept)),
                 "duplicate_rows": total(kept - 1),
             }
             for stage, kept in copies_by_stage.items()
         )
-        return rows.groupBy(*INPUT.columns).count().agg(stages)
+        compared = rows.where(may_repeat).groupBy(*INPUT.columns).count()
+        unique = rows.where(~may_repeat).select(*INPUT.columns, F.lit(1).alias("count"))
+        return compared.unionByName(unique).withColumn("nulls", nulls).agg(stages)
 
     with_customer = F.when(F.col("customer_id").isNotNull(), copies)
     before = audit(nan_to_null(raw), {"raw": copies, "with_customer": with_customer})
